@@ -1,0 +1,11 @@
+"""The series, film, people and years that the standing reports feature unless told otherwise."""
+
+SERIES = "Harbour of Velmora"
+FILM = "The Quillmere Lantern"
+GENRE = "Sci-Fi"
+VIEWING_YEAR = 2024
+RELEASE_YEAR = 1999
+
+DIRECTOR = "Ilvane Drossmarek"
+DIRECTOR_ID = "nm90000004"
+PEOPLE = (("director", DIRECTOR), ("actor", "Orsolo Vantrebek"), ("cinematographer", "Tevrin Oskaldine"))
