@@ -1,7 +1,8 @@
 """The SQL definitions of tables and reports.
 
 Each package's ``sql`` folder states what its jobs return, in DuckDB's dialect and as plainly as possible,
-with no regard for scale. The tests hold the Spark jobs to these definitions.
+with no regard for scale. DuckDB sorts nulls last in either direction, as the reports do. The tests hold
+the Spark jobs to these definitions.
 """
 
 import re
@@ -15,6 +16,11 @@ def definitions() -> dict[str, str]:
     return {file.stem: file.read_text("utf-8") for file in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
+def definition_of(job_name: str) -> str | None:
+    """The definition of what an entry point returns, if SQL can state it. A load returns its table."""
+    return definitions().get(job_name) or definitions().get(job_name.removeprefix("load_"))
+
+
 def standalone_sql(sql: str) -> str:
     """A statement over the raw tables alone, with the definitions that it builds on put in front."""
     needed: dict[str, str] = {}

@@ -1,6 +1,7 @@
 """Loading a drop folder into document targets or onto a topic."""
 
 import logging
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.dropfolder.rows import TOO_MANY_CELLS, identified_rows, target_name, with_json
+from reelmart.errors import DataProblem
 from reelmart.exports.messages import Topic
 from reelmart.operators.dedupe import first_per_key
 from reelmart.operators.joins import lookup, probe, stack
@@ -49,7 +51,7 @@ class FolderLoad:
         return levels.agg(F.count("*").alias("files"), *sums)
 
     def log_summary(self, shown_per_file: int = 10) -> None:
-        """Log the report and each file's first refused rows; the others are only counted."""
+        """Log the report and each file's first refused rows, count the others, and warn of any."""
         for name, why in self.unreadable.items():
             log.error("%s failed: %s", name, why)
         shown = first_per_key(self.refused, ["file_name"], ["line_no"], shown_per_file)
@@ -61,7 +63,9 @@ class FolderLoad:
             log.info("%s: %d rows, %d stored, %d errors", name, row.row_count, row.indexed, row.errors)
             if row.file_name and row.errors > shown_per_file:
                 log.info("%s: %d more refused rows are in the error log", name, row.errors - shown_per_file)
-        log.info("the load ends with status %d", self.exit_status)
+        if self.exit_status:
+            problem = f"{self.refused_count} rows and {len(self.unreadable)} files were not loaded"
+            warnings.warn(f"{problem} (status {self.exit_status})", DataProblem, stacklevel=2)
 
 
 def load_documents(

@@ -3,18 +3,17 @@
 Loads write to the warehouse at ``warehouse``, by default a new one in the shared scratch folder.
 """
 
-import logging
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.dropfolder.load import STORE, FolderLoad, load_documents, publish_messages
 from reelmart.dropfolder.preview import cell_type_mix, header_check, planned_load
+from reelmart.errors import DataProblem
 from reelmart.exports.messages import Topic
 from reelmart.sources.inputs import Inputs
 from reelmart.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 PATTERN, PREFIX, ID_COLUMN = "*.tsv", "movies", "tconst"
 
 
@@ -27,7 +26,7 @@ def folder_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check, ahead of a load, that each dump file's header has the columns its loader needs."""
     verdicts = header_check(Inputs(spark, folder).tsv_files(PATTERN))
     if failed := verdicts.where("NOT passed").count():
-        log.error("the header check fails: %d files lack required columns", failed)
+        warnings.warn(f"{failed} files lack required columns", DataProblem, stacklevel=2)
     return verdicts
 
 

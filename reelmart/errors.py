@@ -25,6 +25,14 @@ class ExportError(PipelineError):
     """Some documents of an export cannot be stored."""
 
 
+class DataProblem(UserWarning):
+    """A job ran to its end, but a check failed or rows were refused.
+
+    The job still returns its result, which says what is wrong. The command line then exits with status 2;
+    in Python, ``warnings.simplefilter("error", DataProblem)`` makes it an exception.
+    """
+
+
 def first_line(error: Exception) -> str:
     """An error's message without the plan or stack trace that Spark appends to it."""
     cause = getattr(error, "java_exception", None)

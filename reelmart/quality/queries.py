@@ -4,12 +4,13 @@ Checks of stored tables take a warehouse as ``location``. Given a folder of raw
 build the tables they look at in the shared scratch folder: a trial run of a delivery.
 """
 
-import logging
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.errors import DataProblem
 from reelmart.marts.catalog import MARTS, REFRESHED_AT
 from reelmart.marts.diary import colliding_tags
 from reelmart.operators.joins import stack
@@ -22,8 +23,6 @@ from reelmart.reports import featured
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import DUMPS, STAGING
 
-log = logging.getLogger(__name__)
-
 # Tables with a minimum of their own. No job here builds the awards mart, so it is reported as missing.
 STANDING_MINIMUMS = {"mart_titles_enriched": 1000, "ratings": 5000, "mart_awards": 1}
 
@@ -74,7 +73,7 @@ def validate_row_thresholds(
     warehouse = stored_warehouse(spark, location, wanted.keys() & ALL_TABLES)
     verdicts = row_thresholds(warehouse, wanted)
     if failed := [row.table_name for row in verdicts.where("status <> 'ok'").collect()]:
-        log.error("the row thresholds are not met by %s", ", ".join(failed))
+        warnings.warn(f"row thresholds are not met by {', '.join(failed)}", DataProblem, stacklevel=2)
     return verdicts
 
 

@@ -1,6 +1,7 @@
 """The suite of checks that a person reads through after a refresh."""
 
 import logging
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -8,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.errors import first_line
+from reelmart.errors import DataProblem, first_line
 from reelmart.functions.labels import is_movie
 from reelmart.operators.ranking import by, top
 from reelmart.quality.volumes import freshness, freshness_by_metric
@@ -129,6 +130,8 @@ def run_checks(warehouse: Warehouse, checks: list[Check]) -> DataFrame:
     outcomes = concurrently(warehouse.spark, [partial(attempt, check) for check in checks])
     overall = "ok" if all(status == "ok" for status, *_ in outcomes) else "failed"
     log.info("%d checks run; overall status: %s", len(checks), overall)
+    if overall != "ok":
+        warnings.warn("some mart checks could not be run", DataProblem, stacklevel=2)
     report = [
         (number, check.name, check.table, *outcome, overall)
         for number, (check, outcome) in enumerate(zip(checks, outcomes, strict=True), start=1)

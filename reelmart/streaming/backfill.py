@@ -1,5 +1,7 @@
 """Feeding archived raw tables through a streaming job, to start it off with its history."""
 
+import json
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.session import concurrently
+from reelmart.storage.files import Folder
+from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.landing import Landing
 
+_RECORD = "written.json"
+
 
 def in_arrival_order(raw: DataFrame, batches: int) -> list[DataFrame]:
     """All raw rows, cut by line number into consecutive batches of about the same size."""
@@ -32,17 +38,32 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def backfill(
+    name: str,
     archives: Mapping[str, DataFrame],
-    landing: Landing,
+    warehouse: Warehouse,
     job: Callable[[Landing], list[StreamingQuery]],
     batches: int,
 ) -> None:
-    """Land each table's raw rows batch by batch, and after each run the job on from its checkpoint."""
+    """Show a job each table's raw rows one batch more at a time, and run it on from its checkpoint.
+
+    The batches are written once, before the job sees any, so a stopped backfill can simply be run again.
+    """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    spark = landing.warehouse.spark
-    deliveries = concurrently(spark, [partial(in_arrival_order, raw, batches) for raw in archives.values()])
-    for delivery in zip(*deliveries, strict=True):
-        arrivals = zip(archives, delivery, strict=True)
-        concurrently(spark, [partial(rows.write.parquet, landing.path(table), "append") for table, rows in arrivals])
-        await_all(job(landing))
+    spark = warehouse.spark
+    folder = Folder(spark, warehouse.path("backfills", name))
+    if not folder.has(_RECORD):
+        attempt = uuid.uuid4().hex
+        landing = Landing(f"{folder.path}/{attempt}", warehouse)
+        writes = [
+            partial(rows.write.parquet, f"{landing.path(table)}/batch-{number}")
+            for table, raw in archives.items()
+            for number, rows in enumerate(in_arrival_order(raw, batches))
+        ]
+        concurrently(spark, writes)
+        folder.create_text(_RECORD, json.dumps({"attempt": attempt, "batches": batches}))
+
+    written = json.loads(folder.read_text(_RECORD))
+    for count in range(1, written["batches"] + 1):
+        shown = "batch-{" + ",".join(map(str, range(count))) + "}"
+        await_all(job(Landing(f"{folder.path}/{written['attempt']}", warehouse, subfolders=shown)))

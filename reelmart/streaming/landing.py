@@ -20,12 +20,14 @@ class Landing:
         interval: how often a stream looks for files, such as '1 minute'. Without one it works off the
             files that are there and stops, to be started again by a scheduler.
         files_per_batch: the most files that one batch takes.
+        subfolders: a glob pattern, if the files arrive in subfolders.
     """
 
     folder: str
     warehouse: Warehouse
     interval: str | None = None
     files_per_batch: int | None = None
+    subfolders: str = ""
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{LAYOUTS[table].raw_table}"
@@ -36,7 +38,7 @@ class Landing:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spark would otherwise pass over a file that was copied in with a week-old modification time.
-        return reader.option("maxFileAge", "36500d").parquet(self.path(table))
+        return reader.option("maxFileAge", "36500d").parquet(f"{self.path(table)}/{self.subfolders}")
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose progress is recorded in the warehouse under ``name``."""

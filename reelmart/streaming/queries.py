@@ -40,12 +40,9 @@ def _run(
 ) -> None:
     if Folder(warehouse.spark, inputs).has(sources[0].layout.raw_table):
         await_all(job(Landing(inputs, warehouse, interval)))
-        return
-    landing = Landing(warehouse.path("backfills", name), warehouse)
-    if Folder(warehouse.spark, landing.folder).has(sources[0].layout.raw_table):
-        raise PipelineError(f"{warehouse.root} was backfilled before; doing so again would repeat rows")
-    archive = Inputs(warehouse.spark, inputs)
-    backfill({source.table: archive.raw(source.table) for source in sources}, landing, job, BACKFILL_BATCHES)
+    else:
+        archives = {source.table: Inputs(warehouse.spark, inputs).raw(source.table) for source in sources}
+        backfill(name, archives, warehouse, job, BACKFILL_BATCHES)
 
 
 def stream_load_principals(
