@@ -4,10 +4,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.json_cells import json_object
+from reelmart.functions.cells import stripped
+from reelmart.functions.json_cells import json_value
 from reelmart.sources.layouts import Layout
 
 
@@ -58,7 +59,12 @@ def as_records(messages: DataFrame) -> DataFrame:
     return messages.withColumns(encoded).drop("message_key", "message_value")
 
 
-def raw_row_as_json(layout: Layout) -> Column:
-    """A raw row of a known input as a JSON object under its header names, each cell typed by its look."""
-    names = ", ".join(f"'{json.dumps(name)}'" for name in layout.header)
-    return F.expr(json_object(f"array({names})", f"array({', '.join(layout.cells)})"))
+def with_row_json(raw: DataFrame, layout: Layout, name: str) -> DataFrame:
+    """Turn the cells of raw rows into a JSON object under their header names, each typed by its look."""
+    others = [column for column in raw.columns if column not in layout.cells]
+    values = raw.selectExpr(*others, *[f"{stripped(cell)} AS {cell}" for cell in layout.cells])
+    fields = [
+        f"'{json.dumps(field)}:' || {json_value(cell)}"
+        for field, cell in zip(layout.header, layout.cells, strict=True)
+    ]
+    return values.selectExpr(*others, f"'{{' || concat_ws(',', {', '.join(fields)}) || '}}' AS {name}")

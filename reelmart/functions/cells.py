@@ -30,7 +30,11 @@ def _reads_as(cell: str, pattern: str) -> str:
 
 
 def _cast_if(cell: str, pattern: str, sql_type: str) -> str:
-    return f"CASE WHEN {_reads_as(cell, pattern)} THEN try_cast({stripped(cell)} AS {sql_type}) END"
+    """The cell cast, if it reads as the pattern. Stripping is slow, so only padded cells undergo it."""
+    return (
+        rf"CASE WHEN {cell} RLIKE r'\A(?:{pattern})\z' THEN try_cast({cell} AS {sql_type}) "
+        f"WHEN {_reads_as(cell, pattern)} THEN try_cast({stripped(cell)} AS {sql_type}) END"
+    )
 
 
 def text(cell: str) -> str:

@@ -29,15 +29,15 @@ def _is_json(value: str) -> str:
 
 
 def _by_type(value: str, result: Mapping[str, str]) -> str:
-    """The result for the stripped value's type. The first character spares plain text every pattern."""
+    """The result for the stripped value's type. Numbers begin with a character from '-' to '9'."""
     return rf"""CASE
         WHEN {value} IS NULL OR {value} IN ('', {NULL_MARKER}) THEN {result["null"]}
-        WHEN ascii({value}) BETWEEN ascii('-') AND ascii('9') THEN CASE
+        WHEN {value} >= '-' AND {value} < ':' THEN CASE
             WHEN {value} RLIKE r'\A-?[0-9]++\z' THEN {result["integer"]}
             WHEN {value} RLIKE r'\A-?(?:[0-9]++\.[0-9]*+|\.[0-9]++)\z' THEN {result["decimal"]}
             ELSE {result["text"]} END
-        WHEN octet_length({value}) <= 5 AND {value} RLIKE r'(?i)\A(?:true|false)\z' THEN {result["boolean"]}
-        WHEN ascii({value}) IN (ascii('['), ascii('{{')) AND {_is_json(value)} THEN {result["json"]}
+        WHEN octet_length({value}) IN (4, 5) AND {value} RLIKE r'(?i)\A(true|false)\z' THEN {result["boolean"]}
+        WHEN ({value} LIKE '[%]' OR {value} LIKE '{{%}}') AND {_is_json(value)} THEN {result["json"]}
         ELSE {result["text"]} END"""
 
 

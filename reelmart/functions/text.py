@@ -1,17 +1,18 @@
 """Comma-separated lists and word search."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.cells import WHITE_SPACE
 
 
-def list_elements(name: str) -> Column:
-    """The elements of a list column, trimmed of spaces, empty and repeated ones included.
+def explode_list(rows: DataFrame, name: str, element: str) -> DataFrame:
+    """Each row once per element of a list column, trimmed of spaces, empty and repeated ones included.
 
-    Null and empty text are no list at all and give null.
+    Null and empty text are no list at all and give no row.
     """
-    return F.expr(f"CASE WHEN {name} <> '' THEN transform(split({name}, ','), element -> trim(element)) END")
+    pieces = rows.withColumn(element, F.expr(f"explode(split(IF({name} <> '', {name}, NULL), ','))"))
+    return pieces.withColumn(element, F.trim(element))
 
 
 def list_has(name: str, wanted: str) -> Column:

@@ -24,13 +24,14 @@ def require_rows(tables: Tables, names: tuple[str, ...], needed_by: str) -> None
         raise MissingInputError(f"{needed_by} needs tables that are missing or empty: {', '.join(lacking)}")
 
 
-def build_mart(mart: Mart, tables: Tables, warehouse: Warehouse, built_from: str | None = None) -> int:
+def build_mart(mart: Mart, tables: Tables, warehouse: Warehouse) -> int:
     """Check a mart's inputs, replace the stored mart as a whole and return its number of rows.
 
     A mart stored by an older release first gains the columns it lacks, so that readers of the new schema
     work during the rebuild and even if it fails.
     """
     require_rows(tables, mart.required, mart.name)
+    built_from = warehouse.state_of(mart.inputs) if tables is warehouse else None
     inputs = mart.read_inputs(tables)
     inputs.update({name: guard(inputs[name]) for name, guard in mart.guards.items()})
     rows = stamped(mart.transform(*inputs.values()))
@@ -44,8 +45,7 @@ def refresh_mart(mart: Mart, warehouse: Warehouse) -> bool:
 
     The input versions are recorded with the mart itself, so a pending rebuild is never forgotten.
     """
-    built_from = warehouse.state_of(mart.inputs)
-    if warehouse.table(mart.name).part_labelled(built_from):
+    if warehouse.table(mart.name).part_labelled(warehouse.state_of(mart.inputs)):
         return False
-    build_mart(mart, warehouse, warehouse, built_from)
+    build_mart(mart, warehouse, warehouse)
     return True

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.labels import activity_date
-from reelmart.functions.text import is_filled
+from reelmart.functions.text import explode_list, is_filled
 from reelmart.operators.joins import lookup
 
 METRIC_TYPES = ("overall", "watched_month", "film_year", "tag")
 MAX_KEY_LENGTH = 100
 
 
-def entry_tags() -> Column:
-    """An entry's tags, trimmed and in lower case, empty and repeated ones included."""
-    return F.expr("transform(split(coalesce(tags, ''), ','), tag -> lower(trim(tag)))")
+def tag_uses(diary: DataFrame) -> DataFrame:
+    """Each entry once per ``tag``, trimmed and in lower case; a repeated tag counts each time."""
+    return explode_list(diary, "tags", "tag").where(is_filled("tag")).withColumn("tag", F.lower("tag"))
 
 
 def title_identity() -> Column:
@@ -35,17 +35,19 @@ def viewing_measures() -> dict[str, Column]:
 
 def entries_by_metric(diary: DataFrame) -> DataFrame:
     """Each entry once for every metric_type and metric_key under which it counts."""
-
-    def metric(metric_type: str, key: Column) -> Column:
-        return F.struct(F.lit(metric_type).alias("metric_type"), key.alias("metric_key"))
-
-    fixed = F.array(
-        metric("overall", F.lit("all")),
-        metric("watched_month", F.substring(activity_date().cast("string"), 1, len("YYYY-MM"))),
-        metric("film_year", F.col("film_year").cast("string")),
+    month = F.substring(activity_date().cast("string"), 1, len("YYYY-MM"))
+    single_keys = F.array(F.lit("all"), month, F.col("film_year").cast("string"))
+    keys = F.concat(single_keys, F.split(F.coalesce("tags", F.lit("")), ","))
+    # The keys stand in the order of METRIC_TYPES, the last of which has any number of them.
+    metric_type = F.lit(list(METRIC_TYPES))[F.least("position", F.lit(len(METRIC_TYPES) - 1))]
+    tag = F.substring(F.lower(F.trim("key")), 1, MAX_KEY_LENGTH)
+    return (
+        diary.select("*", F.posexplode(keys).alias("position", "key"))
+        .withColumn("metric_type", metric_type)
+        .withColumn("metric_key", F.when(F.col("metric_type") == "tag", tag).otherwise(F.col("key")))
+        .where(F.trim("key") != "")
+        .drop("position", "key")
     )
-    tagged = F.transform(entry_tags(), lambda tag: metric("tag", F.substring(tag, 1, MAX_KEY_LENGTH)))
-    return diary.select("*", F.inline(F.concat(fixed, tagged))).where(is_filled("metric_key"))
 
 
 def diary_rollup(diary: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def diary_rollup(diary: DataFrame) -> DataFrame:
 
 def colliding_tags(diary: DataFrame) -> DataFrame:
     """Different tags that share a row of the rollup because they begin alike, and how often each is used."""
-    tags = diary.select(F.explode(entry_tags()).alias("tag")).where(F.length("tag") >= MAX_KEY_LENGTH)
+    tags = tag_uses(diary).where(F.length("tag") >= MAX_KEY_LENGTH)
     uses = tags.groupBy(F.substring("tag", 1, MAX_KEY_LENGTH).alias("metric_key"), "tag").agg(
         F.count("*").alias("uses")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.labels import is_series
 from reelmart.functions.measures import share, sorted_list, total
-from reelmart.functions.text import is_filled, list_elements
+from reelmart.functions.text import explode_list, is_filled
 from reelmart.marts.movies import with_name
 from reelmart.operators.joins import lookup, stack
 
@@ -66,18 +66,18 @@ def episode_credits(
 ) -> DataFrame:
     """Every distinct credit on an episode, whether it comes from the credits or from the crew lists.
 
-    This is the largest mart, so repeats are dropped while the rows are still narrow.
+    This is the largest mart, so credits of other titles are dropped first. Repeats are then found by the
+    whole row, which spreads even a single episode's or person's credits over all tasks.
     """
-    billed = principals.select("tconst", "nconst", F.lower("category").alias("credit_type"), "job", "characters")
+    billed = principals.selectExpr("tconst", "nconst", "lower(category) AS credit_type", "job", "characters")
     lists = crew.selectExpr("tconst", "stack(2, 'director', directors, 'writer', writers) AS (credit_type, ids)")
-    listed = lists.select("tconst", F.explode(list_elements("ids")).alias("nconst"), "credit_type")
     credits = (
-        stack([billed, listed])
+        stack([billed, explode_list(lists, "ids", "nconst").drop("ids")])
         .where(is_filled("nconst"))
-        .distinct()
         .withColumnsRenamed({"tconst": "episode_tconst", "nconst": "person_nconst"})
     )
-    on_episodes = lookup(credits, _series_episodes(basics, episodes, ratings), "episode_tconst", "inner")
+    rated = _series_episodes(basics, episodes, ratings).select(*_PLACE, "average_rating", "num_votes")
+    on_episodes = lookup(credits, rated, "episode_tconst", "inner").distinct()
     return with_name(on_episodes, names, "person_nconst", "person_name").select(
         *_PLACE,
         "person_nconst",

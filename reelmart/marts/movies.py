@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.labels import CREDITED_ROLES, ROLES, fills_role, is_movie
 from reelmart.functions.measures import share, sorted_list, total
-from reelmart.functions.text import list_elements
+from reelmart.functions.text import explode_list
 from reelmart.operators.joins import lookup, stack
 
 
@@ -20,9 +20,7 @@ def with_name(rows: DataFrame, names: DataFrame, id_column: str, name_column: st
 
 def movie_roles(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
     """Every credit of a person on a movie in one of ``ROLES``, with a flag per role, from one scan."""
-    directed = crew.select(
-        "tconst", F.explode(list_elements("directors")).alias("nconst"), F.lit(True).alias("directors")
-    )
+    directed = explode_list(crew, "directors", "nconst").selectExpr("tconst", "nconst", "true AS directors")
     flagged = principals.select("tconst", "nconst", *[fills_role(role).alias(role) for role in CREDITED_ROLES])
     credited = flagged.where(F.col("nconst").isNotNull() & reduce(or_, map(F.col, CREDITED_ROLES)))
     movies = basics.where(is_movie()).select("tconst")
@@ -58,7 +56,7 @@ def director_credits(
     """
     movies = basics.where(is_movie()).join(crew, "tconst").join(ratings, "tconst", "left")
     directed = (
-        movies.withColumn("director_nconst", F.explode(list_elements("directors")))
+        explode_list(movies, "directors", "director_nconst")
         .groupBy("tconst", "director_nconst", "start_year", "average_rating", "num_votes")
         .agg(F.count("*").alias("listings"))
     )

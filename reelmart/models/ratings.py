@@ -1,14 +1,15 @@
 """Two ridge regressions: the audience's rating of any title, and the diary's rating of any movie.
 
-Categories are hashed, so no vocabulary has to be collected and unseen values do no harm. Training takes
-one pass: Spark adds up the normal equations, whose size depends on the features and not on the rows.
+A title is described by a set of traits, such as 'genre=drama'. Traits are hashed, so no vocabulary has to
+be collected and unseen ones do no harm. Examples with the same traits are summed up as one weighted
+example, which gives the same fit from a table that hardly grows with the catalogue.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,9 @@ log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 1024
 
-# The ridge penalty, as a number of imagined examples that say each feature has no effect.
+# The ridge penalty, as a number of imagined examples that say each trait has no effect.
 _PRIOR_EXAMPLES = 5.0
 
-_KNOWN_YEAR = "IF(start_year BETWEEN 1870 AND 2100, start_year, NULL)"
-
-_DESCRIPTION = {
-    "type": "title_type",
-    "adult": "is_adult",
-    "decade": f"{_KNOWN_YEAR} DIV 10",
-    "length": "floor(2 * log2(runtime_minutes))",
-}
-
 
 @dataclass(frozen=True)
 class Estimates:
@@ -57,75 +49,89 @@ def estimate_title_ratings(titles: DataFrame) -> Estimates:
         "average_rating",
         is_held_out().alias("held_out"),
         rating.isNotNull().cast("long").alias("examples"),
-        rating.alias("label"),
-        F.lit(0.0).alias("label_variance"),
-        _tokens(_DESCRIPTION),
-        F.expr(f"coalesce(({_KNOWN_YEAR} - 2000) / 25, 0)").alias("year"),
+        rating.alias("label_sum"),
+        (rating * rating).alias("square_sum"),
+        _traits(
+            _kind("type", "title_type"),
+            _kind("adult", "is_adult"),
+            _kind("length", "floor(2 * log2(runtime_minutes))"),
+            *_steps("start_year", range(1920, 2040, 10)),
+        ),
     )
     subset = F.when(rating.isNull(), "unrated").when(F.col("held_out"), "test").otherwise("train")
     shown = ["tconst", subset.alias("subset"), "average_rating"]
-    return _fit_and_score("title ratings", rows, ["year"], (0.0, 10.0), shown)
+    return _fit_and_score("title ratings", rows, (0.0, 10.0), shown)
 
 
 def estimate_diary_ratings(titles: DataFrame, matches: DataFrame) -> Estimates:
-    """Predict the diary's rating of every movie from its description and its audience rating.
-
-    A movie's entries are summed up as one weighted example, which gives the same fit as all of them.
-    """
+    """Predict the diary's rating of every movie from its genres, its era and its audience rating."""
     rating = F.when(F.col("diary_rating").between(0.5, 5), F.col("diary_rating"))
     viewings = matches.groupBy(F.col("matched_tconst").alias("tconst")).agg(
-        F.count(rating).alias("rated"), F.avg(rating).alias("label"), F.var_pop(rating).alias("label_variance")
+        F.count(rating).alias("examples"),
+        F.sum(rating).alias("label_sum"),
+        F.sum(rating * rating).alias("square_sum"),
     )
-    rows = titles.where(is_movie()).join(viewings, "tconst", "left")
-    rows = rows.select(
-        "tconst",
+    movies = titles.where(is_movie()).join(viewings, "tconst", "left")
+    rows = movies.select(
+        *viewings.columns,
         is_held_out().alias("held_out"),
-        F.col("rated").isNotNull().alias("watched"),
-        F.coalesce("rated", F.lit(0)).alias("examples"),
-        "label",
-        "label_variance",
-        _tokens({"bucket": "rating_bucket", "era": "era"}),
-        F.expr("coalesce(average_rating - 6.5, 0)").alias("audience"),
+        F.col("examples").isNotNull().alias("watched"),
+        _traits(_kind("era", "era"), *_steps("average_rating", [half / 2 for half in range(6, 19)])),
     )
-    return _fit_and_score("diary ratings", rows, ["audience"], (0.5, 5.0), ["tconst", "held_out", "watched"])
+    return _fit_and_score("diary ratings", rows, (0.5, 5.0), ["tconst", "held_out", "watched"])
+
+
+def _kind(name: str, value: str) -> str:
+    """The trait of having a value, unknown being a value too."""
+    return f"concat_ws('=', '{name}', string({value}))"
 
 
-def _tokens(categories: Mapping[str, str]) -> Column:
-    """A title's genres and its value in each category, unknown being a value too."""
-    values = ", ".join(f"concat_ws('=', '{name}', string({sql}))" for name, sql in categories.items())
-    genres = "array_distinct(transform(split(coalesce(genres, ''), ','), g -> 'genre=' || lower(trim(g))))"
-    return F.expr(f"concat(array({values}), {genres})").alias("tokens")
+def _steps(name: str, bounds: Iterable[float]) -> list[str]:
+    """A trait for each bound that a number reaches, so that close numbers share most of their traits."""
+    reached = [f"IF({name} >= {bound}, '{name}>={bound}', NULL)" for bound in bounds]
+    return [*reached, f"IF({name} IS NULL, 'no {name}', NULL)"]
+
+
+def _traits(*traits: str) -> Column:
+    """A title's genres and other traits as one comma-separated text."""
+    genres = "'genre=' || replace(replace(lower(genres), ' ', ''), ',', ',genre=')"
+    return F.expr(f"concat_ws(',', {genres}, {', '.join(traits)})").alias("traits")
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("terms", F.split("traits", ",")))
 
 
 def _fit_and_score(
-    name: str, rows: DataFrame, numbers: list[str], scale: tuple[float, float], shown: Sequence[Column | str]
+    name: str, rows: DataFrame, scale: tuple[float, float], shown: Sequence[Column | str]
 ) -> Estimates:
-    """Fit to the rows that have examples and are not held out, then predict for all within the scale."""
-    hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=_HASHED_FEATURES)
-    assembled = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
-    rows = assembled.transform(hashed.transform(materialize(rows)))
-    training = rows.where("examples > 0 AND NOT held_out")
+    """Fit to the examples that are not held out, then predict for all rows, within the scale."""
+    rows = materialize(rows)
+    sums = [F.sum(column).alias(column) for column in ("examples", "label_sum", "square_sum")]
+    groups = materialize(rows.where("examples > 0").groupBy("held_out", "traits").agg(*sums))
+    training = groups.where("NOT held_out").withColumn("label", F.col("label_sum") / F.col("examples"))
     examples, mean, labels_differ = training.selectExpr(
-        "sum(examples)", "sum(label * examples) / sum(examples)", "min(label) < max(label)"
+        "sum(examples)", "sum(label_sum) / sum(examples)", "max(label) - min(label) > 1e-6"
     ).first()
 
     lowest, highest = scale
     mean = (lowest + highest) / 2 if mean is None else mean
+    model = None
     if labels_differ:
-        regression = LinearRegression(
-            weightCol="examples", regParam=_PRIOR_EXAMPLES / examples, standardization=False, solver="normal"
-        )
-        scored = regression.fit(training).transform(rows)
-    else:
-        scored = rows.withColumn("prediction", F.lit(mean))
-    scored = scored.withColumn("predicted_rating", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+        ridge = LinearRegression(weightCol="examples", standardization=False, solver="normal")
+        model = ridge.setRegParam(_PRIOR_EXAMPLES / examples).fit(_with_features(training))
+
+    def scored(frame: DataFrame) -> DataFrame:
+        raw = model.transform(_with_features(frame)) if model else frame.withColumn("prediction", F.lit(mean))
+        within_scale = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+        return raw.withColumn("predicted_rating", within_scale)
 
     def error_of(guess: Column) -> Column:
-        squares = (F.pow(F.col("label") - guess, 2) + F.col("label_variance")) * F.col("examples")
-        return F.sqrt(F.sum(squares) / F.sum("examples"))
+        squares = F.col("square_sum") - 2 * guess * F.col("label_sum") + guess * guess * F.col("examples")
+        return F.sqrt(F.abs(F.sum(squares)) / F.sum("examples"))
 
-    held_out = scored.where("examples > 0 AND held_out")
     errors = [error_of(F.col("predicted_rating")), error_of(F.lit(mean))]
-    count, error, error_of_mean = held_out.agg(total("examples"), *errors).first()
+    count, error, error_of_mean = scored(groups.where("held_out")).agg(total("examples"), *errors).first()
     log.info("%s: error %s on %d held-out examples; the mean's is %s", name, error, count, error_of_mean)
-    return Estimates(scored.select(*shown, "predicted_rating"), count, error, error_of_mean)
+    return Estimates(scored(rows).select(*shown, "predicted_rating"), count, error, error_of_mean)

@@ -18,11 +18,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     straight from the join's own shuffle. A dimension that was just de-duplicated by the same key does
     not, and the hot key would land in one task. Adding the key's hash to the join gives both sides that
     shuffle, and lets the sort compare numbers instead of ids that share a long prefix.
+
+    Only the dimension may be broadcast. Spark overrates the size of one that comes from joins, and would
+    send the facts instead; so an inner join runs as a left join whose unmatched rows are then dropped.
     """
     keys = _names(on)
     key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
     facts, dimension = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
-    return facts.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
+    if how != "inner":
+        return facts.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
+    joined = facts.join(dimension.withColumn("_found", F.col("_key_hash")), ["_key_hash", *keys], "left")
+    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
 
 
 def probe(batch: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -5,16 +5,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.errors import MissingInputError
+from reelmart.marts.build import require_rows
 from reelmart.marts.catalog import MARTS
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import STAGING
+from reelmart.storage.scratch import materialize_counted
 from reelmart.storage.warehouse import Tables, Warehouse
 
 
 class DerivedTables:
     """The tables as lazy plans over raw inputs, for questions asked once.
 
-    Nothing is stored, and Spark prunes the columns and joins of a mart that a question does not use.
+    Spark prunes the columns and joins of a mart that a question does not use.
     """
 
     def __init__(self, inputs: Inputs, without: Collection[str] = ()):
@@ -38,9 +40,14 @@ class DerivedTables:
         return self._plans[name]
 
     def has_rows(self, name: str) -> bool:
+        """To tell this of a mart means computing it, so the result is kept for whoever reads it next."""
         if name not in self:
             return False
-        return not (self[name] if name in MARTS else self._accepted_rows(name)).isEmpty()
+        if name in STAGING:
+            return not self._accepted_rows(name).isEmpty()
+        require_rows(self, MARTS[name].required, name)
+        self._plans[name], row_count = materialize_counted(self[name])
+        return row_count > 0
 
     def _accepted_rows(self, name: str) -> DataFrame:
         if name in self._without:

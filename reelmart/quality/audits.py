@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total
-from reelmart.functions.text import is_filled, list_elements
+from reelmart.functions.text import explode_list, is_filled
 from reelmart.operators.joins import stack
 from reelmart.session import small_frame
 from reelmart.staging.rules import Staging
@@ -73,8 +73,8 @@ def orphan_audit(tables: Tables) -> DataFrame:
 
     def ids_in(link: str) -> DataFrame:
         table, column = link.split(".")
-        ids = F.explode(list_elements(column)) if column in _LIST_COLUMNS else F.col(column)
-        return tables[table].select(F.lit(link).alias("link"), ids.alias("id"))
+        rows = explode_list(tables[table], column, column) if column in _LIST_COLUMNS else tables[table]
+        return rows.select(F.lit(link).alias("link"), F.col(column).alias("id"))
 
     def resolved(table: str, id_column: str, links: Sequence[str]) -> DataFrame:
         uses = stack(map(ids_in, links)).where(is_filled("id")).groupBy("link", "id").count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.labels import activity_date
 from reelmart.functions.measures import percentage, rounded
 from reelmart.marts.catalog import REFRESHED_AT
-from reelmart.marts.diary import METRIC_TYPES, entry_tags, viewing_measures
+from reelmart.marts.diary import METRIC_TYPES, tag_uses, viewing_measures
 from reelmart.operators.ranking import by, first_rows, sample, top
 from reelmart.reports.parameters import checked_choice, checked_text, checked_year, year_is
 from reelmart.sources.layouts import DIARY_LAYOUT
@@ -46,7 +46,7 @@ def year_overview(diary: DataFrame, year: int) -> DataFrame:
 
 def top_tags(diary: DataFrame, year: int | None = None, limit: int = 20) -> DataFrame:
     """The most used tags, at their full length."""
-    uses = entries(diary, year).withColumn("tag", F.explode(entry_tags())).where("tag <> ''")
+    uses = tag_uses(entries(diary, year))
     return top(uses.groupBy("tag").agg(*_measures(*_COUNTS_AND_RATING)), by("-films_logged", "tag"), limit)
 
 

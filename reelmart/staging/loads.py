@@ -5,11 +5,11 @@ from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.errors import RejectedRowsError
-from reelmart.operators.joins import probe
+from reelmart.operators.joins import lookup, probe
 from reelmart.operators.ranking import by, number_rows
 from reelmart.session import concurrently
 from reelmart.sources.inputs import Inputs
@@ -21,6 +21,9 @@ from reelmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Below this share of the stored rows, a delivery's keys are looked for without shuffling the stored ones.
+_SMALL_DELIVERY = 0.01
+
 
 @dataclass(frozen=True)
 class Load:
@@ -67,8 +70,9 @@ def load_dump(
     if done := table.part_labelled(delivery):
         return Load.recorded_in(table, done)
     accepted = dump.accepted(raw)
-    if table.has_rows():
-        unseen = probe(accepted, table.read().select(*dump.key), dump.key, "left_anti")
+    if stored_rows := table.row_count():
+        join = probe if raw.count() < _SMALL_DELIVERY * stored_rows else lookup
+        unseen = join(accepted, table.read().select(*dump.key), dump.key, "left_anti")
         accepted = unseen.select(*accepted.columns)
     new_rows = dump.first_rows(accepted)
     part = _write_unpublished(raw, new_rows, dump, warehouse, delivery, strict)
@@ -130,10 +134,15 @@ def load_diary_export(
     return Load.recorded_in(table, part)
 
 
-def quarantine(raw: DataFrame, staging: Staging, table: Table, delivery: str | None) -> int:
-    """Set a delivery's rejected rows aside, once, and return their number."""
-    rejected = staging.rejected(raw).withColumn("delivery", F.lit(delivery).cast("string"))
-    return table.append(rejected, delivery).rows
+def quarantine(raw: DataFrame, staging: Staging, table: Table, delivery: str | None) -> Part:
+    """Set a delivery's rejected rows aside, once. The part notes how many rows were read in all."""
+    if done := table.part_labelled(delivery):
+        return done
+    seen = Observation()
+    rejected = staging.rejected(raw.observe(seen, F.count("*").alias("rows_read")))
+    rejected = rejected.withColumn("delivery", F.lit(delivery).cast("string"))
+    part = table.write_part(rejected, delivery)
+    return table.publish(replace(part, notes=seen.get), rejected.schema, keep_stored=True)
 
 
 def _write_unpublished(
@@ -146,14 +155,13 @@ def _write_unpublished(
 ) -> Part:
     """Write a load's rows and its quarantine side by side; the part notes the load's figures."""
     set_aside = warehouse.quarantine(staging.table)
-    rows_read, rejected, part = concurrently(
+    rejected, part = concurrently(
         raw.sparkSession,
         [
-            raw.count,
             lambda: quarantine(raw, staging, set_aside, delivery),
             lambda: warehouse.table(staging.table).write_part(rows, delivery),
         ],
     )
-    if strict and rejected and not staging.expects_keyless_rows:
-        raise RejectedRowsError(f"{rejected} of {rows_read} rows are rejected; see {set_aside.path}")
-    return replace(part, notes={"rows_read": rows_read, "rejected": rejected})
+    if strict and rejected.rows and not staging.expects_keyless_rows:
+        raise RejectedRowsError(f"{rejected.rows} rows of {staging.table} are rejected; see {set_aside.path}")
+    return replace(part, notes={**rejected.notes, "rejected": rejected.rows})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.exports.messages import Topic, as_records, raw_row_as_json
+from reelmart.exports.messages import Topic, as_records, with_row_json
 from reelmart.functions.cells import identifier
 from reelmart.functions.labels import activity_date
 from reelmart.marts.build import stamped
@@ -41,11 +41,8 @@ def follow_as_messages(landing: Landing, dump: Staging, topic: Topic) -> list[St
 
     A folder gets each message exactly once. Kafka may get one again after a replay.
     """
-    messages = landing.stream(dump.table).select(
-        "line_no",
-        F.expr(identifier(dump.key[0])).alias("message_key"),
-        raw_row_as_json(dump.layout).alias("message_value"),
-    )
+    keyed = landing.stream(dump.table).withColumn("message_key", F.expr(identifier(dump.key[0])))
+    messages = with_row_json(keyed.drop("dump_date"), dump.layout, "message_value")
     writer = as_records(messages).writeStream.format(topic.sink).options(**topic.options)
     return [landing.start(f"{dump.table}_messages", writer)]
 
@@ -60,9 +57,8 @@ def follow_as_documents(landing: Landing, dump: Staging) -> list[StreamingQuery]
     def upsert(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         rows = batch.withColumn("doc_id", F.expr(identifier(dump.key[0])))
         rows = rows.withColumn("stored_id", F.coalesce("doc_id", F.concat(F.lit("\tline "), "line_no")))
-        documents = first_per_key(rows, ["stored_id"], by("-line_no")).select(
-            "line_no", "doc_id", "dump_date", "stored_id", raw_row_as_json(dump.layout).alias("document")
-        )
+        latest = with_row_json(first_per_key(rows, ["stored_id"], by("-line_no")), dump.layout, "document")
+        documents = latest.select("line_no", "doc_id", "dump_date", "stored_id", "document")
         warehouse.index(dump.table).upsert(documents, ["stored_id"], label)
 
     return [landing.for_each_batch(f"{dump.table}_documents", landing.stream(dump.table), upsert)]

@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.errors import PipelineError
 from reelmart.exports.messages import Topic
 from reelmart.marts.catalog import MARTS, REFRESHED_AT
 from reelmart.marts.matches import title_index

@@ -54,8 +54,8 @@ def usable_id(cell: str | None) -> str | None:
 
 def folder_rows(folder: str) -> Iterator[FolderRow]:
     """The rows of all TSV files, in the order in which they are loaded."""
-    lines = select(folder, "SELECT file_name, target, line_no, line_text FROM tsv_lines JOIN folder_files USING (file_name)")
-    for _, file in groupby(sorted(lines), key=lambda line: line[0]):
+    sql = "SELECT file_name, target, line_no, line_text FROM tsv_lines JOIN folder_files USING (file_name)"
+    for _, file in groupby(sorted(select(folder, sql)), key=lambda line: line[0]):
         header = next(file)[3].split("\t")
         for file_name, target, line_no, text in file:
             cells = text.split("\t")

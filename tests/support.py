@@ -19,11 +19,17 @@ def supplied(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB that sees a folder's raw tables."""
+    connection = duckdb.connect()
+    for file in [*Path(folder).glob("raw_*.parquet"), *Path(folder).glob("tsv_lines.parquet")]:
+        connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
+    return connection
+
+
 def query(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of SQL over a folder's raw tables and the library's definitions."""
-    with duckdb.connect() as connection:
-        for file in [*Path(folder).glob("raw_*.parquet"), *Path(folder).glob("tsv_lines.parquet")]:
-            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
+    with connect(folder) as connection:
         result = connection.execute(standalone_sql(sql))
         return [column[0] for column in result.description], result.fetchall()
 

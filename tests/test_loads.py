@@ -57,7 +57,8 @@ def test_deliveries_resume_after_a_stop_and_replay_as_nothing(spark, odd_inputs,
         ledger = load_deliveries_in_turn(spark, odd_inputs, warehouse.root)
         assert_matches_sql(ledger, odd_inputs, definition_of("load_deliveries_in_turn"))
     assert warehouse.table("akas").version().number == 3
-    assert_matches_sql(warehouse["akas"].select("title_id", "ordering"), odd_inputs, "SELECT title_id, ordering FROM akas")
+    keys = warehouse["akas"].select("title_id", "ordering")
+    assert_matches_sql(keys, odd_inputs, "SELECT title_id, ordering FROM akas")
 
 
 def test_diary_ids_run_on_and_an_empty_export_changes_nothing(spark, warehouse, stop_at):

@@ -1,10 +1,13 @@
 """Report parameters, and the reports whose results are random or estimated."""
 
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart.reports import featured, queries
+from reelmart.reports.dashboard import STARTER_SEARCHES
 from reelmart.reports.diary import top_film_entries
 from reelmart.reports.people import prolific_people
 from tests.support import assert_matches_sql, assert_rows, column, ordered, query, select, staged, supplied
@@ -193,3 +196,12 @@ def test_prolific_people_are_found_among_far_more_than_the_summary_holds(spark):
     person = "CASE WHEN id % 3 = 0 THEN 'star' WHEN id % 100 = 1 THEN 'regular' ELSE string(id) END AS nconst"
     credits = spark.range(60_000, numPartitions=7).selectExpr(person)
     assert_rows(prolific_people(credits, 0.005), [("star", 20_000, 60_000), ("regular", 400, 60_000)])
+
+
+def test_dashboard_extracts_hold_their_fields_and_their_order(spark, settings, odd_warehouse, warehouse):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    queries.starter_dashboard_extracts(spark, odd_warehouse.root, warehouse.root)
+    assert all(tuple(warehouse.extract(search.name).read().columns) == search.fields for search in STARTER_SEARCHES)
+    files = sorted(Path(warehouse.extract("most_voted_movies").path).glob("*/*.parquet"))
+    votes = [count for file in files for count in pq.read_table(file)["num_votes"].to_pylist()]
+    assert len(files) > 1 and votes == sorted(votes, reverse=True)

@@ -99,3 +99,9 @@ def test_a_folder_without_the_input_fails(spark, tmp_path, odd_inputs):
             load(spark, str(tmp_path))
     with pytest.raises(MissingInputError):
         Inputs(spark, odd_inputs).tsv_files("*.csv").rows()
+
+
+def test_a_file_with_only_a_header_loads_as_an_empty_table(spark, tmp_path):
+    (tmp_path / "title.crew.tsv").write_text("tconst\tdirectors\twriters\n")
+    (tmp_path / "diary.csv").write_text(",".join(DIARY_LAYOUT.header) + "\n", "utf-8-sig")
+    assert queries.load_crew(spark, str(tmp_path)).count() == queries.load_diary(spark, str(tmp_path)).count() == 0
