@@ -8,10 +8,11 @@ from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from reelmart.dropfolder import queries as dropfolder
-from reelmart.errors import DataProblem, PipelineError
+from reelmart.errors import DataProblem, PipelineError, first_line
 from reelmart.exports import queries as exports
 from reelmart.exports.csv_files import write_csv
 from reelmart.marts import queries as marts
@@ -90,13 +91,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         with warnings.catch_warnings(record=True) as caught:
             warnings.simplefilter("always", DataProblem)
             result = job(get_session(), **arguments)
-    except (PipelineError, ValueError) as error:
-        log.error("%s", error)
+        if output:
+            write_csv(result, output)
+        else:
+            result.show(show, truncate=120)
+    except (PipelineError, AnalysisException, ValueError) as error:
+        log.error("%s", first_line(error))
         return 1
-    if output:
-        write_csv(result, output)
-    else:
-        result.show(show, truncate=80)
     for warning in caught:
         log.warning("%s", warning.message)
     return 2 if any(warning.category is DataProblem for warning in caught) else 0

@@ -11,8 +11,8 @@ from reelmart.operators.joins import lookup, stack
 from reelmart.session import small_frame
 from reelmart.storage.scratch import materialize, materialize_counted
 
-# A search drops the rows it has used up once the people found number one for every so many rows.
-_ROWS_PER_PERSON = 16
+# A search drops the rows it has used up once the members found number one for every so many rows.
+_ROWS_PER_MEMBER = 16
 
 _ITERATIONS_PER_CUT = 5
 
@@ -22,30 +22,37 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", *others)
 
 
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``root``: its neighbour with the lowest lot or, if lower still, that one's own pick.
+
+    Looking two steps ahead lets a hub and all its leaves agree on one root at once.
+    """
+    drawn = F.struct(F.xxhash64(F.lit(seed), "other").alias("lot"), F.col("other").alias("node"))
+    picks = _both_ways(edges).groupBy("node").agg(F.min(drawn).alias("pick"))
+    ahead = lookup(picks.withColumn("picked", F.col("pick.node")), picks.toDF("picked", "next_pick"), "picked")
+    return ahead.selectExpr("node", "least(pick, next_pick).node AS root")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges (a, b): its ``component``'s lowest node, and its ``size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into the neighbour
-    with the lowest hash. The graph shrinks by a constant factor each time, so the number of steps is
-    logarithmic even for long chains.
+    Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): nodes merge into nearby nodes chosen by
+    lot. The graph shrinks by a constant factor each time, so the number of steps is logarithmic even for
+    long chains. The merges are then traced back from the last to the first.
     """
     remaining, edge_count = materialize_counted(edges.select("a", "b"))
     merges = []
     while edge_count or not merges:
-        lot = "struct(xxhash64({step}, {node}) AS lot, {node} AS node)"
-        draws = [lot.format(step=len(merges), node=node) for node in ("node", "other")]
-        winner = F.expr(f"min(least({', '.join(draws)})).node")
-        merged_into = _both_ways(remaining).groupBy("node").agg(winner.alias("root"))
-        merges.append(merged_into)
+        merges.append(materialize(_merge_targets(remaining, seed=len(merges))))
         for end in ("a", "b"):
-            remaining = lookup(remaining, merged_into.toDF(end, f"new_{end}"), end, "inner")
+            remaining = lookup(remaining, merges[-1].toDF(end, f"new_{end}"), end)
         contracted = remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         remaining, edge_count = materialize_counted(contracted.where("a <> b").distinct())
 
     roots = merges.pop()
-    for merged_into in reversed(merges):
-        followed = lookup(merged_into, roots.toDF("root", "final"), "root")
-        roots = followed.selectExpr("node", "coalesce(final, root) AS root")
+    for earlier in reversed(merges):
+        followed = lookup(earlier, roots.toDF("root", "last_root"), "root")
+        roots = followed.selectExpr("node", "coalesce(last_root, root) AS root")
     roots = materialize(roots)
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(roots, components, "root", "inner").drop("root")
@@ -71,7 +78,7 @@ def hops_through_groups(memberships: DataFrame, start: str) -> DataFrame:
         if frontier_size == 0:
             return stack(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
         levels.append(frontier)
-        if used_count * _ROWS_PER_PERSON >= row_count:
+        if used_count * _ROWS_PER_MEMBER >= row_count:
             remaining, row_count = materialize_counted(lookup(remaining, stack(used_up), "member", "left_anti"))
             used_up, used_count = [], 0
 

@@ -42,3 +42,8 @@ def refresh_stale_marts(spark: SparkSession, location: str) -> DataFrame:
     ]
     columns = "mart_name STRING, rebuilt BOOLEAN, rows_before BIGINT, rows_after BIGINT"
     return small_frame(spark, changes, columns)
+
+
+def list_unused_parts(spark: SparkSession, location: str) -> DataFrame:
+    """The folders of a warehouse that may be deleted while no job runs. The library itself never deletes."""
+    return small_frame(spark, [(path,) for path in Warehouse(spark, location).unused_parts()], "path STRING")

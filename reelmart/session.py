@@ -1,13 +1,13 @@
 """The Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress unusually well, so they are worth splitting sooner than by default.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,13 +31,24 @@ def get_session() -> SparkSession:
     if running := SparkSession.getActiveSession():
         return running
     spark = SparkSession.builder.appName("reelmart").getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for name, value in SETTINGS.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run jobs at the same time, so that one's tail does not idle the cluster, and return their results.
 
@@ -48,6 +62,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A DataFrame of a few rows, such as one per job, that needs no Python worker to be read."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    rows, schema = list(rows), StructType.fromDDL(columns)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

@@ -36,11 +36,8 @@ class Inputs:
         is opened beforehand to compare the two only if ``verify`` is set.
         """
         layout = LAYOUTS[table]
-        if archive := self._archive(layout):
-            if verify:
-                stored = self.spark.read.parquet(archive).columns
-                require_columns(layout.raw_table, stored, ["line_no", *layout.cells])
-            return self.spark.read.schema(layout.raw_schema).parquet(archive)
+        if self._archive(layout):
+            return self.archive(table, verify)
         files = self._delivered(layout)
         if not files:
             raise MissingInputError(f"{self._folder.path} holds no input for {table}")
@@ -53,6 +50,17 @@ class Inputs:
             raise MissingColumnsError(refused.file_name, refused.missing)
         return dump.raw_rows(layout)
 
+    def archive(self, table: str, verify: bool = False) -> DataFrame:
+        """The archived form of ``raw``, for jobs that need delivery dates or one order of arrival."""
+        layout = LAYOUTS[table]
+        path = self._archive(layout)
+        if path is None:
+            raise MissingInputError(f"{self._folder.path} holds no archive {layout.raw_table}.parquet")
+        rows = self.spark.read.schema(layout.raw_schema).parquet(path)
+        if verify:
+            require_columns(layout.raw_table, self.spark.read.parquet(path).columns, rows.columns)
+        return rows
+
     def fingerprint(self, table: str) -> str:
         """Text that changes whenever one of the input's files does."""
         layout = LAYOUTS[table]

@@ -88,7 +88,7 @@ def load_deliveries_in_turn(spark: SparkSession, inputs: str, warehouse: str | N
     source, target = Inputs(spark, inputs), Warehouse.at(spark, warehouse)
 
     def ledger(dump: Staging) -> list[tuple]:
-        loads = load_deliveries(source.raw(dump.table, verify=True), dump, target)
+        loads = load_deliveries(source.archive(dump.table, verify=True), dump, target)
         return [
             (dump.table, day, load.rows_read, load.rejected, load.inserted, load.skipped, load.stored_rows)
             for day, load in loads.items()

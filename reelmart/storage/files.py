@@ -32,6 +32,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def files(self, recursive: bool = False) -> list[FileInfo]:
         """The folder's files in name order, without those that Spark treats as hidden."""
         found, pending = [], list(self._entries())
@@ -47,8 +50,12 @@ class Folder:
                 pending.extend(self._fs.listStatus(path))
         return sorted(found)
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that fit a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or []]
+
     def last_name(self, pattern: str) -> str | None:
-        """The highest name that fits a glob pattern."""
+        """The last of ``names``, without fetching the others."""
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

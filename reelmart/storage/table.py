@@ -20,7 +20,7 @@ from reelmart.operators.joins import lookup, stack
 from reelmart.storage.files import Folder
 from reelmart.storage.scratch import write_counted
 
-# An upserted table is rewritten as one part once reading it means merging this many.
+# An upserted table is compacted once reading it means merging this many parts.
 MAX_UPSERTED_PARTS = 32
 
 
@@ -45,6 +45,8 @@ class Version:
 
 
 class Table:
+    """The table at a path, which need not exist yet."""
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
@@ -82,10 +84,9 @@ class Table:
             raise MissingInputError(f"there is no table at {self.path}")
         if not version.key:
             return self._scan(version, version.parts)
-        base, *changes = (self._scan(version, [part]) for part in version.parts)
-        aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
-        latest = first_per_key(aged, version.key, ["_age"]).drop("_age")
-        return latest.unionByName(lookup(base, aged.select(*version.key), version.key, "left_anti"))
+        base, changes = self._scan(version, version.parts[:1]), self._scan(version, version.parts[1:])
+        unchanged = lookup(base, changes.select(*version.key), version.key, "left_anti")
+        return self._latest_changes(version).unionByName(unchanged)
 
     def read_part(self, part: Part) -> DataFrame:
         return self._scan(self.version(), [part])
@@ -108,7 +109,7 @@ class Table:
         if done := self.part_labelled(label):
             return done
         if len(self.version().parts) >= MAX_UPSERTED_PARTS:
-            self.replace(self.read())
+            self._compact()
         version = self.version()
         part = self.write_part(rows, label)
         self._commit(version, rows.schema, [*version.parts, part], key if version.parts else ())
@@ -134,6 +135,26 @@ class Table:
         self._commit(version, schema, [*kept.parts, part], kept.key)
         return part
 
+    def unused_parts(self) -> list[str]:
+        """Paths of the parts outside the current version: replaced, abandoned or still being written."""
+        current = {part.folder for part in self.version().parts}
+        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("part-*") if name not in current]
+
+    def _latest_changes(self, version: Version) -> DataFrame:
+        newest_first = (self._scan(version, [part]) for part in reversed(version.parts[1:]))
+        aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(newest_first))
+        return first_per_key(aged, version.key, ["_age"]).drop("_age")
+
+    def _compact(self) -> None:
+        """Merge the changes into one part, and into the first part only once they have outgrown it."""
+        version = self.version()
+        base, *changes = version.parts
+        if version.key and sum(part.rows for part in changes) < base.rows:
+            merged = self._latest_changes(version)
+            self._commit(version, merged.schema, [base, self.write_part(merged)], version.key)
+        else:
+            self.replace(self.read())
+
     def _commit(self, after: Version, schema: StructType, parts: Sequence[Part], key: Sequence[str]) -> None:
         version = Version(after.number + 1, schema.jsonValue(), parts, key)
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))

@@ -10,6 +10,8 @@ from reelmart.storage.files import Folder
 from reelmart.storage.scratch import scratch_path
 from reelmart.storage.table import Table
 
+_TABLE_AREAS = ("tables", "quarantine", "indexes", "extracts", "logs")
+
 
 class Tables(Protocol):
     """Staging tables and marts by name, stored or derived on demand."""
@@ -24,6 +26,8 @@ class Tables(Protocol):
 
 
 class Warehouse:
+    """A folder on shared storage that holds everything the jobs write."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -61,6 +65,12 @@ class Warehouse:
         """Records kept as JSON lines."""
         return Table(self.spark, self.path("logs", name), "json")
 
+    def unused_parts(self) -> list[str]:
+        """Paths that no table needs any more, provided that no job is running."""
+        areas = (Folder(self.spark, f"{self.root}/{area}") for area in _TABLE_AREAS)
+        tables = (Table(self.spark, f"{area.path}/{name}") for area in areas for name in area.names("*"))
+        return [path for table in tables for path in table.unused_parts()]
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -2,6 +2,7 @@
 
 No job has a watermark: a rating may come years after its title and a diary entry long after the viewing,
 and none of them may be dropped. Results do not depend on how rows are cut into batches, nor on replays.
+A mart that a stream keeps holds what that stream has seen, so it must not also be built in batch.
 """
 
 from functools import partial
@@ -20,12 +21,15 @@ from reelmart.marts.matches import match_entries
 from reelmart.operators.dedupe import first_per_key
 from reelmart.operators.joins import probe, stack
 from reelmart.operators.ranking import by
-from reelmart.session import concurrently
+from reelmart.session import concurrently, temporary_setting
 from reelmart.staging.loads import load_dump, quarantine
 from reelmart.staging.rules import BASICS, DIARY, RATINGS, Staging
+from reelmart.storage.files import Folder
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.landing import Landing
 
+_BYTES_PER_STATE_PARTITION = 128 * 2**20
+
 
 def follow_dump(landing: Landing, dump: Staging) -> list[StreamingQuery]:
     """Insert the new keys of arriving rows into a staging table, exactly as a batch load does."""
@@ -109,9 +113,16 @@ def running_diary_rollup(entries: DataFrame) -> DataFrame:
     )
 
 
-def follow_diary_rollup(landing: Landing) -> list[StreamingQuery]:
-    """Keep the diary mart current: each batch rewrites the rows of the metrics that it touched."""
-    mart, raw = MARTS["mart_diary_rollup"], landing.stream(DIARY.table)
+def follow_diary_rollup(landing: Landing, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Keep the diary mart current: each batch rewrites the rows of the metrics that it touched.
+
+    The first run fixes the number of state partitions for good, and every batch visits them all. So it is
+    not the session's number, which suits batch jobs, but by default follows the cores and the landed data.
+    """
+    spark, mart, raw = landing.warehouse.spark, MARTS["mart_diary_rollup"], landing.stream(DIARY.table)
+    if state_partitions is None:
+        landed = Folder(spark, landing.path(DIARY.table)).total_bytes()
+        state_partitions = max(spark.sparkContext.defaultParallelism, landed // _BYTES_PER_STATE_PARTITION)
 
     def upsert(changed: DataFrame, warehouse: Warehouse, label: str) -> None:
         table = warehouse.table(mart.name)
@@ -124,10 +135,9 @@ def follow_diary_rollup(landing: Landing) -> list[StreamingQuery]:
     def set_aside(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         quarantine(batch, DIARY, warehouse.quarantine(mart.name), label)
 
-    return [
-        landing.for_each_batch(mart.name, running_diary_rollup(DIARY.stage(raw)), upsert, "update"),
-        landing.for_each_batch(f"{mart.name}_quarantine", raw, set_aside),
-    ]
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        rollup = landing.for_each_batch(mart.name, running_diary_rollup(DIARY.stage(raw)), upsert, "update")
+    return [rollup, landing.for_each_batch(f"{mart.name}_quarantine", raw, set_aside)]
 
 
 def follow_movie_matches(landing: Landing, index: DataFrame) -> list[StreamingQuery]:

@@ -40,7 +40,7 @@ def _run(
     if Folder(warehouse.spark, inputs).has(sources[0].layout.raw_table):
         await_all(job(Landing(inputs, warehouse, interval)))
     else:
-        archives = {source.table: Inputs(warehouse.spark, inputs).raw(source.table) for source in sources}
+        archives = {source.table: Inputs(warehouse.spark, inputs).archive(source.table) for source in sources}
         backfill(name, archives, warehouse, job, BACKFILL_BATCHES)
 
 
@@ -87,11 +87,16 @@ def stream_titles_enriched(
 
 
 def stream_diary_rollup(
-    spark: SparkSession, inputs: str, warehouse: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    inputs: str,
+    warehouse: str | None = None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the diary mart current as entries land, however long ago the viewing was."""
     target = Warehouse.at(spark, warehouse)
-    _run("diary_rollup", jobs.follow_diary_rollup, [DIARY], inputs, target, interval)
+    job = partial(jobs.follow_diary_rollup, state_partitions=state_partitions)
+    _run("diary_rollup", job, [DIARY], inputs, target, interval)
     return target["mart_diary_rollup"].drop(REFRESHED_AT)
 
 

@@ -89,12 +89,13 @@ def test_a_short_header_fails_before_anything_is_written(spark, tmp_path, load,
 
 def test_an_archive_without_a_column_fails_its_load(spark, tmp_path):
     pq.write_table(pa.table({"line_no": [1], "tconst": ["tt1"]}), tmp_path / "raw_crew.parquet")
-    with pytest.raises(MissingColumnsError, match="directors, writers"):
+    with pytest.raises(MissingColumnsError, match="directors, dump_date, writers"):
         queries.load_crew(spark, str(tmp_path))
 
 
 def test_a_folder_without_the_input_fails(spark, tmp_path, odd_inputs):
-    for load in (queries.load_names, queries.load_diary, queries.load_basics_from_files):
+    loads = queries.load_names, queries.load_diary, queries.load_basics_from_files, queries.load_deliveries_in_turn
+    for load in loads:
         with pytest.raises(MissingInputError):
             load(spark, str(tmp_path))
     with pytest.raises(MissingInputError):

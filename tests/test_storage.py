@@ -71,6 +71,21 @@ def test_upserts_replace_by_key_and_are_compacted(table, rows, monkeypatch):
     assert table.row_count() == len(expected)
 
 
+def test_small_upserts_never_rewrite_a_large_table(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UPSERTED_PARTS", 3)
+    base = table.replace(rows(*[(k, "old") for k in range(20)]))
+    for step in range(5):
+        table.upsert(rows((step % 2, f"v{step}")), ["k"])
+    assert table.version().parts[0] == base and len(table.version().parts) == 3
+    assert_rows(table.read(), [(0, "v4"), (1, "v3"), *[(k, "old") for k in range(2, 20)]])
+
+
+def test_replaced_and_abandoned_parts_are_listed_as_unused(warehouse, table, rows):
+    unused = [table.replace(rows((1, "a"))), table.write_part(rows((2, "b")))]
+    table.replace(rows((3, "c")))
+    assert warehouse.unused_parts() == sorted(f"{table.path}/{part.folder}" for part in unused)
+
+
 def test_added_columns_read_as_null(table, rows):
     table.replace(rows((1, "a")))
     table.add_columns(StructType.fromDDL("k INT, extra BIGINT NOT NULL"))
