@@ -1,12 +1,13 @@
 """The marts about the people who make movies."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.labels import CREDITED_ROLES, ROLES, fills_role, is_movie
+from reelmart.functions.labels import CREDITED_ROLES, fills_role, is_movie
 from reelmart.functions.measures import share, sorted_list, total
 from reelmart.functions.text import explode_list
 from reelmart.operators.joins import lookup, stack
@@ -18,13 +19,23 @@ def with_name(rows: DataFrame, names: DataFrame, id_column: str, name_column: st
     return lookup(rows, people, id_column)
 
 
-def movie_roles(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
-    """Every credit of a person on a movie in one of ``ROLES``, with a flag per role, from one scan."""
-    directed = explode_list(crew, "directors", "nconst").selectExpr("tconst", "nconst", "true AS directors")
+def _directing(crew: DataFrame) -> DataFrame:
+    return explode_list(crew, "directors", "nconst").selectExpr("tconst", "nconst", "true AS directors")
+
+
+def _other_roles(principals: DataFrame) -> DataFrame:
+    """The credits that fill any of ``CREDITED_ROLES``, with a flag for each, so that one scan serves all."""
     flagged = principals.select("tconst", "nconst", *[fills_role(role).alias(role) for role in CREDITED_ROLES])
-    credited = flagged.where(F.col("nconst").isNotNull() & reduce(or_, map(F.col, CREDITED_ROLES)))
-    movies = basics.where(is_movie()).select("tconst")
-    return lookup(stack([directed, credited]), movies, "tconst", "left_semi")
+    return flagged.where(F.col("nconst").isNotNull() & reduce(or_, map(F.col, CREDITED_ROLES)))
+
+
+def _on_movies(credits: DataFrame, basics: DataFrame) -> DataFrame:
+    return lookup(credits, basics.where(is_movie()).select("tconst"), "tconst", "left_semi")
+
+
+def movie_people(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
+    """The movie and the person of every credit in one of the five roles."""
+    return _on_movies(stack([_directing(crew), _other_roles(principals)]), basics).select("tconst", "nconst")
 
 
 def movie_credits(
@@ -35,15 +46,22 @@ def movie_credits(
     Each list is distinct and sorted on its own, so the two do not line up position by position. However
     many credits a movie has, only its distinct people reach the task that writes its row.
     """
-    people = with_name(movie_roles(basics, crew, principals), names, "nconst", "name")
-    lists = {}
-    for role in ROLES:
-        lists[f"{role}_nconsts"] = sorted_list(F.expr(f"IF({role}, nconst, NULL)"), ",")
-        lists[f"{role}_names"] = sorted_list(F.expr(f"IF({role}, name, NULL)"), ", ")
-    credits = people.groupBy("tconst").agg(*[column.alias(name) for name, column in lists.items()])
-    movies = basics.where(is_movie()).join(ratings, "tconst", "left").join(credits, "tconst", "left")
-    return movies.select(
-        "tconst", "primary_title", "original_title", "start_year", *lists, "average_rating", "num_votes"
+
+    def lists(credits: DataFrame, roles: Iterable[str]) -> DataFrame:
+        people = with_name(_on_movies(credits, basics), names, "nconst", "name")
+        columns = [
+            sorted_list(F.expr(f"IF({role}, {value}, NULL)"), separator).alias(f"{role}_{value}s")
+            for role in roles
+            for value, separator in (("nconst", ","), ("name", ", "))
+        ]
+        return people.groupBy("tconst").agg(*columns)
+
+    return (
+        basics.where(is_movie())
+        .select("tconst", "primary_title", "original_title", "start_year")
+        .join(lists(_directing(crew), ["directors"]), "tconst", "left")
+        .join(lists(_other_roles(principals), CREDITED_ROLES), "tconst", "left")
+        .join(ratings, "tconst", "left")
     )
 
 

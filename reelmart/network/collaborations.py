@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from reelmart.functions.text import is_filled
-from reelmart.marts.movies import movie_roles
+from reelmart.marts.movies import movie_people
 from reelmart.operators.graph import connected_components, hops_through_groups, page_rank
 
 
@@ -25,6 +25,6 @@ def influence(pairs: DataFrame, iterations: int = 20) -> DataFrame:
 
 def separation(basics: DataFrame, crew: DataFrame, principals: DataFrame, nconst: str) -> DataFrame:
     """Everyone whom a chain of shared movies, in any role, connects with a person, and its shortest length."""
-    credits = movie_roles(basics, crew, principals).where(is_filled("nconst"))
+    credits = movie_people(basics, crew, principals).where(is_filled("nconst"))
     memberships = credits.selectExpr("nconst AS member", "tconst AS group")
     return hops_through_groups(memberships, nconst).toDF("nconst", "hops")

@@ -9,7 +9,7 @@ from reelmart.marts.build import require_rows
 from reelmart.marts.catalog import MARTS
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import STAGING
-from reelmart.storage.scratch import materialize_counted
+from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Tables, Warehouse
 
 
@@ -19,10 +19,11 @@ class DerivedTables:
     Spark prunes the columns and joins of a mart that a question does not use.
     """
 
-    def __init__(self, inputs: Inputs, without: Collection[str] = ()):
+    def __init__(self, inputs: Inputs, without: Collection[str] = (), titles: DataFrame | None = None):
         self.spark = inputs.spark
         self._inputs = inputs
         self._without = without
+        self._titles = titles
         self._accepted: dict[str, DataFrame] = {}
         self._plans: dict[str, DataFrame] = {}
 
@@ -46,14 +47,24 @@ class DerivedTables:
         if name in STAGING:
             return not self._accepted_rows(name).isEmpty()
         require_rows(self, MARTS[name].required, name)
-        self._plans[name], row_count = materialize_counted(self[name])
-        return row_count > 0
+        self.keep(name)
+        return not self[name].isEmpty()
+
+    def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
+        """Raw rows of other titles are dropped as they are read, ahead of every shuffle."""
+        return DerivedTables(self._inputs, self._without, titles)[name]
+
+    def keep(self, name: str) -> None:
+        self._plans[name] = materialize(self[name])
 
     def _accepted_rows(self, name: str) -> DataFrame:
         if name in self._without:
             raise MissingInputError(f"there is no {name} table")
         if name not in self._accepted:
-            self._accepted[name] = STAGING[name].accepted(self._inputs.raw(name))
+            rows = STAGING[name].accepted(self._inputs.raw(name))
+            if self._titles is not None and "tconst" in rows.columns:
+                rows = rows.join(self._titles, "tconst", "left_semi")
+            self._accepted[name] = rows
         return self._accepted[name]
 
 

@@ -6,26 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import total
-from reelmart.functions.text import explode_list, is_filled
+from reelmart.functions.text import is_filled
 from reelmart.operators.joins import stack
 from reelmart.session import small_frame
 from reelmart.staging.rules import Staging
 from reelmart.storage.warehouse import Tables
 
-# Per table that others point to: its id column, and the columns that hold such ids.
+# Per table, the columns that hold ids of titles or people.
 LINKS = {
-    ("basics", "tconst"): (
-        "ratings.tconst",
-        "akas.title_id",
-        "crew.tconst",
-        "episodes.tconst",
-        "episodes.parent_tconst",
-        "principals.tconst",
-        "names.known_for_titles",
-    ),
-    ("names", "nconst"): ("principals.nconst", "crew.directors", "crew.writers"),
+    "ratings": ("tconst",),
+    "akas": ("title_id",),
+    "crew": ("tconst", "directors", "writers"),
+    "episodes": ("tconst", "parent_tconst"),
+    "principals": ("tconst", "nconst"),
+    "names": ("known_for_titles",),
 }
-_LIST_COLUMNS = ("known_for_titles", "directors", "writers")
+_LINKS_TO_PEOPLE = ("principals.nconst", "crew.directors", "crew.writers")
+_LIST_LINKS = ("names.known_for_titles", "crew.directors", "crew.writers")
 
 
 def dump_key_audit(raw: DataFrame, dump: Staging) -> DataFrame:
@@ -68,23 +65,31 @@ def stored_key_audit(rows: DataFrame, name: str, key: Sequence[str]) -> DataFram
 def orphan_audit(tables: Tables) -> DataFrame:
     """For each of ``LINKS``: how many ids it holds, and how many of them point to nothing.
 
-    Ids are counted before the join, so a much-credited person meets the names as a single row.
+    Each table is read once. Ids are counted before the join, so a much-credited person is a single row.
     """
 
-    def ids_in(link: str) -> DataFrame:
-        table, column = link.split(".")
-        rows = explode_list(tables[table], column, column) if column in _LIST_COLUMNS else tables[table]
-        return rows.select(F.lit(link).alias("link"), F.col(column).alias("id"))
-
-    def resolved(table: str, id_column: str, links: Sequence[str]) -> DataFrame:
-        uses = stack(map(ids_in, links)).where(is_filled("id")).groupBy("link", "id").count()
-        known = tables[table].select(F.col(id_column).alias("id"), F.lit(True).alias("known"))
-        return uses.join(known, "id", "left")
+    def values_in(table: str) -> DataFrame:
+        pairs = ", ".join(f"'{table}.{column}', {column}" for column in LINKS[table])
+        return tables[table].selectExpr(f"stack({len(LINKS[table])}, {pairs}) AS (link, value)")
+
+    is_list = F.col("link").isin(*_LIST_LINKS)
+    uses = (
+        stack(map(values_in, LINKS))
+        .withColumn("id", F.explode(F.when(is_list, F.split("value", ",")).otherwise(F.array("value"))))
+        .withColumn("id", F.when(is_list, F.trim("id")).otherwise(F.col("id")))
+        .where(is_filled("id"))
+        .groupBy("link", "id")
+        .count()
+        .withColumn("is_person", F.col("link").isin(*_LINKS_TO_PEOPLE))
+    )
+    titles = tables["basics"].selectExpr("tconst AS id", "false AS is_person", "true AS known")
+    people = tables["names"].selectExpr("nconst AS id", "true AS is_person", "true AS known")
+    resolved = uses.join(titles.unionByName(people), ["id", "is_person"], "left")
 
-    every_link = small_frame(tables.spark, [(link,) for links in LINKS.values() for link in links], "link STRING")
-    ids = stack([every_link, *(resolved(*target, links) for target, links in LINKS.items())])
+    names = [(f"{table}.{column}",) for table, columns in LINKS.items() for column in columns]
+    with_unused_links = stack([resolved, small_frame(tables.spark, names, "link STRING")])
     orphaned = F.when(F.col("known").isNull(), F.col("count"))
-    return ids.groupBy("link").agg(
+    return with_unused_links.groupBy("link").agg(
         total("count").alias("reference_count"),
         total(orphaned).alias("orphan_count"),
         F.count(orphaned).alias("orphan_ids"),

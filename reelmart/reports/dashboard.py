@@ -1,5 +1,6 @@
 """The saved searches that feed the starter dashboard, one per panel."""
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -79,6 +80,8 @@ STARTER_SEARCHES = (
 
 def write_starter_extracts(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace each search's extract in the warehouse; return its number, from 1, and its rows written."""
+    readers = Counter(search.mart for search in STARTER_SEARCHES)
+    concurrently(warehouse.spark, [partial(tables.keep, mart) for mart, count in readers.items() if count > 1])
     writes = [partial(warehouse.extract(search.name).replace, search.run(tables)) for search in STARTER_SEARCHES]
     sizes = [part.rows for part in concurrently(warehouse.spark, writes)]
     return small_frame(warehouse.spark, enumerate(sizes, start=1), "search_no INT, row_count BIGINT")

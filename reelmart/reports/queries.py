@@ -28,6 +28,7 @@ from reelmart.reports import (
     tv_people,
 )
 from reelmart.reports.recommendations import BUCKETS, MIN_VOTES, Taste
+from reelmart.storage.scratch import materialize
 
 
 def title_rating_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -57,7 +58,9 @@ def approx_popularity_by_rating(spark: SparkSession, location: str) -> DataFrame
 
 def top_movies_by_votes(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
     """The most voted movies and who made them."""
-    return movies.most_voted(open_tables(spark, location)["mart_movie_credits"], limit)
+    tables = open_tables(spark, location)
+    leaders = materialize(movies.most_voted(tables["mart_movie_credits"], limit).select("tconst"))
+    return movies.most_voted(tables.for_titles("mart_movie_credits", leaders), limit)
 
 
 def movie_credit_coverage(spark: SparkSession, location: str) -> DataFrame:
@@ -106,10 +109,9 @@ def recommend_movies(
 ) -> DataFrame:
     """A random choice of movies worth watching: the same for a seed, a new one each time without."""
     tables, taste = open_tables(spark, location), Taste(buckets, min_votes, era, start_year, genre)
-    drawn = recommendations.recommend(
-        tables["mart_titles_enriched"], tables["mart_movie_credits"], taste, count, _or_random(seed)
-    )
-    return recommendations.for_display(drawn) if formatted else drawn
+    drawn = materialize(recommendations.draw(tables["mart_titles_enriched"], taste, count, _or_random(seed)))
+    chosen = recommendations.with_makers(drawn, tables.for_titles("mart_movie_credits", drawn))
+    return recommendations.for_display(chosen) if formatted else chosen
 
 
 def recommendation_pool(

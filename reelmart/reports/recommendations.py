@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.labels import is_movie
 from reelmart.functions.text import has_words, or_empty
-from reelmart.operators.joins import probe
 from reelmart.operators.ranking import sample
-from reelmart.storage.scratch import materialize
 
 MIN_VOTES = 10_000
 BUCKETS = ("average", "good", "excellent")
@@ -44,18 +42,19 @@ class Taste:
         return movies
 
 
-def recommend(titles: DataFrame, credits: DataFrame, taste: Taste, count: int, seed: int) -> DataFrame:
-    """``count`` qualifying movies, always the same for a seed, with their directors and cinematographers.
-
-    The draw is fixed first, so that only the credits of the drawn movies are read.
-    """
+def draw(titles: DataFrame, taste: Taste, count: int, seed: int) -> DataFrame:
+    """``count`` qualifying movies, each as likely as any other and always the same for a seed."""
     pool = taste.eligible(titles).where(F.col("rating_bucket").isin(*taste.buckets))
     shown = pool.select(
         "tconst", "primary_title", "start_year", "average_rating", "num_votes", or_empty("genres"), "rating_bucket"
     )
-    drawn = materialize(sample(shown, ["tconst"], count, seed))
-    credited = probe(drawn, credits.select("tconst", "directors_names", "dop_names"), "tconst")
-    return credited.select(*shown.columns, or_empty("directors_names"), or_empty("dop_names"))
+    return sample(shown, ["tconst"], count, seed)
+
+
+def with_makers(movies: DataFrame, credits: DataFrame) -> DataFrame:
+    """Add each movie's directors and cinematographers, as empty text if there are none."""
+    credited = movies.join(credits.select("tconst", "directors_names", "dop_names"), "tconst", "left")
+    return credited.select(*movies.columns, or_empty("directors_names"), or_empty("dop_names"))
 
 
 def pool_sizes(titles: DataFrame, taste: Taste) -> DataFrame:

@@ -24,6 +24,12 @@ class Tables(Protocol):
 
     def has_rows(self, name: str) -> bool: ...
 
+    def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
+        """The rows of a mart keyed by ``tconst`` for a few titles only, which is much less work."""
+
+    def keep(self, name: str) -> None:
+        """Announce that a table will be read by several jobs."""
+
 
 class Warehouse:
     """A folder on shared storage that holds everything the jobs write."""
@@ -80,6 +86,12 @@ class Warehouse:
     def has_rows(self, name: str) -> bool:
         return self.table(name).has_rows()
 
+    def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
+        return self[name].join(titles, "tconst", "left_semi")
+
+    def keep(self, name: str) -> None:
+        """A stored table is cheap to read again as it is."""
+
     def state_of(self, names: Iterable[str]) -> str:
         """Text that changes with every write to one of the tables."""
         return ", ".join(f"{name} v{self.table(name).version().number}" for name in names)

@@ -1,6 +1,7 @@
 """Every entry point that has a SQL definition returns exactly what DuckDB makes of it."""
 
 import inspect
+import re
 
 import pytest
 
@@ -17,9 +18,12 @@ READ_A_WAREHOUSE = [
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_supplied_tables(spark, name):
+def test_on_supplied_tables(spark, capsys, name):
     folder = supplied("sf0.01")
-    assert_matches_sql(JOBS[name](spark, folder), folder, definition_of(name))
+    result = JOBS[name](spark, folder)
+    assert_matches_sql(result, folder, definition_of(name))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", DEFINED)

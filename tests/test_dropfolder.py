@@ -136,3 +136,10 @@ def test_the_header_check_signals_failure(spark, odd_inputs):
 def test_an_empty_folder_fails(spark, tmp_path):
     with pytest.raises(MissingInputError):
         queries.folder_dry_run(spark, str(tmp_path))
+
+
+def test_monstrous_cells_come_through_whole(spark, warehouse):
+    cells = ["[" * 5000 + "]" * 4999, " " * 150_000 + "x" + " " * 150_000 + "y", json.dumps(["ü" * 150_000])]
+    load_documents(files(spark, a=["v", *cells]), warehouse)
+    documents = warehouse.index(STORE).read().select("line_no", "document")
+    assert with_canonical_json(documents) == [(n, document({"v": cell})) for n, cell in enumerate(cells, start=2)]

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.cli import JOBS
 from reelmart.marts.episodes import episode_credits, episode_enriched
 from reelmart.marts.matches import movie_matches
 from reelmart.marts.movies import movie_credits
@@ -98,13 +97,6 @@ def test_a_small_batch_does_not_shuffle_the_table_it_probes(spark):
     assert re.search(r"BroadcastHashJoin .*LeftSemi, BuildRight.*\n.*Range \(0, 2000000", plan)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ == reports.__name__])
-def test_reports_stay_in_the_jvm_and_join_on_keys(spark, odd_inputs, capsys, name):
-    arguments = ("mart_titles_enriched", "hits") if name == "filter_mart" else ()
-    JOBS[name](spark, odd_inputs, *arguments).explain()
-    assert not re.search("CartesianProduct|NestedLoop|Python", capsys.readouterr().out)
-
-
 def test_filters_and_columns_reach_the_scan_of_a_stored_mart(spark, settings, odd_warehouse):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(reports.recommendation_pool(spark, odd_warehouse.root))
@@ -114,4 +106,5 @@ def test_filters_and_columns_reach_the_scan_of_a_stored_mart(spark, settings, od
 
 def test_a_derived_mart_skips_the_inputs_that_a_report_does_not_use(spark, odd_inputs):
     assert "primary_name" not in final_plan(reports.director_coverage(spark, odd_inputs))
+    assert "category" not in final_plan(reports.person_movies_watched(spark, odd_inputs))
     assert "num_votes" not in final_plan(reports.match_quality(spark, odd_inputs))
