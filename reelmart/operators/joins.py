@@ -1,4 +1,4 @@
-"""Joins for lopsided inputs. None forces a broadcast: Spark picks one only for a side it finds small."""
+"""Joins for lopsided inputs. A side is broadcast only where Spark finds it small."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import salted, spark_splits_hot_keys
+
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -17,7 +19,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Adaptive execution splits an oversized partition over many tasks, but only if both sides come
     straight from the join's own shuffle. A dimension that was just de-duplicated by the same key does
     not, and the hot key would land in one task. Adding the key's hash to the join gives both sides that
-    shuffle, and lets the sort compare numbers instead of ids that share a long prefix.
+    shuffle, and lets the sort compare numbers instead of ids that share a long prefix. In a session that
+    cannot split partitions, hot keys are salted instead.
 
     Only the dimension may be broadcast. Spark overrates the size of one that comes from joins, and would
     send the facts instead; so an inner join runs as a left join whose unmatched rows are then dropped.
@@ -25,10 +28,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     keys = _names(on)
     key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
     facts, dimension = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
+    helpers = ["_key_hash"]
+    if not spark_splits_hot_keys(facts.sparkSession):
+        facts, dimension = salted(facts, dimension, "_key_hash", "_salt")
+        helpers.append("_salt")
     if how != "inner":
-        return facts.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
-    joined = facts.join(dimension.withColumn("_found", F.col("_key_hash")), ["_key_hash", *keys], "left")
-    return joined.where("_found <=> _key_hash").drop("_key_hash", "_found")
+        return facts.join(dimension, [*helpers, *keys], how).drop(*helpers)
+    joined = facts.join(dimension.withColumn("_found", F.col("_key_hash")), [*helpers, *keys], "left")
+    return joined.where("_found <=> _key_hash").drop(*helpers, "_found")
 
 
 def probe(batch: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

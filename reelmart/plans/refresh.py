@@ -70,7 +70,7 @@ def refresh(
         if name in STAGING:
             before = warehouse.state_of([name])
             if inputs:
-                load_input(inputs, name, warehouse, strict)
+                load_input(inputs, name, warehouse, strict=strict)
             return Outcome(UP_TO_DATE if warehouse.state_of([name]) == before else WRITTEN)
         mart = MARTS[name]
         unready = [table for table in mart.inputs if not ready[table].result().ok]

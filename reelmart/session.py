@@ -30,7 +30,9 @@ def get_session() -> SparkSession:
     """The running session, or a new one with ``SETTINGS``."""
     if running := SparkSession.getActiveSession():
         return running
-    spark = SparkSession.builder.appName("reelmart").getOrCreate()
+    # Lets Spark see skew in shuffles of any width, which saves ``lookup`` the extra pass of salting.
+    builder = SparkSession.builder.appName("reelmart").config("spark.shuffle.accurateBlockSkewedFactor", "5")
+    spark = builder.getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in SETTINGS.items():
         if not given.contains(name):

@@ -46,15 +46,18 @@ class Load:
         return cls(part.notes["rows_read"], part.notes["rejected"], part.rows, stored_rows)
 
 
-def load_input(inputs: Inputs, table: str, warehouse: Warehouse, strict: bool = False) -> Load:
-    """Load one staging table from a folder of inputs, unless these very files are in it already."""
+def load_input(inputs: Inputs, table: str, warehouse: Warehouse, **options: bool) -> Load:
+    """Load one staging table from a folder of inputs, unless these very files are in it already.
+
+    The options are those of ``load_dump`` or, for the diary, of ``load_diary_export``.
+    """
     delivery = f"files {inputs.fingerprint(table)}"
     if done := warehouse.table(table).part_labelled(delivery):
         return Load.recorded_in(warehouse.table(table), done)
     raw = inputs.raw(table, verify=True)
     if table == DIARY.table:
-        return load_diary_export(raw, warehouse, delivery, strict)
-    return load_dump(raw, STAGING[table], warehouse, delivery, strict)
+        return load_diary_export(raw, warehouse, delivery, **options)
+    return load_dump(raw, STAGING[table], warehouse, delivery, **options)
 
 
 def load_dump(
@@ -67,6 +70,7 @@ def load_dump(
     """
     require_columns(dump.layout.raw_table, raw.columns, dump.layout.cells)
     table = warehouse.table(dump.table)
+    version = table.version()
     if done := table.part_labelled(delivery):
         return Load.recorded_in(table, done)
     accepted = dump.accepted(raw)
@@ -76,7 +80,7 @@ def load_dump(
         accepted = unseen.select(*accepted.columns)
     new_rows = dump.first_rows(accepted)
     part = _write_unpublished(raw, new_rows, dump, warehouse, delivery, strict)
-    return Load.recorded_in(table, table.publish(part, new_rows.schema, keep_stored=True))
+    return Load.recorded_in(table, table.publish(part, new_rows.schema, on_top_of=version))
 
 
 def load_deliveries(raw: DataFrame, dump: Staging, warehouse: Warehouse) -> dict[date, Load]:
@@ -136,13 +140,14 @@ def load_diary_export(
 
 def quarantine(raw: DataFrame, staging: Staging, table: Table, delivery: str | None) -> Part:
     """Set a delivery's rejected rows aside, once. The part notes how many rows were read in all."""
+    version = table.version()
     if done := table.part_labelled(delivery):
         return done
     seen = Observation()
     rejected = staging.rejected(raw.observe(seen, F.count("*").alias("rows_read")))
     rejected = rejected.withColumn("delivery", F.lit(delivery).cast("string"))
     part = table.write_part(rejected, delivery)
-    return table.publish(replace(part, notes=seen.get), rejected.schema, keep_stored=True)
+    return table.publish(replace(part, notes=seen.get), rejected.schema, on_top_of=version)
 
 
 def _write_unpublished(

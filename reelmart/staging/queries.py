@@ -17,9 +17,9 @@ from reelmart.staging.rules import BASICS, DUMPS, Staging
 from reelmart.storage.warehouse import Warehouse
 
 
-def _load(spark: SparkSession, inputs: str, table: str, root: str | None, strict: bool = False) -> DataFrame:
+def _load(spark: SparkSession, inputs: str, table: str, root: str | None, **options: bool) -> DataFrame:
     warehouse = Warehouse.at(spark, root)
-    load_input(Inputs(spark, inputs), table, warehouse, strict)
+    load_input(Inputs(spark, inputs), table, warehouse, **options)
     report_profile(table, warehouse)
     return warehouse[table]
 
@@ -28,14 +28,14 @@ def load_basics(
     spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the titles. A year or runtime of 0 is unknown; an unreadable adult flag rejects the row."""
-    return _load(spark, inputs, "basics", warehouse, strict)
+    return _load(spark, inputs, "basics", warehouse, strict=strict)
 
 
 def load_ratings(
     spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the audience scores. A score outside 0 to 10 is blanked and its row kept."""
-    return _load(spark, inputs, "ratings", warehouse, strict)
+    return _load(spark, inputs, "ratings", warehouse, strict=strict)
 
 
 def load_akas(spark: SparkSession, inputs: str, warehouse: str | None = None) -> DataFrame:
@@ -47,14 +47,14 @@ def load_names(
     spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the people. Namesakes stay apart."""
-    return _load(spark, inputs, "names", warehouse, strict)
+    return _load(spark, inputs, "names", warehouse, strict=strict)
 
 
 def load_crew(
     spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load each title's lists of directors and writers, which stay comma-separated text."""
-    return _load(spark, inputs, "crew", warehouse, strict)
+    return _load(spark, inputs, "crew", warehouse, strict=strict)
 
 
 def load_episodes(spark: SparkSession, inputs: str, warehouse: str | None = None) -> DataFrame:
@@ -68,10 +68,13 @@ def load_principals(spark: SparkSession, inputs: str, warehouse: str | None = No
 
 
 def load_diary(
-    spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
+    spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False, serial_ids: bool = False
 ) -> DataFrame:
-    """Replace the stored watch diary with the export. Repeated entries stay; a bad date rejects its row."""
-    return _load(spark, inputs, "diary", warehouse, strict).drop("loaded_at")
+    """Replace the stored watch diary with the export. Repeated entries stay; a bad date rejects its row.
+
+    An entry's id is its line number or, with ``serial_ids``, a number that no earlier load has used.
+    """
+    return _load(spark, inputs, "diary", warehouse, strict=strict, serial_ids=serial_ids).drop("loaded_at")
 
 
 def load_basics_from_files(

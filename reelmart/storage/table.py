@@ -97,9 +97,8 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> Part:
         """Add rows, unless a part with this label is there already."""
-        if done := self.part_labelled(label):
-            return done
-        return self.publish(self.write_part(rows, label), rows.schema, keep_stored=True)
+        version = self.version()
+        return self.part_labelled(label) or self.publish(self.write_part(rows, label), rows.schema, version)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> Part:
         """Add rows with unique, non-null keys in place of the stored rows with those keys.
@@ -128,11 +127,15 @@ class Table:
         folder = f"part-{uuid.uuid4().hex}"
         return Part(folder, write_counted(rows, f"{self.path}/{folder}", self.file_format), label)
 
-    def publish(self, part: Part, schema: StructType, keep_stored: bool = False) -> Part:
-        """Show readers a written part, instead of the stored rows or after them."""
-        version = self.version()
-        kept = version if keep_stored else Version()
-        self._commit(version, schema, [*kept.parts, part], kept.key)
+    def publish(self, part: Part, schema: StructType, on_top_of: Version | None = None) -> Part:
+        """Show readers a written part instead of the stored rows or, ``on_top_of`` a version, after them.
+
+        The latter fails if another job has written since, so two loads can never both add the same key.
+        """
+        if on_top_of is None:
+            self._commit(self.version(), schema, [part], ())
+        else:
+            self._commit(on_top_of, schema, [*on_top_of.parts, part], on_top_of.key)
         return part
 
     def unused_parts(self) -> list[str]:

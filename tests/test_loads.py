@@ -6,6 +6,7 @@ from reelmart.quality.profiles import report_profile
 from reelmart.staging.loads import Load, load_diary_export, load_dump
 from reelmart.staging.queries import load_deliveries_in_turn
 from reelmart.staging.rules import BASICS, PRINCIPALS, RATINGS
+from reelmart.storage.table import Table
 from tests.support import assert_matches_sql, assert_rows, column, raw
 
 
@@ -72,3 +73,24 @@ def test_diary_ids_run_on_and_an_empty_export_changes_nothing(spark, warehouse,
     load_diary_export(raw(spark, "diary"), warehouse, serial_ids=True)
     assert_rows(warehouse["diary"].select("diary_id", "line_no"), [(3, 40), (4, 42)])
     assert len(set(column(warehouse["diary"], "loaded_at"))) == 1
+
+
+def test_of_two_overlapping_loads_the_later_fails_instead_of_doubling_keys(spark, warehouse, monkeypatch):
+    rows, publish = raw(spark, "ratings", ("tt1", "7", "7")), Table.publish
+
+    def publish_after_a_rival(table: Table, *arguments, **options):
+        if table.path == warehouse.table("ratings").path:
+            monkeypatch.undo()
+            load_dump(rows, RATINGS, warehouse)
+        return publish(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "publish", publish_after_a_rival)
+    with pytest.raises(FileExistsError):
+        load_dump(rows, RATINGS, warehouse)
+    assert_rows(warehouse["ratings"], [("tt1", 7.0, 7)])
+
+
+def test_a_tiny_delivery_to_a_large_table_inserts_only_its_new_keys(spark, warehouse):
+    load_dump(raw(spark, "principals", *[("tt1", str(n), "old") for n in range(400)]), PRINCIPALS, warehouse)
+    load_dump(raw(spark, "principals", ("tt1", "007", "new"), ("tt1", "400", "new")), PRINCIPALS, warehouse)
+    assert column(warehouse["principals"].where("nconst = 'new'"), "ordering") == [400]

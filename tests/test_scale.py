@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from reelmart.marts.episodes import episode_credits, episode_enriched
 from reelmart.marts.matches import movie_matches
 from reelmart.marts.movies import movie_credits
+from reelmart.operators import skew
 from reelmart.operators.joins import lookup, probe
 from reelmart.reports import queries as reports
 from reelmart.sources.layouts import LAYOUTS
 from reelmart.staging.rules import STAGING
 from reelmart.storage.scratch import materialize
-from tests.support import column, final_plan
+from tests.support import assert_rows, column, final_plan
 
 ROWS = 60_000
 
@@ -77,10 +78,31 @@ def lopsided(spark):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_hot_keys_are_split_over_tasks(lopsided, mart, inputs, hot_joins):
+@pytest.mark.parametrize("by_spark", [True, False], ids=["adaptive", "salted"])
+def test_hot_keys_are_split_over_tasks(lopsided, settings, monkeypatch, mart, inputs, hot_joins, by_spark):
+    settings({"spark.sql.adaptive.skewJoin.enabled": str(by_spark).lower()})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
     rows = mart(*[lopsided[name] for name in inputs.split()])
-    assert final_plan(rows).count("(skew=true)") >= hot_joins
     assert largest_task_share(rows) < 0.15
+    if by_spark:
+        assert final_plan(rows).count("(skew=true)") >= hot_joins
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, settings, monkeypatch, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    key = "CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS k"
+    facts = spark.range(6000, numPartitions=8).selectExpr(key, "id")
+    dimension = spark.range(0, 6000, 3).selectExpr("id AS k", "-id AS v")
+    assert_rows(lookup(facts, dimension, "k", how), facts.join(dimension, "k", how).collect())
+
+
+def test_spark_is_not_trusted_to_see_skew_in_very_wide_shuffles(spark, settings):
+    assert skew.spark_splits_hot_keys(spark)
+    settings({"spark.sql.shuffle.partitions": "2001"})
+    assert not skew.spark_splits_hot_keys(spark)
 
 
 def test_a_repeated_key_is_cut_down_before_the_shuffle(lopsided):
