@@ -98,19 +98,13 @@ def load_documents(
         named = files.files.select(target_name(prefix).alias("target")).distinct()
         stored = lookup(stored, named, "target", "left_anti")
     if targets == "append":
-        existing = (rows.limit(0) if stored is None else stored).select("target").distinct()
-        refusals.append(_refusing(lookup(rows, existing, "target", "left_anti"), NO_TARGET))
-        rows = lookup(rows, existing, "target", "left_semi")
-
+        rows, homeless = _split_by_existing_target(rows, stored)
+        refusals.append(_refusing(homeless, NO_TARGET))
     if replace:
         accepted = first_per_key(rows, _STORE_KEY, by("-file_name", "-line_no"))
     else:
-        accepted = first_per_key(rows, _STORE_KEY, by("file_name", "line_no"))
-        if stored is not None:
-            accepted = probe(accepted, stored.select(*_STORE_KEY), _STORE_KEY, "left_anti")
-        place = ["file_name", "line_no"]
-        losers = rows.where("doc_id IS NOT NULL").join(accepted.select(*place), place, "left_anti")
-        refusals.append(_refusing(losers, ID_EXISTS))
+        accepted, latecomers = _split_by_first_claim(rows, stored)
+        refusals.append(_refusing(latecomers, ID_EXISTS))
     documents = with_json(accepted, files, "document").select(*_LOGGED, "stored_id", "document")
 
     def write_documents() -> None:
@@ -144,6 +138,23 @@ def publish_messages(
     return _account(files, planned, refused, warehouse.log(STORE))
 
 
+def _split_by_existing_target(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose target holds documents, and the others."""
+    if stored is None:
+        return rows.limit(0), rows
+    existing = stored.select("target").distinct()
+    return lookup(rows, existing, "target", "left_semi"), lookup(rows, existing, "target", "left_anti")
+
+
+def _split_by_first_claim(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The rows that are first to claim an id in their target, and those whose own id was taken."""
+    accepted = first_per_key(rows, _STORE_KEY, by("file_name", "line_no"))
+    if stored is not None:
+        accepted = probe(accepted, stored.select(*_STORE_KEY), _STORE_KEY, "left_anti")
+    place = ["file_name", "line_no"]
+    return accepted, rows.where("doc_id IS NOT NULL").join(accepted.select(*place), place, "left_anti")
+
+
 def _refusing(rows: DataFrame, reason: str) -> DataFrame:
     return rows.select(*_LOGGED, F.lit(reason).alias("reason"))
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.cells import identifier
 from reelmart.functions.json_cells import json_object, json_string
-from reelmart.operators.joins import lookup
 from reelmart.sources.tsv import TsvFiles, header_position
 
 TOO_MANY_CELLS = "too_many_cells"
@@ -37,13 +36,12 @@ def identified_rows(files: TsvFiles, id_column: str | None, **per_file: Column)
 
 def with_fields(rows: DataFrame, files: TsvFiles, quoted: bool = False) -> DataFrame:
     """Turn line_text into the arrays ``names`` and ``cells``, with one entry per distinct header name."""
-    names = F.array_distinct("header")
-    fields = files.files.select(
-        "file_name",
-        (F.expr(f"transform(array_distinct(header), n -> {json_string('n')})") if quoted else names).alias("names"),
-        F.transform(names, header_position).alias("positions"),
-    )
-    split = lookup(rows, fields, "file_name", "inner").withColumn("line", F.split("line_text", "\t"))
+    name = json_string("name") if quoted else "name"
+    split = files.with_file_columns(
+        rows,
+        names=F.expr(f"transform(array_distinct(header), name -> {name})"),
+        positions=F.transform(F.array_distinct("header"), header_position),
+    ).withColumn("line", F.split("line_text", "\t"))
     picked = split.withColumn("cells", F.expr("transform(positions, position -> get(line, position))"))
     return picked.drop("line_text", "line", "positions")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.errors import MissingInputError
 from reelmart.marts.build import require_rows
 from reelmart.marts.catalog import MARTS
+from reelmart.operators.joins import lookup
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import STAGING
 from reelmart.storage.scratch import materialize
@@ -63,7 +64,7 @@ class DerivedTables:
         if name not in self._accepted:
             rows = STAGING[name].accepted(self._inputs.raw(name))
             if self._titles is not None and "tconst" in rows.columns:
-                rows = rows.join(self._titles, "tconst", "left_semi")
+                rows = lookup(rows, self._titles, "tconst", "left_semi")
             self._accepted[name] = rows
         return self._accepted[name]
 

@@ -68,7 +68,10 @@ def mart_freshness(spark: SparkSession, location: str) -> DataFrame:
 def validate_row_thresholds(
     spark: SparkSession, location: str, min_rows: int = 1, minimums: Mapping[str, int] = STANDING_MINIMUMS
 ) -> DataFrame:
-    """Whether each catalogue table has ``min_rows`` rows; ``minimums`` overrides that or adds tables."""
+    """Whether each catalogue table has ``min_rows`` rows; ``minimums`` overrides that or adds tables.
+
+    Given minimums, even an empty set of them, take the place of ``STANDING_MINIMUMS``.
+    """
     wanted = dict.fromkeys([*(dump.table for dump in DUMPS), *CATALOGUE_MARTS], min_rows) | dict(minimums)
     warehouse = stored_warehouse(spark, location, wanted.keys() & ALL_TABLES)
     verdicts = row_thresholds(warehouse, wanted)

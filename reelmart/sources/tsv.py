@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.errors import MissingInputError
+from reelmart.functions.measures import total
 from reelmart.operators.joins import lookup
 from reelmart.sources.layouts import Layout
 from reelmart.storage.files import FileInfo, Folder
 from reelmart.storage.scratch import materialize, materialize_counted
 
 _COMPRESSED = ".gz"
+_MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,19 @@ class TsvFiles:
             raise MissingInputError("no file matches")
         return files
 
+    @cached_property
+    def _files_bytes(self) -> int:
+        return _size_in_bytes(self.files)
+
+    def with_file_columns(self, rows: DataFrame, **per_file: Column) -> DataFrame:
+        """Add to rows that have a file_name some columns computed once per row of ``files``."""
+        details = self.files.select("file_name", *[column.alias(name) for name, column in per_file.items()])
+        return _attach(rows, details, ["file_name"], self._files_bytes)
+
     def rows(self, **per_file: Column) -> DataFrame:
-        """The non-empty lines below the headers, with columns computed once per row of ``files``."""
-        details = [column.alias(name) for name, column in per_file.items()]
-        files = self.files.select("file_name", "header_line_no", *details)
-        lines = lookup(self.lines.where(F.col("line_text") != ""), files, "file_name", "inner")
+        """The non-empty lines below the headers, ``with_file_columns``."""
+        filled = self.lines.where(F.col("line_text") != "")
+        lines = self.with_file_columns(filled, header_line_no=F.col("header_line_no"), **per_file)
         return lines.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")
 
     def refused_by(self, layout: Layout) -> DataFrame:
@@ -70,6 +80,17 @@ class TsvFiles:
         return rows.withColumn("cells", F.split("line_text", "\t")).selectExpr("file_name", "line_no", *cells)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+
+
+def _attach(lines: DataFrame, details: DataFrame, on: list[str], size: int) -> DataFrame:
+    """Join facts about files to their lines, which stay where they are unless there are very many files."""
+    if size <= _MAX_BROADCAST_BYTES:
+        return lines.join(F.broadcast(details), on)
+    return lookup(lines, details, on, "inner")
+
+
 def header_position(name: Column) -> Column:
     """Where a name last stands in a file's header, counted from 0; null if nowhere."""
     from_end = F.array_position(F.reverse("header"), name)
@@ -142,5 +163,6 @@ def _numbered_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame
         F.regexp_replace(name, re.escape(_COMPRESSED) + r"\z", "").alias("file_name"),
         (lines_so_far - F.col("size") - F.col("first_id") + 1).alias("shift"),
     )
-    numbered = lookup(copied, materialize(splits), split, "inner")
+    splits = materialize(splits)
+    numbered = _attach(copied, splits, split, _size_in_bytes(splits))
     return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")

@@ -10,11 +10,12 @@ from reelmart.dropfolder.load import STORE, load_documents
 from reelmart.dropfolder.rows import target_name
 from reelmart.errors import DataProblem, MissingInputError
 from reelmart.session import small_frame
+from reelmart.sources import tsv
 from reelmart.sources.tsv import TsvFiles
 from reelmart.staging.queries import load_basics_from_files
 from reelmart.staging.rules import BASICS
 from tests.plain_python import document, folder_rows, typed, usable_id, with_canonical_json
-from tests.support import assert_rows, column, staged
+from tests.support import assert_rows, column, final_plan, staged
 
 
 def files(spark, **lines: list[str]) -> TsvFiles:
@@ -41,6 +42,15 @@ def test_messages(spark, any_inputs):
     assert with_canonical_json(queries.folder_to_messages(spark, any_inputs)) == sorted(expected)
 
 
+def test_headers_too_many_to_broadcast_are_joined_by_a_shuffle(spark, odd_inputs, settings, monkeypatch):
+    expected = queries.folder_cell_types(spark, odd_inputs).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(tsv, "_MAX_BROADCAST_BYTES", 0)
+    shuffled = queries.folder_cell_types(spark, odd_inputs)
+    assert "Broadcast" not in final_plan(shuffled)
+    assert_rows(shuffled, expected)
+
+
 def test_cell_types(spark, any_inputs):
     groups = defaultdict(list)
     for row in (row for row in folder_rows(any_inputs) if row.fits):
