@@ -43,8 +43,8 @@ def movie_credits(
 ) -> DataFrame:
     """Every movie with its rating and, per role, the list of its people's ids and that of their names.
 
-    Each list is distinct and sorted on its own, so the two do not line up position by position. However
-    many credits a movie has, only its distinct people reach the task that writes its row.
+    Each list is distinct and sorted on its own, so the two do not line up position by position. Directors
+    are gathered apart from the other roles, so that a question about them alone reads no credits.
     """
 
     def lists(credits: DataFrame, roles: Iterable[str]) -> DataFrame:

@@ -1,35 +1,106 @@
-"""The watch diary's CSV export."""
+"""The watch diary's CSV export.
+
+Quoted cells may hold line breaks, so Spark's CSV reader gives each file to a single task. Files too large
+for that are read as lines instead; windows find the lines that belong together, and ``from_csv`` parses them.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reelmart.errors import PipelineError
 from reelmart.operators.ranking import by, number_rows
 from reelmart.sources.layouts import DIARY_LAYOUT, require_columns
+from reelmart.sources.tsv import literal_path, numbered_lines
+from reelmart.storage.files import FileInfo
 from reelmart.storage.scratch import materialize
 
+MAX_BYTES_PER_TASK = 512 * 2**20
+LINES_PER_CHUNK = 100_000
+
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_CELL = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+_CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
+
 
-def read_diary_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The raw rows of one or more export files, numbered in name and file order.
+def read_diary_csv(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+    """The raw rows of export files that share a header, numbered in name and file order.
 
-    Quoted cells may hold commas, quotes and line breaks, so Spark cannot split a file: deliver a large
-    diary as many files with the same header. A service's name in front of 'URI' is ignored.
+    A service's name in front of the header name 'URI' is ignored.
     """
-    records = spark.read.csv(
-        list(paths),
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        unescapedQuoteHandling="STOP_AT_CLOSING_QUOTE",
-    )
-    present = {"URI" if name.endswith(" URI") else name: name for name in records.columns}
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **_CSV_OPTIONS)
+    parsed = reader.csv([literal_path(file) for file in files])
+    present = {"URI" if name.endswith(" URI") else name: name for name in parsed.columns}
     require_columns("the diary export", present, DIARY_LAYOUT.header)
-    cells = [
-        F.col(f"`{present[name]}`").alias(cell)
-        for name, cell in zip(DIARY_LAYOUT.header, DIARY_LAYOUT.cells, strict=True)
-    ]
-    placed = records.select("_metadata.file_name", F.monotonically_increasing_id().alias("place"), *cells)
-    numbered = number_rows(materialize(placed), by("file_name", "place"), "line_no")
-    return numbered.select("line_no", *DIARY_LAYOUT.cells)
+
+    if max(file.size for file in files) <= MAX_BYTES_PER_TASK:
+        position = F.monotonically_increasing_id().alias("position")
+        records = materialize(parsed.select("_metadata.file_name", position, F.struct("*").alias("cells")))
+    else:
+        lines = numbered_lines(spark, files, separator="\n")
+        if lines.where("line_no = 1").select("line_text").distinct().count() > 1:
+            raise PipelineError("the files of the diary export have different headers")
+        cells = F.from_csv("text", parsed.schema.toDDL(), _CSV_OPTIONS).alias("cells")
+        rows = _records(lines).where("first_line > 1 AND text <> ''")
+        records = rows.select("file_name", F.col("first_line").alias("position"), cells)
+
+    numbered = number_rows(records, by("file_name", "position"), "line_no")
+    wanted = [F.col("cells")[present[name]] for name in DIARY_LAYOUT.header]
+    return numbered.select("line_no", *wanted).toDF("line_no", *DIARY_LAYOUT.cells)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Each record's ``text`` and ``first_line``. A record ends with the first line that leaves no cell open.
+
+    Whether a line does depends on all lines before it. So every chunk of lines is worked out for both ways
+    in which it may begin, and one row per chunk then settles which way is true.
+    """
+    chunk = ["file_name", "chunk"]
+    in_chunk, in_file = Window.partitionBy(*chunk).orderBy("line_no"), Window.partitionBy("file_name").orderBy("chunk")
+    lines = lines.withColumns(
+        {
+            "chunk": F.expr(f"line_no DIV {LINES_PER_CHUNK}"),
+            "opens": F.col("line_text").rlike(_ENDS_IN_OPEN_CELL),
+            "stays_open": F.concat(F.lit('"'), "line_text").rlike(_ENDS_IN_OPEN_CELL),
+        }
+    )
+    lines = _accumulated(lines, in_chunk)
+
+    chunks = lines.groupBy(*chunk).agg(
+        F.max(F.when(~F.col("opens"), F.col("line_no"))).alias("last_end"),
+        F.max(F.when(~F.col("stays_open"), F.col("line_no"))).alias("last_end_if_open"),
+        *[F.max_by(name, "line_no").alias(name) for name in ("opens", "stays_open")],
+    )
+    chunks = _accumulated(chunks, in_file).withColumn("begins_open", F.lag("opens", default=False).over(in_file))
+    earlier_end = _highest_before(F.expr("IF(begins_open, last_end_if_open, last_end)"), in_file)
+    lines = lines.join(chunks.select(*chunk, "begins_open", earlier_end.alias("earlier_end")), chunk)
+
+    previous_end = _highest_before(F.expr("IF(IF(begins_open, stays_open, opens), NULL, line_no)"), in_chunk)
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return (
+        lines.withColumn("first_line", F.coalesce(previous_end, "earlier_end", F.lit(0)) + 1)
+        .groupBy("file_name", "first_line")
+        .agg(F.regexp_replace(F.array_join(pieces, "\n"), r"\r\z", "").alias("text"))
+    )
+
+
+def _accumulated(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    """Make ``opens`` and ``stays_open`` speak of all steps up to each one, instead of that step alone.
+
+    They say whether a cell is open afterwards if none was before, and if one was. So a step either leaves
+    that as it is, reverses it, or settles it regardless; only reversals since the last settling count.
+    """
+    opens, stays_open, reversed_so_far = F.col("opens"), F.col("stays_open"), F.col("reversed")
+    steps = steps.withColumn("reversed", F.count_if(opens & ~stays_open).over(window) % 2 == 1)
+    settled = F.last(F.when(opens == stays_open, opens != reversed_so_far), ignorenulls=True).over(window)
+    return steps.withColumns(
+        {
+            "opens": F.coalesce(settled, F.lit(False)) != reversed_so_far,
+            "stays_open": F.coalesce(settled, F.lit(True)) != reversed_so_far,
+        }
+    ).drop("reversed")
+
+
+def _highest_before(value: Column, window: WindowSpec) -> Column:
+    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.errors import MissingColumnsError, MissingInputError, PipelineError
 from reelmart.sources.diary_csv import read_diary_csv
 from reelmart.sources.layouts import DIARY_LAYOUT, LAYOUTS, Layout, require_columns
-from reelmart.sources.tsv import TsvFiles, find_files, literal_path, name_fits, read_tsv_folder
+from reelmart.sources.tsv import TsvFiles, find_files, name_fits, read_tsv_folder
 from reelmart.storage.files import FileInfo, Folder
 
 _LINES_TABLE = "tsv_lines.parquet"
@@ -42,7 +42,7 @@ class Inputs:
         if not files:
             raise MissingInputError(f"{self._folder.path} holds no input for {table}")
         if layout is DIARY_LAYOUT:
-            return read_diary_csv(self.spark, [literal_path(file) for file in files])
+            return read_diary_csv(self.spark, files)
         dump = read_tsv_folder(self.spark, self._folder.path, layout.file_patterns)
         if dump.unreadable:
             raise PipelineError("; ".join(f"{name}: {why}" for name, why in dump.unreadable.items()))

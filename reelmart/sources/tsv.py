@@ -130,7 +130,7 @@ def read_tsv_folder(spark: SparkSession, path: str, patterns: Sequence[str]) ->
     unreadable = {name: "the file has no header" for name, file in found.items() if file.size == 0}
     while files := {name: file for name, file in found.items() if name not in unreadable}:
         try:
-            return TsvFiles(_numbered_lines(spark, list(files.values())), unreadable)
+            return TsvFiles(numbered_lines(spark, list(files.values())), unreadable)
         except (Py4JJavaError, PySparkException) as error:
             blamed = re.search(r"FAILED_READ_FILE.*? reading file \S*/([^/\s]+)\. ", str(error))
             name = unquote(blamed[1]).removesuffix(_COMPRESSED) if blamed else None
@@ -140,14 +140,14 @@ def read_tsv_folder(spark: SparkSession, path: str, patterns: Sequence[str]) ->
     raise MissingInputError(f"no readable file in {path} matches {' or '.join(patterns)}")
 
 
-def _numbered_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+def numbered_lines(spark: SparkSession, files: Sequence[FileInfo], separator: str | None = None) -> DataFrame:
     """Number each file's lines from 1, without a shuffle of the lines and with large files split.
 
     The lines are copied once, with their place in their split. Counting on a second scan of the files
     would go wrong as soon as Spark cut them differently, as it may after losing an executor.
     """
     copied = materialize(
-        spark.read.text([literal_path(file) for file in files]).select(
+        spark.read.text([literal_path(file) for file in files], lineSep=separator).select(
             F.col("_metadata.file_name").alias("encoded_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("id"),

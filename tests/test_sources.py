@@ -1,11 +1,14 @@
 import csv
 import gzip
+import io
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reelmart.errors import MissingColumnsError, MissingInputError, PipelineError
+from reelmart.sources import diary_csv
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import DIARY_LAYOUT, DUMP_LAYOUTS
 from reelmart.sources.tsv import read_tsv_folder
@@ -29,8 +32,10 @@ def test_a_dump_loads_from_its_files_as_from_its_archive(spark, odd_inputs, tmp_
     assert_matches_sql(loaded, odd_inputs, f"SELECT * FROM {layout.table}")
 
 
+@pytest.mark.parametrize("task_bytes", [0, 2**30], ids=["split", "whole"])
 @pytest.mark.parametrize("link_column", ["URI", "Service URI"])
-def test_the_diary_loads_from_csv_as_from_its_archive(spark, odd_inputs, tmp_path, link_column):
+def test_the_diary_loads_from_csv_as_archived(spark, monkeypatch, odd_inputs, tmp_path, link_column, task_bytes):
+    monkeypatch.setattr(diary_csv, "MAX_BYTES_PER_TASK", task_bytes)
     rows = archived_cells(odd_inputs, DIARY_LAYOUT)
     header = [link_column if name == "URI" else name for name in DIARY_LAYOUT.header]
     for name, part in {"diary.1.csv": rows[:50], "diary.2.csv": rows[50:]}.items():
@@ -44,6 +49,24 @@ def test_the_diary_loads_from_csv_as_from_its_archive(spark, odd_inputs, tmp_pat
     assert_matches_sql(queries.load_diary(spark, str(tmp_path)), odd_inputs, renumbered)
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 7, 100_000])
+def test_csv_records_are_the_same_wherever_the_file_is_cut(spark, settings, monkeypatch, tmp_path, lines_per_chunk):
+    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"})
+    monkeypatch.setattr(diary_csv, "MAX_BYTES_PER_TASK", 0)
+    monkeypatch.setattr(diary_csv, "LINES_PER_CHUNK", lines_per_chunk)
+    # Cells made up to be as confusing to a reader of single lines as possible.
+    cells = ["", " a ", '7" disc', "#\\", '"a,b"', '""""']
+    cells += ['"\n"', '"\n\n,"', '",""\r\n"",\n"""', '"x\n""\n,""y"', '"\r"']
+    draw = random.Random(lines_per_chunk)
+    records = [",".join(draw.choices(cells, k=draw.choice([0, 3, 8, 8, 9]))) for _ in range(400)]
+    text = "\r\n".join([",".join(DIARY_LAYOUT.header), *records])
+    (tmp_path / "diary.csv").write_bytes(text.encode())
+
+    _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    expected = [(number, *(row + [""] * 8)[:8]) for number, row in enumerate(rows, start=1)]
+    assert_rows(Inputs(spark, str(tmp_path)).raw("diary").fillna(""), expected)
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
     files = {
