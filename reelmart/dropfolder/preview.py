@@ -38,7 +38,8 @@ def cell_type_mix(files: TsvFiles) -> DataFrame:
     """How many cells of each inferred type every column holds, and the range of its numbers."""
     rows = with_fields(identified_rows(files, None).where("fits"), files)
     cells = rows.selectExpr("file_name", "inline(arrays_zip(names, cells)) AS (column_name, cell)")
-    typed = cells.withColumn("value", F.expr(stripped("cell"))).withColumn("cell_type", F.expr(cell_type("value")))
+    values = cells.where("column_name IS NOT NULL").withColumn("value", F.expr(stripped("cell")))
+    typed = values.withColumn("cell_type", F.expr(cell_type("value")))
     number = F.when(F.col("cell_type").isin("integer", "decimal"), F.col("value").cast("double"))
     return typed.groupBy("file_name", "column_name", "cell_type").agg(
         F.count("*").alias("cells"), F.min(number).alias("min_number"), F.max(number).alias("max_number")

@@ -35,15 +35,14 @@ def identified_rows(files: TsvFiles, id_column: str | None, **per_file: Column)
 
 
 def with_fields(rows: DataFrame, files: TsvFiles, quoted: bool = False) -> DataFrame:
-    """Turn line_text into the arrays ``names`` and ``cells``, with one entry per distinct header name."""
+    """Turn line_text into the array ``cells``, beside their header ``names``.
+
+    Of a name that the header repeats only the last counts; the earlier ones are null.
+    """
     name = json_string("name") if quoted else "name"
-    split = files.with_file_columns(
-        rows,
-        names=F.expr(f"transform(array_distinct(header), name -> {name})"),
-        positions=F.transform(F.array_distinct("header"), header_position),
-    ).withColumn("line", F.split("line_text", "\t"))
-    picked = split.withColumn("cells", F.expr("transform(positions, position -> get(line, position))"))
-    return picked.drop("line_text", "line", "positions")
+    is_last = "place = size(header) - array_position(reverse(header), name)"
+    names = F.expr(f"transform(header, (name, place) -> IF({is_last}, {name}, NULL))")
+    return files.with_file_columns(rows, names=names).withColumn("cells", F.split("line_text", "\t")).drop("line_text")
 
 
 def with_json(rows: DataFrame, files: TsvFiles, name: str) -> DataFrame:

@@ -69,7 +69,10 @@ def json_value(value: str) -> str:
 
 
 def json_object(quoted_names: str, cells: str) -> str:
-    """A JSON object from an array of JSON-quoted field names and the array of their raw cells."""
+    """A JSON object from an array of JSON-quoted field names and the array of their raw cells.
+
+    Cells missing at the end are null, and a cell whose name is null is left out.
+    """
     values = f"transform({cells}, cell -> {stripped('cell')})"
     fields = f"zip_with({quoted_names}, {values}, (name, value) -> concat(name, ':', {json_value('value')}))"
     return f"concat('{{', array_join({fields}, ','), '}}')"
