@@ -14,6 +14,9 @@ from reelmart.storage.scratch import materialize, materialize_counted
 # A search drops the rows it has used up once the members found number one for every so many rows.
 _ROWS_PER_MEMBER = 16
 
+# Up to this many members per row, a frontier's groups are written down, so that Spark may broadcast them.
+_TINY_FRONTIER = 0.001
+
 _ITERATIONS_PER_CUT = 5
 
 
@@ -66,10 +69,12 @@ def hops_through_groups(memberships: DataFrame, start: str) -> DataFrame:
     """
     remaining, row_count = materialize_counted(memberships.select("member", "group"))
     frontier = small_frame(memberships.sparkSession, [(start,)], "member STRING")
-    levels, used_up, used_count = [frontier], [], 0
-    frontier_size = 1
+    levels, frontier_size = [frontier], 1
+    used_up, used_count = [], 0
     while True:
         groups = lookup(remaining, frontier, "member", "left_semi").select("group").distinct()
+        if frontier_size < _TINY_FRONTIER * row_count:
+            groups = materialize(groups)
         reached = lookup(remaining, groups, "group", "left_semi").select("member").distinct()
         used_up.append(frontier)
         used_count += frontier_size

@@ -129,3 +129,13 @@ def test_a_file_with_only_a_header_loads_as_an_empty_table(spark, tmp_path):
     (tmp_path / "title.crew.tsv").write_text("tconst\tdirectors\twriters\n")
     (tmp_path / "diary.csv").write_text(",".join(DIARY_LAYOUT.header) + "\n", "utf-8-sig")
     assert queries.load_crew(spark, str(tmp_path)).count() == queries.load_diary(spark, str(tmp_path)).count() == 0
+
+
+def test_an_archive_may_be_a_partitioned_folder_that_grows(spark, tmp_path, warehouse):
+    for line_no, day in enumerate(["2026-01-05", "2026-01-12"]):
+        partition = tmp_path / "raw_crew.parquet" / f"dump_date={day}"
+        partition.mkdir(parents=True)
+        row = {"line_no": [line_no], "tconst": [f"tt{line_no}"], "directors": [day], "writers": ["\\N"]}
+        pq.write_table(pa.table(row), partition / "rows.parquet")
+        crew = queries.load_crew(spark, str(tmp_path), warehouse.root)
+    assert_rows(crew, [("tt0", "2026-01-05", None), ("tt1", "2026-01-12", None)])

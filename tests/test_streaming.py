@@ -82,7 +82,7 @@ def test_a_batch_replayed_after_a_stop_changes_nothing(
 
 
 def test_titles_and_ratings_may_come_in_either_order(spark, landing):
-    def after_landing(table: str, *rows: tuple) -> None:
+    def after_landing(table: str, *rows: tuple):
         land(landing, table, raw(spark, table, *rows))
         await_all(jobs.follow_titles(landing))
         return landing.warehouse["mart_titles_enriched"].select("tconst", "rating_bucket")
