@@ -93,6 +93,12 @@ def _normalizer(spec: dict) -> normalizers.Normalizer:
     return normalizers.Sequence([*steps, normalizers.Replace(METASPACE, " ")])
 
 
+def _isolating(symbols: list[str]) -> pre_tokenizers.PreTokenizer:
+    """Cut out user-defined symbols, which are then looked up whole. Text that spells a byte piece must not be."""
+    patterns = "|".join(map(re.escape, symbols)), r"\A<(?=0x\h\h>\z)"
+    return pre_tokenizers.Sequence([pre_tokenizers.Split(Regex(pattern), "isolated") for pattern in patterns])
+
+
 class Rebuilt(NamedTuple):
     """``splits_at_spaces`` says that a text encodes like its parts when a space between words is cut out."""
 
@@ -115,7 +121,7 @@ def rebuild(model_file: bytes) -> Rebuilt:
     tokenizer = Tokenizer(build(pieces, unknown, bool(trainer.get(_BYTE_FALLBACK))))
     tokenizer.normalizer = _normalizer(spec)
     if symbols := sorted((piece.text for piece in pieces if piece.kind == _USER_DEFINED), key=len, reverse=True):
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("|".join(map(re.escape, symbols))), "isolated")
+        tokenizer.pre_tokenizer = _isolating(symbols)
     prefixed = bool(spec.get(_DUMMY_PREFIX, True))
     steps = [decoders.ByteFallback(), decoders.Fuse()]
     if prefixed:

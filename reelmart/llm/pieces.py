@@ -73,7 +73,8 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer, text: str = "text", verif
 
     A round trip fails where the model's normaliser changes the text, as it does a literal "▁". With ``verify``
     the SentencePiece library encodes every text too, and ``parity`` says that its ids are the same; this
-    doubles the cost. A null text counts as empty and has no tokens.
+    doubles the cost. Under a unigram model the two may choose differently between cuts whose scores tie in single
+    precision. A null text counts as empty and has no tokens.
     """
     flags = ["round_trip", "parity"] if verify else ["round_trip"]
 
