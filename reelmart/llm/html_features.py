@@ -35,8 +35,8 @@ def _zones(tree: Tree, prose: list[int]) -> list[str]:
     return zones
 
 
-def _core(tree: Tree, zones: list[str]) -> int:
-    """A first guess at the article: the smallest element with a headline and a body, else the densest one."""
+def _core(tree: Tree, zones: list[str]) -> tuple[int, str]:
+    """A guess at the article, and its grounds: the smallest element with a headline and a body, else the densest."""
     own = [(len(text) - tree.link_chars[node]) * (zones[node] != "aside") for node, text in enumerate(tree.texts)]
     leaves = [node for node, text in enumerate(tree.texts) if text]
     headlines = [place for place, leaf in enumerate(leaves) if own[leaf] and tree.tags[tree.parents[leaf]] == "h1"]
@@ -46,7 +46,7 @@ def _core(tree: Tree, zones: list[str]) -> int:
         node = title = leaves[before_most_prose]
         while node and prose[node] - own[title] < min(_BODY_CHARS, (prose[0] - own[title]) / 2):
             node = tree.parents[node]
-        return node
+        return node, "headline"
     density = [0.0] * len(own)
     for leaf in leaves:
         node = leaf
@@ -55,7 +55,7 @@ def _core(tree: Tree, zones: list[str]) -> int:
             density[node] += weight * own[leaf]
             if not node:
                 break
-    return density.index(max(density))
+    return density.index(max(density)), "density"
 
 
 def _places(tree: Tree, core: int) -> list[str]:
@@ -75,7 +75,8 @@ def node_features(tree: Tree) -> list[tuple[str, ...]]:
     chars = _subtree_sums(tree, list(map(len, tree.texts)))
     links = _subtree_sums(tree, tree.link_chars)
     zones = _zones(tree, [total - linked for total, linked in zip(chars, links, strict=True)])
-    places = _places(tree, _core(tree, zones))
+    core, grounds = _core(tree, zones)
+    places = _places(tree, core)
     marked = _subtree_sums(tree, [len(text) * (zones[node] == "article") for node, text in enumerate(tree.texts)])
 
     features = []
@@ -90,7 +91,7 @@ def node_features(tree: Tree) -> list[tuple[str, ...]]:
             (
                 f"tag {kind} {name}",
                 f"zone {zone}",
-                f"side {side}",
+                f"side {side} {grounds}",
                 f"place {kind} {place} {article}",
                 f"article {article} {side} {zone}",
                 f"length {kind} {length}",

@@ -21,6 +21,15 @@ _REGIONS = {
     "main": ("main", "content"),
 }
 
+# Ways to lay out the top of a page, its two columns and its footer.
+_FRAMES = (
+    "{}{}{}{}",
+    "{}<div>{}{}</div>{}",
+    "<div>{}<div><div>{}</div><div>{}</div></div>{}</div>",
+    "{}<table><tr><td>{}<td>{}</table>{}",
+    "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>",
+)
+
 
 class _PageMaker:
     def __init__(self, seed: int):
@@ -41,7 +50,7 @@ class _PageMaker:
     def _region(self, name: str, inner: str) -> str:
         element, class_name = _REGIONS[name]
         if self._style == "bare" or self._random.random() < 0.1:
-            return f"<div>{inner}</div>"
+            return f"<table><tr><td>{inner}</table>" if self._random.random() < 0.2 else f"<div>{inner}</div>"
         if self._style == "elements":
             return f"<{element}>{inner}</{element.split()[0]}>"
         return f'<div class="{class_name}">{inner}</div>'
@@ -56,7 +65,8 @@ class _PageMaker:
 
     def _blurb(self, most: int) -> str:
         text = self._text(3, most) + self._maybe(0.3, " " + self._link(3))
-        return self._random.choice((text, f"<p>{text}</p>"))
+        tag = self._random.choice(("p", "p", "p", "span", "span", "div", "td", "li", "h2", "h4", "blockquote"))
+        return f"<{tag}>{text}</{tag}>"
 
     def _content(self, tag: str, fewest: int, most: int) -> str:
         text, linked = self._text(fewest, most), self._maybe(0.2 * (tag in ("p", "li")), " " + self._text(1, 8))
@@ -111,9 +121,8 @@ class _PageMaker:
         if self._random.random() < 0.5:
             column = self._region("main", column)
         columns = self._random.sample([column, self._maybe(0.6, sidebar)], 2)
-        middle = ("<table><tr><td>{}<td>{}</table>" if self._random.random() < 0.15 else "{}{}").format(*columns)
         footer = self._region("footer", self._maybe(0.5, self._links(2)) + self._blurb(40))
-        return f"<html><body>{above}{self._random.choice((middle, f'<div>{middle}</div>'))}{footer}</body></html>"
+        return self._random.choice(_FRAMES).format(above, *columns, footer)
 
 
 def starter_pages(count: int = 450, first_seed: int = 0) -> list[tuple[str, str]]:
