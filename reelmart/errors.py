@@ -1,5 +1,7 @@
 """The ways in which a job refuses to go on."""
 
+from collections.abc import Mapping
+
 
 class PipelineError(Exception):
     """A job cannot run, or finish, with the data it was given."""
@@ -17,10 +19,21 @@ class MissingColumnsError(PipelineError):
         self.names = names
 
 
+class UnreadableFilesError(PipelineError):
+    """Some files of an input cannot be read, so none of it is loaded."""
+
+    def __init__(self, reasons: Mapping[str, str]):
+        super().__init__("; ".join(f"{name}: {why}" for name, why in sorted(reasons.items())))
+
+
 class RejectedRowsError(PipelineError):
     """A strict load met rows that it cannot type."""
 
 
+class OtherWriterError(PipelineError):
+    """A table belongs to another kind of job, whose rows this one would double or wipe out."""
+
+
 class ExportError(PipelineError):
     """Some documents of an export cannot be stored."""
 

@@ -1,60 +1,99 @@
 """The watch diary's CSV export.
 
-Quoted cells may hold line breaks, so Spark's CSV reader gives each file to a single task. Files too large
-for that are read as lines instead; windows find the lines that belong together, and ``from_csv`` parses them.
+Quoted cells may hold line breaks. Spark's reader would therefore give each file to a single task, and it loses
+rows where line ends are mixed. So files of every size are read as lines; windows find the lines that belong
+together, and ``from_csv`` parses those records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.errors import PipelineError
+from reelmart.errors import PipelineError, UnreadableFilesError
+from reelmart.operators.dedupe import first_per_key
+from reelmart.operators.joins import stack
 from reelmart.operators.ranking import by, number_rows
 from reelmart.sources.layouts import DIARY_LAYOUT, require_columns
-from reelmart.sources.tsv import literal_path, numbered_lines
+from reelmart.sources.text_files import first_lines, number_lines, over_intact_files, scan_lines
 from reelmart.storage.files import FileInfo
 from reelmart.storage.scratch import materialize
 
-MAX_BYTES_PER_TASK = 512 * 2**20
 LINES_PER_CHUNK = 100_000
 
+# A quote that is still open after so many lines is taken to be one that is never closed.
+MAX_RECORD_LINES = 100_000
+
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
 _ENDS_IN_OPEN_CELL = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
 _CSV_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "BACK_TO_DELIMITER"}
 
 
-def read_diary_csv(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+def read_diary_csv(spark: SparkSession, files: Mapping[str, FileInfo]) -> DataFrame:
     """The raw rows of export files that share a header, numbered in name and file order.
 
-    A service's name in front of the header name 'URI' is ignored.
+    Lines may end in LF, CRLF or CR in any mix, and cells keep theirs. Blank lines are no records, so a file's header
+    is its first other line. A service's name in front of the header name 'URI' is ignored. A file that is empty,
+    breaks off or leaves a quote open fails the whole export.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **_CSV_OPTIONS)
-    parsed = reader.csv([literal_path(file) for file in files])
-    present = {"URI" if name.endswith(" URI") else name: name for name in parsed.columns}
-    require_columns("the diary export", present, DIARY_LAYOUT.header)
-
-    if max(file.size for file in files) <= MAX_BYTES_PER_TASK:
-        position = F.monotonically_increasing_id().alias("position")
-        records = materialize(parsed.select("_metadata.file_name", position, F.struct("*").alias("cells")))
-    else:
-        lines = numbered_lines(spark, files, separator="\n")
-        if lines.where("line_no = 1").select("line_text").distinct().count() > 1:
-            raise PipelineError("the files of the diary export have different headers")
-        cells = F.from_csv("text", parsed.schema.toDDL(), _CSV_OPTIONS).alias("cells")
-        rows = _records(lines).where("first_line > 1 AND text <> ''")
-        records = rows.select("file_name", F.col("first_line").alias("position"), cells)
-
-    numbered = number_rows(records, by("file_name", "position"), "line_no")
-    wanted = [F.col("cells")[present[name]] for name in DIARY_LAYOUT.header]
+    records = materialize(_records(_lines_with_ends(spark, files)).where("text <> ''"))
+    if unclosed := records.where("unclosed").select("file_name", "first_line").sort("file_name", "first_line").first():
+        raise UnreadableFilesError({unclosed.file_name: f"a quote in line {unclosed.first_line} is never closed"})
+
+    headers = materialize(first_per_key(records, ["file_name"], ["first_line"]))
+    names = _shared_header(headers)
+    place = {"URI" if name.endswith(" URI") else name: number for number, name in enumerate(names)}
+    require_columns("the diary export", place, DIARY_LAYOUT.header)
+
+    rows = records.join(headers, ["file_name", "first_line"], "left_anti")
+    numbered = number_rows(rows, by("file_name", "first_line"), "line_no").withColumn("cells", _cells(len(names)))
+    wanted = [f"cells.cell_{place[name]}" for name in DIARY_LAYOUT.header]
     return numbered.select("line_no", *wanted).toDF("line_no", *DIARY_LAYOUT.cells)
 
 
+def _cells(count: int) -> Column:
+    return F.from_csv("text", ", ".join(f"cell_{number} STRING" for number in range(count)), _CSV_OPTIONS)
+
+
+def _shared_header(headers: DataFrame) -> list[str]:
+    widest = headers.agg(F.max(F.size(F.split("text", ",")))).first()[0] or 1
+    variants = headers.select(_cells(widest)).distinct().head(2)
+    if len(variants) > 1:
+        raise PipelineError("the files of the diary export have different headers")
+    return [name or "" for (header,) in variants for name in header]
+
+
+def _lines_with_ends(spark: SparkSession, files: Mapping[str, FileInfo]) -> DataFrame:
+    """Numbered lines that keep their line ends.
+
+    Spark drops the separator that it cuts at, so it gets just one, that of the file's first line. This is put back
+    before the text is cut at any other line ends.
+    """
+    starts, unreadable = first_lines(spark, files)
+    if unreadable:
+        raise UnreadableFilesError(unreadable)
+    separators = {files[name]: "\r" if line.endswith("\r") else "\n" for name, line in starts.items()}
+
+    def scan(group: list[FileInfo], separator: str) -> DataFrame:
+        own = scan_lines(spark, [file for file in group if separators[file] == separator], separator)
+        lines = F.regexp_extract_all(F.concat("line_text", F.lit(separator)), F.lit(r"[^\r\n]*(?:\r\n?|\n)"), 0)
+        return own.withColumn("line_text", F.explode(lines))
+
+    def copy(group: list[FileInfo]) -> DataFrame:
+        return number_lines(stack(scan(group, separator) for separator in {separators[file] for file in group}))[0]
+
+    groups, broken = over_intact_files(spark, files, copy)
+    if broken:
+        raise UnreadableFilesError(broken)
+    return stack(groups)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     """Each record's ``text`` and ``first_line``. A record ends with the first line that leaves no cell open.
 
     Whether a line does depends on all lines before it. So every chunk of lines is worked out for both ways
-    in which it may begin, and one row per chunk then settles which way is true.
+    in which it may begin, and one row per chunk then settles which way is true. A record that does not end is
+    ``unclosed``, and is gathered in pieces of bounded size.
     """
     chunk = ["file_name", "chunk"]
     in_chunk, in_file = Window.partitionBy(*chunk).orderBy("line_no"), Window.partitionBy("file_name").orderBy("chunk")
@@ -75,13 +114,15 @@ def _records(lines: DataFrame) -> DataFrame:
     chunks = _accumulated(chunks, in_file).withColumn("begins_open", F.lag("opens", default=False).over(in_file))
     earlier_end = _highest_before(F.expr("IF(begins_open, last_end_if_open, last_end)"), in_file)
     lines = lines.join(chunks.select(*chunk, "begins_open", earlier_end.alias("earlier_end")), chunk)
+    lines = lines.withColumn("ends_open", F.expr("IF(begins_open, stays_open, opens)"))
 
-    previous_end = _highest_before(F.expr("IF(IF(begins_open, stays_open, opens), NULL, line_no)"), in_chunk)
+    previous_end = _highest_before(F.expr("IF(ends_open, NULL, line_no)"), in_chunk)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    text = F.regexp_replace(F.array_join(pieces, ""), r"(?:\r\n?|\n)\z", "")
     return (
         lines.withColumn("first_line", F.coalesce(previous_end, "earlier_end", F.lit(0)) + 1)
-        .groupBy("file_name", "first_line")
-        .agg(F.regexp_replace(F.array_join(pieces, "\n"), r"\r\z", "").alias("text"))
+        .groupBy("file_name", "first_line", F.expr(f"(line_no - first_line) DIV {MAX_RECORD_LINES} AS piece"))
+        .agg(text.alias("text"), F.max_by("ends_open", "line_no").alias("unclosed"))
     )
 
 

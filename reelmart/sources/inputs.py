@@ -1,16 +1,18 @@
 """A folder of raw inputs."""
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.errors import MissingColumnsError, MissingInputError, PipelineError
+from reelmart.errors import MissingInputError, UnreadableFilesError
 from reelmart.sources.diary_csv import read_diary_csv
-from reelmart.sources.layouts import DIARY_LAYOUT, LAYOUTS, Layout, require_columns
-from reelmart.sources.tsv import TsvFiles, find_files, name_fits, read_tsv_folder
+from reelmart.sources.layouts import DIARY_LAYOUT, LAYOUTS, require_columns
+from reelmart.sources.text_files import find_files
+from reelmart.sources.tsv import LINES_SCHEMA, DeliveredTsv, Listing, TsvFiles, name_fits
 from reelmart.storage.files import FileInfo, Folder
 
-_LINES_TABLE = "tsv_lines.parquet"
+LINES_TABLE = "tsv_lines"
 
 
 class Inputs:
@@ -18,44 +20,44 @@ class Inputs:
 
     As delivered, an input is one or more files such as ``title.basics.tsv`` or ``diary.csv``. Archived,
     it is a Parquet table such as ``raw_basics.parquet`` with the same cells as text and their order of
-    arrival in ``line_no``. The archive is used where both exist.
+    arrival in ``line_no``. An input that is there in both forms has no one order of arrival, and is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lines_table: str = LINES_TABLE):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._lines_table = lines_table
 
     def __contains__(self, table: str) -> bool:
         layout = LAYOUTS[table]
-        return bool(self._archive(layout) or self._delivered(layout))
+        return self.is_archived(layout.raw_table) or bool(find_files(self._folder, layout.file_patterns))
+
+    def is_archived(self, name: str) -> bool:
+        return self._folder.has(f"{name}.parquet")
 
     def raw(self, table: str, verify: bool = False) -> DataFrame:
         """The untyped rows for a staging table.
 
-        Headers of delivered files are always checked. An archive is read with its declared schema, and
-        is opened beforehand to compare the two only if ``verify`` is set.
+        Headers of delivered dumps are always checked, before the rest of any file is read. An archive is read
+        with its declared schema, and is opened beforehand to compare the two only if ``verify`` is set.
         """
         layout = LAYOUTS[table]
-        if self._archive(layout):
+        if self.is_archived(layout.raw_table):
             return self.archive(table, verify)
-        files = self._delivered(layout)
-        if not files:
-            raise MissingInputError(f"{self._folder.path} holds no input for {table}")
         if layout is DIARY_LAYOUT:
-            return read_diary_csv(self.spark, files)
-        dump = read_tsv_folder(self.spark, self._folder.path, layout.file_patterns)
+            return read_diary_csv(self.spark, self._required(layout.file_patterns))
+        delivered = DeliveredTsv(self.spark, self._required(layout.file_patterns))
+        for name, header in delivered.headers.items():
+            require_columns(name, header, layout.header)
+        dump = delivered.checked() if delivered.unreadable else delivered.read()
         if dump.unreadable:
-            raise PipelineError("; ".join(f"{name}: {why}" for name, why in dump.unreadable.items()))
-        if refused := dump.refused_by(layout).orderBy("file_name").first():
-            raise MissingColumnsError(refused.file_name, refused.missing)
+            raise UnreadableFilesError(dump.unreadable)
         return dump.raw_rows(layout)
 
     def archive(self, table: str, verify: bool = False) -> DataFrame:
         """The archived form of ``raw``, for jobs that need delivery dates or one order of arrival."""
         layout = LAYOUTS[table]
-        path = self._archive(layout)
-        if path is None:
-            raise MissingInputError(f"{self._folder.path} holds no archive {layout.raw_table}.parquet")
+        path = self._sole_archive(layout.raw_table, layout.file_patterns)
         rows = self.spark.read.schema(layout.raw_schema).parquet(path)
         if verify:
             require_columns(layout.raw_table, self.spark.read.parquet(path).columns, rows.columns)
@@ -64,20 +66,37 @@ class Inputs:
     def fingerprint(self, table: str) -> str:
         """Text that changes whenever one of the input's files does."""
         layout = LAYOUTS[table]
-        archive = self._archive(layout)
-        files = Folder(self.spark, archive).files(recursive=True) if archive else self._delivered(layout)
+        archived = Folder(self.spark, f"{self._folder.path}/{layout.raw_table}.parquet").files(recursive=True)
+        files = [*archived, *find_files(self._folder, layout.file_patterns).values()]
         return hashlib.sha256(repr(files).encode()).hexdigest()[:24]
 
+    def archived_lines(self, *patterns: str) -> DataFrame:
+        """The lines of the files that fit a pattern, from the folder's archive of TSV files."""
+        path = self._sole_archive(self._lines_table, patterns)
+        return self.spark.read.schema(LINES_SCHEMA).parquet(path).where(name_fits(patterns))
+
     def tsv_files(self, *patterns: str) -> TsvFiles:
-        """The folder's TSV files that fit a pattern, from its ``tsv_lines`` archive if it has one."""
-        if not self._folder.has(_LINES_TABLE):
-            return read_tsv_folder(self.spark, self._folder.path, patterns)
-        reader = self.spark.read.schema("file_name STRING, line_no BIGINT, line_text STRING")
-        return TsvFiles(reader.parquet(f"{self._folder.path}/{_LINES_TABLE}").where(name_fits(patterns)))
-
-    def _archive(self, layout: Layout) -> str | None:
-        name = f"{layout.raw_table}.parquet"
-        return f"{self._folder.path}/{name}" if self._folder.has(name) else None
-
-    def _delivered(self, layout: Layout) -> list[FileInfo]:
-        return list(find_files(self._folder, layout.file_patterns).values())
+        """The folder's TSV files that fit a pattern, as delivered or archived."""
+        if self.is_archived(self._lines_table):
+            return TsvFiles.of_lines(self.archived_lines(*patterns))
+        return DeliveredTsv(self.spark, self._required(patterns)).read()
+
+    def tsv_listing(self, *patterns: str, counted: bool = False) -> Listing:
+        """The headers of ``tsv_files`` and, if ``counted``, their sizes. No line is copied."""
+        if self.is_archived(self._lines_table):
+            return self.tsv_files(*patterns)
+        delivered = DeliveredTsv(self.spark, self._required(patterns))
+        return delivered.counted() if counted else delivered.checked()
+
+    def _sole_archive(self, name: str, patterns: Sequence[str]) -> str:
+        if not self.is_archived(name):
+            raise MissingInputError(f"{self._folder.path} holds no archive {name}.parquet")
+        if beside := find_files(self._folder, patterns):
+            advice = f"it lies beside the archive {name}.parquet; load it from a folder of its own"
+            raise UnreadableFilesError(dict.fromkeys(beside, advice))
+        return f"{self._folder.path}/{name}.parquet"
+
+    def _required(self, patterns: Sequence[str]) -> dict[str, FileInfo]:
+        if found := find_files(self._folder, patterns):
+            return found
+        raise MissingInputError(f"no file in {self._folder.path} matches {' or '.join(patterns)}")

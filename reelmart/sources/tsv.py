@@ -5,43 +5,50 @@ and skips blank lines. So files are read as numbered lines and split at tabs. Qu
 may have any length, and cells missing at the end of a line are null.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import or_
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.errors import MissingInputError
-from reelmart.functions.measures import total
-from reelmart.operators.joins import lookup
+from reelmart.operators.joins import stack
+from reelmart.session import small_frame
+from reelmart.sources import text_files
 from reelmart.sources.layouts import Layout
-from reelmart.storage.files import FileInfo, Folder
+from reelmart.storage.files import FileInfo
 from reelmart.storage.scratch import materialize, materialize_counted
 
-_COMPRESSED = ".gz"
-_MAX_BROADCAST_BYTES = 128 * 2**20
+LINES_SCHEMA = "file_name STRING, line_no BIGINT, line_text STRING"
 
 
 @dataclass(frozen=True)
-class TsvFiles:
-    """``lines`` has file_name, line_no and line_text; ``unreadable`` says why a file is not among them."""
+class Listing:
+    """``files`` has a row with the file_name and header of each good file; ``unreadable`` says what ails the others."""
 
-    lines: DataFrame
-    unreadable: Mapping[str, str] = field(default_factory=dict)
+    files: DataFrame
+    unreadable: Mapping[str, str]
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """Per file: its header and where that is, and its number of lines and of rows. Fails without files."""
+    def failed(self) -> DataFrame:
+        """The file_name and ``reason`` of each unreadable file."""
+        return small_frame(self.files.sparkSession, self.unreadable.items(), "file_name STRING, reason STRING")
+
+
+@dataclass(frozen=True)
+class TsvFiles(Listing):
+    """Files with their ``lines``. Here ``files`` also has each one's header_line_no, line_count and row_count."""
+
+    lines: DataFrame = field(kw_only=True)
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame) -> "TsvFiles":
+        """The files in a table of lines, the lowest line_no of each being its header. Fails without files."""
         first_line = F.min_by("line_text", "line_no")
         filled_lines = F.count_if(F.col("line_text") != "")
         files, count = materialize_counted(
-            self.lines.groupBy("file_name").agg(
+            lines.groupBy("file_name").agg(
                 F.split(first_line, "\t").alias("header"),
                 F.min("line_no").alias("header_line_no"),
                 F.count("*").alias("line_count"),
@@ -50,16 +57,16 @@ class TsvFiles:
         )
         if count == 0:
             raise MissingInputError("no file matches")
-        return files
+        return cls(files, {}, lines=lines)
 
     @cached_property
     def _files_bytes(self) -> int:
-        return _size_in_bytes(self.files)
+        return text_files.size_in_bytes(self.files)
 
     def with_file_columns(self, rows: DataFrame, **per_file: Column) -> DataFrame:
         """Add to rows that have a file_name some columns computed once per row of ``files``."""
         details = self.files.select("file_name", *[column.alias(name) for name, column in per_file.items()])
-        return _attach(rows, details, ["file_name"], self._files_bytes)
+        return text_files.attach(rows, details, ["file_name"], self._files_bytes)
 
     def rows(self, **per_file: Column) -> DataFrame:
         """The non-empty lines below the headers, ``with_file_columns``."""
@@ -67,28 +74,69 @@ class TsvFiles:
         lines = self.with_file_columns(filled, header_line_no=F.col("header_line_no"), **per_file)
         return lines.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")
 
+    def named_like(self, layout: Layout) -> DataFrame:
+        """The files that are named like the layout's, with the names that are ``missing`` from their headers."""
+        own = self.files.where(name_fits(layout.file_patterns))
+        return own.select("file_name", missing_names(layout).alias("missing"))
+
     def refused_by(self, layout: Layout) -> DataFrame:
-        """The files whose header lacks names of the layout, with those names."""
-        checked = self.files.select("file_name", missing_names(layout).alias("missing"))
-        return checked.where(F.size("missing") > 0)
+        """The file_name and ``reason`` of the layout's files that are unreadable or whose header falls short."""
+        short = self.named_like(layout).where("size(missing) > 0")
+        lacking = short.selectExpr("file_name", "'its header lacks ' || array_join(missing, ', ') AS reason")
+        return lacking.union(self.failed().where(name_fits(layout.file_patterns)))
 
     def raw_rows(self, layout: Layout) -> DataFrame:
-        """The layout's cells, found by header name, from every file that has them all."""
+        """The layout's cells, found by header name, from every one of its files that has them all."""
         positions = F.array(*[header_position(F.lit(name)) for name in layout.header])
-        rows = self.rows(positions=positions, complete=F.size(missing_names(layout)) == 0).where("complete")
+        rows = self.rows(positions=positions, complete=F.size(missing_names(layout)) == 0)
+        rows = rows.where(F.col("complete") & name_fits(layout.file_patterns))
         cells = [f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(layout.cells)]
         return rows.withColumn("cells", F.split("line_text", "\t")).selectExpr("file_name", "line_no", *cells)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    return rows.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+class DeliveredTsv:
+    """UTF-8 files as delivered, of which at first only the headers are read. A bad file is set aside whole."""
 
+    def __init__(self, spark: SparkSession, found: Mapping[str, FileInfo]):
+        self._spark = spark
+        first_lines, self.unreadable = text_files.first_lines(spark, found)
+        self.headers = {name: line.rstrip("\r\n").split("\t") for name, line in first_lines.items()}
+        self._files = {name: found[name] for name in self.headers}
 
-def _attach(lines: DataFrame, details: DataFrame, on: list[str], size: int) -> DataFrame:
-    """Join facts about files to their lines, which stay where they are unless there are very many files."""
-    if size <= _MAX_BROADCAST_BYTES:
-        return lines.join(F.broadcast(details), on)
-    return lookup(lines, details, on, "inner")
+    def checked(self) -> Listing:
+        """The headers. Only compressed files are read further, since only they can break off unseen."""
+        packed = {name: file for name, file in self._files.items() if file.name != name}
+        _, broken = text_files.over_intact_files(self._spark, packed, lambda files: self._scan(files).count())
+        return Listing(self._header_rows(broken), self.unreadable | broken)
+
+    def counted(self) -> Listing:
+        """The ``files`` of ``read``, without a copy of the lines."""
+        splits, broken = text_files.over_intact_files(
+            self._spark, self._files, lambda files: text_files.count_lines(self._scan(files))
+        )
+        return Listing(self._summed_up(splits, broken), self.unreadable | broken)
+
+    def read(self) -> TsvFiles:
+        groups, broken = text_files.over_intact_files(
+            self._spark, self._files, lambda files: text_files.number_lines(self._scan(files))
+        )
+        lines = stack([lines for lines, _ in groups] or [small_frame(self._spark, [], LINES_SCHEMA)])
+        files = materialize(self._summed_up([splits for _, splits in groups], broken))
+        return TsvFiles(files, self.unreadable | broken, lines=lines)
+
+    def _scan(self, files: Sequence[FileInfo]) -> DataFrame:
+        return text_files.scan_lines(self._spark, files)
+
+    def _header_rows(self, broken: Mapping[str, str]) -> DataFrame:
+        intact = [(name, header, 1) for name, header in self.headers.items() if name not in broken]
+        return small_frame(self._spark, intact, "file_name STRING, header ARRAY<STRING>, header_line_no BIGINT")
+
+    def _summed_up(self, splits: list[DataFrame], broken: Mapping[str, str]) -> DataFrame:
+        no_splits = small_frame(self._spark, [], "file_name STRING, line_count BIGINT, filled_count BIGINT")
+        sums = [F.sum(name).alias(name) for name in ("line_count", "filled_count")]
+        counts = stack(splits or [no_splits]).groupBy("file_name").agg(*sums)
+        files = counts.join(self._header_rows(broken), "file_name")
+        return files.withColumn("row_count", F.expr("filled_count - int(header <> array(''))")).drop("filled_count")
 
 
 def header_position(name: Column) -> Column:
@@ -106,63 +154,3 @@ def name_fits(patterns: Sequence[str]) -> Column:
     """Whether file_name fits one of the patterns, in which '*' is any text and '?' any character."""
     like = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
     return reduce(or_, [F.col("file_name").like(pattern.translate(like)) for pattern in patterns])
-
-
-def find_files(folder: Folder, patterns: Sequence[str]) -> dict[str, FileInfo]:
-    """The files that fit a pattern, by name. A gzipped file goes by, and yields to, its unpacked name."""
-    globs = [re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".") for pattern in patterns]
-    found = {}
-    for file in folder.files():
-        name = file.name.removesuffix(_COMPRESSED)
-        if any(re.fullmatch(glob, name, re.DOTALL) for glob in globs):
-            found.setdefault(name, file)
-    return found
-
-
-def literal_path(file: FileInfo) -> str:
-    """A file's path with the characters escaped that Spark would read as a glob."""
-    return re.sub(r"([][{}*?\\])", r"\\\1", file.path)
-
-
-def read_tsv_folder(spark: SparkSession, path: str, patterns: Sequence[str]) -> TsvFiles:
-    """Read a folder's matching UTF-8 files. One that is empty or breaks off is set aside whole."""
-    found = find_files(Folder(spark, path), patterns)
-    unreadable = {name: "the file has no header" for name, file in found.items() if file.size == 0}
-    while files := {name: file for name, file in found.items() if name not in unreadable}:
-        try:
-            return TsvFiles(numbered_lines(spark, list(files.values())), unreadable)
-        except (Py4JJavaError, PySparkException) as error:
-            blamed = re.search(r"FAILED_READ_FILE.*? reading file \S*/([^/\s]+)\. ", str(error))
-            name = unquote(blamed[1]).removesuffix(_COMPRESSED) if blamed else None
-            if name not in files:
-                raise
-            unreadable[name] = "the file cannot be read to its end"
-    raise MissingInputError(f"no readable file in {path} matches {' or '.join(patterns)}")
-
-
-def numbered_lines(spark: SparkSession, files: Sequence[FileInfo], separator: str | None = None) -> DataFrame:
-    """Number each file's lines from 1, without a shuffle of the lines and with large files split.
-
-    The lines are copied once, with their place in their split. Counting on a second scan of the files
-    would go wrong as soon as Spark cut them differently, as it may after losing an executor.
-    """
-    copied = materialize(
-        spark.read.text([literal_path(file) for file in files], lineSep=separator).select(
-            F.col("_metadata.file_name").alias("encoded_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    split = ["encoded_name", "split_start"]
-    sizes = copied.groupBy(*split).agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("encoded_name").orderBy("split_start"))
-    name = F.url_decode(F.replace("encoded_name", F.lit("+"), F.lit("%2B")))
-    splits = sizes.select(
-        *split,
-        F.regexp_replace(name, re.escape(_COMPRESSED) + r"\z", "").alias("file_name"),
-        (lines_so_far - F.col("size") - F.col("first_id") + 1).alias("shift"),
-    )
-    splits = materialize(splits)
-    numbered = _attach(copied, splits, split, _size_in_bytes(splits))
-    return numbered.select("file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line_text")

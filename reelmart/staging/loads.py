@@ -1,6 +1,7 @@
 """Loading raw rows into the warehouse's staging tables."""
 
 import logging
+import warnings
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from itertools import takewhile
@@ -8,7 +9,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelmart.errors import RejectedRowsError
+from reelmart.errors import DataProblem, RejectedRowsError
 from reelmart.operators.joins import lookup, probe
 from reelmart.operators.ranking import by, number_rows
 from reelmart.session import concurrently
@@ -75,8 +76,12 @@ def load_dump(
         return Load.recorded_in(table, done)
     accepted = dump.accepted(raw)
     if stored_rows := table.row_count():
-        join = probe if raw.count() < _SMALL_DELIVERY * stored_rows else lookup
-        unseen = join(accepted, table.read().select(*dump.key), dump.key, "left_anti")
+        leading = F.col(dump.key[0])
+        size, lowest, highest = accepted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        # New ids are mostly high ones, so their range lets the scan skip most row groups.
+        stored = table.read().where(leading.between(lowest, highest)).select(*dump.key)
+        join = probe if size < _SMALL_DELIVERY * stored_rows else lookup
+        unseen = join(accepted, stored, dump.key, "left_anti")
         accepted = unseen.select(*accepted.columns)
     new_rows = dump.first_rows(accepted)
     part = _write_unpublished(raw, new_rows, dump, warehouse, delivery, strict)
@@ -85,20 +90,31 @@ def load_dump(
 
 def load_deliveries(raw: DataFrame, dump: Staging, warehouse: Warehouse) -> dict[date, Load]:
     """Load an archive's deliveries one by one, oldest first, going on from the last one stored."""
-    days = sorted(row.dump_date for row in raw.select("dump_date").distinct().collect())
     return {
         day: load_dump(raw.where(F.col("dump_date") == day), dump, warehouse, f"dump of {day}")
-        for day in days
+        for day in delivery_days(raw)
     }
 
 
+def delivery_days(raw: DataFrame) -> list[date]:
+    return sorted(row.dump_date for row in raw.select("dump_date").distinct().collect())
+
+
 def load_dump_files(files: TsvFiles, dump: Staging, warehouse: Warehouse, strict: bool = False) -> Load:
     """Load those of a dump's files that have the required header, and report each of the others."""
-    for name, why in files.unreadable.items():
-        log.warning("%s is refused: %s", name, why)
-    for refused in files.refused_by(dump.layout).toLocalIterator():
-        log.warning("%s is refused: its header lacks %s", refused.file_name, ", ".join(refused.missing))
-    return load_dump(files.raw_rows(dump.layout), dump, warehouse, strict=strict)
+    refused = log_refused_files(files.refused_by(dump.layout))
+    load = load_dump(files.raw_rows(dump.layout), dump, warehouse, strict=strict)
+    if refused:
+        warnings.warn(f"{refused} files were refused", DataProblem, stacklevel=2)
+    return load
+
+
+def log_refused_files(refused: DataFrame) -> int:
+    """Log each file_name with its reason, and return their number."""
+    count = 0
+    for count, file in enumerate(refused.coalesce(1).toLocalIterator(), start=1):
+        log.error("%s is refused: %s", file.file_name, file.reason)
+    return count
 
 
 def load_diary_export(
@@ -110,7 +126,8 @@ def load_diary_export(
 ) -> Load:
     """Replace the stored diary with an export, stamped with one load time.
 
-    An export without acceptable rows is taken for a failed download and leaves a stored diary alone.
+    An export without rows is taken for a failed download and leaves a stored diary alone. One whose rows
+    are all rejected does replace it, and raises a ``DataProblem`` warning.
     ``diary_id`` is the row's line number or, with ``serial_ids``, a counter that runs on from load to
     load, so that an id never comes to mean another entry.
     """
@@ -130,11 +147,14 @@ def load_diary_export(
     snapshot = entries.withColumn("loaded_at", F.lit(datetime.now(UTC)))
 
     part = _write_unpublished(raw, snapshot, DIARY, warehouse, delivery, strict)
-    if stored and not part.rows:
+    if stored and not part.notes["rows_read"]:
         log.warning("the diary export has no rows; the stored diary is kept")
     else:
         notes = {**part.notes, "next_id": next_id + part.rows if serial_ids else next_id}
         table.publish(replace(part, notes=notes), snapshot.schema)
+    if part.notes["rows_read"] and not part.rows:
+        problem = f"all {part.notes['rows_read']} rows of the diary export are rejected, so the diary is now empty"
+        warnings.warn(f"{problem}; see {warehouse.quarantine(DIARY.table).path}", DataProblem, stacklevel=2)
     return Load.recorded_in(table, part)
 
 

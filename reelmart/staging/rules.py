@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions import cells
 from reelmart.operators.dedupe import earliest_values, first_per_key
+from reelmart.session import small_frame
 from reelmart.sources.layouts import LAYOUTS, Layout
 
 
@@ -39,9 +40,9 @@ class Staging:
         """The SQL expression for a cell's typed value."""
         return self.types.get(cell, self.text)(cell)
 
-    def accepted(self, raw: DataFrame) -> DataFrame:
-        """The typed rows that pass, repeats included, with the columns that give their order of arrival."""
-        typed = [f"{self.value(cell)} AS {cell}" for cell in self.layout.cells]
+    def accepted(self, raw: DataFrame, *further: str) -> DataFrame:
+        """The typed rows that pass, repeats included, with their order of arrival and any further SQL columns."""
+        typed = [*further, *(f"{self.value(cell)} AS {cell}" for cell in self.layout.cells)]
         return raw.where(f"NOT ({' OR '.join(self._faults().values())})").selectExpr(*_arrival(raw), *typed)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
@@ -64,6 +65,10 @@ class Staging:
         """The staging table that loading the raw rows into an empty warehouse gives."""
         return self.first_rows(self.accepted(raw))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The staging table without rows."""
+        return self.stage(small_frame(spark, [], self.layout.raw_schema))
+
     def _faults(self) -> dict[str, str]:
         faults = {f"missing_{cell}": f"({self.value(cell)} IS NULL)" for cell in self.key}
         for cell in self.must_parse:

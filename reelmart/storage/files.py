@@ -1,10 +1,16 @@
 """Listings and small text files on whatever file system a path names: HDFS, an object store or a disk."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start like this.
+_HIDDEN = ("_", ".")
+
+_BLOCK_BYTES = 16 * 2**10
+
 
 @dataclass(frozen=True, order=True)
 class FileInfo:
@@ -13,6 +19,28 @@ class FileInfo:
     size: int
     modified: int
 
+    @property
+    def hidden(self) -> bool:
+        return self.name.startswith(_HIDDEN)
+
+
+def _info(entry) -> FileInfo:
+    path = entry.getPath().toString()
+    return FileInfo(path.rpartition("/")[2], path, entry.getLen(), entry.getModificationTime())
+
+
+def read_blocks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's content, unpacked as its name suggests, for a reader that wants only the beginning."""
+    settings, file = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(file)
+    stream = file.getFileSystem(settings).open(file)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        while block := bytes(stream.readNBytes(_BLOCK_BYTES)):
+            yield block
+    finally:
+        stream.close()
+
 
 class Folder:
     """A folder reached with the session's Hadoop settings. It need not exist yet."""
@@ -41,15 +69,18 @@ class Folder:
         while pending:
             entry = pending.pop()
             path = entry.getPath()
-            name = path.getName()
-            if name.startswith(("_", ".")):
+            if path.getName().startswith(_HIDDEN):
                 continue
             if entry.isFile():
-                found.append(FileInfo(name, path.toString(), entry.getLen(), entry.getModificationTime()))
+                found.append(_info(entry))
             elif recursive:
                 pending.extend(self._fs.listStatus(path))
         return sorted(found)
 
+    def files_starting_with(self, prefix: str) -> list[FileInfo]:
+        """The files whose names have a plain prefix, in name order and hidden ones included."""
+        return sorted(_info(entry) for entry in self._fs.globStatus(self._child(f"{prefix}*")) or [] if entry.isFile())
+
     def names(self, pattern: str) -> list[str]:
         """The names that fit a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or []]

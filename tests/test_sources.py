@@ -2,16 +2,16 @@ import csv
 import gzip
 import io
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from reelmart.errors import MissingColumnsError, MissingInputError, PipelineError
-from reelmart.sources import diary_csv
+from reelmart.sources import diary_csv, text_files
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import DIARY_LAYOUT, DUMP_LAYOUTS
-from reelmart.sources.tsv import read_tsv_folder
 from reelmart.staging import queries
 from tests.support import assert_matches_sql, assert_rows, select
 
@@ -32,10 +32,8 @@ def test_a_dump_loads_from_its_files_as_from_its_archive(spark, odd_inputs, tmp_
     assert_matches_sql(loaded, odd_inputs, f"SELECT * FROM {layout.table}")
 
 
-@pytest.mark.parametrize("task_bytes", [0, 2**30], ids=["split", "whole"])
 @pytest.mark.parametrize("link_column", ["URI", "Service URI"])
-def test_the_diary_loads_from_csv_as_archived(spark, monkeypatch, odd_inputs, tmp_path, link_column, task_bytes):
-    monkeypatch.setattr(diary_csv, "MAX_BYTES_PER_TASK", task_bytes)
+def test_the_diary_loads_from_csv_as_archived(spark, odd_inputs, tmp_path, link_column):
     rows = archived_cells(odd_inputs, DIARY_LAYOUT)
     header = [link_column if name == "URI" else name for name in DIARY_LAYOUT.header]
     for name, part in {"diary.1.csv": rows[:50], "diary.2.csv": rows[50:]}.items():
@@ -49,17 +47,27 @@ def test_the_diary_loads_from_csv_as_archived(spark, monkeypatch, odd_inputs, tm
     assert_matches_sql(queries.load_diary(spark, str(tmp_path)), odd_inputs, renumbered)
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7, 100_000])
-def test_csv_records_are_the_same_wherever_the_file_is_cut(spark, settings, monkeypatch, tmp_path, lines_per_chunk):
-    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"})
-    monkeypatch.setattr(diary_csv, "MAX_BYTES_PER_TASK", 0)
+@pytest.mark.parametrize(
+    ("line_ends", "lines_per_chunk", "split_bytes"),
+    [
+        (["\r\n"], 1, 2000),
+        (["\n"], 100_000, 2000),
+        (["\r"], 7, 2000),
+        (["\r\n", "\n", "\r"], 100_000, 2**27),
+        (["\r", "\n", "\r\n"], 7, 777),
+    ],
+)
+def test_csv_records_are_those_of_python_whatever_the_line_ends_and_cuts(
+    spark, settings, monkeypatch, tmp_path, line_ends, lines_per_chunk, split_bytes
+):
+    settings({"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "10"})
     monkeypatch.setattr(diary_csv, "LINES_PER_CHUNK", lines_per_chunk)
     # Cells made up to be as confusing to a reader of single lines as possible.
     cells = ["", " a ", '7" disc', "#\\", '"a,b"', '""""']
     cells += ['"\n"', '"\n\n,"', '",""\r\n"",\n"""', '"x\n""\n,""y"', '"\r"']
     draw = random.Random(lines_per_chunk)
     records = [",".join(draw.choices(cells, k=draw.choice([0, 3, 8, 8, 9]))) for _ in range(400)]
-    text = "\r\n".join([",".join(DIARY_LAYOUT.header), *records])
+    text = line_ends[0] + ",".join(DIARY_LAYOUT.header) + "".join(draw.choice(line_ends) + row for row in records)
     (tmp_path / "diary.csv").write_bytes(text.encode())
 
     _, *rows = filter(None, csv.reader(io.StringIO(text, newline="")))
@@ -67,6 +75,14 @@ def test_csv_records_are_the_same_wherever_the_file_is_cut(spark, settings, monk
     assert_rows(Inputs(spark, str(tmp_path)).raw("diary").fillna(""), expected)
 
 
+@pytest.mark.parametrize("record_lines", [3, 100_000])
+def test_a_quote_that_is_never_closed_fails_the_export(spark, monkeypatch, tmp_path, record_lines):
+    monkeypatch.setattr(diary_csv, "MAX_RECORD_LINES", record_lines)
+    (tmp_path / "diary.csv").write_text(",".join(DIARY_LAYOUT.header) + '\n,A\n,"B\n' + ",C\n" * 20)
+    with pytest.raises(PipelineError, match="diary.csv: a quote in line 3 is never closed"):
+        queries.load_diary(spark, str(tmp_path))
+
+
 def test_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"})
     files = {
@@ -78,7 +94,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, settings, tmp_path
     (tmp_path / "other.TSV").write_text("not read")
 
     expected = [(name, n, text) for name, lines in files.items() for n, text in enumerate(lines, start=1)]
-    assert_rows(read_tsv_folder(spark, str(tmp_path), ["*.tsv"]).lines, expected)
+    assert_rows(Inputs(spark, str(tmp_path)).tsv_files("*.tsv").lines, expected)
 
 
 def test_a_broken_or_empty_file_is_set_aside_whole(spark, tmp_path):
@@ -88,7 +104,7 @@ def test_a_broken_or_empty_file_is_set_aside_whole(spark, tmp_path):
     packed = gzip.compress("\n".join(map(str, range(50_000))).encode())
     (tmp_path / "title.crew.cut off.tsv.gz").write_bytes(packed[: len(packed) // 2])
 
-    files = read_tsv_folder(spark, str(tmp_path), ["*.tsv"])
+    files = Inputs(spark, str(tmp_path)).tsv_files("*.tsv")
     assert set(files.unreadable) == {"title.crew.empty.tsv", "title.crew.cut off.tsv"}
     assert files.lines.count() == 2
     with pytest.raises(PipelineError, match="cut off"):
@@ -110,6 +126,24 @@ def test_a_short_header_fails_before_anything_is_written(spark, tmp_path, load,
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_bad_header_fails_a_dump_before_any_line_is_scanned(spark, monkeypatch, tmp_path):
+    monkeypatch.delattr(text_files, "scan_lines")
+    (tmp_path / "title.crew.tsv").write_text("tconst\tdirectors\twriters\ntt1\n", "utf-8-sig")
+    (tmp_path / "title.crew.x.tsv.gz").write_bytes(gzip.compress(b"tconst\twriters\rtt2"))
+    with pytest.raises(MissingColumnsError, match="title.crew.x.tsv lacks required columns: directors$"):
+        queries.load_crew(spark, str(tmp_path))
+
+
+def test_files_beside_an_archive_fail_by_name(spark, odd_inputs, tmp_path, warehouse):
+    folder = shutil.copytree(odd_inputs, tmp_path / "inputs")
+    queries.load_crew(spark, str(folder), warehouse.root)
+    (folder / "title.crew.2.tsv").write_text("tconst\tdirectors\twriters\ntt1\n")
+    with pytest.raises(PipelineError, match="title.crew.2.tsv: it lies beside the archive raw_crew"):
+        queries.load_crew(spark, str(folder), warehouse.root)
+    with pytest.raises(PipelineError, match="title.crew.2.tsv: it lies beside the archive tsv_lines"):
+        Inputs(spark, str(folder)).tsv_listing("*.tsv")
+
+
 def test_an_archive_without_a_column_fails_its_load(spark, tmp_path):
     pq.write_table(pa.table({"line_no": [1], "tconst": ["tt1"]}), tmp_path / "raw_crew.parquet")
     with pytest.raises(MissingColumnsError, match="directors, dump_date, writers"):
