@@ -1,39 +1,43 @@
 """Loading a drop folder into document targets or onto a topic."""
 
 import logging
+import uuid
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.dropfolder.rows import TOO_MANY_CELLS, identified_rows, target_name, with_json
+from reelmart.dropfolder.targets import DOCUMENT_KEY, GENERATION, STORE, Targets
 from reelmart.errors import DataProblem
 from reelmart.exports.messages import Topic
 from reelmart.operators.dedupe import first_per_key
-from reelmart.operators.joins import lookup, probe, stack
+from reelmart.operators.joins import probe, stack
 from reelmart.operators.ranking import by
 from reelmart.session import concurrently
 from reelmart.sources.tsv import TsvFiles
+from reelmart.storage.scratch import materialize
 from reelmart.storage.table import Table
 from reelmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The warehouse's index that holds the documents of all targets, and its log of the last load's errors.
-STORE = "drop_folder"
-
 TARGET_MODES = ("append", "create", "recreate")
 ID_EXISTS, NO_TARGET = "id_exists", "no_target"
+SHOWN_PER_FILE = 10
 
-_STORE_KEY = ["target", "stored_id"]
 _LOGGED = ["line_no", "file_name", "target", "doc_id"]
 
 
 @dataclass(frozen=True)
 class FolderLoad:
-    """The outcome of a load. ``per_file`` has each file's target, row_count, indexed and errors."""
+    """The outcome of a load.
+
+    ``per_file`` has each file's target, status, row_count, indexed and errors. The status is 'ok', 'partial' if rows
+    were refused, or 'failed' for an unreadable file. That counts as one error, which ``refused`` holds without a line.
+    """
 
     per_file: DataFrame
     refused: DataFrame
@@ -45,24 +49,23 @@ class FolderLoad:
         return 2 if self.refused_count or self.unreadable else 0
 
     def report(self) -> DataFrame:
-        """One row per file, and one without file name and target for the totals."""
+        """One row per file, and one without file name, target and status for the totals."""
         sums = [F.sum(name).alias(name) for name in ("row_count", "indexed", "errors")]
-        levels = self.per_file.groupingSets([["file_name", "target"], []], "file_name", "target")
-        return levels.agg(F.count("*").alias("files"), *sums)
+        described = ["file_name", "target", "status"]
+        return self.per_file.groupingSets([described, []], *described).agg(F.count("*").alias("files"), *sums)
 
-    def log_summary(self, shown_per_file: int = 10) -> None:
+    def log_summary(self, shown_per_file: int = SHOWN_PER_FILE) -> None:
         """Log the report and each file's first refused rows, count the others, and warn of any."""
         for name, why in self.unreadable.items():
             log.error("%s failed: %s", name, why)
-        shown = first_per_key(self.refused, ["file_name"], ["line_no"], shown_per_file)
-        samples, lines = concurrently(self.refused.sparkSession, [shown.collect, self.report().collect])
-        for row in sorted(samples, key=lambda row: (row.file_name, row.line_no)):
+        shown = first_per_key(self.refused.where("line_no IS NOT NULL"), ["file_name"], ["line_no"], shown_per_file)
+        for row in shown.sortWithinPartitions("file_name", "line_no").toLocalIterator():
             log.info("%s line %d refused: %s (id %s)", row.file_name, row.line_no, row.reason, row.doc_id)
-        for row in sorted(lines, key=lambda row: (row.file_name is None, row.file_name)):
-            name = row.file_name or "all files"
+        for row in self.report().sortWithinPartitions(by("file_name")).toLocalIterator():
+            name = f"{row.file_name} into {row.target}, {row.status}" if row.file_name else "all files"
             log.info("%s: %d rows, %d stored, %d errors", name, row.row_count, row.indexed, row.errors)
-            if row.file_name and row.errors > shown_per_file:
-                log.info("%s: %d more refused rows are in the error log", name, row.errors - shown_per_file)
+            if row.status == "partial" and row.errors > shown_per_file:
+                log.info("%s: %d more refused rows are in the error log", row.file_name, row.errors - shown_per_file)
         if self.exit_status:
             problem = f"{self.refused_count} rows and {len(self.unreadable)} files were not loaded"
             warnings.warn(f"{problem} (status {self.exit_status})", DataProblem, stacklevel=2)
@@ -76,48 +79,45 @@ def load_documents(
     replace: bool = True,
     targets: str = "create",
 ) -> FolderLoad:
-    """Store every row as a JSON document in the target named after its file.
+    """Store every row as a JSON document in the target named after its file. Other targets are left alone.
 
     Args:
-        id_column: the header name under which a row's id stands. A row without an id gets one made from
-            its place and text, so loading a file again does not double it.
+        id_column: the header name under which a row's id stands. A row without an id is always added, under one
+            made of its load's number and its place. That starts with a tab, which no cell can hold.
         replace: whether a later row replaces the document with its id, or is refused.
-        targets: 'append' only to targets that exist, 'create' those that do not, or 'recreate' all that
-            the files name.
+        targets: 'append' only to targets that exist, 'create' those that do not, or 'recreate' them, in which
+            case each file first empties its target.
     """
     if targets not in TARGET_MODES:
         raise ValueError(f"targets must be one of {', '.join(TARGET_MODES)}, not {targets!r}")
-    store = warehouse.index(STORE)
-    made_id = F.sha2(F.concat_ws("\n", "file_name", "line_no", "line_text"), 256)
-    rows = identified_rows(files, id_column, target=target_name(prefix))
-    refusals = [_refusing(rows.where(~F.col("fits")), TOO_MANY_CELLS)]
-    rows = rows.where("fits").drop("fits").withColumn("stored_id", F.coalesce("doc_id", made_id))
-
-    stored = store.read() if store.exists() else None
-    if stored is not None and targets == "recreate":
-        named = files.files.select(target_name(prefix).alias("target")).distinct()
-        stored = lookup(stored, named, "target", "left_anti")
+    store = Targets(warehouse)
+    load_no = F.lit(store.next_load_no())
+    files = TsvFiles(_with_generations(files.files, store, prefix, targets), files.unreadable, lines=files.lines)
+    rows = identified_rows(files, id_column, **{name: F.col(name) for name in (*GENERATION, "lasts")})
+    refusals = [_refusing(rows.where("NOT fits"), TOO_MANY_CELLS)]
     if targets == "append":
-        rows, homeless = _split_by_existing_target(rows, stored)
-        refusals.append(_refusing(homeless, NO_TARGET))
+        refusals.append(_refusing(rows.where("fits AND generation IS NULL"), NO_TARGET))
+
+    made_id = F.concat_ws("\t", F.lit(""), load_no, "file_name", "line_no")
+    rows = rows.where("fits AND generation IS NOT NULL").withColumn("stored_id", F.coalesce("doc_id", made_id))
     if replace:
-        accepted = first_per_key(rows, _STORE_KEY, by("-file_name", "-line_no"))
+        accepted = first_per_key(rows, DOCUMENT_KEY, by("-file_name", "-line_no"))
     else:
-        accepted, latecomers = _split_by_first_claim(rows, stored)
+        accepted, latecomers = _split_by_first_claim(rows, store.stored_keys())
         refusals.append(_refusing(latecomers, ID_EXISTS))
-    documents = with_json(accepted, files, "document").select(*_LOGGED, "stored_id", "document")
-
-    def write_documents() -> None:
-        if stored is not None and targets == "recreate":
-            store.replace(documents.unionByName(stored))
-        else:
-            store.upsert(documents, _STORE_KEY)
+    documents = with_json(accepted.where("lasts"), files, "document")
+    documents = documents.select(load_no.alias("load_no"), *_LOGGED, "generation", "stored_id", "document")
+    generations = files.files.where("lasts AND generation IS NOT NULL").select(*GENERATION).distinct()
 
-    planned = files.files.select("file_name", target_name(prefix).alias("target"), "row_count")
     _, outcome = concurrently(
         warehouse.spark,
-        [write_documents, lambda: _account(files, planned, stack(refusals), warehouse.log(STORE))],
+        [
+            lambda: store.store(documents, generations),
+            lambda: _account(files, target_name(prefix), stack(refusals), warehouse.log(STORE)),
+        ],
     )
+    if targets == "recreate":
+        store.drop_old_generations()
     return outcome
 
 
@@ -134,23 +134,24 @@ def publish_messages(
     messages = with_json(rows.where("fits"), files, "message_value")
     topic.publish(messages.selectExpr("line_no", "file_name", "doc_id AS message_key", "message_value"))
     refused = _refusing(rows.where(~F.col("fits")).withColumn("target", topic_name), TOO_MANY_CELLS)
-    planned = files.files.select("file_name", topic_name.alias("target"), "row_count")
-    return _account(files, planned, refused, warehouse.log(STORE))
+    return _account(files, topic_name, refused, warehouse.log(STORE))
 
 
-def _split_by_existing_target(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The rows whose target holds documents, and the others."""
-    if stored is None:
-        return rows.limit(0), rows
-    existing = stored.select("target").distinct()
-    return lookup(rows, existing, "target", "left_semi"), lookup(rows, existing, "target", "left_anti")
+def _with_generations(files: DataFrame, store: Targets, prefix: str, mode: str) -> DataFrame:
+    """Add each file's target, the generation that it loads into (null if none), and whether its documents last."""
+    files, fresh = files.withColumn("target", target_name(prefix)), F.lit(uuid.uuid4().hex)
+    if mode == "recreate":
+        last = F.expr("file_name = max(file_name) OVER (PARTITION BY target)")
+        return materialize(files.withColumns({"generation": F.md5(F.concat(fresh, "file_name")), "lasts": last}))
+    generation = F.coalesce("generation", fresh) if mode == "create" else F.col("generation")
+    return files.join(store.current(), "target", "left").withColumns({"generation": generation, "lasts": F.lit(True)})
 
 
-def _split_by_first_claim(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def _split_by_first_claim(rows: DataFrame, stored_keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The rows that are first to claim an id in their target, and those whose own id was taken."""
-    accepted = first_per_key(rows, _STORE_KEY, by("file_name", "line_no"))
-    if stored is not None:
-        accepted = probe(accepted, stored.select(*_STORE_KEY), _STORE_KEY, "left_anti")
+    accepted = first_per_key(rows, DOCUMENT_KEY, by("file_name", "line_no"))
+    if stored_keys is not None:
+        accepted = probe(accepted, stored_keys, DOCUMENT_KEY, "left_anti")
     place = ["file_name", "line_no"]
     return accepted, rows.where("doc_id IS NOT NULL").join(accepted.select(*place), place, "left_anti")
 
@@ -159,11 +160,19 @@ def _refusing(rows: DataFrame, reason: str) -> DataFrame:
     return rows.select(*_LOGGED, F.lit(reason).alias("reason"))
 
 
-def _account(files: TsvFiles, planned: DataFrame, refused: DataFrame, error_log: Table) -> FolderLoad:
-    """Write the refused rows to the log, and count them from there against each file's rows."""
-    part = error_log.replace(refused)
+def _account(files: TsvFiles, target: Column, refused: DataFrame, error_log: Table) -> FolderLoad:
+    """Write the refused rows and failed files to the log, and count from there against each file's rows."""
+    failed = files.failed().withColumn("target", target)
+    part = error_log.replace(stack([refused, failed]))
     logged = error_log.read_part(part)
     errors = logged.groupBy("file_name").agg(F.count("*").alias("errors"))
-    per_file = planned.join(errors, "file_name", "left").fillna({"errors": 0})
-    per_file = per_file.withColumn("indexed", F.col("row_count") - F.col("errors"))
-    return FolderLoad(per_file, logged, part.rows, files.unreadable)
+    planned = stack([files.files.select("file_name", target.alias("target"), "row_count"), failed])
+    per_file = planned.join(errors, "file_name", "left").selectExpr(
+        "file_name",
+        "target",
+        "CASE WHEN reason IS NOT NULL THEN 'failed' WHEN errors > 0 THEN 'partial' ELSE 'ok' END AS status",
+        "coalesce(row_count, 0) AS row_count",
+        "coalesce(row_count - errors, row_count, 0) AS indexed",
+        "coalesce(errors, 0) AS errors",
+    )
+    return FolderLoad(per_file, logged, part.rows - len(files.unreadable), files.unreadable)

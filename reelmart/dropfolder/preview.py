@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 from reelmart.dropfolder.rows import identified_rows, target_name, with_fields
 from reelmart.functions.cells import stripped
 from reelmart.functions.json_cells import cell_type
+from reelmart.operators.joins import stack
 from reelmart.sources.layouts import DUMP_LAYOUTS
-from reelmart.sources.tsv import TsvFiles, missing_names, name_fits
+from reelmart.sources.tsv import Listing, TsvFiles, missing_names, name_fits
 
 
-def planned_load(files: TsvFiles, prefix: str) -> DataFrame:
-    """Each file's target and its number of lines below the header, whatever they hold."""
-    lines = F.col("line_count") - 1
-    return files.files.select("file_name", target_name(prefix).alias("target"), lines.alias("row_count"))
+def planned_load(counted: Listing, prefix: str) -> DataFrame:
+    """Each file's target and its number of lines below the header, whatever they hold; null if it is unreadable."""
+    files, lines = stack([counted.files, counted.failed()]), F.col("line_count") - 1
+    return files.select("file_name", target_name(prefix).alias("target"), lines.alias("row_count"))
 
 
-def header_check(files: TsvFiles) -> DataFrame:
-    """For each file named like a catalogue dump, the required columns that its header lacks."""
+def header_check(listing: Listing) -> DataFrame:
+    """For each file named like a catalogue dump, the required columns that it lacks: all, if it is unreadable."""
+    files = stack([listing.files, listing.failed().withColumn("header", F.array().cast("ARRAY<STRING>"))])
     verdicts = [
         F.when(
             name_fits(layout.file_patterns),
@@ -25,7 +27,7 @@ def header_check(files: TsvFiles) -> DataFrame:
         )
         for layout in DUMP_LAYOUTS
     ]
-    judged = files.files.withColumn("verdict", F.coalesce(*verdicts)).where("verdict IS NOT NULL")
+    judged = files.withColumn("verdict", F.coalesce(*verdicts)).where("verdict IS NOT NULL")
     return judged.selectExpr(
         "file_name",
         "verdict.dump",

@@ -1,30 +1,61 @@
 """Entry points for a drop folder of TSV files, or a folder with their ``tsv_lines`` archive.
 
-Loads write to the warehouse at ``warehouse``, by default a new one in the shared scratch folder.
+Loads write to the warehouse at ``warehouse``, by default a new one in the shared scratch folder. ``targets`` is
+'append' (only to targets that exist), 'create' or 'recreate', and ``shown_errors`` refused rows are logged per file.
+A file that is empty, breaks off or cannot be read under its name never stops the others. It is named in a
+``DataProblem`` warning.
 """
 
 import warnings
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelmart.dropfolder.load import STORE, FolderLoad, load_documents, publish_messages
+from reelmart.dropfolder.load import SHOWN_PER_FILE, FolderLoad, load_documents, publish_messages
 from reelmart.dropfolder.preview import cell_type_mix, header_check, planned_load
-from reelmart.errors import DataProblem
+from reelmart.dropfolder.targets import STORE, Targets
+from reelmart.errors import DataProblem, UnreadableFilesError
 from reelmart.exports.messages import Topic
-from reelmart.sources.inputs import Inputs
+from reelmart.operators.joins import stack
+from reelmart.session import concurrently
+from reelmart.sources.inputs import LINES_TABLE, Inputs
+from reelmart.sources.tsv import Listing, TsvFiles
 from reelmart.storage.warehouse import Warehouse
 
 PATTERN, PREFIX, ID_COLUMN = "*.tsv", "movies", "tconst"
 
+# What a search engine's write modes mean for a load into targets that hold documents.
+WRITE_MODES = {"append": {}, "create": {"replace": False}, "recreate": {"targets": "recreate"}}
+
+_DOCUMENT_COLUMNS = ("line_no", "file_name", "target", "doc_id", "document")
+
+
+def _warn_of_unreadable(listing: Listing) -> None:
+    if listing.unreadable:
+        warnings.warn(str(UnreadableFilesError(listing.unreadable)), DataProblem, stacklevel=3)
+
+
+def _load(files: TsvFiles, warehouse: Warehouse, shown_errors: int, *arguments, **options) -> FolderLoad:
+    if shown_errors < 0:
+        raise ValueError(f"shown_errors must not be negative, but is {shown_errors}")
+    outcome = load_documents(files, warehouse, *arguments, **options)
+    outcome.log_summary(shown_errors)
+    return outcome
+
 
 def folder_dry_run(spark: SparkSession, folder: str, pattern: str = PATTERN, prefix: str = PREFIX) -> DataFrame:
     """Show each file's target and size, and load nothing."""
-    return planned_load(Inputs(spark, folder).tsv_files(pattern), prefix)
+    listing = Inputs(spark, folder).tsv_listing(pattern, counted=True)
+    _warn_of_unreadable(listing)
+    return planned_load(listing, prefix)
 
 
 def folder_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """Check, ahead of a load, that each dump file's header has the columns its loader needs."""
-    verdicts = header_check(Inputs(spark, folder).tsv_files(PATTERN))
+    listing = Inputs(spark, folder).tsv_listing(PATTERN)
+    _warn_of_unreadable(listing)
+    verdicts = header_check(listing)
     if failed := verdicts.where("NOT passed").count():
         warnings.warn(f"{failed} files lack required columns", DataProblem, stacklevel=2)
     return verdicts
@@ -32,7 +63,9 @@ def folder_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def folder_cell_types(spark: SparkSession, folder: str, pattern: str = PATTERN) -> DataFrame:
     """Show which types each column's cells would get, to find columns that a search index cannot map."""
-    return cell_type_mix(Inputs(spark, folder).tsv_files(pattern))
+    files = Inputs(spark, folder).tsv_files(pattern)
+    _warn_of_unreadable(files)
+    return cell_type_mix(files)
 
 
 def folder_to_documents(
@@ -43,21 +76,16 @@ def folder_to_documents(
     prefix: str = PREFIX,
     id_column: str | None = ID_COLUMN,
     targets: str = "create",
+    never_replace: bool = False,
+    shown_errors: int = SHOWN_PER_FILE,
 ) -> DataFrame:
-    """Load the rows as documents, the last row of an id winning, and return all stored documents."""
-    target = Warehouse.at(spark, warehouse)
-    files = Inputs(spark, folder).tsv_files(pattern)
-    load_documents(files, target, id_column, prefix, targets=targets).log_summary()
-    return target.index(STORE).read().select("line_no", "file_name", "target", "doc_id", "document")
+    """Load the rows as documents and return all stored documents.
 
-
-def _load_without_replacing(
-    spark: SparkSession, folder: str, root: str | None, pattern: str, prefix: str, id_column: str | None
-) -> FolderLoad:
-    files = Inputs(spark, folder).tsv_files(pattern)
-    outcome = load_documents(files, Warehouse.at(spark, root), id_column, prefix, replace=False)
-    outcome.log_summary()
-    return outcome
+    The last row of an id wins or, with ``never_replace``, the first.
+    """
+    target, files = Warehouse.at(spark, warehouse), Inputs(spark, folder).tsv_files(pattern)
+    _load(files, target, shown_errors, id_column, prefix, not never_replace, targets)
+    return Targets(target).documents().select(*_DOCUMENT_COLUMNS)
 
 
 def folder_dead_letters(
@@ -67,9 +95,12 @@ def folder_dead_letters(
     pattern: str = PATTERN,
     prefix: str = PREFIX,
     id_column: str | None = ID_COLUMN,
+    targets: str = "create",
+    shown_errors: int = SHOWN_PER_FILE,
 ) -> DataFrame:
     """Load the rows as documents without replacing any, and return the refused rows with their reasons."""
-    return _load_without_replacing(spark, folder, warehouse, pattern, prefix, id_column).refused
+    target, files = Warehouse.at(spark, warehouse), Inputs(spark, folder).tsv_files(pattern)
+    return _load(files, target, shown_errors, id_column, prefix, replace=False, targets=targets).refused
 
 
 def folder_load_report(
@@ -79,9 +110,44 @@ def folder_load_report(
     pattern: str = PATTERN,
     prefix: str = PREFIX,
     id_column: str | None = ID_COLUMN,
+    targets: str = "create",
+    shown_errors: int = SHOWN_PER_FILE,
+    with_status: bool = False,
+) -> DataFrame:
+    """Load the rows as documents without replacing any, and return the counts per file and in total.
+
+    A file that failed has no rows and one error; ``with_status`` adds a column that says so.
+    """
+    target, files = Warehouse.at(spark, warehouse), Inputs(spark, folder).tsv_files(pattern)
+    report = _load(files, target, shown_errors, id_column, prefix, replace=False, targets=targets).report()
+    return report if with_status else report.drop("status")
+
+
+def folder_second_load(
+    spark: SparkSession,
+    folder: str,
+    later_folder: str | None = None,
+    pattern: str = PATTERN,
+    prefix: str = PREFIX,
+    id_column: str | None = ID_COLUMN,
+    shown_errors: int = SHOWN_PER_FILE,
 ) -> DataFrame:
-    """Load the rows as documents without replacing any, and return the counts per file and in total."""
-    return _load_without_replacing(spark, folder, warehouse, pattern, prefix, id_column).report()
+    """Rehearse a later delivery on top of an earlier one, and return what each write mode would leave stored.
+
+    'append' replaces documents by id, 'create' refuses ids that are there, and 'recreate' empties each file's
+    target first. Every mode gets a scratch warehouse of its own. Without ``later_folder``, the later delivery is
+    the archive ``tsv_lines_later`` beside the first.
+    """
+    later = Inputs(spark, later_folder) if later_folder else Inputs(spark, folder, f"{LINES_TABLE}_later")
+    deliveries = Inputs(spark, folder).tsv_files(pattern), later.tsv_files(pattern)
+
+    def rehearse(mode: str) -> DataFrame:
+        target = Warehouse.at(spark, None)
+        for files, options in zip(deliveries, ({}, WRITE_MODES[mode]), strict=True):
+            _load(files, target, shown_errors, id_column, prefix, **options)
+        return Targets(target).documents().select(F.lit(mode).alias("write_mode"), "load_no", *_DOCUMENT_COLUMNS)
+
+    return stack(concurrently(spark, [partial(rehearse, mode) for mode in WRITE_MODES]))
 
 
 def folder_to_messages(
@@ -92,10 +158,14 @@ def folder_to_messages(
     topic: str | None = None,
     key_column: str | None = None,
     id_column: str | None = ID_COLUMN,
+    shown_errors: int = SHOWN_PER_FILE,
 ) -> DataFrame:
-    """Publish the rows to ``topic`` (a kafka:// address or a folder) and return the topic's messages."""
+    """Publish the rows to ``topic`` and return the topic's messages.
+
+    The topic is a folder, or an address with any producer settings, like kafka://host:9092/name?linger.ms=50.
+    """
     target = Warehouse.at(spark, warehouse)
     destination = Topic.at(topic or target.path("topics", STORE))
     files = Inputs(spark, folder).tsv_files(pattern)
-    publish_messages(files, destination, target, key_column, id_column).log_summary()
+    publish_messages(files, destination, target, key_column, id_column).log_summary(shown_errors)
     return destination.read(spark)

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,17 @@ class Topic:
 
     @classmethod
     def at(cls, address: str) -> "Topic":
-        """The topic ``kafka://host:port,host:port/name``, or else a folder."""
+        """The topic ``kafka://host:port,host:port/name``, or else a folder.
+
+        Producer settings may follow the name, as in ``?acks=1&linger.ms=50&compression.type=zstd``.
+        """
         if not address.startswith("kafka://"):
             return cls.folder(address)
-        servers, _, name = address.removeprefix("kafka://").partition("/")
+        location, _, settings = address.removeprefix("kafka://").partition("?")
+        servers, _, name = location.partition("/")
         if not servers or not name:
             raise ValueError(f"expected kafka://servers/topic, not {address!r}")
-        return cls.kafka(servers, name)
+        return cls.kafka(servers, name, dict(parse_qsl(settings, strict_parsing=True)))
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages; returns once all are stored."""

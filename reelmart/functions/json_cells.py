@@ -10,7 +10,11 @@ from reelmart.functions.cells import NULL_MARKER, stripped
 
 CELL_TYPES = ("null", "boolean", "integer", "decimal", "json", "text")
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"""
+
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 
 def _is_json(value: str) -> str:
@@ -18,8 +22,10 @@ def _is_json(value: str) -> str:
 
     Spark's parser ignores what follows a value. So the text is embedded twice, as an object member and
     as an array element, ahead of a field that is reached only if all before it parses: no trailing text
-    is valid in both places.
+    is valid in both places. Well-formed strings are emptied first, since no option lifts the parser's limit
+    on the length of a name.
     """
+    value = f"""regexp_replace({value}, r'{_JSON_STRING}', '""')"""
 
     def parses_between(before: str, after: str) -> str:
         probe = f"""concat('{{"cell":{before}', {value}, '{after},"reached":true}}')"""

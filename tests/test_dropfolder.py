@@ -1,30 +1,34 @@
+import gzip
 import json
 import logging
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
 from reelmart.dropfolder import queries
-from reelmart.dropfolder.load import STORE, load_documents
+from reelmart.dropfolder.load import load_documents
+from reelmart.dropfolder.preview import cell_type_mix
 from reelmart.dropfolder.rows import target_name
+from reelmart.dropfolder.targets import STORE, Targets
 from reelmart.errors import DataProblem, MissingInputError
 from reelmart.session import small_frame
-from reelmart.sources import tsv
+from reelmart.sources import text_files
 from reelmart.sources.tsv import TsvFiles
 from reelmart.staging.queries import load_basics_from_files
 from reelmart.staging.rules import BASICS
 from tests.plain_python import document, folder_rows, typed, usable_id, with_canonical_json
-from tests.support import assert_rows, column, final_plan, staged
+from tests.support import assert_rows, column, final_plan, select, staged
 
 
 def files(spark, **lines: list[str]) -> TsvFiles:
     numbered = [(f"{name}.tsv", n, text) for name, texts in lines.items() for n, text in enumerate(texts, start=1)]
-    return TsvFiles(small_frame(spark, numbered, "file_name STRING, line_no BIGINT, line_text STRING"))
+    return TsvFiles.of_lines(small_frame(spark, numbered, "file_name STRING, line_no BIGINT, line_text STRING"))
 
 
 def stored(warehouse) -> list[tuple]:
-    rows = warehouse.index(STORE).read().collect()
+    rows = Targets(warehouse).documents().collect()
     return sorted((row.target, row.doc_id or "", json.loads(row.document)["v"]) for row in rows)
 
 
@@ -45,7 +49,7 @@ def test_messages(spark, any_inputs):
 def test_headers_too_many_to_broadcast_are_joined_by_a_shuffle(spark, odd_inputs, settings, monkeypatch):
     expected = queries.folder_cell_types(spark, odd_inputs).collect()
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(tsv, "_MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(text_files, "MAX_BROADCAST_BYTES", 0)
     shuffled = queries.folder_cell_types(spark, odd_inputs)
     assert "Broadcast" not in final_plan(shuffled)
     assert_rows(shuffled, expected)
@@ -108,11 +112,73 @@ def test_a_second_load(spark, warehouse, options, expected, reasons):
     assert (column(outcome.refused, "reason"), outcome.exit_status) == (reasons, 2 if reasons else 0)
 
 
-def test_rows_without_an_id_all_stay_and_a_reload_does_not_double_them(spark, warehouse):
-    for replace in (True, False):
-        outcome = load_documents(files(spark, a=["v", "same", "same"]), warehouse, "id", "", replace)
-        assert outcome.exit_status == 0
-    assert stored(warehouse) == [("a", "", "same")] * 2
+def test_the_three_write_modes_of_a_second_delivery(spark, any_inputs, tmp_path):
+    shutil.copyfile(f"{any_inputs}/tsv_lines_later.parquet", tmp_path / "tsv_lines.parquet")
+    first, later = ([row for row in folder_rows(str(folder)) if row.fits] for folder in (any_inputs, tmp_path))
+    last_files = dict(select(str(tmp_path), "SELECT target, max(file_name) FROM folder_files GROUP BY target"))
+    expected = []
+    for mode in ("append", "create", "recreate"):
+        loaded, documents = [(1, row) for row in first] + [(2, row) for row in later], {}
+        for load_no, row in loaded:
+            doc_id = usable_id(row.cells.get("tconst"))
+            key = row.target, doc_id or (load_no, row.line_no)
+            emptied = row.target in last_files and (load_no, row.file_name) != (2, last_files[row.target])
+            if not (mode == "recreate" and emptied) and not (mode == "create" and load_no == 2 and key in documents):
+                documents[key] = mode, load_no, *row[:3], doc_id, document(row.cells)
+        expected += documents.values()
+    assert with_canonical_json(queries.folder_second_load(spark, any_inputs)) == sorted(expected)
+
+
+def test_recreating_a_target_rewrites_no_other_until_most_documents_are_dead(spark, warehouse):
+    load_documents(files(spark, a=["id\tv", "1\told"], b=["id\tv", "1\tb", "2\tb"]), warehouse, "id", "")
+    [first] = warehouse.index(STORE).version().parts
+    load_documents(files(spark, a=["id\tv", "2\tnew"]), warehouse, "id", "", targets="recreate")
+    assert warehouse.index(STORE).version().parts[0] == first
+    load_documents(files(spark, b=["id"]), warehouse, "id", "", targets="recreate")
+    assert stored(warehouse) == [("a", "2", "new")] and warehouse.index(STORE).row_count() == 1
+
+
+def test_every_load_adds_its_rows_without_an_id_but_a_rerun_after_a_stop_does_not(spark, warehouse, stop_at):
+    load_documents(files(spark, a=["v", "same", "same"]), warehouse, "id", "")
+    later = files(spark, a=["v\tid", "same", "same", "new\t1"])
+    with stop_at("_targets"):
+        load_documents(later, warehouse, "id", "", replace=False)
+    assert load_documents(later, warehouse, "id", "", replace=False).exit_status == 0
+    assert stored(warehouse) == [("a", "", "same")] * 4 + [("a", "1", "new")]
+
+
+@pytest.fixture
+def faulty_folder(tmp_path):
+    """One good file beside an empty, a cut-off and a hidden one. The damage is made up for the tests."""
+    (tmp_path / "title.crew.tsv").write_text("tconst\tdirectors\twriters\ntt1\n\n")
+    (tmp_path / "title.ratings.tsv").touch()
+    packed = gzip.compress("\n".join(["tconst\tdirectors\twriters", *map(str, range(50_000))]).encode())
+    (tmp_path / "title.crew.cut.tsv.gz").write_bytes(packed[: len(packed) // 2])
+    (tmp_path / "_notes.tsv").write_text("note\nx\n")
+    return str(tmp_path)
+
+
+FAULTY = ["_notes.tsv", "title.crew.cut.tsv", "title.ratings.tsv"]
+
+
+def test_previews_name_unreadable_files_and_copy_no_lines(spark, faulty_folder, monkeypatch):
+    with pytest.warns(DataProblem, match=".*".join(FAULTY)):
+        queries.folder_cell_types(spark, faulty_folder)
+    monkeypatch.delattr(text_files, "number_lines")
+    with pytest.warns(DataProblem, match=".*".join(FAULTY)):
+        planned = queries.folder_dry_run(spark, faulty_folder)
+    assert_rows(planned.drop("target"), [("title.crew.tsv", 2), *[(name, None) for name in FAULTY]])
+    with pytest.warns(DataProblem):
+        verdicts = queries.folder_header_check(spark, faulty_folder).select("file_name", "passed")
+    assert_rows(verdicts, [("title.crew.tsv", True), *[(name, False) for name in FAULTY[1:]]])
+
+
+def test_an_unreadable_file_is_a_failed_row_of_the_report(spark, faulty_folder):
+    with pytest.warns(DataProblem, match="0 rows and 3 files"):
+        report = queries.folder_load_report(spark, faulty_folder, with_status=True).drop("target")
+    failed = [(name, "failed", 1, 0, 0, 1) for name in FAULTY]
+    assert_rows(report, [*failed, ("title.crew.tsv", "ok", 1, 1, 1, 0), (None, None, 4, 1, 1, 3)])
+    assert column(queries.folder_dead_letters(spark, faulty_folder, pattern="_*"), "file_name") == FAULTY[:1]
 
 
 def test_errors_are_logged_as_json_lines_and_shown_only_in_part(spark, tmp_path, warehouse, caplog):
@@ -125,6 +191,7 @@ def test_errors_are_logged_as_json_lines_and_shown_only_in_part(spark, tmp_path,
     logged = [file.read_text() for file in Path(warehouse.log(STORE).path).glob("part-*/*.json")]
     records = [json.loads(line) for text in logged for line in text.splitlines()]
     error = {"file_name": "wide.tsv", "target": "movies-wide", "doc_id": "bad", "reason": "too_many_cells"}
+    records.remove({"file_name": "empty.tsv", "target": "movies-empty", "reason": "the file has no header"})
     assert sorted(records, key=lambda record: record["line_no"]) == [{"line_no": n, **error} for n in range(3, 16)]
     assert caplog.text.count("refused: too_many_cells") == 10
     assert "3 more refused rows" in caplog.text and "empty.tsv failed" in caplog.text
@@ -153,3 +220,10 @@ def test_monstrous_cells_come_through_whole(spark, warehouse):
     load_documents(files(spark, a=["v", *cells]), warehouse)
     documents = warehouse.index(STORE).read().select("line_no", "document")
     assert with_canonical_json(documents) == [(n, document({"v": cell})) for n, cell in enumerate(cells, start=2)]
+
+
+def test_json_of_any_size_is_json(spark):
+    valid = ["[" * 5000 + "]" * 5000, f"[{'9' * 1200}]", json.dumps({"k" * 60_000: 1})]
+    broken = ['["a\\x", "b"]', '["a" "b"]', '{"a"}', '["a\\"]']
+    mix = cell_type_mix(files(spark, a=["v", *valid, *broken]))
+    assert_rows(mix.select("cell_type", "cells"), [("json", 3), ("text", 4)])
