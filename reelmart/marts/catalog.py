@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from reelmart.marts import diary, episodes, matches, movies, titles
-from reelmart.session import small_frame
 from reelmart.staging.rules import STAGING
 from reelmart.storage.warehouse import Tables
 
@@ -24,6 +23,8 @@ class Mart:
         transform: makes the rows from the required tables followed by the optional ones.
         document_id: SQL expressions whose values, joined by '::', name a row's search document.
         guards: repairs for stored inputs that something other than a load may have written to.
+        reads: the columns that ``transform`` needs of inputs that are marts themselves.
+        outline: a cheaper ``transform`` whose lists of ids tell only whether they are null, empty or filled.
     """
 
     name: str
@@ -33,6 +34,8 @@ class Mart:
     document_id: tuple[str, ...]
     optional: tuple[str, ...] = ()
     guards: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    reads: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    outline: Callable[..., DataFrame] | None = None
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -43,8 +46,7 @@ class Mart:
         if name in self.required or name in tables:
             return tables[name]
         log.warning("%s: there is no %s table; its columns will be null", self.name, name)
-        staging = STAGING[name]
-        return staging.stage(small_frame(tables.spark, [], staging.layout.raw_schema))
+        return STAGING[name].empty(tables.spark)
 
     def read_inputs(self, tables: Tables) -> dict[str, DataFrame]:
         return {name: self.read_input(tables, name) for name in self.inputs}
@@ -67,6 +69,7 @@ _MARTS = (
         optional=("ratings",),
         key=("tconst",),
         document_id=("tconst",),
+        outline=movies.movie_credits_outline,
     ),
     Mart(
         "mart_director_credits",
@@ -104,6 +107,7 @@ _MARTS = (
         required=("mart_episode_credits",),
         key=("series_tconst", "person_nconst", "credit_type"),
         document_id=("series_tconst", "person_nconst", "coalesce(credit_type, 'None')"),
+        reads={"mart_episode_credits": episodes.ROLLED_UP},
     ),
     Mart(
         "mart_series_akas",
@@ -111,6 +115,7 @@ _MARTS = (
         required=("mart_episode_enriched", "akas"),
         key=("episode_tconst", "region", "language"),
         document_id=("episode_tconst", "IF(region <> '', region, 'na')", "IF(language <> '', language, 'na')"),
+        reads={"mart_episode_enriched": episodes.LOCALISED},
     ),
     Mart(
         "mart_diary_rollup",

@@ -7,7 +7,7 @@ from reelmart.functions.labels import is_series
 from reelmart.functions.measures import share, sorted_list, total
 from reelmart.functions.text import explode_list, is_filled
 from reelmart.marts.movies import with_name
-from reelmart.operators.joins import lookup, stack
+from reelmart.operators.joins import lookup, stack, with_placeholders
 
 _PLACE = (
     "series_tconst",
@@ -17,6 +17,11 @@ _PLACE = (
     "season_number",
     "episode_number",
 )
+_ENGAGEMENT = ("series_tconst", "series_title", "person_nconst", "person_name", "credit_type")
+
+# The columns that the two marts built from marts read.
+ROLLED_UP = (*_ENGAGEMENT, "episode_tconst", "season_number", "episode_number", "average_rating", "num_votes")
+LOCALISED = tuple(name for name in _PLACE if name != "episode_title")
 
 
 def _series_episodes(basics: DataFrame, episodes: DataFrame, *details: DataFrame) -> DataFrame:
@@ -66,8 +71,8 @@ def episode_credits(
 ) -> DataFrame:
     """Every distinct credit on an episode, whether it comes from the credits or from the crew lists.
 
-    This is the largest mart, so credits of other titles are dropped first. Repeats are then found by the
-    whole row, which spreads even a single episode's or person's credits over all tasks.
+    This is the largest mart, so its rows stay narrow while they are shuffled. Repeats are found by the five key
+    columns, which spreads even a single episode's or person's credits over all tasks. Titles are joined last.
     """
     billed = principals.selectExpr("tconst", "nconst", "lower(category) AS credit_type", "job", "characters")
     lists = crew.selectExpr("tconst", "stack(2, 'director', directors, 'writer', writers) AS (credit_type, ids)")
@@ -77,8 +82,8 @@ def episode_credits(
         .withColumnsRenamed({"tconst": "episode_tconst", "nconst": "person_nconst"})
     )
     rated = _series_episodes(basics, episodes, ratings).select(*_PLACE, "average_rating", "num_votes")
-    on_episodes = lookup(credits, rated, "episode_tconst", "inner").distinct()
-    return with_name(on_episodes, names, "person_nconst", "person_name").select(
+    named = with_name(credits.distinct(), names, "person_nconst", "person_name")
+    return lookup(named, rated, "episode_tconst", "inner").select(
         *_PLACE,
         "person_nconst",
         "person_name",
@@ -97,8 +102,7 @@ def series_people_rollup(credits: DataFrame) -> DataFrame:
     Summing up by season first spares the threefold copy of all rows that two distinct counts would cost;
     it is exact because an episode lies in one season.
     """
-    engagement = ["series_tconst", "series_title", "person_nconst", "person_name", "credit_type"]
-    seasons = credits.groupBy(*engagement, "season_number").agg(
+    seasons = credits.groupBy(*_ENGAGEMENT, "season_number").agg(
         F.count_distinct("episode_tconst").alias("episodes"),
         F.min("episode_number").alias("first_episode"),
         F.max("episode_number").alias("last_episode"),
@@ -106,7 +110,7 @@ def series_people_rollup(credits: DataFrame) -> DataFrame:
         F.count("average_rating").alias("rated_credits"),
         F.sum("num_votes").alias("votes"),
     )
-    return seasons.groupBy(*engagement).agg(
+    return seasons.groupBy(*_ENGAGEMENT).agg(
         F.sum("episodes").alias("episode_count"),
         F.count("season_number").alias("season_count"),
         F.min("season_number").alias("first_season"),
@@ -126,8 +130,9 @@ def series_akas(episodes: DataFrame, akas: DataFrame) -> DataFrame:
         .groupBy("episode_tconst", "region", "language")
         .agg(F.count("*").alias("aka_count"), sorted_list("title", " | ").alias("sample_titles"))
     )
-    return episodes.join(locales, "episode_tconst", "left").select(
-        *[name for name in _PLACE if name != "episode_title"],
+    padded = with_placeholders(locales, episodes.select("episode_tconst"))
+    return lookup(padded, episodes, "episode_tconst", "inner").select(
+        *LOCALISED,
         "region",
         "language",
         F.coalesce("aka_count", F.lit(0)).alias("aka_count"),

@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.labels import CREDITED_ROLES, fills_role, is_movie
+from reelmart.functions.labels import CREDITED_ROLES, ROLES, fills_role, is_movie
 from reelmart.functions.measures import share, sorted_list, total
-from reelmart.functions.text import explode_list
-from reelmart.operators.joins import lookup, stack
+from reelmart.functions.text import explode_list, is_filled
+from reelmart.operators.joins import lookup, stack, with_placeholders
 
 
 def with_name(rows: DataFrame, names: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -38,6 +38,18 @@ def movie_people(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> D
     return _on_movies(stack([_directing(crew), _other_roles(principals)]), basics).select("tconst", "nconst")
 
 
+def movie_roles(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:
+    """Each identified person once for every movie and ``role``, one of ``ROLES``, in which they are credited."""
+    credits = _on_movies(stack([_directing(crew), _other_roles(principals)]).where(is_filled("nconst")), basics)
+    filled = F.array_compact(F.array(*[F.when(F.col(role), role) for role in ROLES]))
+    return credits.select("tconst", "nconst", F.explode(filled).alias("role")).distinct()
+
+
+def role_credits(role: str, crew: DataFrame, principals: DataFrame) -> DataFrame:
+    """The title and person of every credit in one of ``ROLES``, on any kind of title."""
+    return (_directing(crew) if role == "directors" else principals.where(fills_role(role))).select("tconst", "nconst")
+
+
 def movie_credits(
     basics: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame, ratings: DataFrame
 ) -> DataFrame:
@@ -65,6 +77,24 @@ def movie_credits(
     )
 
 
+def movie_credits_outline(
+    basics: DataFrame, crew: DataFrame, principals: DataFrame, _names: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """``movie_credits`` without names, and with only the last id of each list. No movie's people are gathered."""
+
+    def last_ids(credits: DataFrame, roles: Iterable[str]) -> DataFrame:
+        columns = [F.expr(f"max(IF({role}, nconst, NULL)) AS {role}_nconsts") for role in roles]
+        return credits.groupBy("tconst").agg(*columns)
+
+    return (
+        basics.where(is_movie())
+        .select("tconst", "primary_title", "original_title", "start_year")
+        .join(last_ids(_directing(crew), ["directors"]), "tconst", "left")
+        .join(last_ids(_other_roles(principals), CREDITED_ROLES), "tconst", "left")
+        .join(ratings, "tconst", "left")
+    )
+
+
 def director_credits(
     basics: DataFrame, crew: DataFrame, principals: DataFrame, names: DataFrame, ratings: DataFrame
 ) -> DataFrame:
@@ -79,7 +109,8 @@ def director_credits(
         .groupBy("tconst", "director_nconst", "start_year", "average_rating", "num_votes")
         .agg(F.count("*").alias("listings"))
     )
-    shot = principals.where(fills_role("dop")).select("tconst", F.col("nconst").alias("dop_nconst")).distinct()
+    behind_camera = principals.where(fills_role("dop")).select("tconst", F.col("nconst").alias("dop_nconst"))
+    shot = with_placeholders(_on_movies(behind_camera, basics).distinct(), basics.where(is_movie()).select("tconst"))
 
     listings, rating = F.col("listings"), F.col("average_rating")
     measures = {
@@ -90,7 +121,7 @@ def director_credits(
         "last_movie_year": F.max("start_year"),
     }
     pairs = (
-        directed.join(shot, "tconst", "left")
+        lookup(shot, directed, "tconst", "inner")
         .groupBy("director_nconst", "dop_nconst")
         .agg(*[column.alias(name) for name, column in measures.items()])
     )

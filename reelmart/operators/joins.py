@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import salted, spark_splits_hot_keys
+from reelmart.storage.scratch import materialize
 
 
 def _names(on: str | Sequence[str]) -> list[str]:
@@ -48,6 +49,16 @@ def probe(batch: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return lookup(batch, table.join(batch.select(*keys).distinct(), keys, "left_semi"), keys, how)
 
 
+def with_placeholders(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts, and a row of nulls for each of the distinct ``keys`` that has none.
+
+    Spark cannot split a hot key on the right of a left join. An inner ``lookup`` from these rows gives the same
+    result with the facts on the left.
+    """
+    facts = materialize(facts)
+    return stack([facts, keys.join(facts.select(keys.columns).distinct(), keys.columns, "left_anti")])
+
+
 def with_group_total(rows: DataFrame, group: str, measure: str, name: str) -> DataFrame:
     """Add the sum of ``measure`` over each row's group, null being a group too.
 

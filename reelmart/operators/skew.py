@@ -33,13 +33,15 @@ def salted(facts: DataFrame, dimension: DataFrame, key: str, salt: str) -> tuple
     """Both sides of a join with a further join column that spreads each hot key over enough tasks.
 
     This costs a pass over the facts' keys. Only the dimension rows of hot keys are copied. The salt comes
-    from a fact's partition, not from chance, so a task that is run again sends its rows the same way.
+    from a fact's values and its partition, so it spreads both a key that lies in one partition and rows that
+    are all alike. It owes nothing to chance, so a task that is run again sends its rows the same way.
     """
     sampled = facts.select(key).sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0)
     needs = sampled.groupBy(key).agg(F.ceil(F.count("*") / _SAMPLED_PER_TASK).cast("int").alias("_tasks"))
     hot = F.broadcast(materialize(needs.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(_MAX_HOT_KEYS)))
 
     tasks = F.coalesce("_tasks", F.lit(1))
-    facts = facts.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % tasks)
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), tasks).cast("int")
+    facts = facts.join(hot, key, "left").withColumn(salt, spread)
     dimension = dimension.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return facts.drop("_tasks"), dimension.drop("_tasks")

@@ -1,6 +1,6 @@
 """One way to get at staging tables and marts, whether or not a warehouse has been built."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from reelmart.operators.joins import lookup
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import STAGING
 from reelmart.storage.scratch import materialize
-from reelmart.storage.warehouse import Tables, Warehouse
+from reelmart.storage.warehouse import Tables, TitleFinder, Warehouse
 
 
 class DerivedTables:
@@ -42,31 +42,41 @@ class DerivedTables:
         return self._plans[name]
 
     def has_rows(self, name: str) -> bool:
-        """To tell this of a mart means computing it, so the result is kept for whoever reads it next."""
         if name not in self:
             return False
         if name in STAGING:
             return not self._accepted_rows(name).isEmpty()
         require_rows(self, MARTS[name].required, name)
-        self.keep(name)
         return not self[name].isEmpty()
 
     def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
-        """Raw rows of other titles are dropped as they are read, ahead of every shuffle."""
-        return DerivedTables(self._inputs, self._without, titles)[name]
+        return self._only(titles)[name]
+
+    def narrowed(self, find_titles: TitleFinder) -> "DerivedTables":
+        return self._only(materialize(find_titles(self._accepted_rows).select("tconst").distinct()))
+
+    def outline(self, name: str) -> DataFrame:
+        mart = MARTS[name]
+        return mart.outline(*mart.read_inputs(self).values()) if mart.outline else self[name]
 
-    def keep(self, name: str) -> None:
-        self._plans[name] = materialize(self[name])
+    def keep(self, name: str, columns: Sequence[str] = ("*",)) -> None:
+        self._plans[name] = materialize(self[name].select(*columns))
+
+    def _only(self, titles: DataFrame) -> "DerivedTables":
+        """Raw rows of other titles are dropped as they are read, ahead of every shuffle."""
+        tables = DerivedTables(self._inputs, self._without, titles)
+        tables._accepted = self._accepted
+        return tables
 
     def _accepted_rows(self, name: str) -> DataFrame:
         if name in self._without:
             raise MissingInputError(f"there is no {name} table")
         if name not in self._accepted:
-            rows = STAGING[name].accepted(self._inputs.raw(name))
-            if self._titles is not None and "tconst" in rows.columns:
-                rows = lookup(rows, self._titles, "tconst", "left_semi")
-            self._accepted[name] = rows
-        return self._accepted[name]
+            self._accepted[name] = STAGING[name].accepted(self._inputs.raw(name))
+        rows = self._accepted[name]
+        if self._titles is not None and "tconst" in rows.columns:
+            return lookup(rows, self._titles, "tconst", "left_semi")
+        return rows
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:

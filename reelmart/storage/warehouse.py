@@ -1,7 +1,7 @@
 """The layout of a warehouse folder."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from reelmart.storage.table import Table
 
 _TABLE_AREAS = ("tables", "quarantine", "indexes", "extracts", "logs")
 
+# Is given the rows of staging tables by name, possibly with rows that lost to an earlier one, and returns tconsts.
+TitleFinder = Callable[[Callable[[str], DataFrame]], DataFrame]
+
 
 class Tables(Protocol):
     """Staging tables and marts by name, stored or derived on demand."""
@@ -27,8 +30,14 @@ class Tables(Protocol):
     def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
         """The rows of a mart keyed by ``tconst`` for a few titles only, which is much less work."""
 
-    def keep(self, name: str) -> None:
-        """Announce that a table will be read by several jobs."""
+    def narrowed(self, find_titles: TitleFinder) -> "Tables":
+        """Tables that are right about the titles that the function finds, and may lack all others."""
+
+    def outline(self, name: str) -> DataFrame:
+        """A mart, for a reader that asks of its lists of ids only whether they are null, empty or filled."""
+
+    def keep(self, name: str, columns: Sequence[str] = ("*",)) -> None:
+        """Announce that a table, but no more of it than these columns, will be read several times."""
 
 
 class Warehouse:
@@ -89,7 +98,14 @@ class Warehouse:
     def for_titles(self, name: str, titles: DataFrame) -> DataFrame:
         return self[name].join(titles, "tconst", "left_semi")
 
-    def keep(self, name: str) -> None:
+    def narrowed(self, find_titles: TitleFinder) -> "Warehouse":
+        """Filtering a stored mart is less work than finding the titles first."""
+        return self
+
+    def outline(self, name: str) -> DataFrame:
+        return self[name]
+
+    def keep(self, name: str, columns: Sequence[str] = ("*",)) -> None:
         """A stored table is cheap to read again as it is."""
 
     def state_of(self, names: Iterable[str]) -> str:

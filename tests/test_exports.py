@@ -61,7 +61,7 @@ def test_bulk_files_pair_each_document_with_its_action(spark, odd_warehouse, tmp
 
 def test_csv_has_a_header_and_the_latest_entries_first(spark, odd_warehouse, tmp_path):
     folder = Path(tmp_path / "csv")
-    entries = film_year_entries(spark, odd_warehouse.root, csv_folder=str(folder)).collect()
+    entries = film_year_entries(spark, odd_warehouse.root, 1999, csv_folder=str(folder)).collect()
     records = []
     for path in sorted(folder.glob("part-*")):
         with open(path, newline="", encoding="utf-8") as file:
@@ -78,3 +78,14 @@ def test_topic_addresses():
     assert topic.options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     with pytest.raises(ValueError):
         Topic.at("kafka://one.example:9092")
+
+
+def test_producer_settings_follow_the_address():
+    options = Topic.at("kafka://one.example:9092/titles?acks=1&linger.ms=50&client.id=loader").options
+    assert options == {
+        "topic": "titles",
+        "kafka.bootstrap.servers": "one.example:9092",
+        "kafka.acks": "1",
+        "kafka.linger.ms": "50",
+        "kafka.client.id": "loader",
+    }

@@ -5,16 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.marts.episodes import episode_credits, episode_enriched
+from reelmart import examples
+from reelmart.definitions import definition_of
+from reelmart.marts.catalog import MARTS
+from reelmart.marts.episodes import episode_credits, episode_enriched, series_akas
 from reelmart.marts.matches import movie_matches
-from reelmart.marts.movies import movie_credits
+from reelmart.marts.movies import director_credits, movie_credits
 from reelmart.operators import skew
 from reelmart.operators.joins import lookup, probe
+from reelmart.plans.tables import open_tables
+from reelmart.reports import movies
 from reelmart.reports import queries as reports
 from reelmart.sources.layouts import LAYOUTS
 from reelmart.staging.rules import STAGING
 from reelmart.storage.scratch import materialize
-from tests.support import assert_rows, column, final_plan
+from tests.support import assert_matches_sql, assert_rows, column, final_plan, supplied
 
 ROWS = 60_000
 
@@ -88,6 +93,27 @@ def test_hot_keys_are_split_over_tasks(lopsided, settings, monkeypatch, mart, in
         assert final_plan(rows).count("(skew=true)") >= hot_joins
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_title_with_a_third_of_all_cinematographers_or_locales_is_split(spark, lopsided):
+    title = a_third_are("9999")
+    crew = generated(spark, "crew", tconst="id", directors="id")
+    credits = generated(spark, "principals", tconst=title, ordering="id", nconst="id", category="'cinematographer'")
+    pairs = director_credits(lopsided["basics"], crew, credits, lopsided["names"], lopsided["ratings"])
+    assert re.search(r"\(skew=true\) \[_key_hash#\w+, tconst", final_plan(pairs.select("movie_count")))
+
+    episodes = materialize(episode_enriched(*[lopsided[name] for name in ("basics", "episodes", "akas", "ratings")]))
+    akas = generated(spark, "akas", title_id=title, ordering="id", region="id")
+    assert largest_task_share(series_akas(episodes, akas)) < 0.15
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_salting_spreads_a_hot_key_that_lies_in_one_partition(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    facts = spark.range(6000, numPartitions=3).selectExpr("greatest(id, 1999) AS k", "id")
+    assert largest_task_share(lookup(facts, spark.range(6000).toDF("k"), "k")) < 0.15
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, settings, monkeypatch, how):
@@ -128,5 +154,35 @@ def test_filters_and_columns_reach_the_scan_of_a_stored_mart(spark, settings, od
 
 def test_a_derived_mart_skips_the_inputs_that_a_report_does_not_use(spark, odd_inputs):
     assert "primary_name" not in final_plan(reports.director_coverage(spark, odd_inputs))
-    assert "category" not in final_plan(reports.person_movies_watched(spark, odd_inputs))
+    assert "category" not in final_plan(examples.person_movies_watched(spark, odd_inputs))
     assert "num_votes" not in final_plan(reports.match_quality(spark, odd_inputs))
+
+
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_coverage_reports_gather_no_lists(spark, odd_inputs):
+    for report in (reports.movie_credit_coverage, reports.movie_credit_completeness, reports.film_filter_presets):
+        result = report(spark, odd_inputs)
+        assert "collect_set" not in planned(result)
+        assert_matches_sql(result, odd_inputs, definition_of(report.__name__))
+
+
+def test_episode_credits_are_made_distinct_by_their_key_columns_alone(lopsided):
+    credits = episode_credits(*[lopsided[name] for name in MARTS["mart_episode_credits"].inputs])
+    keys = set(re.findall(r"Aggregate\(keys=\[([^]]*credit_type[^]]*)", planned(credits)))
+    assert [len(columns.split(",")) for columns in keys] == [5]
+
+
+def test_reports_on_both_credit_marts_derive_the_credits_once(spark, odd_inputs):
+    for report in (reports.tv_credit_coverage, reports.tv_filter_presets, examples.series_spotlight_people):
+        result = report(spark, odd_inputs)
+        assert not any("raw_principals" in file for file in result.inputFiles())
+        assert_matches_sql(result, odd_inputs, definition_of(report.__name__))
+
+
+def test_a_search_for_people_builds_the_lists_of_their_movies_only(spark, odd_inputs):
+    tables = open_tables(spark, supplied("sf0.01"))
+    assert 0 < movies.credits_with(tables, examples.PEOPLE[:1]).count() < tables["mart_movie_credits"].count() / 5
+    assert_matches_sql(examples.movies_by_person(spark, odd_inputs), odd_inputs, definition_of("movies_by_person"))
