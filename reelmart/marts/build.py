@@ -10,6 +10,7 @@ from reelmart.errors import MissingInputError
 from reelmart.marts.catalog import REFRESHED_AT, Mart
 from reelmart.session import concurrently
 from reelmart.storage.warehouse import Tables, Warehouse
+from reelmart.streaming.upkeep import require_sole_writer
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -25,12 +26,20 @@ def require_rows(tables: Tables, names: tuple[str, ...], needed_by: str) -> None
 
 
 def build_mart(mart: Mart, tables: Tables, warehouse: Warehouse) -> int:
-    """Check a mart's inputs, replace the stored mart as a whole and return its number of rows.
+    """Check that a mart's inputs have rows and that no stream keeps it, then ``write_mart``."""
+    require_sole_writer(warehouse.table(mart.name), None)
+    for parent, columns in mart.reads.items():
+        tables.keep(parent, columns)
+    require_rows(tables, mart.required, mart.name)
+    return write_mart(mart, tables, warehouse)
+
+
+def write_mart(mart: Mart, tables: Tables, warehouse: Warehouse) -> int:
+    """Replace the stored mart as a whole and return its number of rows.
 
     A mart stored by an older release first gains the columns it lacks, so that readers of the new schema
     work during the rebuild and even if it fails.
     """
-    require_rows(tables, mart.required, mart.name)
     built_from = warehouse.state_of(mart.inputs) if tables is warehouse else None
     inputs = mart.read_inputs(tables)
     inputs.update({name: guard(inputs[name]) for name, guard in mart.guards.items()})
@@ -40,12 +49,18 @@ def build_mart(mart: Mart, tables: Tables, warehouse: Warehouse) -> int:
     return table.replace(rows, built_from).rows
 
 
-def refresh_mart(mart: Mart, warehouse: Warehouse) -> bool:
-    """Rebuild a mart from the stored tables if any of them changed since its last build; say if it did.
+def is_current(mart: Mart, warehouse: Warehouse) -> bool:
+    """Whether the mart's last write was made from its inputs as they are now.
 
     The input versions are recorded with the mart itself, so a pending rebuild is never forgotten.
     """
-    if warehouse.table(mart.name).part_labelled(warehouse.state_of(mart.inputs)):
+    last = warehouse.table(mart.name).last_part()
+    return last is not None and last.label == warehouse.state_of(mart.inputs)
+
+
+def refresh_mart(mart: Mart, warehouse: Warehouse) -> bool:
+    """Rebuild a mart from the stored tables unless it is current; say if it did."""
+    if is_current(mart, warehouse):
         return False
     build_mart(mart, warehouse, warehouse)
     return True

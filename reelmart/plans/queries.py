@@ -1,40 +1,49 @@
 """Entry points that refresh a whole warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.marts.build import require_rows
 from reelmart.marts.catalog import MARTS
-from reelmart.plans.refresh import ALL_TABLES, WRITTEN, refresh, require_success
+from reelmart.plans.refresh import ALL_TABLES, WRITTEN, refresh, require_success, with_upstream
 from reelmart.session import small_frame
 from reelmart.sources.inputs import Inputs
 from reelmart.storage.warehouse import Warehouse
 
 
+def _all_but(skipped: Sequence[str]) -> tuple[str, ...]:
+    if unknown := set(skipped) - set(ALL_TABLES):
+        raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
+    return tuple(with_upstream([name for name in ALL_TABLES if name not in skipped]))
+
+
 def refresh_warehouse(
-    spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False
+    spark: SparkSession, inputs: str, warehouse: str | None = None, strict: bool = False, skip: Sequence[str] = ()
 ) -> DataFrame:
     """Load all inputs, build and export all marts, and return each table's rows and documents.
 
     Finished work is never redone. If a job fails, all that does not depend on it is still done before
-    the run fails.
+    the run fails. ``skip`` leaves out tables that no other needs, such as a diary mart that a stream keeps.
     """
     target = Warehouse.at(spark, warehouse)
-    require_success(refresh(target, Inputs(spark, inputs), strict=strict))
-    require_rows(target, ALL_TABLES, "a complete warehouse")
+    tables = _all_but(skip)
+    require_success(refresh(target, Inputs(spark, inputs), tables, strict=strict))
+    require_rows(target, tables, "a complete warehouse")
 
     def summary(name: str) -> tuple:
         layer, documents = ("mart", target.index(name).row_count()) if name in MARTS else ("staging", None)
         return name, layer, target.table(name).row_count(), documents
 
     columns = "table_name STRING, layer STRING, row_count BIGINT, documents BIGINT"
-    return small_frame(spark, map(summary, ALL_TABLES), columns)
+    return small_frame(spark, map(summary, tables), columns)
 
 
-def refresh_stale_marts(spark: SparkSession, location: str) -> DataFrame:
+def refresh_stale_marts(spark: SparkSession, location: str, skip: Sequence[str] = ()) -> DataFrame:
     """Rebuild and export only those marts of a warehouse whose inputs changed, and say which they were."""
-    warehouse = Warehouse(spark, location)
-    rows_before = {name: warehouse.table(name).row_count() for name in MARTS}
-    outcomes = refresh(warehouse)
+    warehouse, tables = Warehouse(spark, location), _all_but(skip)
+    rows_before = {name: warehouse.table(name).row_count() for name in MARTS if name in tables}
+    outcomes = refresh(warehouse, tables=tables)
     require_success(outcomes)
     changes = [
         (name, outcomes[name].status == WRITTEN, before, warehouse.table(name).row_count())

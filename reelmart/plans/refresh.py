@@ -61,7 +61,7 @@ def refresh(
 
     Each table's job starts as soon as the tables it reads are ready. Work that is on record in the
     warehouse is not redone, so running again resumes a stopped run. A failure holds back the marts that
-    require the table and nothing else.
+    read the table and nothing else. Only an optional input that was never delivered holds back none.
     """
     names = with_upstream(tables)
     ready: dict[str, Future[Outcome]] = {name: Future() for name in names}
@@ -74,7 +74,7 @@ def refresh(
             return Outcome(UP_TO_DATE if warehouse.state_of([name]) == before else WRITTEN)
         mart = MARTS[name]
         unready = [table for table in mart.inputs if not ready[table].result().ok]
-        if blocking := [table for table in unready if table in mart.required]:
+        if blocking := [table for table in unready if table in mart.required or not inputs or table in inputs]:
             return Outcome(HELD_BACK, f"needs {', '.join(blocking)}")
         return Outcome(WRITTEN if refresh_mart(mart, warehouse) else UP_TO_DATE)
 

@@ -138,6 +138,14 @@ class Table:
             self._commit(on_top_of, schema, [*on_top_of.parts, part], on_top_of.key)
         return part
 
+    def merge(self, parts: Sequence[Part], version: Version, order: Sequence[str] = ()) -> None:
+        """Rewrite some parts of an appended table as one, which takes the place and label of the last of them."""
+        rows = self._scan(version, parts)
+        *earlier, last = (part for part in version.parts if part in parts)
+        merged = self.write_part(rows.orderBy(*order) if order else rows, last.label)
+        kept = [merged if part == last else part for part in version.parts if part not in earlier]
+        self._commit(version, rows.schema, kept, ())
+
     def unused_parts(self) -> list[str]:
         """Paths of the parts outside the current version: replaced, abandoned or still being written."""
         current = {part.folder for part in self.version().parts}
@@ -154,9 +162,9 @@ class Table:
         base, *changes = version.parts
         if version.key and sum(part.rows for part in changes) < base.rows:
             merged = self._latest_changes(version)
-            self._commit(version, merged.schema, [base, self.write_part(merged)], version.key)
+            self._commit(version, merged.schema, [base, self.write_part(merged, changes[-1].label)], version.key)
         else:
-            self.replace(self.read())
+            self.replace(self.read(), version.parts[-1].label)
 
     def _commit(self, after: Version, schema: StructType, parts: Sequence[Part], key: Sequence[str]) -> None:
         version = Version(after.number + 1, schema.jsonValue(), parts, key)

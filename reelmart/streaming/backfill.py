@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,10 +21,21 @@ def in_arrival_order(raw: DataFrame, batches: int) -> list[DataFrame]:
     """All raw rows, cut by line number into consecutive batches of about the same size."""
     shares = [number / batches for number in range(1, batches)]
     cuts = raw.agg(F.percentile_approx("line_no", [*shares, 1.0], 100)).first()[0] or [0] * batches
-    line_no = F.col("line_no")
-    after = [F.lit(True), *(line_no > cut for cut in cuts[:-1])]
-    until = [*(line_no <= cut for cut in cuts[:-1]), F.lit(True)]
-    return [raw.where(lower & upper) for lower, upper in zip(after, until, strict=True)]
+    return _cut_at(raw, F.col("line_no"), cuts[:-1])
+
+
+def in_name_order(lines: DataFrame, batches: int) -> list[DataFrame]:
+    """All lines, cut by file name into consecutive batches of about as many whole files."""
+    names = lines.select("file_name").distinct()
+    dealt = names.withColumn("batch", F.ntile(batches).over(Window.orderBy("file_name")))
+    cuts = sorted(row.name for row in dealt.groupBy("batch").agg(F.max("file_name").alias("name")).collect()) or [""]
+    return _cut_at(lines, F.col("file_name"), (cuts + cuts[-1:] * batches)[: batches - 1])
+
+
+def _cut_at(rows: DataFrame, value: Column, cuts: list) -> list[DataFrame]:
+    after = [F.lit(True), *(value > cut for cut in cuts)]
+    until = [*(value <= cut for cut in cuts), F.lit(True)]
+    return [rows.where(lower & upper) for lower, upper in zip(after, until, strict=True)]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -43,6 +54,7 @@ def backfill(
     warehouse: Warehouse,
     job: Callable[[Landing], list[StreamingQuery]],
     batches: int,
+    cut: Callable[[DataFrame, int], list[DataFrame]] = in_arrival_order,
 ) -> None:
     """Show a job each table's raw rows one batch more at a time, and run it on from its checkpoint.
 
@@ -58,7 +70,7 @@ def backfill(
         writes = [
             partial(rows.write.parquet, f"{landing.path(table)}/batch-{number}")
             for table, raw in archives.items()
-            for number, rows in enumerate(in_arrival_order(raw, batches))
+            for number, rows in enumerate(cut(raw, batches))
         ]
         concurrently(spark, writes)
         folder.create_text(_RECORD, json.dumps({"attempt": attempt, "batches": batches}))

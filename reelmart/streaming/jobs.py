@@ -2,7 +2,8 @@
 
 No job has a watermark: a rating may come years after its title and a diary entry long after the viewing,
 and none of them may be dropped. Results do not depend on how rows are cut into batches, nor on replays.
-A mart that a stream keeps holds what that stream has seen, so it must not also be built in batch.
+The titles mart may be streamed and built in turn. A diary mart holds what its one writer has seen, so a stream
+refuses one that batch builds or another stream keep, and the other way round.
 """
 
 from functools import partial
@@ -14,30 +15,47 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.exports.messages import Topic, as_records, with_row_json
 from reelmart.functions.cells import identifier
 from reelmart.functions.labels import activity_date
-from reelmart.marts.build import stamped
+from reelmart.marts.build import is_current, stamped, write_mart
 from reelmart.marts.catalog import MARTS
 from reelmart.marts.diary import entries_by_metric, title_identity
 from reelmart.marts.matches import match_entries
 from reelmart.operators.dedupe import first_per_key
 from reelmart.operators.joins import probe, stack
 from reelmart.operators.ranking import by
-from reelmart.session import concurrently, temporary_setting
+from reelmart.session import concurrently, temporary_settings
 from reelmart.staging.loads import load_dump, quarantine
 from reelmart.staging.rules import BASICS, DIARY, RATINGS, Staging
 from reelmart.storage.files import Folder
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.landing import Landing
+from reelmart.streaming.upkeep import merge_old_batches, require_sole_writer, stream_of
 
 _BYTES_PER_STATE_PARTITION = 128 * 2**20
 
+# State that is kept for good belongs on the executors' disks, not on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def follow_dump(landing: Landing, dump: Staging) -> list[StreamingQuery]:
-    """Insert the new keys of arriving rows into a staging table, exactly as a batch load does."""
 
-    def load(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
-        load_dump(batch, dump, warehouse, label)
+def load_batch(batch: DataFrame, warehouse: Warehouse, label: str, dump: Staging) -> None:
+    """Insert a batch's new keys into a staging table, exactly as a batch load does."""
+    merge_old_batches(warehouse.table(dump.table), label, dump.key)
+    merge_old_batches(warehouse.quarantine(dump.table), label)
+    load_dump(batch, dump, warehouse, label)
+
 
-    return [landing.for_each_batch(f"load_{dump.table}", landing.stream(dump.table), load)]
+def _set_entries_aside(batch: DataFrame, warehouse: Warehouse, label: str, mart_name: str) -> None:
+    merge_old_batches(warehouse.quarantine(mart_name), label)
+    quarantine(batch, DIARY, warehouse.quarantine(mart_name), label)
+
+
+def follow_dump(landing: Landing, dump: Staging) -> list[StreamingQuery]:
+    """Insert the new keys of arriving rows into a staging table."""
+    return [landing.for_each_batch(f"load_{dump.table}", landing.stream(dump.table), partial(load_batch, dump=dump))]
 
 
 def follow_as_messages(landing: Landing, dump: Staging, topic: Topic) -> list[StreamingQuery]:
@@ -71,19 +89,25 @@ def follow_as_documents(landing: Landing, dump: Staging) -> list[StreamingQuery]
 def follow_titles(landing: Landing) -> list[StreamingQuery]:
     """Load arriving titles and ratings, and rewrite the titles mart's rows for just the keys that were new.
 
-    Both inputs go through one query, so that a title and its rating can never miss each other.
+    Both inputs go through one query, so that a title and its rating can never miss each other. A mart that is
+    behind its staging tables, after a batch load or a stop, is built anew instead.
     """
     mart, dumps = MARTS["mart_titles_enriched"], (BASICS, RATINGS)
 
     def update(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
         def load_new_keys(dump: Staging) -> DataFrame:
-            load_dump(batch.where(F.col("dump") == dump.table), dump, warehouse, label)
+            load_batch(batch.where(F.col("dump") == dump.table), warehouse, label, dump)
             table = warehouse.table(dump.table)
             return table.read_part(table.part_labelled(label)).select("tconst")
 
+        was_current = is_current(mart, warehouse)
         changed = stack(concurrently(warehouse.spark, [partial(load_new_keys, dump) for dump in dumps]))
+        if not was_current:
+            write_mart(mart, warehouse, warehouse)
+            return
         basics, ratings = (warehouse[dump.table].join(changed, "tconst", "left_semi") for dump in dumps)
-        warehouse.table(mart.name).upsert(stamped(mart.transform(basics, ratings)), mart.key, label)
+        rows = stamped(mart.transform(basics, ratings))
+        warehouse.table(mart.name).upsert(rows, mart.key, warehouse.state_of(mart.inputs))
 
     arrivals = stack(landing.stream(dump.table).withColumn("dump", F.lit(dump.table)) for dump in dumps)
     return [landing.for_each_batch(mart.name, arrivals, update)]
@@ -120,22 +144,22 @@ def follow_diary_rollup(landing: Landing, state_partitions: int | None = None) -
     not the session's number, which suits batch jobs, but by default follows the cores and the landed data.
     """
     spark, mart, raw = landing.warehouse.spark, MARTS["mart_diary_rollup"], landing.stream(DIARY.table)
+    require_sole_writer(landing.warehouse.table(mart.name), f"stream {mart.name}")
     if state_partitions is None:
         landed = Folder(spark, landing.path(DIARY.table)).total_bytes()
         state_partitions = max(spark.sparkContext.defaultParallelism, landed // _BYTES_PER_STATE_PARTITION)
 
     def upsert(changed: DataFrame, warehouse: Warehouse, label: str) -> None:
         table = warehouse.table(mart.name)
+        require_sole_writer(table, stream_of(label))
         if table.part_labelled(label):
             # A replayed batch must still be computed, because that is what commits the stream's state.
             changed.write.format("noop").mode("append").save()
         else:
             table.upsert(stamped(changed), mart.key, label)
 
-    def set_aside(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
-        quarantine(batch, DIARY, warehouse.quarantine(mart.name), label)
-
-    with temporary_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+    set_aside = partial(_set_entries_aside, mart_name=mart.name)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": state_partitions, **_STATE_ON_DISK}):
         rollup = landing.for_each_batch(mart.name, running_diary_rollup(DIARY.stage(raw)), upsert, "update")
     return [rollup, landing.for_each_batch(f"{mart.name}_quarantine", raw, set_aside)]
 
@@ -143,15 +167,14 @@ def follow_diary_rollup(landing: Landing, state_partitions: int | None = None) -
 def follow_movie_matches(landing: Landing, index: DataFrame) -> list[StreamingQuery]:
     """Match arriving diary entries against a stored ``title_index`` and add them to the match mart."""
     name = "mart_movie_matches"
+    require_sole_writer(landing.warehouse.table(name), f"stream {name}")
 
     def add(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
+        table = warehouse.table(name)
+        require_sole_writer(table, stream_of(label))
+        merge_old_batches(table, label)
         matched = stamped(match_entries(DIARY.stage(batch), index, join=probe))
-        concurrently(
-            warehouse.spark,
-            [
-                partial(warehouse.table(name).append, matched, label),
-                partial(quarantine, batch, DIARY, warehouse.quarantine(name), label),
-            ],
-        )
+        writes = [partial(table.append, matched, label), partial(_set_entries_aside, batch, warehouse, label, name)]
+        concurrently(warehouse.spark, writes)
 
     return [landing.for_each_batch(name, landing.stream(DIARY.table), add)]

@@ -4,17 +4,20 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from reelmart.sources.inputs import LINES_TABLE
 from reelmart.sources.layouts import LAYOUTS
+from reelmart.sources.tsv import LINES_SCHEMA
 from reelmart.storage.warehouse import Warehouse
+from reelmart.streaming.upkeep import batch_label
 
 BatchHandler = Callable[[DataFrame, Warehouse, str], None]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Parquet files of raw rows arriving in ``folder``/raw_<table>/, on their way into a warehouse.
+    """Files on their way into a warehouse: TSV files in ``folder``, or raw rows as Parquet in its raw_<table>/.
 
     Attributes:
         interval: how often a stream looks for files, such as '1 minute'. Without one it works off the
@@ -30,15 +33,19 @@ class Landing:
     subfolders: str = ""
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{LAYOUTS[table].raw_table}"
+        return f"{self.folder}/{table if table == LINES_TABLE else LAYOUTS[table].raw_table}"
 
-    def stream(self, table: str) -> DataFrame:
-        """The raw rows for a staging table, read with its declared schema."""
-        reader = self.warehouse.spark.readStream.schema(LAYOUTS[table].raw_schema)
+    def reader(self, schema: str) -> DataStreamReader:
+        reader = self.warehouse.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Spark would otherwise pass over a file that was copied in with a week-old modification time.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.path(table)}/{self.subfolders}")
+        return reader.option("maxFileAge", "36500d")
+
+    def stream(self, table: str) -> DataFrame:
+        """The raw rows for a staging table, or the lines of archived TSV files, read with their declared schema."""
+        schema = LINES_SCHEMA if table == LINES_TABLE else LAYOUTS[table].raw_schema
+        return self.reader(schema).parquet(f"{self.path(table)}/{self.subfolders}")
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose progress is recorded in the warehouse under ``name``."""
@@ -57,6 +64,6 @@ class Landing:
             spark = batch.sparkSession
             # The id lasts as long as the checkpoint does, and batch ids only start anew with a new one.
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, Warehouse(spark, self.warehouse.root), f"stream {name} {stream_id} batch {batch_id}")
+            handle(batch, Warehouse(spark, self.warehouse.root), batch_label(name, stream_id, batch_id))
 
         return self.start(name, rows.writeStream.outputMode(output_mode).foreachBatch(on_batch))

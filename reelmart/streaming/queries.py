@@ -4,28 +4,35 @@
 archived raw tables, which are then fed to the job in a few batches in their order of arrival. A job works
 off what is there, stops, and returns what it has stored so far in ``warehouse`` (by default a new one in
 the shared scratch folder). The next run goes on from there. With an ``interval`` such as '1 minute', a
-job on a landing folder keeps running instead.
+job on a landing folder keeps running instead. The loads also follow a drop folder of TSV files as delivered.
 """
 
+import logging
+import warnings
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.errors import DataProblem
 from reelmart.exports.messages import Topic
 from reelmart.marts.catalog import MARTS, REFRESHED_AT
 from reelmart.marts.matches import title_index
+from reelmart.operators.joins import stack
 from reelmart.plans.tables import open_tables
-from reelmart.sources.inputs import Inputs
-from reelmart.staging.rules import AKAS, BASICS, DIARY, PRINCIPALS, RATINGS, Staging
+from reelmart.sources.inputs import LINES_TABLE, Inputs
+from reelmart.staging.rules import AKAS, BASICS, DIARY, DUMPS, PRINCIPALS, RATINGS, Staging
 from reelmart.storage.files import Folder
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Warehouse
-from reelmart.streaming import jobs
-from reelmart.streaming.backfill import await_all, backfill
+from reelmart.streaming import drop_folder, jobs
+from reelmart.streaming.backfill import await_all, backfill, in_name_order
 from reelmart.streaming.landing import Landing
 
+log = logging.getLogger(__name__)
+
 BACKFILL_BATCHES = 3
 
 
@@ -44,13 +51,49 @@ def _run(
         backfill(name, archives, warehouse, job, BACKFILL_BATCHES)
 
 
+def _run_on_files(name: str, dumps: Sequence[Staging], inputs: str, warehouse: Warehouse, interval: str | None) -> None:
+    source, refusals = Inputs(warehouse.spark, inputs), warehouse.log(drop_folder.REFUSED_FILES)
+    refused_before, unseen = refusals.row_count(), {}
+    if source.is_archived(LINES_TABLE):
+        lines = {LINES_TABLE: source.archived_lines(*drop_folder.file_patterns(dumps))}
+        job = partial(drop_folder.follow_dump_lines, name=f"archived_{name}", dumps=dumps)
+        backfill(name, lines, warehouse, job, BACKFILL_BATCHES, in_name_order)
+    else:
+        landing = Landing(inputs, warehouse, interval)
+        for file_name, why in (unseen := drop_folder.unseen_files(landing, dumps)).items():
+            log.error("%s is refused: %s", file_name, why)
+        await_all(drop_folder.follow_dump_files(landing, name, dumps))
+    if refused := len(unseen) + refusals.row_count() - refused_before:
+        warnings.warn(f"{refused} files were refused", DataProblem, stacklevel=3)
+
+
+def stream_dump_files(
+    spark: SparkSession, inputs: str, warehouse: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Load the TSV files of all seven dumps as they land, and return the staging tables one below the other.
+
+    The first row of a key stays for good. A file that is unreadable or lacks a column is logged and passed over.
+    """
+    target = Warehouse.at(spark, warehouse)
+    _run_on_files("dump_files", DUMPS, inputs, target, interval)
+    tables = stack(_stored(target, dump).select(F.lit(dump.table).alias("table_name"), "*") for dump in DUMPS)
+    return tables.select(*dict.fromkeys(["table_name", "tconst", "title_id", "nconst", "ordering", *tables.columns]))
+
+
+def _stored(warehouse: Warehouse, dump: Staging) -> DataFrame:
+    return warehouse[dump.table] if dump.table in warehouse else dump.empty(warehouse.spark)
+
+
 def stream_load_principals(
     spark: SparkSession, inputs: str, warehouse: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load credits as they land; the first row of a key stays for good."""
+    """Load credits as they land, as raw rows or as TSV files; the first row of a key stays for good."""
     target = Warehouse.at(spark, warehouse)
-    _run("principals", partial(jobs.follow_dump, dump=PRINCIPALS), [PRINCIPALS], inputs, target, interval)
-    return target[PRINCIPALS.table]
+    if Folder(spark, inputs).names(f"{PRINCIPALS.layout.raw_table}*"):
+        _run("principals", partial(jobs.follow_dump, dump=PRINCIPALS), [PRINCIPALS], inputs, target, interval)
+    else:
+        _run_on_files("principals_files", [PRINCIPALS], inputs, target, interval)
+    return _stored(target, PRINCIPALS)
 
 
 def stream_messages(

@@ -74,6 +74,18 @@ def test_a_changed_input_file_is_noticed(spark, odd_inputs, warehouse, tmp_path)
     assert with_status(refresh(warehouse, inputs, tables), WRITTEN) == {"diary", "mart_diary_rollup"}
 
 
+def test_optional_ratings_hold_marts_back_if_their_load_fails_but_not_if_there_are_none(
+    spark, odd_inputs, warehouse, failing_commit, tmp_path
+):
+    tables, quietly = ["mart_movie_matches"], {"export": False, "profile": False}
+    with failing_commit("tables/ratings"):
+        failed = refresh(warehouse, Inputs(spark, odd_inputs), tables, **quietly)
+    assert with_status(failed, HELD_BACK) == set(tables) and tables[0] not in warehouse
+
+    unrated = shutil.copytree(odd_inputs, tmp_path / "unrated", ignore=shutil.ignore_patterns("raw_ratings*"))
+    assert refresh(warehouse, Inputs(spark, str(unrated)), tables, **quietly)[tables[0]].status == WRITTEN
+
+
 def test_a_run_without_inputs_names_what_failed(spark, tmp_path):
     with pytest.raises(PipelineError, match="basics failed.*mart_series_akas held back"):
         refresh_warehouse(spark, str(tmp_path))

@@ -1,17 +1,26 @@
+import gzip
+import shutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from reelmart.definitions import definition_of
-from reelmart.errors import PipelineError
+from reelmart.errors import DataProblem, OtherWriterError, PipelineError
+from reelmart.marts.build import refresh_mart
+from reelmart.marts.catalog import MARTS, REFRESHED_AT
+from reelmart.plans.queries import refresh_stale_marts
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
+from reelmart.staging.loads import load_dump
+from reelmart.staging.rules import BASICS, DUMPS, RATINGS
 from reelmart.storage.table import Table
-from reelmart.streaming import jobs, queries
+from reelmart.storage.warehouse import Warehouse
+from reelmart.streaming import jobs, queries, upkeep
 from reelmart.streaming.backfill import await_all, in_arrival_order
 from reelmart.streaming.landing import Landing
-from tests.plain_python import document, usable_id, with_canonical_json
-from tests.support import assert_matches_sql, assert_rows, raw, select
+from tests.plain_python import document, folder_rows, usable_id, with_canonical_json
+from tests.support import assert_matches_sql, assert_rows, column, raw, select, staged
 
 
 @pytest.fixture
@@ -106,11 +115,82 @@ def test_a_running_stream_picks_up_files_as_they_land(spark, warehouse, tmp_path
             stream.stop()
     rollup = warehouse["mart_diary_rollup"].select("metric_key", "films_logged", "unique_titles")
     assert_rows(rollup, [("all", 3, 2), ("2024-01", 1, 1), ("1999-01", 1, 1)])
+    assert "RocksDBStateStoreProvider" in Path(warehouse.path("streams", "mart_diary_rollup"), "offsets/0").read_text()
+    with pytest.raises(OtherWriterError, match="kept by stream mart_diary_rollup"):
+        refresh_mart(MARTS["mart_diary_rollup"], warehouse)
 
 
-def test_a_backfill_resumes_after_a_stop_and_repeats_nothing(spark, odd_inputs, warehouse, stop_at):
+def test_a_backfill_resumes_after_a_stop_and_repeats_nothing(spark, odd_inputs, warehouse, stop_at, tmp_path):
     with stop_at("tables/mart_movie_matches", after=1):
         queries.stream_movie_matches(spark, odd_inputs, warehouse.root)
     for _ in range(2):
         matches = queries.stream_movie_matches(spark, odd_inputs, warehouse.root)
         assert_matches_sql(matches, odd_inputs, definition_of("mart_movie_matches"))
+
+    without_checkpoint = shutil.copytree(warehouse.root, tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(Exception, match="kept by stream mart_movie_matches"):
+        queries.stream_movie_matches(spark, odd_inputs, str(without_checkpoint))
+
+
+@pytest.mark.parametrize("name", ["diary_rollup", "movie_matches"])
+def test_a_stream_refuses_a_diary_mart_that_was_built_in_batch(spark, odd_inputs, odd_warehouse, tmp_path, name):
+    built = Warehouse(spark, shutil.copytree(odd_warehouse.root, tmp_path / "copy"))
+    with pytest.raises(OtherWriterError, match="kept by batch builds"):
+        getattr(queries, f"stream_{name}")(spark, odd_inputs, built.root)
+    assert not any(column(refresh_stale_marts(spark, built.root), "rebuilt"))
+    assert_matches_sql(built[f"mart_{name}"].drop(REFRESHED_AT), odd_inputs, definition_of(f"mart_{name}"))
+
+
+def test_the_titles_mart_may_be_built_and_streamed_in_turn(spark, landing, warehouse):
+    mart, expected = MARTS["mart_titles_enriched"], ["built"]
+    load_dump(raw(spark, "basics", ("built",)), BASICS, warehouse)
+    load_dump(raw(spark, "ratings", ("built", "9")), RATINGS, warehouse)
+    refresh_mart(mart, warehouse)
+    land(landing, "ratings", raw(spark, "ratings"))
+    for loaded, streamed in [([], "first"), (["loaded"], "second")]:
+        for tconst in loaded:
+            load_dump(raw(spark, "basics", (tconst,)), BASICS, warehouse)
+        land(landing, "basics", raw(spark, "basics", (streamed,)))
+        await_all(jobs.follow_titles(landing))
+        expected += [*loaded, streamed]
+        assert sorted(column(warehouse[mart.name], "tconst")) == expected and not refresh_mart(mart, warehouse)
+
+
+def test_the_parts_of_a_long_stream_stay_few_and_its_last_batch_is_still_recognised(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_BATCH_PARTS", 3)
+    batches = [[(f"old{n}",) for n in range(50)], *([(f"tt{n}",), ("old0",), (None,)] for n in range(5))]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            jobs.load_batch(raw(spark, "ratings", *rows), warehouse, upkeep.batch_label("a", "b", number), RATINGS)
+    assert [part.rows for part in warehouse.table("ratings").version().parts] == [50, 4, 1]
+    assert len(warehouse.quarantine("ratings").version().parts) <= 3
+    assert (warehouse["ratings"].distinct().count(), warehouse.quarantine("ratings").read().count()) == (55, 5)
+
+
+def test_archived_files_feed_their_own_tables(spark, any_inputs):
+    loaded, lines = queries.stream_dump_files(spark, any_inputs), list(folder_rows(any_inputs))
+    for layout in (dump.layout for dump in DUMPS):
+        own = [row.cells for row in lines if row.file_name.startswith(f"{layout.file_stem}.")]
+        cells = [[row[name] for name in layout.header] for row in own if set(layout.header) <= set(row)]
+        expected = staged(spark, layout.table, *cells)
+        assert_rows(loaded.where(loaded.table_name == layout.table).select(expected.columns), expected.collect())
+
+
+@pytest.mark.parametrize("job", [queries.stream_load_principals, queries.stream_dump_files])
+def test_delivered_files_are_loaded_as_they_land_even_across_a_replay(spark, warehouse, tmp_path, stop_at, job, caplog):
+    folder, header = tmp_path / "drop", "\t".join(LAYOUTS["principals"].header)
+    folder.mkdir()
+    run = partial(job, spark, str(folder), warehouse.root)
+    (folder / "title.principals.z 100%.tsv").write_text(f"{header}\ntt1\t1\tfirst\ntt1\t01\trepeat\n")
+    (folder / "notes.txt").write_text("not a dump")
+    assert column(run(), "nconst") == ["first"]
+
+    (folder / "title.principals.a.tsv.gz").write_bytes(gzip.compress(f"{header}\ntt1\t1\tlate\ntt1\t2\tnew".encode()))
+    (folder / "title.principals.narrow.tsv").write_text("tconst\tordering\ntt9\t1\n")
+    (folder / "title.principals.empty.tsv").touch()
+    with stop_at("logs/refused_files"):
+        run()
+    with pytest.warns(DataProblem, match="2 files were refused"):
+        assert sorted(column(run(), "nconst")) == ["first", "new"]
+    assert "narrow.tsv is refused: its header lacks category" in caplog.text and "empty.tsv is refused" in caplog.text
+    assert warehouse.state_of(["principals", "basics"]) == "principals v2, basics v0"
