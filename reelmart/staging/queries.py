@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.quality.profiles import report_profile
 from reelmart.session import concurrently, small_frame
 from reelmart.sources.inputs import Inputs
+from reelmart.staging.history import RATING_HISTORY, extend_rating_history
 from reelmart.staging.loads import load_deliveries, load_dump_files, load_input
-from reelmart.staging.rules import BASICS, DUMPS, Staging
+from reelmart.staging.rules import BASICS, DUMPS, RATINGS, Staging
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -86,6 +87,13 @@ def load_basics_from_files(
     return target[BASICS.table]
 
 
+def rating_history(spark: SparkSession, inputs: str, warehouse: str | None = None) -> DataFrame:
+    """Add the archive's new deliveries to the history of each title's rating and votes, and return all of it."""
+    target = Warehouse.at(spark, warehouse)
+    extend_rating_history(Inputs(spark, inputs).archive(RATINGS.table, verify=True), target)
+    return target[RATING_HISTORY]
+
+
 def load_deliveries_in_turn(spark: SparkSession, inputs: str, warehouse: str | None = None) -> DataFrame:
     """Load every archived delivery of the seven dumps in date order, and account for each of its rows."""
     source, target = Inputs(spark, inputs), Warehouse.at(spark, warehouse)

@@ -1,12 +1,3 @@
-WITH cells AS (
-    SELECT *, try_cast(regexp_extract(average_rating,
-        '^[\s\v\x85\pZ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\s\v\x85\pZ]*$', 1
-    ) AS DOUBLE) AS score
-    FROM raw_ratings
-    WHERE tconst <> '\N'
-)
-SELECT tconst,
-       CASE WHEN score BETWEEN 0 AND 10 THEN score END AS average_rating,
-       try_cast(regexp_extract(num_votes, '^[\s\v\x85\pZ]*([0-9]+)[\s\v\x85\pZ]*$', 1) AS INTEGER) AS num_votes
-FROM cells
+SELECT tconst, average_rating, num_votes
+FROM typed_ratings
 QUALIFY line_no = min(line_no) OVER (PARTITION BY tconst)

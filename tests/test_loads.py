@@ -1,8 +1,10 @@
 import pytest
 
 from reelmart.definitions import definition_of
-from reelmart.errors import RejectedRowsError
+from reelmart.errors import DataProblem, PipelineError, RejectedRowsError
 from reelmart.quality.profiles import report_profile
+from reelmart.sources.inputs import Inputs
+from reelmart.staging.history import RATING_HISTORY, extend_rating_history
 from reelmart.staging.loads import Load, load_diary_export, load_dump
 from reelmart.staging.queries import load_deliveries_in_turn
 from reelmart.staging.rules import BASICS, PRINCIPALS, RATINGS
@@ -94,3 +96,20 @@ def test_a_tiny_delivery_to_a_large_table_inserts_only_its_new_keys(spark, wareh
     load_dump(raw(spark, "principals", *[("tt1", str(n), "old") for n in range(400)]), PRINCIPALS, warehouse)
     load_dump(raw(spark, "principals", ("tt1", "007", "new"), ("tt1", "400", "new")), PRINCIPALS, warehouse)
     assert column(warehouse["principals"].where("nconst = 'new'"), "ordering") == [400]
+
+
+def test_an_export_of_only_rejected_rows_replaces_the_diary_and_says_so(spark, warehouse):
+    load_diary_export(raw(spark, "diary", ("2024-01-01", "A")), warehouse)
+    with pytest.warns(DataProblem, match="all 2 rows"):
+        load_diary_export(raw(spark, "diary", ("01/02/2024", "A"), ("02/02/2024", "B")), warehouse)
+    assert warehouse["diary"].count() == 0
+
+
+def test_the_rating_history_grows_delivery_by_delivery(spark, odd_inputs, warehouse):
+    archive = Inputs(spark, odd_inputs).raw("ratings")
+    for day in ("2026-01-05", "2026-01-12", "2026-01-05", "2026-01-19", "2026-01-19"):
+        extend_rating_history(archive.where(f"dump_date = '{day}'"), warehouse)
+    assert warehouse.table(RATING_HISTORY).version().number == 3
+    assert_matches_sql(warehouse[RATING_HISTORY], odd_inputs, definition_of("rating_history"))
+    with pytest.raises(PipelineError, match="delivery of 2026-01-06"):
+        extend_rating_history(archive.withColumn("dump_date", archive.dump_date + 1), warehouse)
