@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from reelmart.storage.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
+COLLIDING_TAGS = "colliding_tags"
+
 Sample = Callable[[DataFrame], DataFrame]
 
 
@@ -92,6 +95,18 @@ PROFILES = {
 }
 
 
+def _as_dicts(rows: DataFrame) -> list[dict]:
+    return [row.asDict() for row in rows.collect()]
+
+
+def _store_colliding_tags(diary: DataFrame, warehouse: Warehouse) -> int:
+    """Store all tags that the rollup cannot tell apart as an extract, and return their number."""
+    extract = warehouse.extract(COLLIDING_TAGS)
+    if count := extract.replace(colliding_tags(diary)).rows:
+        log.warning("%d different tags share rows of the diary rollup; all are listed in %s", count, extract.path)
+    return count
+
+
 def report_profile(name: str, warehouse: Warehouse, sources: Tables | None = None) -> dict:
     """Log and return a stored table's profile. ``sources`` holds its inputs if the warehouse does not."""
     table, profile = warehouse.table(name), PROFILES[name]
@@ -99,12 +114,11 @@ def report_profile(name: str, warehouse: Warehouse, sources: Tables | None = Non
     frames = {title: sample(rows) for title, sample in profile.samples.items()}
     if profile.figures:
         frames["figures"] = rows.agg(*[F.expr(sql).alias(title) for title, sql in profile.figures.items()])
+    steps = {title: partial(_as_dicts, frame) for title, frame in frames.items()}
     if name == "mart_diary_rollup":
-        merged = colliding_tags((sources or warehouse)["diary"])
-        frames["tags_merged_by_the_cut"] = first_rows(merged, by("-merged_tags", "metric_key", "tag"), 10)
+        steps["tags_merged_by_the_cut"] = partial(_store_colliding_tags, (sources or warehouse)["diary"], warehouse)
 
-    results = concurrently(warehouse.spark, [frame.collect for frame in frames.values()])
-    found = {title: [row.asDict() for row in result] for title, result in zip(frames, results, strict=True)}
+    found = dict(zip(steps, concurrently(warehouse.spark, steps.values()), strict=True))
     report = {"row_count": table.row_count(), **found.pop("figures", [{}])[0], **found}
     log.info("%s: %s", name, json.dumps(report, default=str, ensure_ascii=False))
     return report

@@ -6,6 +6,7 @@ build the tables they look at in the shared scratch folder: a trial run of a del
 
 import warnings
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,11 @@ from reelmart.operators.joins import stack
 from reelmart.plans.refresh import ALL_TABLES, stored_warehouse
 from reelmart.plans.tables import open_tables
 from reelmart.quality.audits import dump_key_audit, orphan_audit, rejection_reasons, stored_key_audit
-from reelmart.quality.suite import mart_checks, run_checks
-from reelmart.quality.volumes import CATALOGUE_MARTS, freshness, freshness_by_metric, row_thresholds
-from reelmart.reports import featured
+from reelmart.quality.suite import longest_series, mart_checks, run_checks
+from reelmart.quality.volumes import CATALOGUE_MARTS, check_minimums, freshness, freshness_by_metric, row_thresholds
 from reelmart.sources.inputs import Inputs
 from reelmart.staging.rules import DUMPS, STAGING
-
-# Tables with a minimum of their own. No job here builds the awards mart, so it is reported as missing.
-STANDING_MINIMUMS = {"mart_titles_enriched": 1000, "ratings": 5000, "mart_awards": 1}
+from reelmart.storage.warehouse import Warehouse
 
 _DIARY_MART = "mart_diary_rollup"
 
@@ -66,13 +64,11 @@ def mart_freshness(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_row_thresholds(
-    spark: SparkSession, location: str, min_rows: int = 1, minimums: Mapping[str, int] = STANDING_MINIMUMS
+    spark: SparkSession, location: str, min_rows: int = 1, minimums: Mapping[str, int] = MappingProxyType({})
 ) -> DataFrame:
-    """Whether each catalogue table has ``min_rows`` rows; ``minimums`` overrides that or adds tables.
-
-    Given minimums, even an empty set of them, take the place of ``STANDING_MINIMUMS``.
-    """
+    """Whether each catalogue table has ``min_rows`` rows; ``minimums`` overrides that or adds tables."""
     wanted = dict.fromkeys([*(dump.table for dump in DUMPS), *CATALOGUE_MARTS], min_rows) | dict(minimums)
+    check_minimums(Warehouse(spark, location), wanted)
     warehouse = stored_warehouse(spark, location, wanted.keys() & ALL_TABLES)
     verdicts = row_thresholds(warehouse, wanted)
     if failed := [row.table_name for row in verdicts.where("status <> 'ok'").collect()]:
@@ -80,7 +76,10 @@ def validate_row_thresholds(
     return verdicts
 
 
-def validate_marts(spark: SparkSession, location: str, series_title: str = featured.SERIES) -> DataFrame:
-    """Run the 27 mart checks and return each one's status and result, with the overall status."""
+def validate_marts(spark: SparkSession, location: str, series_title: str | None = None) -> DataFrame:
+    """Run the 27 mart checks and return each one's status and whole result, with the overall status.
+
+    Three of them look at one series, by default that with the most episodes.
+    """
     warehouse = stored_warehouse(spark, location, [*CATALOGUE_MARTS, _DIARY_MART])
-    return run_checks(warehouse, mart_checks(series_title))
+    return run_checks(warehouse, mart_checks(series_title or longest_series(warehouse)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.errors import DataProblem, first_line
 from reelmart.functions.labels import is_movie
+from reelmart.operators.joins import stack
 from reelmart.operators.ranking import by, top
 from reelmart.quality.volumes import freshness, freshness_by_metric
 from reelmart.reports import diary, directors, movies, titles, tv_episodes, tv_people
@@ -19,9 +20,6 @@ from reelmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A check's whole result is stored; this many of its rows are repeated in the suite's report.
-PREVIEW_ROWS = 20
-
 
 @dataclass(frozen=True)
 class Check:
@@ -71,6 +69,15 @@ def _largest_locales(locales: DataFrame) -> DataFrame:
     return top(tv_episodes.locale_volumes(locales), by("-aka_count", "region", "language"), 15)
 
 
+def longest_series(warehouse: Warehouse) -> str:
+    """The series title with the most episodes, or empty text if there is none."""
+    if "mart_episode_enriched" not in warehouse:
+        return ""
+    sizes = tv_episodes.episodes_per_series(warehouse["mart_episode_enriched"])
+    longest = sizes.orderBy(by("-episodes", "series_title")).first()
+    return longest.series_title if longest else ""
+
+
 def mart_checks(series_title: str) -> list[Check]:
     """The 27 checks. Three look closely at one series that the reader knows well."""
 
@@ -112,40 +119,40 @@ def mart_checks(series_title: str) -> list[Check]:
 
 
 def run_checks(warehouse: Warehouse, checks: list[Check]) -> DataFrame:
-    """Run all checks side by side, store each result as the extract ``check_<name>``, and report on each.
+    """Run all checks side by side, store each result as the extract ``check_<name>``, and return them whole.
 
-    A check that cannot run gets the status 'error' and stops no other.
+    Every row of a check's result is a row here: ``result`` holds it as JSON, and ``sort_key`` gives its order. A
+    check without rows has one without a result. One that cannot run gets the status 'error' and stops no other.
     """
+    spark = warehouse.spark
+    results = [small_frame(spark, [], "check_name STRING, sort_key BIGINT, result STRING")]
 
     def attempt(check: Check) -> tuple:
         try:
-            result = warehouse.extract(f"check_{check.name}")
-            answer = check.run(warehouse).withColumn("sort_key", F.monotonically_increasing_id())
-            row_count = result.replace(answer).rows
-            return "ok", row_count, _preview(result.read()), None
+            extract, answer = warehouse.extract(f"check_{check.name}"), check.run(warehouse)
+            row_count = extract.replace(answer.withColumn("sort_key", F.monotonically_increasing_id())).rows
         except Exception as error:
             log.error("check %s failed: %s", check.name, first_line(error))
             return "error", None, None, first_line(error)
+        as_json = F.to_json(F.struct(*answer.columns), {"ignoreNullFields": "false"}).alias("result")
+        results.append(extract.read().select(F.lit(check.name).alias("check_name"), "sort_key", as_json))
+        return "ok", row_count, extract.path, None
 
-    outcomes = concurrently(warehouse.spark, [partial(attempt, check) for check in checks])
+    outcomes = concurrently(spark, [partial(attempt, check) for check in checks])
     overall = "ok" if all(status == "ok" for status, *_ in outcomes) else "failed"
     log.info("%d checks run; overall status: %s", len(checks), overall)
     if overall != "ok":
         warnings.warn("some mart checks could not be run", DataProblem, stacklevel=2)
-    report = [
+    lines = [
         (number, check.name, check.table, *outcome, overall)
         for number, (check, outcome) in enumerate(zip(checks, outcomes, strict=True), start=1)
     ]
-    return small_frame(
-        warehouse.spark,
-        report,
+    report = small_frame(
+        spark,
+        lines,
         "check_no INT, check_name STRING, table_name STRING, status STRING, result_rows BIGINT, "
-        "result_preview STRING, error STRING, overall_status STRING",
+        "result_path STRING, error STRING, overall_status STRING",
     )
-
-
-def _preview(result: DataFrame) -> str:
-    """The first rows of a stored result as a JSON array."""
-    first = result.orderBy("sort_key").limit(PREVIEW_ROWS).drop("sort_key")
-    rows = first.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
-    return "[" + ",".join(row[0] for row in rows) + "]"
+    rows = stack([*results, report.where("coalesce(result_rows, 0) = 0").select("check_name")])
+    whole = rows.join(F.broadcast(report), "check_name").select(*report.columns, "sort_key", "result")
+    return whole.orderBy("check_no", "sort_key")

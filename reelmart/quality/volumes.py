@@ -28,10 +28,17 @@ def freshness_by_metric(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("metric_type").agg(*_size_and_age())
 
 
-def row_thresholds(warehouse: Warehouse, minimums: Mapping[str, int]) -> DataFrame:
-    """Each table's status: 'missing', 'too_few' or 'ok'. Rows are counted in the files themselves."""
+def check_minimums(warehouse: Warehouse, minimums: Mapping[str, int]) -> None:
+    """Refuse negative minimums, and names that no table can have."""
     if negative := [name for name, minimum in minimums.items() if minimum < 0]:
         raise ValueError(f"minimums must not be negative: {', '.join(negative)}")
+    for name in minimums:
+        warehouse.table(name)
+
+
+def row_thresholds(warehouse: Warehouse, minimums: Mapping[str, int]) -> DataFrame:
+    """Each table's status: 'missing', 'too_few' or 'ok'. Rows are counted in the files themselves."""
+    check_minimums(warehouse, minimums)
     stored = [name for name in minimums if name in warehouse]
     counted = concurrently(warehouse.spark, [warehouse[name].count for name in stored])
     counts = dict(zip(stored, counted, strict=True))

@@ -11,7 +11,6 @@ from reelmart.marts.episodes import episode_credits, episode_enriched, series_ak
 from reelmart.marts.matches import movie_matches
 from reelmart.marts.movies import director_credits, movie_credits
 from reelmart.marts.titles import titles_enriched
-from reelmart.quality.profiles import report_profile
 from tests.support import assert_rows, column, staged
 
 
@@ -150,9 +149,3 @@ def test_every_mart_has_one_refresh_time_no_earlier_than_its_sources(odd_warehou
     assert all(len(found) == 1 for found in stamps.values())
     for mart in MARTS.values():
         assert all(max(stamps[source]) <= max(stamps[mart.name]) for source in mart.inputs if source in MARTS)
-
-
-def test_the_diary_profile_names_tags_that_the_cut_merged(odd_warehouse):
-    profile = report_profile("mart_diary_rollup", odd_warehouse)
-    assert [row["tag"][100:] for row in profile["tags_merged_by_the_cut"]] == ["", "1", "2"]
-    assert profile["latest_months"][0]["metric_key"] == "2025-01"

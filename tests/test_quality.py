@@ -1,12 +1,14 @@
 import json
 import shutil
+from collections import Counter
 
 import pytest
 
+from reelmart import examples
 from reelmart.errors import DataProblem
 from reelmart.quality import queries
 from reelmart.quality.audits import stored_key_audit
-from reelmart.quality.suite import PREVIEW_ROWS
+from reelmart.quality.suite import Check, run_checks
 from reelmart.session import small_frame
 from tests.support import assert_matches_sql, assert_rows, column, query, select
 
@@ -28,11 +30,12 @@ CHECK_RESULTS = {
 
 
 def test_the_suite_runs_27_checks_and_keeps_their_results(spark, odd_inputs, odd_warehouse):
-    report = queries.validate_marts(spark, odd_warehouse.root).collect()
-    assert [row.check_no for row in report] == list(range(1, 28))
+    report = queries.validate_marts(spark, odd_warehouse.root, examples.SERIES).collect()
+    assert list(dict.fromkeys(row.check_no for row in report)) == list(range(1, 28))
     assert {(row.status, row.error, row.overall_status) for row in report} == {("ok", None, "ok")}
-    assert all(len(json.loads(row.result_preview)) == min(row.result_rows, PREVIEW_ROWS) for row in report)
-    assert [line["place"] for line in json.loads(report[7].result_preview)] == list(range(1, 11))
+    returned = Counter(row.check_no for row in report if row.result)
+    assert all(returned[row.check_no] == row.result_rows for row in report)
+    assert [json.loads(row.result)["place"] for row in report if row.check_no == 8] == list(range(1, 11))
     for name, sql in CHECK_RESULTS.items():
         columns, expected = query(odd_inputs, sql)
         assert_rows(odd_warehouse.extract(f"check_{name}").read().select(columns), expected)
@@ -44,10 +47,25 @@ def test_the_suite_goes_on_after_errors(spark, odd_warehouse, tmp_path):
     with pytest.warns(DataProblem):
         report = queries.validate_marts(spark, str(damaged))
     assert column(report.where("status = 'error' AND error LIKE '%mart_series_akas'"), "check_no") == [1, 20, 21]
-    assert report.where("status = 'ok'").count() == 24
+    assert len(set(column(report.where("status = 'ok'"), "check_no"))) == 24
     assert set(column(report, "overall_status")) == {"failed"}
 
 
+def test_a_long_result_comes_back_whole_and_an_empty_one_has_a_row(odd_warehouse):
+    checks = [
+        Check("all", "diary", lambda diary: diary.orderBy("diary_id")),
+        Check("none", "diary", lambda diary: diary.limit(0)),
+    ]
+    *entries, empty = column(run_checks(odd_warehouse, checks), "result")
+    assert [json.loads(entry)["diary_id"] for entry in entries] == sorted(column(odd_warehouse["diary"], "diary_id"))
+    assert len(entries) > 100 and empty is None
+
+
+@pytest.mark.filterwarnings("error::reelmart.errors.DataProblem")
+def test_a_healthy_warehouse_meets_the_default_thresholds(spark, odd_warehouse):
+    assert set(column(queries.validate_row_thresholds(spark, odd_warehouse.root), "status")) == {"ok"}
+
+
 def test_freshness(spark, odd_inputs):
     found = queries.mart_freshness(spark, odd_inputs)
     sizes = """
@@ -69,7 +87,8 @@ def test_thresholds_are_inclusive_and_a_miss_is_signalled(spark, odd_inputs, odd
 
 
 @pytest.mark.parametrize("minimums", [{"basics": -1}, {"basics; drop": 1}])
-def test_bad_thresholds_are_refused(spark, odd_warehouse, minimums):
+def test_bad_thresholds_are_refused_before_anything_is_built(spark, odd_warehouse, monkeypatch, minimums):
+    monkeypatch.delattr(queries, "stored_warehouse")
     with pytest.raises(ValueError):
         queries.validate_row_thresholds(spark, odd_warehouse.root, minimums=minimums)
 
