@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.network.collaborations import circles, influence, separation
 from reelmart.plans.tables import open_tables
-from reelmart.reports import featured
 
 
 def collaboration_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -17,7 +16,7 @@ def collaboration_influence(spark: SparkSession, location: str, iterations: int
     return influence(open_tables(spark, location)["mart_director_credits"], iterations)
 
 
-def collaboration_distance(spark: SparkSession, location: str, nconst: str = featured.DIRECTOR_ID) -> DataFrame:
+def collaboration_distance(spark: SparkSession, location: str, nconst: str) -> DataFrame:
     """How many shared movies away from one person everyone else is."""
     tables = open_tables(spark, location)
     return separation(tables["basics"], tables["crew"], tables["principals"], nconst)

@@ -1,6 +1,6 @@
 """Reports about movies and the people on them, mostly over ``mart_movie_credits``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from reelmart.functions.labels import ROLES, is_movie, rating_bucket
 from reelmart.functions.measures import share
 from reelmart.functions.text import is_filled, list_has, or_empty
-from reelmart.marts.movies import with_name
+from reelmart.marts.movies import role_credits, with_name
+from reelmart.operators.joins import lookup, stack
 from reelmart.operators.ranking import by, top
 from reelmart.reports.parameters import checked_choice, checked_text
+from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import Tables
 
 NAME_LISTS = tuple(f"{role}_names" for role in ROLES)
 
-# The role as a user asks for it, and the list in which its people stand.
-SEARCH_ROLES = dict(zip(("director", "actor", "cinematographer", "editor", "composer"), NAME_LISTS, strict=True))
+# The role as a user asks for it, and as the mart's lists name it.
+SEARCH_ROLES = dict(zip(("director", "actor", "cinematographer", "editor", "composer"), ROLES, strict=True))
 
 
 def most_voted(credits: DataFrame, limit: int = 10) -> DataFrame:
@@ -54,9 +57,34 @@ def director_pairs(basics: DataFrame, crew: DataFrame, names: DataFrame) -> Data
     return named.select("tconst", "primary_title", "director_nconst", "director_name")
 
 
+def _listed_role(role: str) -> str:
+    return SEARCH_ROLES[checked_choice(role, SEARCH_ROLES, "the role")]
+
+
 def credits_person(role: str, name: str) -> Column:
     """Whether a movie lists the name, whole and in any case, in one of ``SEARCH_ROLES``."""
-    return list_has(SEARCH_ROLES[checked_choice(role, SEARCH_ROLES, "the role")], checked_text(name, "the name"))
+    return list_has(f"{_listed_role(role)}_names", checked_text(name, "the name"))
+
+
+def _titles_of_people(rows_of: Callable[[str], DataFrame], searches: Sequence[tuple[str, str]]) -> DataFrame:
+    """The tconst of every title that a (role, name) search can find, from the staging tables: names come first."""
+
+    def people(role: str, name: str) -> Column:
+        return F.when(list_has("primary_name", checked_text(name, "the name")), _listed_role(role))
+
+    wanted = F.explode(F.array_compact(F.array(*[people(*search) for search in searches])))
+    found = materialize(rows_of("names").select("nconst", wanted.alias("role")).distinct())
+
+    def titles(role: str) -> DataFrame:
+        credits = role_credits(role, rows_of("crew"), rows_of("principals"))
+        return lookup(credits, found.where(F.col("role") == role), "nconst", "left_semi")
+
+    return stack(map(titles, {_listed_role(role) for role, _ in searches}))
+
+
+def credits_with(tables: Tables, searches: Sequence[tuple[str, str]]) -> DataFrame:
+    """As much of ``mart_movie_credits`` as the searches need. Lists of other movies are never built."""
+    return tables.narrowed(lambda rows_of: _titles_of_people(rows_of, searches))["mart_movie_credits"]
 
 
 def by_person(credits: DataFrame, searches: Sequence[tuple[str, str]]) -> DataFrame:
@@ -90,3 +118,29 @@ def watched_by_person(credits: DataFrame, matches: DataFrame, role: str, name: s
         F.coalesce("watches", F.lit(0)).alias("diary_watches"),
         "last_watch_date",
     )
+
+
+def watched_per_person(roles: DataFrame, matches: DataFrame, names: DataFrame) -> DataFrame:
+    """For each person and role with a watched movie: how much of their work the diary saw, and how it rated.
+
+    ``roles`` is the result of ``movie_roles``. Entries are summed up per movie first, so a much-watched movie with
+    a large cast does not multiply them.
+    """
+    ratings = ("diary_rating", "catalog_rating")
+    viewings = matches.groupBy(F.col("matched_tconst").alias("tconst")).agg(
+        F.count("*").alias("watches"),
+        F.max("activity_date").alias("last_watch_date"),
+        *[F.struct(F.sum(rating).alias("sum"), F.count(rating).alias("count")).alias(rating) for rating in ratings],
+    )
+    measures = {
+        "catalog_movies": F.count("*"),
+        "watched_movies": F.count("watches"),
+        "diary_watches": F.sum("watches"),
+        **{f"avg_{rating}": share(F.sum(f"{rating}.sum"), F.sum(f"{rating}.count")) for rating in ratings},
+        "last_watch_date": F.max("last_watch_date"),
+    }
+    people = lookup(roles, viewings, "tconst").groupBy("role", "nconst")
+    watched = people.agg(*[column.alias(name) for name, column in measures.items()]).where("watched_movies > 0")
+    role = F.coalesce(*[F.when(F.col("role") == listed, asked) for asked, listed in SEARCH_ROLES.items()])
+    named = with_name(watched, names, "nconst", "person_name")
+    return named.select(role.alias("role"), "nconst", "person_name", *measures)

@@ -88,7 +88,7 @@ def preset_counts(tables: Tables, mart_names: Sequence[str]) -> DataFrame:
     def counts(mart_name: str) -> DataFrame:
         names = list(PRESETS[mart_name])
         kept = [F.count_if(preset(mart_name, name)).alias(name) for name in names]
-        totals = tables[mart_name].agg(F.lit(mart_name).alias("mart_name"), *kept)
+        totals = tables.outline(mart_name).agg(F.lit(mart_name).alias("mart_name"), *kept)
         return totals.unpivot("mart_name", names, "preset", "row_count")
 
     return stack(map(counts, mart_names))

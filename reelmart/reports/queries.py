@@ -7,17 +7,19 @@ functions of DataFrames. Ranked results carry a ``place`` column and break every
 
 import random
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.exports.csv_files import deliver_csv
+from reelmart.marts.episodes import LOCALISED, ROLLED_UP
+from reelmart.marts.movies import movie_roles
 from reelmart.operators.joins import side_by_side
 from reelmart.plans.tables import open_tables, output_warehouse
 from reelmart.reports import (
     dashboard,
     diary,
     directors,
-    featured,
     matches,
     movies,
     people,
@@ -29,6 +31,7 @@ from reelmart.reports import (
 )
 from reelmart.reports.recommendations import BUCKETS, MIN_VOTES, Taste
 from reelmart.storage.scratch import materialize
+from reelmart.storage.warehouse import Tables
 
 
 def title_rating_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -65,12 +68,12 @@ def top_movies_by_votes(spark: SparkSession, location: str, limit: int = 10) ->
 
 def movie_credit_coverage(spark: SparkSession, location: str) -> DataFrame:
     """How many movies have each role credited, and a rating."""
-    return movies.credit_coverage(open_tables(spark, location)["mart_movie_credits"])
+    return movies.credit_coverage(open_tables(spark, location).outline("mart_movie_credits"))
 
 
 def movie_credit_completeness(spark: SparkSession, location: str) -> DataFrame:
     """Movies split by whether they have a director, a cinematographer, both or neither."""
-    return movies.credit_completeness(open_tables(spark, location)["mart_movie_credits"])
+    return movies.credit_completeness(open_tables(spark, location).outline("mart_movie_credits"))
 
 
 def movie_director_pairs(spark: SparkSession, location: str) -> DataFrame:
@@ -79,20 +82,24 @@ def movie_director_pairs(spark: SparkSession, location: str) -> DataFrame:
     return movies.director_pairs(tables["basics"], tables["crew"], tables["names"])
 
 
-def movies_by_person(
-    spark: SparkSession, location: str, name: str | None = None, role: str = "director"
-) -> DataFrame:
-    """The movies of a person in a role or, without a name, those of the featured people."""
-    searches = featured.PEOPLE if name is None else [(role, name)]
-    return movies.by_person(open_tables(spark, location)["mart_movie_credits"], searches)
+def movies_by_person(spark: SparkSession, location: str, name: str, role: str = "director") -> DataFrame:
+    """The movies of a person in a role."""
+    searches = [(role, name)]
+    return movies.by_person(movies.credits_with(open_tables(spark, location), searches), searches)
 
 
-def person_movies_watched(
-    spark: SparkSession, location: str, name: str = featured.DIRECTOR, role: str = "director"
-) -> DataFrame:
+def person_movies_watched(spark: SparkSession, location: str, name: str, role: str = "director") -> DataFrame:
     """A person's movies as a checklist against the diary."""
     tables = open_tables(spark, location)
-    return movies.watched_by_person(tables["mart_movie_credits"], tables["mart_movie_matches"], role, name)
+    credits = movies.credits_with(tables, [(role, name)])
+    return movies.watched_by_person(credits, tables["mart_movie_matches"], role, name)
+
+
+def diary_by_person(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each film maker's work the diary saw, and how it rated that."""
+    tables = open_tables(spark, location)
+    roles = movie_roles(tables["basics"], tables["crew"], tables["principals"])
+    return movies.watched_per_person(roles, tables["mart_movie_matches"], tables["names"])
 
 
 def recommend_movies(
@@ -121,7 +128,7 @@ def recommendation_pool(
     min_votes: int = MIN_VOTES,
     era: str | None = None,
     start_year: int | None = None,
-    genre: str | None = featured.GENRE,
+    genre: str | None = None,
 ) -> DataFrame:
     """How many movies ``recommend_movies`` has to choose from, per rating bucket."""
     taste = Taste(buckets, min_votes, era, start_year, genre)
@@ -161,6 +168,7 @@ def approx_prolific_people(spark: SparkSession, location: str, min_share: float
 def tv_credit_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Totals of the episode credits beside those of their rollup, to see that the two agree."""
     tables = open_tables(spark, location)
+    tables.keep("mart_episode_credits", ROLLED_UP)
     return side_by_side(
         tv_people.credit_totals(tables["mart_episode_credits"]),
         tv_people.rollup_totals(tables["mart_series_people_rollup"]),
@@ -197,25 +205,22 @@ def people_impact(spark: SparkSession, location: str) -> DataFrame:
     return tv_people.impact_points(open_tables(spark, location)["mart_series_people_rollup"])
 
 
-def series_spotlight_people(
-    spark: SparkSession, location: str, series_title: str = featured.SERIES, limit: int = 20
-) -> DataFrame:
+def series_spotlight_people(spark: SparkSession, location: str, series_title: str, limit: int = 20) -> DataFrame:
     """One series' main contributors and its credit totals."""
-    tables = open_tables(spark, location)
+    tables = open_tables(spark, location).narrowed(partial(tv_episodes.series_and_episodes, series_title=series_title))
+    tables.keep("mart_episode_credits", ROLLED_UP)
     credits, rollup = tables["mart_episode_credits"], tables["mart_series_people_rollup"]
     return tv_people.spotlight(credits, rollup, series_title, limit)
 
 
-def series_spotlight_episodes(
-    spark: SparkSession, location: str, series_title: str = featured.SERIES, limit: int = 20
-) -> DataFrame:
+def series_spotlight_episodes(spark: SparkSession, location: str, series_title: str, limit: int = 20) -> DataFrame:
     """One series' most voted episodes and their reach abroad."""
     return tv_episodes.spotlight(open_tables(spark, location)["mart_episode_enriched"], series_title, limit)
 
 
 def episode_coverage(spark: SparkSession, location: str) -> DataFrame:
     """How well episodes are rated and localised, from both episode marts."""
-    tables = open_tables(spark, location)
+    tables = _with_episodes_kept(spark, location, "average_rating", "episode_aka_count")
     return side_by_side(
         tv_episodes.episode_totals(tables["mart_episode_enriched"]),
         tv_episodes.locale_totals(tables["mart_series_akas"]),
@@ -232,14 +237,19 @@ def season_trends(spark: SparkSession, location: str) -> DataFrame:
     return tv_episodes.season_trends(open_tables(spark, location)["mart_episode_enriched"])
 
 
+def episodes_per_series(spark: SparkSession, location: str) -> DataFrame:
+    """How many episodes each series has, numbered seasons or not."""
+    return tv_episodes.episodes_per_series(open_tables(spark, location)["mart_episode_enriched"])
+
+
 def aka_volume_by_locale(spark: SparkSession, location: str) -> DataFrame:
     """Regions and languages, ranked by their number of episode titles."""
-    return tv_episodes.ranked_locales(open_tables(spark, location)["mart_series_akas"])
+    return tv_episodes.ranked_locales(_with_episodes_kept(spark, location)["mart_series_akas"])
 
 
 def series_localisation_breadth(spark: SparkSession, location: str) -> DataFrame:
     """The number of regions and languages that each series reaches."""
-    return tv_episodes.localisation_breadth(open_tables(spark, location)["mart_series_akas"])
+    return tv_episodes.localisation_breadth(_with_episodes_kept(spark, location)["mart_series_akas"])
 
 
 def diary_overview(spark: SparkSession, location: str) -> DataFrame:
@@ -247,14 +257,12 @@ def diary_overview(spark: SparkSession, location: str) -> DataFrame:
     return diary.overview(open_tables(spark, location)["mart_diary_rollup"])
 
 
-def diary_year_overview(spark: SparkSession, location: str, year: int = featured.VIEWING_YEAR) -> DataFrame:
+def diary_year_overview(spark: SparkSession, location: str, year: int) -> DataFrame:
     """One year of viewing in one row."""
     return diary.year_overview(open_tables(spark, location)["diary"], year)
 
 
-def diary_monthly(
-    spark: SparkSession, location: str, year: int | None = featured.VIEWING_YEAR, limit: int = 20
-) -> DataFrame:
+def diary_monthly(spark: SparkSession, location: str, year: int | None = None, limit: int = 20) -> DataFrame:
     """Viewing month by month, newest first."""
     return diary.monthly(open_tables(spark, location)["mart_diary_rollup"], year, limit)
 
@@ -279,22 +287,14 @@ def diary_top_film_years(
 
 
 def diary_recent_entries(
-    spark: SparkSession,
-    location: str,
-    year: int | None = featured.VIEWING_YEAR,
-    film_year: int | None = featured.RELEASE_YEAR,
-    limit: int = 20,
+    spark: SparkSession, location: str, year: int | None = None, film_year: int | None = None, limit: int = 20
 ) -> DataFrame:
-    """The latest entries of a viewing year for films of a release year; None lifts either filter."""
+    """The latest entries, optionally of one viewing year and for films of one release year."""
     return diary.recent_entries(open_tables(spark, location)["diary"], year, film_year, limit)
 
 
 def diary_movie_entries(
-    spark: SparkSession,
-    location: str,
-    title: str = featured.FILM,
-    film_year: int | None = None,
-    csv_folder: str | None = None,
+    spark: SparkSession, location: str, title: str, film_year: int | None = None, csv_folder: str | None = None
 ) -> DataFrame:
     """Every entry for one title, also delivered as CSV."""
     return deliver_csv(diary.movie_entries(open_tables(spark, location)["diary"], title, film_year), csv_folder)
@@ -378,9 +378,7 @@ def recent_matches(
     return matches.recent(open_tables(spark, location)["mart_movie_matches"], film_year, limit)
 
 
-def film_year_entries(
-    spark: SparkSession, location: str, film_year: int = featured.RELEASE_YEAR, csv_folder: str | None = None
-) -> DataFrame:
+def film_year_entries(spark: SparkSession, location: str, film_year: int, csv_folder: str | None = None) -> DataFrame:
     """Every entry for films of one release year with its match, also delivered as CSV."""
     tables = open_tables(spark, location)
     found = matches.film_year_entries(tables["diary"], tables["mart_movie_matches"], film_year)
@@ -406,7 +404,9 @@ def film_filter_presets(spark: SparkSession, location: str) -> DataFrame:
 
 def tv_filter_presets(spark: SparkSession, location: str) -> DataFrame:
     """How many rows each saved filter of the TV marts keeps."""
-    return presets.preset_counts(open_tables(spark, location), list(presets.TV_PRESETS))
+    tables = _with_episodes_kept(spark, location, "average_rating", "num_votes", "episode_aka_count")
+    tables.keep("mart_episode_credits", (*ROLLED_UP, "job"))
+    return presets.preset_counts(tables, list(presets.TV_PRESETS))
 
 
 def filter_mart(spark: SparkSession, location: str, mart: str, preset: str) -> DataFrame:
@@ -421,6 +421,13 @@ def starter_dashboard_extracts(spark: SparkSession, location: str, warehouse: st
     return dashboard.write_starter_extracts(tables, output_warehouse(tables, warehouse))
 
 
+def _with_episodes_kept(spark: SparkSession, location: str, *further_columns: str) -> Tables:
+    """The tables, for a question about the localisation mart, which reads the episodes several times."""
+    tables = open_tables(spark, location)
+    tables.keep("mart_episode_enriched", (*LOCALISED, *further_columns))
+    return tables
+
+
 def _or_random(seed: int | None) -> int:
     """A missing seed is drawn once, here, so that a retried task still picks the same rows."""
     return random.getrandbits(62) if seed is None else seed

@@ -1,10 +1,12 @@
 """Reports over ``mart_episode_enriched`` and ``mart_series_akas``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import rounded, share, total
-from reelmart.operators.joins import with_group_total
+from reelmart.operators.joins import lookup, with_group_total
 from reelmart.operators.ranking import by, number_rows, top
 from reelmart.storage.scratch import materialize
 
@@ -26,6 +28,18 @@ def of_series(series_title: str) -> Column:
     return F.lower("series_title") == F.lower(F.lit(series_title))
 
 
+def series_and_episodes(rows_of: Callable[[str], DataFrame], series_title: str) -> DataFrame:
+    """The tconst of every title of this name and of all their episodes, from the staging tables."""
+    named = rows_of("basics").withColumnRenamed("primary_title", "series_title").where(of_series(series_title))
+    parents = materialize(named.select(F.col("tconst").alias("parent_tconst")).distinct())
+    return lookup(rows_of("episodes"), parents, "parent_tconst", "left_semi").select("tconst").union(parents)
+
+
+def episodes_per_series(episodes: DataFrame) -> DataFrame:
+    """The number of episodes under each series title, in whatever season or none."""
+    return episodes.where("series_title IS NOT NULL").groupBy("series_title").agg(F.count("*").alias("episodes"))
+
+
 def episode_totals(episodes: DataFrame) -> DataFrame:
     """One row: how many episodes are rated, how well, and their number of alternative titles."""
     return episodes.agg(

@@ -11,21 +11,21 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from reelmart.reports import featured
+from reelmart import examples
 from reelmart.sources.layouts import LAYOUTS
 
 MISSING = [None, "\\N", ""]
 TITLES = [f"tt{number}" for number in range(1, 61)] + [" tt1", "TT2", *MISSING]
-PEOPLE = [f"nm{number}" for number in range(1, 25)] + [featured.DIRECTOR_ID, " nm1", "none", *MISSING]
+PEOPLE = [f"nm{number}" for number in range(1, 25)] + [examples.DIRECTOR_ID, " nm1", "none", *MISSING]
 NUMBERS = ["1", "2", "3", "01", " 2 ", "\u20033\xa0", "0", "-1", "+1", "1.0", "2147483648", "٣", *MISSING]
 YEARS = ["1999"] * 8 + ["1998", "2000", "1949", "1950", "1980", "2010", "2020", "0", "2147483647", "19x9", *MISSING]
 FILMS = [
-    *[featured.FILM, featured.FILM.upper(), f" {featured.FILM} ", featured.SERIES, featured.SERIES.upper()],
+    *[examples.FILM, examples.FILM.upper(), f" {examples.FILM} ", examples.SERIES, examples.SERIES.upper()],
     *["Éclair", "ÉCLAIR", "Eclair", '"Unclosed', "a, b", "It", "I", "𝔘p", "ﬃ", "long " * 900, *MISSING],
 ]
 NAMES = [
-    *(name for _, name in featured.PEOPLE),
-    *[featured.DIRECTOR.upper(), f"{featured.DIRECTOR} Jr.", f"\u2003{featured.DIRECTOR}, Jr."],
+    *(name for _, name in examples.PEOPLE),
+    *[examples.DIRECTOR.upper(), f"{examples.DIRECTOR} Jr.", f"\u2003{examples.DIRECTOR}, Jr."],
     *["Ann", "ann", "Ann ", "Zoë", "𝔘ma", "ﬃon", *MISSING],
 ]
 GENRES = ["Sci-Fi", "Drama, sci fi", "fi,SCI", "SciFi", "Sci-Fiction", "Drama", *MISSING]
@@ -55,7 +55,7 @@ def _choices(draw: random.Random) -> dict[str, list]:
         "primary_title": FILMS,
         "original_title": FILMS,
         "title": FILMS,
-        "film_name": [*FILMS, "Eclairs", "Éclat", "Xy", "Up", "two\nlines", featured.FILM[:-1]],
+        "film_name": [*FILMS, "Eclairs", "Éclat", "Xy", "Up", "two\nlines", examples.FILM[:-1]],
         "primary_name": NAMES,
         "is_adult": ["0"] * 12 + ["1", " -2 ", "+0", "9" * 30, "no", *MISSING],
         "start_year": YEARS,
@@ -114,8 +114,8 @@ def write_odd_inputs(folder: Path, seed: int = 7) -> None:
     choices = _choices(draw)
     sizes = {"names": 45, "akas": 400, "principals": 900, "diary": 500}
     first_rows = {
-        "basics": [("tt1", "tvSeries", featured.SERIES), ("tt2", "tvMiniSeries", featured.SERIES.upper())],
-        "names": [(featured.DIRECTOR_ID, featured.DIRECTOR)],
+        "basics": [("tt1", "tvSeries", examples.SERIES), ("tt2", "tvMiniSeries", examples.SERIES.upper())],
+        "names": [(examples.DIRECTOR_ID, examples.DIRECTOR)],
     }
 
     def write(name: str, rows: list[dict], types: dict[str, pa.DataType]) -> None:
@@ -132,8 +132,8 @@ def write_odd_inputs(folder: Path, seed: int = 7) -> None:
         arrival = {"line_no": pa.int64()} | ({} if table == "diary" else {"dump_date": pa.date32()})
         write(layout.raw_table, rows, arrival | dict.fromkeys(layout.cells, pa.string()))
 
-    lines = [
-        {"line_no": 2 * number, "file_name": name, "line_text": text}
-        for number, (name, text) in enumerate(_drop_folder(draw, choices))
-    ]
-    write("tsv_lines", lines, {"line_no": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})
+    first, again = _drop_folder(draw, choices), _drop_folder(draw, choices)
+    later = [line for line in again if line[0] not in ("title.basics.z.tsv", "title.basics.tsv")]
+    for table, delivery in {"tsv_lines": first, "tsv_lines_later": [*later, ("Title.Basics.tsv", "tconst")]}.items():
+        lines = [{"line_no": 2 * n, "file_name": name, "line_text": text} for n, (name, text) in enumerate(delivery)]
+        write(table, lines, {"line_no": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})

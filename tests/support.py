@@ -66,6 +66,13 @@ def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
     assert_rows(actual, rows)
 
 
+def assert_types_match_sql(actual: DataFrame, folder: str, sql: str) -> None:
+    in_spark = {"varchar": "string", "integer": "int", "hugeint": "bigint"}
+    with connect(folder) as connection:
+        stated = [row[1].lower() for row in connection.execute(f"DESCRIBE {standalone_sql(sql)}").fetchall()]
+    assert [data_type for _, data_type in actual.dtypes] == [in_spark.get(name, name) for name in stated]
+
+
 def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in rows.collect()]
 

@@ -5,10 +5,11 @@ import re
 
 import pytest
 
-from reelmart.cli import JOBS
+from reelmart import cli, examples
 from reelmart.definitions import definition_of
-from tests.support import assert_matches_sql, supplied
+from tests.support import assert_matches_sql, assert_types_match_sql, supplied
 
+JOBS = {name: getattr(examples, name, job) for name, job in cli.JOBS.items()}
 DEFINED = [name for name in JOBS if definition_of(name)]
 READ_A_WAREHOUSE = [
     name
@@ -22,6 +23,7 @@ def test_on_supplied_tables(spark, capsys, name):
     folder = supplied("sf0.01")
     result = JOBS[name](spark, folder)
     assert_matches_sql(result, folder, definition_of(name))
+    assert_types_match_sql(result, folder, definition_of(name))
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 

@@ -2,9 +2,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelmart import examples
 from reelmart.network import queries
 from reelmart.operators.graph import connected_components, hops_through_groups, page_rank
-from reelmart.reports import featured
 from reelmart.session import small_frame
 from tests.support import assert_rows, select
 
@@ -51,9 +51,9 @@ def test_influence(spark, any_inputs, links):
 
 def test_distance(spark, any_inputs):
     credits = select(any_inputs, "SELECT nconst, tconst FROM movie_people WHERE nconst <> ''")
-    steps = hops_from(featured.DIRECTOR_ID, weights_of([(person, (movie,), 1) for person, movie in credits]))
+    steps = hops_from(examples.DIRECTOR_ID, weights_of([(person, (movie,), 1) for person, movie in credits]))
     expected = [(node, count // 2) for node, count in steps.items() if isinstance(node, str)]
-    assert_rows(queries.collaboration_distance(spark, any_inputs), expected)
+    assert_rows(examples.collaboration_distance(spark, any_inputs), expected)
 
 
 def test_a_long_chain_a_star_and_a_pair_are_three_components(spark):

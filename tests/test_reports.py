@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from reelmart.reports import featured, queries
+from reelmart import examples
+from reelmart.reports import queries
 from reelmart.reports.dashboard import STARTER_SEARCHES
 from reelmart.reports.diary import top_film_entries
 from reelmart.reports.people import prolific_people
@@ -121,7 +122,7 @@ def test_parameters_take_effect(spark, odd_inputs, odd_warehouse, report, parame
 
 def test_an_unknown_series_gives_no_rows(spark, odd_warehouse):
     for report in (queries.series_spotlight_people, queries.series_spotlight_episodes):
-        assert report(spark, odd_warehouse.root, f" {featured.SERIES}").count() == 0
+        assert report(spark, odd_warehouse.root, f" {examples.SERIES}").count() == 0
 
 
 def test_the_top_film_may_lack_a_year_but_not_a_name(spark):
