@@ -1,6 +1,7 @@
-"""Finding benchmark items in documents, verbatim or lightly edited. Documents are never shuffled."""
+"""Finding benchmark items in documents, verbatim or lightly edited."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,30 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.batches import Sequences, hash_words, map_texts, offsets_of
 from reelmart.llm.edit_search import EditIndex
+from reelmart.operators.joins import lookup, stack
+from reelmart.storage.scratch import materialize
 
 # However short an item is, its table entries take about as much room as so many characters.
 _CHARS_PER_ENTRY = 200
 
 
+@dataclass(frozen=True)
+class EditSearch:
+    """A text holds an item if editing at most ``max_edit_share`` of the item's words gives a stretch of the text.
+
+    An edit inserts, deletes or replaces a word; case and punctuation do not count. See ``EditIndex`` for
+    ``target_recall``. The benchmark is measured, and indexed in blocks of about ``block_chars`` characters.
+    """
+
+    max_edit_share: float = 0.2
+    target_recall: float = 0.95
+    block_chars: int = 20_000_000
+
+    def __post_init__(self):
+        if not 0 <= self.max_edit_share < 0.5 or not 0 < self.target_recall < 1:
+            raise ValueError("max_edit_share must be from 0 to below 0.5, and target_recall between 0 and 1")
+
+
 def comparable_words(texts: pa.Array) -> Sequences:
     """The words between white space, lower-cased and without anything but letters and digits."""
 
@@ -24,47 +44,57 @@ def comparable_words(texts: pa.Array) -> Sequences:
     return hash_words(pc.utf8_split_whitespace(texts), clean)
 
 
-def _matches(text: str, block: DataFrame, max_edit_share: float, target_recall: float) -> Column:
-    ids, texts = (column.combine_chunks() for column in block.toArrow().columns)
-    index = EditIndex(comparable_words(texts), max_edit_share, target_recall)
+def _matches(block: DataFrame, search: EditSearch) -> Column:
+    """The block's items that the column ``text`` holds. The block's index travels with the tasks."""
+    ids, texts = (column.combine_chunks() for column in block.distinct().toArrow().columns)
+    index = EditIndex(comparable_words(texts), search.max_edit_share, search.target_recall)
 
-    def search(batch: pa.Array) -> pa.Array:
+    def search_slice(batch: pa.Array) -> pa.Array:
         rows, found, edits = np.array(index.search(comparable_words(batch)), np.int32).reshape(-1, 3).T
         matches = pa.StructArray.from_arrays([ids.take(found), edits], ["item_id", "edits"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(batch))), matches)
 
-    return map_texts(text, search, f"ARRAY<STRUCT<item_id: {block.dtypes[0][1]}, edits: INT>>")
+    return map_texts("text", search_slice, f"ARRAY<STRUCT<item_id: {block.dtypes[0][1]}, edits: INT>>")
 
 
-def benchmark_matches(
-    benchmark: DataFrame,
-    text: str = "text",
-    max_edit_share: float = 0.2,
-    target_recall: float = 0.95,
-    block_chars: int = 10_000_000,
-) -> Column:
-    """For a text column, the items of ``benchmark`` (item_id, text) that it holds, as structs of item_id and edits.
-
-    A text holds an item if inserting, deleting or replacing at most ``max_edit_share`` of the item's words turns it
-    into a stretch of the text; case and punctuation do not count. See ``EditIndex`` for ``target_recall``. Texts
-    of any length are searched whole. Null and wordless texts and items match nothing, and a repeated item is
-    reported once. The benchmark is indexed and broadcast in blocks of about ``block_chars`` characters.
-    """
-    if not 0 <= max_edit_share < 0.5 or not 0 < target_recall < 1:
-        raise ValueError("max_edit_share must be from 0 to below 0.5, and target_recall between 0 and 1")
+def _blocks(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text") + _CHARS_PER_ENTRY)).first()[0] or 1
     count = math.ceil(chars / block_chars)
-    blocks = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
-    found = [_matches(text, block.distinct(), max_edit_share, target_recall) for block in blocks]
-    return F.sort_array(F.concat(*found))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
 
+def _rows_with_matches(docs: DataFrame, benchmark: DataFrame, search: EditSearch, text: str) -> DataFrame:
+    """Each whole ``row`` of the documents beside its ``matches``.
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Add ``matches``, as ``benchmark_matches`` defines them and with its options."""
-    return docs.withColumn("matches", benchmark_matches(benchmark, **options))
+    A benchmark of one block needs no shuffle. Several blocks get a pass each, so that a task never holds more than
+    one index; only their hits are stored, and are then joined to the rows by a digest of the text.
+    """
+    rows = docs.select(F.col(text).alias("text"), F.struct("*").alias("row"))
+    blocks = _blocks(benchmark, search.block_chars)
+    if len(blocks) == 1:
+        return rows.select("row", _matches(blocks[0], search).alias("matches"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    hits = stack(materialize(rows.select("digest", F.explode(_matches(block, search)))) for block in blocks)
+    found = hits.toDF("digest", "match").groupBy("digest").agg(F.collect_set("match").alias("matches"))
+    return lookup(rows, found, "digest").select("row", F.coalesce("matches", F.array()).alias("matches"))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: EditSearch = EditSearch(), text: str = "text"
+) -> DataFrame:
+    """Add ``matches``: the items of ``benchmark`` (item_id, text) in each text, as structs of item_id and edits.
+
+    Texts of any length are searched whole. Null and wordless texts and items match nothing, and a repeated item is
+    reported once. An empty benchmark contaminates no document.
+    """
+    found = _rows_with_matches(docs, benchmark, search, text)
+    row = F.col("row").withField("matches", F.sort_array(F.array_distinct("matches")))
+    return found.select(row.alias("row")).select("row.*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows without ``benchmark_matches``, unchanged. Those with null or empty texts stay."""
-    return docs.where(F.size(benchmark_matches(benchmark, **options)) == 0)
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, search: EditSearch = EditSearch(), text: str = "text"
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, unchanged. Those with null or empty texts stay."""
+    return _rows_with_matches(docs, benchmark, search, text).where("size(matches) = 0").select("row.*")

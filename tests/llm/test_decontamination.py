@@ -6,11 +6,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmart.llm import queries
-from reelmart.llm.decontamination import comparable_words, decontaminate, find_contamination
+from reelmart.llm.decontamination import EditSearch, comparable_words, decontaminate, find_contamination
 from reelmart.llm.edit_search import EditIndex, substring_distance
 from reelmart.session import small_frame
 from tests.llm.support import DOCS, made_up_words, planned, supplied_rows
-from tests.support import assert_rows, supplied
+from tests.support import assert_rows, ordered, supplied
 
 ITEMS = "item_id STRING, text STRING"
 
@@ -58,7 +58,8 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark):
         quoted = [f"{item['item_id']}:0" for item in items if item["text"] in doc["text"]]
         expected.append((doc["doc_id"], bool(quoted), len(quoted), ",".join(quoted)))
     result = queries.benchmark_leaks(spark, supplied("sf0.01"))
-    assert any(row[1] for row in expected) and "Exchange" not in planned(result)
+    assert any(row[1] for row in expected)
+    assert planned(result).count("in_slices(") == 1 and "Exchange" not in planned(result)
     assert_rows(result, expected)
 
 
@@ -78,9 +79,9 @@ def test_odd_rows(spark, block_chars):
         ("the " * 300_000 + question.replace("old", "new") + f" {other}", [(None, 0), ("q", 1)]),
     ]
     docs = small_frame(spark, [(None, text, "mine") for text, _ in cases], f"{DOCS}, matches STRING").coalesce(1)
-    found = find_contamination(docs, benchmark, block_chars=block_chars).collect()
-    assert [(row.text, list(map(tuple, row.matches))) for row in found] == cases
-    clean = decontaminate(docs, benchmark, block_chars=block_chars)
+    found = find_contamination(docs, benchmark, EditSearch(block_chars=block_chars)).collect()
+    assert ordered((row.text, list(map(tuple, row.matches))) for row in found) == ordered(cases)
+    clean = decontaminate(docs, benchmark, EditSearch(block_chars=block_chars))
     assert_rows(clean, [(None, text, "mine") for text, matches in cases if not matches])
 
 
