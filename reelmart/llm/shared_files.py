@@ -1,7 +1,8 @@
 """Files that tasks read and write themselves, in storage that all executors share.
 
 A task writes under a name that no other attempt uses and reports that name as a row. Only the rows of the
-attempt that Spark accepts reach the manifest, so files left by lost executors are never read.
+attempt that Spark accepts reach the manifest, so files left by lost executors are never read. Tasks reach
+the files through PyArrow, so these must lie on a mounted disk, HDFS, S3 or GCS.
 """
 
 import io
@@ -14,10 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system spelt out, as tasks need it: to them a bare path is on their own disk."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def as_uri(path: str) -> str:
+    return quote(path, safe=":/@")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("/"):
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return fs.FileSystem.from_uri(as_uri(path.replace("s3a://", "s3://", 1)))
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -68,7 +68,7 @@ class RandomnessModel:
 def train(samples: DataFrame, smoothing: float = 0.02) -> RandomnessModel:
     """Fit both chains to rows of ``sample`` and ``is_random``; rows with a null or an empty sample are ignored.
 
-    Only the transition counts reach the driver. Each chain is mixed with a ``smoothing`` share of the uniform
+    Only the transition counts are collected. Each chain is mixed with a ``smoothing`` share of the uniform
     one, which bounds what a single unseen transition can contribute.
     """
     usable = samples.where("sample <> '' AND is_random IS NOT NULL")

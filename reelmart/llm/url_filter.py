@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.batches import map_texts
 from reelmart.llm.digest_array import DigestArray, digests_of, write_array
 from reelmart.llm.frames import with_fields
-from reelmart.llm.shared_files import create_file, read_manifest, write_manifest
+from reelmart.llm.shared_files import as_uri, create_file, qualified, read_manifest, write_manifest
 
 VERDICTS = ("allow", "block")
 
@@ -35,6 +35,7 @@ def write_rule_index(rules: DataFrame, folder: str, rules_per_shard: int = 1_000
     A null or empty path fits every path; any other is given a leading slash if it lacks one. Rules without a host
     or a valid verdict are ignored. Where a rule is repeated with both verdicts, it blocks.
     """
+    folder = qualified(rules.sparkSession, folder)
     path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
     entries = (
         rules.where(F.col("verdict").isin(*VERDICTS) & F.col("host").rlike("^[^/]+$"))
@@ -80,7 +81,7 @@ class RuleIndex:
         if sum(shard.bytes for shard in shards) > max_bytes:
             raise ValueError(f"the index in {folder} needs more than {max_bytes} bytes on every executor")
         for shard in shards:
-            spark.sparkContext.addFile(shard.path)
+            spark.sparkContext.addFile(as_uri(shard.path))
         return RuleIndex(
             tuple((shard.path.rpartition("/")[2], shard.lowest, shard.highest) for shard in shards),
             max((shard.max_labels for shard in shards), default=0),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.frames import join_measured
-from reelmart.llm.shared_files import create_file, write_manifest
+from reelmart.llm.shared_files import create_file, qualified, write_manifest
 from reelmart.llm.warc_records import format_record, payload_digest, target_uri
 
 _ARCHIVE, _INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -61,6 +61,7 @@ def write_packages(
     is a response and the others revisit it. Rows that repeat that id are responses too, and so are rows without an
     id. A null or empty URL is written as ``about:blank``. Other columns are ignored.
     """
+    folder = qualified(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
