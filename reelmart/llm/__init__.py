@@ -1,8 +1,8 @@
 """Operators that prepare text and web pages for training language models.
 
 Each module holds one operator as functions of DataFrames; ``queries`` applies them to a folder of tables.
-Unless its docstring says otherwise, an operator returns every input row, repeated ones too, with its result
-columns added. Other columns pass through, and one that has the name of a result column is replaced.
+An operator that adds columns returns every input row, repeated ones too, and none for an empty table. Other
+columns pass through with their nulls, and one that has the name of an added column is replaced.
 """
 
 import sys

@@ -87,6 +87,7 @@ def find_contamination(
 
     Texts of any length are searched whole. Null and wordless texts and items match nothing, and a repeated item is
     reported once. An empty benchmark contaminates no document.
+    Repeated rows all stay, an empty table stays empty, and a column of that name is replaced.
     """
     found = _rows_with_matches(docs, benchmark, search, text)
     row = F.col("row").withField("matches", F.sort_array(F.array_distinct("matches")))

@@ -68,7 +68,8 @@ def extract(pages: DataFrame, model: ContentModel, html: str = "html") -> DataFr
 
     The whole html is read, however long, deep or malformed. Character references are decoded, white space in a
     block becomes one space, and blocks are joined by line breaks. A null or empty page, or one without main
-    content, has the empty text.
+    content, has the empty text. A text with even odds is left out.
+    Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
     """
 
     def extract_slice(batch: pa.Array) -> pa.Array:

@@ -116,10 +116,13 @@ def language_of(text: Column | str, model: LanguageModel, min_margin: float = 0.
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", **options) -> DataFrame:
-    """Add the fields of ``language_of`` as columns. Nothing is shuffled."""
+    """Add the fields of ``language_of`` as columns. Nothing is shuffled.
+
+    Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
+    """
     return with_fields(docs, language_of(text, model, **options))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", **options) -> DataFrame:
-    """The rows that ``language_of`` does not reject, unchanged."""
+    """The rows that ``language_of`` does not reject, repeated ones too, with all their columns unchanged."""
     return docs.where(language_of(text, model, **options)["kept"])

@@ -177,7 +177,8 @@ def near_duplicate_groups(
     The component is the lowest id that can be reached over links, and only that id is kept. Words are split at
     ASCII white space, with A-Z lower-cased, and texts of any length are read whole. A text with too few words is
     one shingle. A null or wordless text is linked with nothing. So is a row without an id, which is kept and has
-    no component. Rows that share an id count as one document and get the same verdict.
+    no component. Rows that share an id count as one document and get the same verdict. A pair exactly at the
+    threshold is linked. An empty table stays empty.
     """
     texts = docs.select(_node(doc_id), F.col(text).alias("text"))
     sketches = _with_first_copy(_sketches(texts, minhash))

@@ -75,6 +75,7 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer, text: str = "text", verif
     the SentencePiece library encodes every text too, and ``parity`` says that its ids are the same; this
     doubles the cost. Under a unigram model the two may choose differently between cuts whose scores tie in single
     precision. A null text counts as empty and has no tokens.
+    Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
     """
     flags = ["round_trip", "parity"] if verify else ["round_trip"]
 

@@ -107,7 +107,9 @@ def write_ledger(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",),
     """Store and return, for each input row, the columns in ``keep``, the measurements and ``failure_bits``.
 
     Words are split at ASCII white space, and only lines with a word count. A null text counts as empty: all
-    its measurements are 0 and it fails ``too_few_words``. Texts of any length are measured whole.
+    its measurements are 0 and it fails ``too_few_words``. Texts of any length are measured whole. A
+    measurement exactly at a rule's limit passes. Repeated rows all stay, an empty table gives an empty ledger, and
+    a kept column with the name of a measurement is replaced.
     """
     measured = with_fields(docs.select(*dict.fromkeys([*keep, text])), _measurements(F.coalesce(text, F.lit(""))))
     bits = sum(F.expr(failed).cast("long") * rule_mask([name]) for name, failed in RULES.items())

@@ -86,7 +86,10 @@ def secret_spans(
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
-    """Add ``secrets``, the ``secret_spans`` of each whole text."""
+    """Add ``secrets``, the ``secret_spans`` of each whole text, however long.
+
+    Repeated rows all stay, an empty table stays empty, and a column of that name is replaced.
+    """
     return docs.withColumn("secrets", secret_spans(F.col(text), model))
 
 

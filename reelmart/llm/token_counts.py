@@ -71,7 +71,7 @@ def document_lengths(files: DataFrame, separator: int, dtype: str = "<u2", block
     ignored, as are rows with a null, repeated rows and empty files. Blocks are searched independently, and a
     prefix scan over their summaries joins up documents that span any number of them. The separator is not
     counted, so two in a row enclose a document of no tokens. Tokens after the last separator are a document that
-    is not terminated. A file that ends within a token fails the job.
+    is not terminated. A file that ends within a token fails the job. Without files there are no rows.
     """
     limits = np.iinfo(dtype)
     if not limits.min <= separator <= limits.max:

@@ -120,6 +120,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: st
     to ``?`` or ``#``. A rule fits its host and all subdomains if the path starts with its own. The longest rule
     wins, and of equally long ones that with the longer host. A null URL, or one without ``://``, has an empty
     host and path and no rule. URLs may be of any length.
+    Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
     """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})

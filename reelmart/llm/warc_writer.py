@@ -59,7 +59,8 @@ def write_packages(
 
     The payload is the whole html in UTF-8, null being empty. Of equal payloads, the one with the smallest page_id
     is a response and the others revisit it. Rows that repeat that id are responses too, and so are rows without an
-    id. A null or empty URL is written as ``about:blank``. Other columns are ignored.
+    id. A null or empty URL is written as ``about:blank``. Other columns are ignored, and an empty table gives no
+    package. A page of any length is one record, even if that overfills its package.
     """
     folder = qualified(pages.sparkSession, folder)
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
