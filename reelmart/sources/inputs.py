@@ -88,12 +88,16 @@ class Inputs:
         delivered = DeliveredTsv(self.spark, self._required(patterns))
         return delivered.counted() if counted else delivered.checked()
 
+    def refuse_files_beside(self, source: str, patterns: Sequence[str]) -> None:
+        """Fail, naming the delivered files that a job would pass over by reading another source."""
+        if beside := find_files(self._folder, patterns):
+            advice = f"it lies beside {source}; load it from a folder of its own"
+            raise UnreadableFilesError(dict.fromkeys(beside, advice))
+
     def _sole_archive(self, name: str, patterns: Sequence[str]) -> str:
         if not self.is_archived(name):
             raise MissingInputError(f"{self._folder.path} holds no archive {name}.parquet")
-        if beside := find_files(self._folder, patterns):
-            advice = f"it lies beside the archive {name}.parquet; load it from a folder of its own"
-            raise UnreadableFilesError(dict.fromkeys(beside, advice))
+        self.refuse_files_beside(f"the archive {name}.parquet", patterns)
         return f"{self._folder.path}/{name}.parquet"
 
     def _required(self, patterns: Sequence[str]) -> dict[str, FileInfo]:

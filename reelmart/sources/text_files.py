@@ -2,6 +2,7 @@
 
 import logging
 import re
+from codecs import BOM_UTF8
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from os.path import commonprefix
@@ -66,7 +67,7 @@ def first_lines(spark: SparkSession, files: Mapping[str, FileInfo]) -> tuple[dic
             return
         if file.hidden:
             unreadable[name] = "Spark does not read a file whose name starts with _ or a dot; rename it"
-        elif not start or len(start) > MAX_HEADER_BYTES:
+        elif start in (b"", BOM_UTF8) or len(start) > MAX_HEADER_BYTES:
             unreadable[name] = "the file has no header"
         else:
             lines[name] = _FIRST_LINE.match(start + b"\n")[0][: len(start)].decode("utf-8-sig", "replace")

@@ -44,10 +44,12 @@ def _run(
     warehouse: Warehouse,
     interval: str | None,
 ) -> None:
-    if Folder(warehouse.spark, inputs).has(sources[0].layout.raw_table):
+    folder, landing_area = Inputs(warehouse.spark, inputs), sources[0].layout.raw_table
+    if Folder(warehouse.spark, inputs).has(landing_area):
+        folder.refuse_files_beside(f"the landing folder {landing_area}", drop_folder.file_patterns(sources))
         await_all(job(Landing(inputs, warehouse, interval)))
     else:
-        archives = {source.table: Inputs(warehouse.spark, inputs).archive(source.table) for source in sources}
+        archives = {source.table: folder.archive(source.table) for source in sources}
         backfill(name, archives, warehouse, job, BACKFILL_BATCHES)
 
 

@@ -25,7 +25,7 @@ def require_sole_writer(table: Table, stream: str | None) -> None:
     those of any other writer, and a batch build would wipe out its own. ``stream`` may leave off the id.
     """
     owner = stream_of(table.last_part().label) if table.has_rows() else stream
-    if not f"{owner} ".startswith(f"{stream} "):
+    if owner != stream and not (owner and stream and owner.startswith(f"{stream} ")):
         raise OtherWriterError(f"{table.path} is kept by {owner or 'batch builds'}; give this job another warehouse")
 
 
