@@ -5,6 +5,7 @@ import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 METASPACE = "▁"
@@ -100,10 +101,28 @@ def _isolating(symbols: list[str]) -> pre_tokenizers.PreTokenizer:
 
 
 class Rebuilt(NamedTuple):
-    """``splits_at_spaces`` says that a text encodes like its parts when a space between words is cut out."""
+    """A tokenizer, and what its users need to know of the model.
+
+    Attributes:
+        splits_at_spaces: a text encodes like its parts when a space between words is cut out.
+        starts_word: for each id, whether its piece begins with the metaspace marker.
+        prefix: what the normaliser puts before a text.
+        surfaces: the text of those fenced pieces that have one.
+    """
 
     tokenizer: Tokenizer
     splits_at_spaces: bool
+    starts_word: np.ndarray
+    prefix: str
+    surfaces: dict[str, str]
+
+    def finish(self, decoded: str) -> str:
+        """The text that the tokenizer's joined pieces stand for."""
+        if METASPACE not in decoded:
+            return decoded.removeprefix(self.prefix)
+        parts = [part for part in re.split(f"({METASPACE}[^{METASPACE}]*{METASPACE})", decoded) if part]
+        first, *rest = [part for part in parts if part[0] != METASPACE or part in self.surfaces] or [""]
+        return "".join(self.surfaces.get(part, part) for part in [first.removeprefix(self.prefix), *rest])
 
 
 def rebuild(model_file: bytes) -> Rebuilt:
@@ -122,11 +141,12 @@ def rebuild(model_file: bytes) -> Rebuilt:
     tokenizer.normalizer = _normalizer(spec)
     if symbols := sorted((piece.text for piece in pieces if piece.kind == _USER_DEFINED), key=len, reverse=True):
         tokenizer.pre_tokenizer = _isolating(symbols)
-    prefixed = bool(spec.get(_DUMMY_PREFIX, True))
-    steps = [decoders.ByteFallback(), decoders.Fuse()]
-    if prefixed:
-        steps.append(decoders.Replace(Regex(rf"\A(?:{METASPACE}[^{METASPACE}]*{METASPACE})* "), ""))
-    steps.append(decoders.Replace(pieces[unknown].text, trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode()))
-    steps.append(decoders.Replace(Regex(f"{METASPACE}[^{METASPACE}]*{METASPACE}"), ""))
-    tokenizer.decoder = decoders.Sequence(steps)
-    return Rebuilt(tokenizer, prefixed and not any(" " in piece.text.lstrip(" ") for piece in pieces))
+    tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
+    prefix = " " if spec.get(_DUMMY_PREFIX, True) else ""
+    return Rebuilt(
+        tokenizer,
+        splits_at_spaces=bool(prefix) and not any(" " in piece.text.lstrip(" ") for piece in pieces),
+        starts_word=np.array([piece.text.startswith(" ") for piece in pieces]),
+        prefix=prefix,
+        surfaces={pieces[unknown].text: trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode()},
+    )

@@ -2,23 +2,29 @@
 
 import os
 import re
-from itertools import chain, islice
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from reelmart.llm.batches import map_texts
+from reelmart.llm.batches import byte_sizes, map_texts, slice_bounds
 from reelmart.llm.frames import with_fields
 from reelmart.llm.piece_model import rebuild
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The backend needs some hundred bytes per character of a text, so longer texts are encoded in parts.
-_PART_CHARS = 50_000
-_SLICE_BYTES = 256 << 10
-_SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+_IDS = pa.list_(pa.int32())
+_SPACE_BETWEEN_WORDS = re.compile(r" (?<=[\w!-~] )(?=[\w!-~])")
+_PLAIN_WORD = r"^[\pL\pN!-~]+$"
+_WORDS_PER_LINE = 200
+
+# The backend needs some hundred bytes per character, so it gets its texts in batches of this size.
+_BATCH_BYTES = 256 << 10
 
 # Texts on which tokenizer backends tend to differ.
 _PROBES = (
@@ -32,43 +38,65 @@ _PROBES = (
 )
 
 
+def _in_batches(values: pa.Array, function: Callable[[list], list], returns: pa.DataType) -> pa.Array:
+    """Apply a function of lists to texts or sequences of ids, with only one batch as Python objects at a time."""
+    results = [pa.array([], returns)]
+    for start, stop in slice_bounds(byte_sizes(values), _BATCH_BYTES):
+        batch = values[start:stop].to_numpy(False)
+        plain = [value.tolist() if isinstance(value, np.ndarray) else value for value in batch]
+        results.append(pa.array(function(plain), returns))
+    return pa.concat_arrays(results)
+
+
 class PieceTokenizer:
     """A SentencePiece model file (by default the one in ``$TOKENIZER_DIR``) on the ``tokenizers`` backend.
 
     Loading fails unless the rebuilt model and the SentencePiece library agree on some difficult texts. Each
-    task works on its batches with ``threads`` threads, which ``spark.task.cpus`` should allow for.
+    task encodes its batches with ``threads`` threads, which ``spark.task.cpus`` should allow for.
     """
 
     def __init__(self, path: str | None = None, threads: int = 2):
         model_file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
-        self._backend, self._splits_at_spaces = rebuild(model_file)
+        self._model = rebuild(model_file)
         self._threads = threads
         self.original = SentencePieceProcessor(model_proto=model_file)
         for probe in _PROBES:
-            if self._backend.encode(probe).ids != self.original.encode(probe):
+            if self._model.tokenizer.encode(probe).ids != self.original.encode(probe):
                 raise ValueError(f"the rebuilt model encodes {probe!r} unlike SentencePiece")
 
-    def _threaded_backend(self):
-        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
-        return self._backend
-
-    def _parts(self, text: str) -> list[str]:
-        parts, start = [], 0
-        while self._splits_at_spaces and (space := _SPACE_BETWEEN_WORDS.search(text, start + _PART_CHARS)):
-            parts.append(text[start : space.start()])
-            start = space.end()
-        return [*parts, text[start:]]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        parts = [self._parts(text) for text in texts]
-        encoded = iter(self._threaded_backend().encode_batch_fast(list(chain(*parts)), add_special_tokens=False))
-        return [list(chain.from_iterable(part.ids for part in islice(encoded, len(own)))) for own in parts]
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Where the model allows it, texts are cut between words, and each distinct part is encoded only once."""
+        cut = _SPACE_BETWEEN_WORDS.split if self._model.splits_at_spaces else lambda text: [text]
+        parts = _in_batches(pa.array(texts, pa.string()), lambda batch: list(map(cut, batch)), pa.list_(pa.string()))
+        coded = parts.flatten().dictionary_encode()
+        pieces = self._encode_distinct(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(pieces.offsets.take(parts.offsets), pieces.values)
 
     def decode(self, sequences: list[list[int]]) -> list[str]:
-        return self._threaded_backend().decode_batch(sequences, skip_special_tokens=False)
-
+        return [self._model.finish(self._model.tokenizer.decode(ids, skip_special_tokens=False)) for ids in sequences]
 
-def encode(docs: DataFrame, tokenizer: PieceTokenizer, text: str = "text", verify: bool = False) -> DataFrame:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(self._threads))
+        on_threads = self._model.tokenizer.encode_batch_fast
+        return _in_batches(texts, lambda batch: [encoding.ids for encoding in on_threads(batch)], _IDS)
+
+    def _encode_distinct(self, parts: pa.Array) -> pa.ListArray:
+        """The backend is slow on many short texts, so plain words go to it as lines and are told apart afterwards."""
+        is_word = pc.match_substring_regex(parts, _PLAIN_WORD).to_numpy(False)
+        words = parts.filter(is_word)
+        lines = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_LINE), len(words)], words)
+        ids = self._encode_each(pc.binary_join(lines, " ")).flatten()
+        starts = np.flatnonzero(self._model.starts_word[ids.to_numpy()])
+        if len(starts) != len(words):
+            # The normaliser has made several words of one.
+            return self._encode_each(parts)
+        both = [pa.ListArray.from_arrays(np.append(starts, len(ids)), ids), self._encode_each(parts.filter(~is_word))]
+        return pa.concat_arrays(both).take(np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1)
+
+
+def encode(
+    docs: DataFrame, tokenizer: PieceTokenizer, text: str = "text", verify: bool = False, slice_bytes: int = 8 << 20
+) -> DataFrame:
     """Add each whole text's ``token_ids``, their number ``n_tokens``, and ``round_trip``: they decode to it.
 
     A round trip fails where the model's normaliser changes the text, as it does a literal "▁". With ``verify``
@@ -76,22 +104,24 @@ def encode(docs: DataFrame, tokenizer: PieceTokenizer, text: str = "text", verif
     doubles the cost. Under a unigram model the two may choose differently between cuts whose scores tie in single
     precision. A null text counts as empty and has no tokens.
     Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
+
+    Words are shared within slices of ``slice_bytes`` of text. Larger ones save time, and take some fifteen times
+    their size in memory.
     """
     flags = ["round_trip", "parity"] if verify else ["round_trip"]
 
     def encode_slice(texts: pa.Array) -> pa.Array:
-        plain = texts.fill_null("").to_pylist()
-        ids = tokenizer.encode(plain)
-        token_ids = pa.array(ids, pa.list_(pa.int32()))
-        compared = [(tokenizer.decode(ids), plain)]
+        texts = texts.fill_null("")
+        ids = tokenizer.encode(texts.to_pylist())
+        round_trip = pc.equal(_in_batches(ids, tokenizer.decode, texts.type), texts)
+        columns = [ids, ids.value_lengths().cast(pa.int64()), round_trip]
         if verify:
-            compared.append((tokenizer.original.encode(plain, num_threads=1), ids))
-        agreed = [pa.array([one == other for one, other in zip(*sides, strict=True)]) for sides in compared]
-        columns = [token_ids, token_ids.value_lengths().cast(pa.int64()), *agreed]
+            original = _in_batches(texts, partial(tokenizer.original.encode, num_threads=1), _IDS)
+            columns.append(pa.array([one.equals(other) for one, other in zip(ids, original, strict=True)]))
         return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", *flags])
 
     returns = ", ".join(["token_ids ARRAY<INT>, n_tokens BIGINT", *(f"{flag} BOOLEAN" for flag in flags)])
-    return with_fields(docs, map_texts(text, encode_slice, returns, _SLICE_BYTES))
+    return with_fields(docs, map_texts(text, encode_slice, returns, slice_bytes))
 
 
 def decode(rows: DataFrame, tokenizer: PieceTokenizer, token_ids: str = "token_ids") -> DataFrame:
@@ -105,4 +135,4 @@ def decode(rows: DataFrame, tokenizer: PieceTokenizer, token_ids: str = "token_i
         valid = [[token for token in ids or () if token is not None and 0 <= token < size] for ids in lists.to_pylist()]
         return pa.array(tokenizer.decode(valid), pa.string(), mask=lists.is_null().to_numpy(False))
 
-    return rows.withColumn("decoded", map_texts(token_ids, decode_slice, "STRING", _SLICE_BYTES))
+    return rows.withColumn("decoded", map_texts(token_ids, decode_slice, "STRING"))

@@ -50,7 +50,7 @@ def variant(folder: Path, name: str) -> pieces.PieceTokenizer:
 @given(text=TEXTS | st.text())
 def test_any_text_encodes_and_decodes_as_in_sentencepiece(tokenizer, text):
     ids = tokenizer.original.encode(text)
-    assert tokenizer.encode([text]) == [ids]
+    assert tokenizer.encode([text]).to_pylist() == [ids]
     assert tokenizer.decode([ids]) == [text.replace("▁", " ")]
 
 
@@ -58,10 +58,11 @@ def test_any_text_encodes_and_decodes_as_in_sentencepiece(tokenizer, text):
 def test_other_kinds_of_model_are_rebuilt_faithfully(tmp_path, name):
     rebuilt = variant(tmp_path, name)
     short = [f"{one}{other} x{one}" for one in TRICKY for other in TRICKY]
-    assert rebuilt.encode(short) == rebuilt.original.encode(short)
+    for batch in (short, ["a \ufdfa is one letter, but several words once it is normalised"], [""]):
+        assert rebuilt.encode(batch).to_pylist() == rebuilt.original.encode(batch)
 
     texts = short + [row["text"] for row in supplied_rows("documents", "sf0.001")]
-    found, ids = rebuilt.encode(texts), rebuilt.original.encode(texts)
+    found, ids = rebuilt.encode(texts).to_pylist(), rebuilt.original.encode(texts)
     assert rebuilt.decode(found) == rebuilt.original.decode(ids)
     differing = [pair for pair in zip(found, ids, strict=True) if pair[0] != pair[1]]
     # Unigram cuts may differ only where their scores tie in the single precision that SentencePiece adds in.
