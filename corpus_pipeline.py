@@ -44,9 +44,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip`` to every row, replacing columns of those names.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens. Slices are small, since the earlier stages' shuffles have filled the heaps.
     """
-    return pieces.encode(docs, pieces.PieceTokenizer())
+    return pieces.encode(docs, pieces.PieceTokenizer(), slice_bytes=1 << 20)
 
 
 STAGES = [
