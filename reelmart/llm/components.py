@@ -1,5 +1,6 @@
 """Connected components of links between documents."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.frames import spread
 from reelmart.operators.graph import connected_components
 from reelmart.operators.joins import lookup
 from reelmart.storage.scratch import materialize, materialize_counted
@@ -39,12 +39,12 @@ def components_of(links: DataFrame) -> DataFrame:
     Links are dealt evenly, ``LINKS_PER_TASK`` to a task, so a hub overloads none. Each task contracts its own
     links into trees, and the iterative algorithm is left only with the trees of different tasks that touch.
     """
-    dealt = spread(links.select("a", "b"), LINKS_PER_TASK)
-    trees = materialize(dealt.mapInArrow(_contract, "node BIGINT, root BIGINT"))
+    stored, count = materialize_counted(links.select("a", "b"))
+    tasks = max(math.ceil(count / LINKS_PER_TASK), 1)
+    trees = materialize(stored.repartition(tasks).mapInArrow(_contract, "node BIGINT, root BIGINT"))
+    if tasks == 1:
+        return trees.toDF("node", "component")
     lowest = materialize(trees.groupBy("node").agg(F.min("root").alias("lowest")))
     touching = lookup(trees, lowest, "node").where("root <> lowest").selectExpr("root AS a", "lowest AS b")
-    touching, count = materialize_counted(touching.distinct())
-    if not count:
-        return lowest.toDF("node", "component")
-    merged = connected_components(touching).selectExpr("node AS lowest", "component")
+    merged = connected_components(touching.distinct()).selectExpr("node AS lowest", "component")
     return materialize(lookup(lowest, merged, "lowest").selectExpr("node", "coalesce(component, lowest) AS component"))
