@@ -162,7 +162,9 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
         groups, roots = lowest_reachable(np.hstack(links))
         return pa.table({"a": roots[groups != roots], "b": groups[groups != roots]})
 
-    return lookup(tiles, sets, "node").groupBy("hub", "tile").applyInArrow(compare, "a BIGINT, b BIGINT")
+    # Most tiles are tiny and a few are full. Ranges give every task as many rows, where hashes would not.
+    filled = lookup(tiles, sets, "node").repartitionByRange("hub", "tile")
+    return filled.groupBy("hub", "tile").applyInArrow(compare, "a BIGINT, b BIGINT")
 
 
 def _node(doc_id: str) -> Column:
