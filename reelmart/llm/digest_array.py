@@ -31,8 +31,10 @@ def write_array(file: BinaryIO, entries: pa.Table) -> None:
 
 
 class DigestArray:
-    def __init__(self, path: str):
-        mapped = np.memmap(path, mode="r").view(np.ndarray)
+    """The entries of a file on this machine, given by its path, or of the bytes of one that was fetched."""
+
+    def __init__(self, file: str | pa.Buffer):
+        mapped = np.memmap(file, mode="r").view(np.ndarray) if isinstance(file, str) else np.frombuffer(file, np.uint8)
         count = int(mapped[:8].view("<i8")[0])
         numbers_end = 8 * (3 * count + 2)
         self._digests, self._values, offsets = np.split(mapped[8:numbers_end].view("<i8"), [count, 2 * count])

@@ -1,13 +1,15 @@
 """Allowing and blocking URLs by rules of host and path, looked up in memory-mapped digest arrays.
 
 Spark sorts the rules and writes the arrays; each executor then keeps one copy on its disk. Pages are not
-shuffled, so a host may hold any share of them.
+shuffled, so a host may hold any share of them. An index too large for that stays where it is, and the probes are
+shuffled to its shards instead.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from reelmart.llm.batches import map_texts
 from reelmart.llm.digest_array import DigestArray, digests_of, write_array
 from reelmart.llm.frames import with_fields
-from reelmart.llm.shared_files import as_uri, create_file, qualified, read_manifest, write_manifest
+from reelmart.llm.shared_files import as_uri, create_file, open_file, qualified, read_manifest, write_manifest
+from reelmart.operators.joins import lookup
+from reelmart.storage.scratch import materialize
 
 VERDICTS = ("allow", "block")
 
 _SHARD_COLUMNS = "path STRING, bytes BIGINT, lowest BIGINT, highest BIGINT, max_labels INT, path_lengths ARRAY<INT>"
+_RULING = "rule STRING, verdict STRING"
 
 
 def _lower_ascii(text: Column | str) -> Column:
@@ -66,29 +71,39 @@ def write_rule_index(rules: DataFrame, folder: str, rules_per_shard: int = 1_000
     write_manifest(shards.sortWithinPartitions("digest").mapInArrow(write_shard, _SHARD_COLUMNS), folder)
 
 
+def _own_copy(path: str) -> DigestArray:
+    return DigestArray(SparkFiles.get(path.rpartition("/")[2]))
+
+
+def _fetched(path: str) -> DigestArray:
+    with open_file(path) as file:
+        return DigestArray(file.read_buffer())
+
+
 @dataclass(frozen=True)
 class RuleIndex:
-    """The files of an index with their ranges of digests, and the shapes that its rules have."""
+    """An index's files with their ranges of digests, the shapes of its rules, and whether executors have a copy."""
 
-    shards: tuple[tuple[str, int, int], ...]
+    shards: tuple[tuple[int, int, str], ...]
     max_labels: int
     path_lengths: tuple[int, ...]
+    copied: bool
 
     @staticmethod
     def load(spark: SparkSession, folder: str, max_bytes: int = 16 << 30) -> "RuleIndex":
         """Have every executor fetch the index, if it is within ``max_bytes`` (some 300 million rules by default)."""
         shards = read_manifest(spark, folder).collect()
-        if sum(shard.bytes for shard in shards) > max_bytes:
-            raise ValueError(f"the index in {folder} needs more than {max_bytes} bytes on every executor")
-        for shard in shards:
-            spark.sparkContext.addFile(as_uri(shard.path))
+        if copied := sum(shard.bytes for shard in shards) <= max_bytes:
+            for shard in shards:
+                spark.sparkContext.addFile(as_uri(shard.path))
         return RuleIndex(
-            tuple((shard.path.rpartition("/")[2], shard.lowest, shard.highest) for shard in shards),
+            tuple(sorted((shard.lowest, shard.highest, shard.path) for shard in shards)),
             max((shard.max_labels for shard in shards), default=0),
             tuple(sorted({length for shard in shards for length in shard.path_lengths})),
+            copied,
         )
 
-    def _possible_rules(self, address: str) -> list[bytes]:
+    def possible_rules(self, address: str) -> list[bytes]:
         """The rules that would fit a host and path, the one that takes precedence first."""
         host, slash, rest = address.partition("/")
         labels, path = host.rsplit(".", self.max_labels), slash + rest
@@ -96,14 +111,20 @@ class RuleIndex:
         rules = [own + path[:length] for own in hosts for length in self.path_lengths if length <= len(path)]
         return [rule.encode() for rule in sorted(rules, key=len, reverse=True)]
 
+    def find(self, digests: np.ndarray, keys: pa.Array, open_shard: Callable[[str], DigestArray]) -> np.ndarray:
+        """Each key's place in ``VERDICTS``, or -1. Only shards that could hold a key are opened, in order."""
+        verdicts = np.full(len(digests), -1)
+        for lowest, highest, path in self.shards:
+            if len(inside := np.flatnonzero((lowest <= digests) & (digests <= highest))):
+                verdicts[inside] = open_shard(path).find(digests[inside], keys.take(inside))
+        return verdicts
+
     def best_rules(self, addresses: pa.Array) -> pa.Array:
         """The ``rule`` and its ``verdict`` for each host and path, both null where no rule fits."""
-        possible = [self._possible_rules(address) for address in addresses.to_pylist()]
+        possible = [self.possible_rules(address) for address in addresses.to_pylist()]
         flat = [rule for own in possible for rule in own]
-        digests, keys, verdicts = digests_of(flat), pa.array(flat, pa.large_binary()), np.full(len(flat), -1)
-        for name, lowest, highest in self.shards:
-            inside = np.flatnonzero((lowest <= digests) & (digests <= highest))
-            verdicts[inside] = DigestArray(SparkFiles.get(name)).find(digests[inside], keys.take(inside))
+        keys = pa.array(flat, pa.large_binary())
+        verdicts = self.find(digests_of(flat), keys, _own_copy)
 
         hits = np.flatnonzero(verdicts >= 0)
         first_hit = np.full(len(possible), len(flat))
@@ -113,6 +134,42 @@ class RuleIndex:
         return pa.StructArray.from_arrays(columns, ["rule", "verdict"])
 
 
+def _best_rules_by_shuffle(addresses: DataFrame, index: RuleIndex) -> DataFrame:
+    """The ``best`` rule and its verdict for each ``address`` that has one, from the shards in shared storage.
+
+    Each possible rule is probed once, however many addresses share it. Probes are sorted by digest, so a task
+    needs few shards and holds one at a time.
+    """
+
+    def possible_rules(batch: pa.Array) -> pa.Array:
+        return pa.array(map(index.possible_rules, batch.to_pylist()), pa.list_(pa.string()))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest_shard = lru_cache(maxsize=1)(_fetched)
+        for batch in batches:
+            verdicts = index.find(batch["digest"].to_numpy(), batch["rule"].cast(pa.large_binary()), latest_shard)
+            hits = np.flatnonzero(verdicts >= 0)
+            columns = [batch["rule"].take(hits), pa.array(VERDICTS).take(verdicts[hits])]
+            yield pa.record_batch(columns, ["rule", "verdict"])
+
+    ranked = F.posexplode(map_texts("address", possible_rules, "ARRAY<STRING>")).alias("rank", "rule")
+    possible = materialize(addresses.distinct().select("address", ranked))
+    probes = possible.select("rule").distinct().withColumn("digest", F.xxhash64("rule"))
+    known = probes.repartitionByRange("digest").sortWithinPartitions("digest").mapInArrow(probe, _RULING)
+    fitting = lookup(possible, known, "rule", "inner")
+    return fitting.groupBy("address").agg(F.min_by(F.struct("rule", "verdict"), "rank").alias("best"))
+
+
+def _with_best_rule(pages: DataFrame, index: RuleIndex) -> DataFrame:
+    address = F.concat("host", "path")
+    if index.copied:
+        return with_fields(pages, map_texts(address, index.best_rules, _RULING))
+    rows = pages.select(address.alias("address"), F.struct("*").alias("row"))
+    found = lookup(rows, _best_rules_by_shuffle(rows.select("address"), index), "address")
+    row = F.col("row").withField("rule", F.col("best.rule")).withField("verdict", F.col("best.verdict"))
+    return found.select(row.alias("row")).select("row.*")
+
+
 def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: str = "allow") -> DataFrame:
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides, and its ``verdict`` or else the default.
 
@@ -123,6 +180,5 @@ def judge_urls(pages: DataFrame, index: RuleIndex, url: str = "url", default: st
     Repeated rows all stay, an empty table stays empty, and columns of these names are replaced.
     """
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.withColumns({"host": _lower_ascii(host), "path": path})
-    judged = with_fields(parsed, map_texts(F.concat("host", "path"), index.best_rules, "rule STRING, verdict STRING"))
+    judged = _with_best_rule(pages.withColumns({"host": _lower_ascii(host), "path": path}), index)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -14,9 +14,14 @@ from tests.support import assert_rows
 RULES = "verdict STRING, host STRING, path STRING"
 
 
-def indexed(spark, folder, rules, **options) -> RuleIndex:
+@pytest.fixture(params=[1 << 30, 10], ids=["copied to executors", "probed by a shuffle"])
+def max_bytes(request):
+    return request.param
+
+
+def indexed(spark, folder, rules, max_bytes, **options) -> RuleIndex:
     write_rule_index(small_frame(spark, rules, RULES), str(folder), **options)
-    return RuleIndex.load(spark, str(folder))
+    return RuleIndex.load(spark, str(folder), max_bytes)
 
 
 def test_verdicts_are_as_defined(spark, tmp_path):
@@ -28,7 +33,7 @@ def test_verdicts_are_as_defined(spark, tmp_path):
     assert "Exchange" not in planned(assert_as_defined(queries.url_verdicts, spark, tmp_path, "pages"))
 
 
-def test_a_sharded_index_agrees_with_trying_every_rule(spark, tmp_path):
+def test_a_sharded_index_agrees_with_trying_every_rule(spark, tmp_path, max_bytes):
     draw = random.Random(0)
 
     def address() -> tuple[str, str]:
@@ -41,9 +46,11 @@ def test_a_sharded_index_agrees_with_trying_every_rule(spark, tmp_path):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
         best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
         expected.append((host, path, best and best[1] + best[2], best[0] if best else "review"))
-    index = indexed(spark, tmp_path / "with space", rules, rules_per_shard=50)
+    index = indexed(spark, tmp_path / "with space", rules, max_bytes, rules_per_shard=50)
     pages = small_frame(spark, [(f"https://{host}{path}",) for host, path in urls], "url STRING")
     assert len(index.shards) == 4
+    sent = " ".join(spark.sparkContext.listFiles)
+    assert all((path.rpartition("/")[2] in sent) == (max_bytes > 10) for *_, path in index.shards)
     assert_rows(judge_urls(pages, index, default="review").drop("url"), expected)
 
 
@@ -54,9 +61,9 @@ def test_keys_with_one_digest_are_told_apart(tmp_path):
     assert DigestArray(str(tmp_path / "array")).find(np.array([7, 7, 7, -5, 9]), keys).tolist() == [3, 1, -1, 0, -1]
 
 
-def test_odd_rows(spark, tmp_path):
+def test_odd_rows(spark, tmp_path, max_bytes):
     rules = [("block", "A.org", None), ("allow", "a.org", "ok"), (None, "b.org", "/"), ("block", None, "/")]
-    index, empty = indexed(spark, tmp_path / "some", rules), indexed(spark, tmp_path / "none", [])
+    index, empty = indexed(spark, tmp_path / "some", rules, max_bytes), indexed(spark, tmp_path / "none", [], max_bytes)
     urls = [None, "x://a.org/", "x://a.org/", "x://a.org/ok", "x://b.org/"]
     pages = small_frame(spark, [(url, 1, 2, "mine") for url in urls], "url STRING, host INT, rule INT, key STRING")
     blocked, unruled = ("a.org", "block", "mine"), (None, "allow", "mine")
@@ -64,5 +71,3 @@ def test_odd_rows(spark, tmp_path):
     assert_rows(judge_urls(pages, index).select("rule", "verdict", "key"), expected)
     assert_rows(judge_urls(pages, empty).select("rule", "verdict", "key"), [unruled] * 5)
     assert judge_urls(pages.limit(0), index).collect() == []
-    with pytest.raises(ValueError, match="on every executor"):
-        RuleIndex.load(spark, str(tmp_path / "some"), max_bytes=10)
