@@ -17,6 +17,9 @@ from reelmart.storage.scratch import materialize
 # However short an item is, its table entries take about as much room as so many characters.
 _CHARS_PER_ENTRY = 200
 
+# A character of one of the scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 @dataclass(frozen=True)
 class EditSearch:
@@ -36,12 +39,15 @@ class EditSearch:
 
 
 def comparable_words(texts: pa.Array) -> Sequences:
-    """The words between white space, lower-cased and without anything but letters and digits."""
+    """The words between white space, lower-cased and without anything but letters and digits.
+
+    In scripts that are written without spaces, such as Chinese, Japanese and Thai, each character is a word.
+    """
 
     def clean(words: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", "")
 
-    return hash_words(pc.utf8_split_whitespace(texts), clean)
+    return hash_words(pc.utf8_split_whitespace(pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")), clean)
 
 
 def _matches(block: DataFrame, search: EditSearch) -> Column:

@@ -85,6 +85,19 @@ def test_odd_rows(spark, block_chars):
     assert_rows(clean, [(None, text, "mine") for text, matches in cases if not matches])
 
 
+def test_items_are_found_in_scripts_without_spaces(spark):
+    items = {"zh": "哪一条河流在春天流经这座古老的城市？", "ja": "春にこの古い町を流れる川はどれですか", "th": "แม่น้ำสายใดไหลผ่านเมืองเก่า"}
+    cases = [
+        (f"老师问{items['zh']}没有人回答。", [("zh", 0)]),
+        (f"老师问{items['zh'].replace('春', '秋')}没有人回答。", [("zh", 1)]),
+        (f"Q1{items['ja']}と聞いた{items['th']}ครับ", [("ja", 0), ("th", 0)]),
+        ("这座城市的河流很古老，春天有一条路。", []),
+    ]
+    docs = small_frame(spark, [(None, text) for text, _ in cases], DOCS)
+    found = find_contamination(docs, small_frame(spark, items.items(), ITEMS)).collect()
+    assert ordered((row.text, list(map(tuple, row.matches))) for row in found) == ordered(cases)
+
+
 def test_empty_tables(spark):
     docs, benchmark = small_frame(spark, [(1, "a b"), (2, None)], DOCS), small_frame(spark, [("q", "a b")], ITEMS)
     assert decontaminate(docs, benchmark.limit(0)).count() == 2
