@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart.llm.frames import spread
+from reelmart.llm.frames import join_measured, spread
 from reelmart.llm.shared_files import ByteRange, open_file
 from reelmart.llm.warc_records import parse_records
 from reelmart.llm.zip_directory import DEFLATED, STORED, Member, members_of
+from reelmart.operators.joins import lookup
+from reelmart.storage.scratch import materialize
 
 _RANGE = "path STRING, start BIGINT, length BIGINT"
 _RECORD = """
@@ -151,3 +153,16 @@ def read_records(packages: DataFrame, payloads: bool = True, range_bytes: int =
 
     planned = _flat_map(_paths(packages), ranges, _RANGE).where(F.col("length") > 0)
     return fetch_records(spread(planned, rows_per_task=1), payloads)
+
+
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The same rows, each revisit with the ``payload`` of a record that has its digest, or null if none has.
+
+    Only the revisits and the payloads that they need are joined. The records are read three times, so store
+    them first if their packages are slow to reach.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = materialize(records.where(is_revisit).drop("payload")), records.where(~is_revisit)
+    wanted = revisits.select("payload_digest").distinct()
+    originals = join_measured(others.select("payload_digest", "payload"), wanted, "payload_digest", "left_semi")
+    return others.unionByName(lookup(revisits, originals.dropDuplicates(["payload_digest"]), "payload_digest"))

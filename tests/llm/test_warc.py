@@ -9,7 +9,7 @@ import pytest
 
 from reelmart.llm import queries
 from reelmart.llm.shared_files import list_files
-from reelmart.llm.warc_reader import fetch_records, read_index, read_records
+from reelmart.llm.warc_reader import fetch_records, read_index, read_records, resolve_revisits
 from reelmart.llm.warc_writer import write_packages
 from reelmart.llm.zip_directory import members_of
 from reelmart.session import small_frame
@@ -45,6 +45,17 @@ def test_odd_rows(spark, tmp_path):
     assert read_records(write_packages(pages.limit(0), str(tmp_path / "empty"))).collect() == []
 
 
+def test_resolved_revisits_give_every_page_back(spark, tmp_path):
+    rows = [(number, None, "parked é" if number % 3 else f"page {number}") for number in range(30)]
+    rows += [(30, None, None), (31, None, ""), (31, None, ""), (None, None, "parked é")]
+    records = read_records(write_packages(small_frame(spark, rows, PAGES), str(tmp_path)))
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns
+    assert_rows(resolved.selectExpr("page_id", "string(payload)"), [(page, html or "") for page, _, html in rows])
+    assert column(resolve_revisits(records.where("page_id = 31")), "payload") == [None, None]
+    assert resolve_revisits(records.limit(0)).collect() == []
+
+
 def test_packages_roll_over_split_into_ranges_and_serve_single_records(spark, tmp_path):
     rows = [(number, f"https://example.org/{number}", " ".join(made_up_words(200, number))) for number in range(40)]
     packages = write_packages(small_frame(spark, rows, PAGES).coalesce(1), str(tmp_path), package_bytes=20_000)
