@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import decontamination, language, near_duplicates, pieces, secret_scan
-from reelmart.llm.frames import read_table
+from reelmart.llm.frames import read_for_all_cores, read_table
 from reelmart.llm.queries import language_model, randomness_model
 from reelmart.storage.scratch import materialize
 
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

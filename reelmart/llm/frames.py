@@ -8,16 +8,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup
-from reelmart.storage.scratch import materialize_counted
+from reelmart.storage.files import Folder
+from reelmart.storage.scratch import materialize, materialize_counted
 
 # A table of a few numbers or digests per row takes well under 100 MB at this size.
 BROADCAST_ROWS = 500_000
 
+# Less compressed text than this is not worth a task of its own.
+MIN_TASK_BYTES = 1 << 20
+
+# Parquet writers fill a row group up to about this size, and Spark cannot split one.
+_ROW_GROUP_BYTES = 128 << 20
+
 _LOTS = 1 << 40
 
 
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(_table_path(folder, name))
+
+
+def read_for_all_cores(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for work that costs far more per row than copying it does. The rows are the same.
+
+    A table in so few files and row groups that half of the cores would idle is first copied into a file per core.
+    Any other is read where it lies, so the copy never exceeds 64 MB per core.
+    """
+    rows, size = read_table(spark, folder, name), Folder(spark, _table_path(folder, name)).total_bytes()
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if 2 * size > tasks * _ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > tasks:
+        return rows
+    return materialize(rows.repartition(tasks))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import decontamination, html_extraction, language, pieces, quality_rules, secret_scan, string_models
-from reelmart.llm.frames import read_table
+from reelmart.llm.frames import read_for_all_cores, read_table
 from reelmart.llm.near_duplicates import MinHash, near_duplicate_groups
 from reelmart.llm.url_filter import RuleIndex, judge_urls, write_rule_index
 from reelmart.llm.warc_reader import read_records
@@ -25,6 +25,10 @@ URL_RULES = (
 )
 
 
+def _documents(spark: SparkSession, location: str) -> DataFrame:
+    return read_for_all_cores(spark, location, "documents")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
@@ -41,14 +45,14 @@ def randomness_model(docs: DataFrame) -> string_models.RandomnessModel:
 
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Every document's SentencePiece ids, whether they decode to it, and whether SentencePiece itself agrees."""
-    encoded = pieces.encode(read_table(spark, location, "documents"), pieces.PieceTokenizer(), verify=True)
+    encoded = pieces.encode(_documents(spark, location), pieces.PieceTokenizer(), verify=True)
     return encoded.select("doc_id", "n_tokens", "round_trip", "parity", "token_ids")
 
 
 def page_main_texts(spark: SparkSession, location: str) -> DataFrame:
     """Every page's article, without the menus, adverts, comments and markup around it."""
-    extracted = html_extraction.extract(read_table(spark, location, "pages"), html_extraction.starter_model())
-    return extracted.select("page_id", "url", "text", "n_chars")
+    pages = read_for_all_cores(spark, location, "pages")
+    return html_extraction.extract(pages, html_extraction.starter_model()).select("page_id", "url", "text", "n_chars")
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -59,7 +63,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _quality_ledger(spark: SparkSession, location: str) -> DataFrame:
-    return quality_rules.write_ledger(read_table(spark, location, "documents"), scratch_path(spark, "ledger"))
+    return quality_rules.write_ledger(_documents(spark, location), scratch_path(spark, "ledger"))
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
@@ -86,7 +90,7 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:
     """Every document's secrets: how many each pattern finds, a digest of those spans, and all spans as text."""
-    docs = read_table(spark, location, "documents")
+    docs = _documents(spark, location)
     patterns = ("assign", "access", "hex")
 
     def spans_of(*kinds: str) -> Column:
@@ -105,7 +109,7 @@ def document_secrets(spark: SparkSession, location: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Whether each document holds benchmark items, and which, as ``item_id:edits`` joined by commas."""
-    docs, benchmark = (read_table(spark, location, name) for name in ("documents", "benchmark"))
+    docs, benchmark = _documents(spark, location), read_table(spark, location, "benchmark")
     return decontamination.find_contamination(docs, benchmark).selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
@@ -116,11 +120,11 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of near duplicates by 4-word shingles, and whether it is the one that is kept."""
-    return near_duplicate_groups(read_table(spark, location, "documents"), MinHash(shingle_words=4))
+    return near_duplicate_groups(_documents(spark, location), MinHash(shingle_words=4))
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Every document's predicted language, and whether the document was held out from training."""
-    docs = read_table(spark, location, "documents")
+    docs = _documents(spark, location)
     identified = language.identify(docs, language_model(docs))
     return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "margin", "kept")
