@@ -27,27 +27,31 @@ def shingle_sets(texts: pa.Array, width: int) -> Sequences:
     return Sequences(np.concatenate(sets), offsets_of([len(shingles) for shingles in sets[1:]]))
 
 
+def _borrowing_orders(bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """``lenders[b]`` lists the bins that bin b asks, itself first; ``turns[a, b]`` is the place of a in that list."""
+    lots = mix(np.arange(bins * bins, dtype=np.uint64)).reshape(bins, bins)
+    np.fill_diagonal(lots, 0)
+    lenders = lots.argsort(axis=1)
+    return lenders, np.ascontiguousarray(lenders.argsort(axis=1).T, np.min_scalar_type(bins))
+
+
 def signatures(sets: Sequences, bins: int) -> np.ndarray:
     """One row of ``bins`` values per set; two rows agree in a bin with the sets' Jaccard similarity as chance.
 
     One hash deals the shingles into the bins, and each bin keeps its smallest. An empty bin borrows from the
     first filled bin in a random order of its own, the same for all sets: the optimal densification of
-    Shrivastava (ICML 2017).
+    Shrivastava (ICML 2017). That bin is looked up rather than probed for, so a nearly empty row costs least.
     """
     permuted = mix(sets.hashes)
     smallest = np.full(len(sets.lengths) * bins, _EMPTY_BIN)
     np.minimum.at(smallest, sets.owners() * bins + (permuted % np.uint64(bins)).astype(np.int64), permuted >> 1)
 
-    dense = smallest.copy()
-    waiting = np.flatnonzero((smallest == _EMPTY_BIN) & np.repeat(sets.lengths > 0, bins))
-    own_bin, attempt = waiting % bins, 0
-    while len(waiting):
-        attempt += 1
-        lenders = (mix(np.arange(bins, dtype=np.uint64) + np.uint64(attempt << 32)) % np.uint64(bins)).astype(np.int64)
-        dense[waiting] = borrowed = smallest[waiting - own_bin + lenders[own_bin]]
-        unlucky = borrowed == _EMPTY_BIN
-        waiting, own_bin = waiting[unlucky], own_bin[unlucky]
-    return dense.reshape(-1, bins)
+    rows, every_bin = smallest.reshape(-1, bins), np.arange(bins)
+    filled = rows != _EMPTY_BIN
+    lenders, turns = _borrowing_orders(bins)
+    for row in np.flatnonzero(filled.any(axis=1) & ~filled.all(axis=1)):
+        rows[row] = rows[row][lenders[every_bin, turns[filled[row]].min(axis=0)]]
+    return rows
 
 
 def band_keys(sets: Sequences, bands: int, rows: int) -> np.ndarray:

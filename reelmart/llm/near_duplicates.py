@@ -204,7 +204,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that share a kept id only one stays: that with the first text in code point order.
+    Of rows that share a kept id only one stays: that with the first text in code point order, and of those the
+    first as JSON, so the choice is the same in every run.
     """
     verdicts = near_duplicate_groups(docs, minhash, doc_id, text).groupBy(_node(doc_id), "kept").count()
     verdicts = materialize(verdicts.where("node IS NOT NULL AND (NOT kept OR count > 1)"))
@@ -212,5 +213,6 @@ def drop_near_duplicates(
     staying = join_measured(rows, verdicts.select("node"), "node", "left_anti").select("row")
     if not (repeated := verdicts.where("kept").select("node")).isEmpty():
         namesakes = join_measured(rows, repeated, "node", "left_semi").groupBy("node")
-        staying = staying.union(namesakes.agg(F.min_by("row", F.struct(F.col("row")[text]))).drop("node"))
+        first = F.min_by("row", F.struct(F.col("row")[text], F.to_json("row")))
+        staying = staying.union(namesakes.agg(first).drop("node"))
     return staying.select("row.*")

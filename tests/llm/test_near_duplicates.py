@@ -65,6 +65,15 @@ def test_signatures_agree_as_often_as_sets_overlap(length):
     assert np.mean(agreed) == pytest.approx(0.5, abs=0.03)
 
 
+def test_densification_fills_every_bin_from_the_own_set_whatever_else_is_in_the_batch():
+    texts = [" ".join(made_up_words(length, length)) for length in (1, 3, 200, 20_000)]
+    together = signatures(shingle_sets(pa.array([*texts, None]), 1), 240)
+    assert [len(set(row)) for row in together[[0, 1, 3]]] == [1, 3, 240]
+    assert not np.isin(together[:-1], together[-1]).any()
+    for text, row in zip(texts, together, strict=False):
+        assert (signatures(shingle_sets(pa.array([text]), 1), 240)[0] == row).all()
+
+
 def test_links_dealt_to_many_tasks_still_make_whole_components(spark, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 40)
     links = [(node, node + 1) for node in range(100)] + [(500, leaf) for leaf in range(200, 300)]
@@ -77,6 +86,7 @@ def test_odd_rows(spark):
     staying = [(None, text), (None, text), (-1, text), (2, None), (3, None), (4, ""), (5, "first")]
     going = [(-1, text), (1, text.upper()), (1, text), (5, "second"), (6, text + " more")]
     columns = f"{DOCS}, node STRING, row STRING, kept STRING"
-    docs = small_frame(spark, [(*row, "a", "b", "c") for row in going + staying], columns)
+    tied = [(5, "first", "z", "b", "c")]
+    docs = small_frame(spark, tied + [(*row, "a", "b", "c") for row in going + staying] + tied, columns)
     assert_rows(drop_near_duplicates(docs), [(*row, "a", "b", "c") for row in staying])
     assert near_duplicate_groups(docs.limit(0)).collect() == []
