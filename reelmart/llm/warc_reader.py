@@ -34,6 +34,10 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _READ_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 
+# The letters by which a CDX legend names its columns, and the order that holds without a legend.
+_CDX_FIELDS = {"a": "url", "k": "digest", "S": "length", "V": "offset", "g": "filename"}
+_USUAL_LEGEND = "N b a m s k r M S V g".split()
+
 
 class _Inflated(io.RawIOBase):
     """The content of a deflated member."""
@@ -78,15 +82,28 @@ def _archives(members: list[Member]) -> dict[str, Member]:
     return by_name
 
 
+def _index_lines(index: io.BufferedIOBase) -> Iterator[dict]:
+    """The fields of each line, which are JSON (CDXJ) or columns in the order of the index's legend (CDX)."""
+    legend = _USUAL_LEGEND
+    for line in (raw.decode(errors="replace") for raw in index):
+        columns = line.split()
+        if not columns or line.startswith("!"):
+            continue
+        if columns[0] == "CDX":
+            legend = columns[1:]
+        elif " {" in line:
+            yield json.loads(line[line.index(" {") :])
+        else:
+            yield {_CDX_FIELDS.get(letter, letter): value for letter, value in zip(legend, columns, strict=True)}
+
+
 def _index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[tuple[Member, int, dict]]:
-    """The archive, the offset in it and the other fields of each line in a package's CDXJ indexes."""
+    """The archive, the offset in it and the other fields of each line in a package's indexes."""
     archives = _archives(members)
     for index in (member for member in members if member.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))):
         packed = ByteRange(file, index.start, index.length)
-        for line in _gunzipped(_Inflated(packed) if index.method == DEFLATED else packed):
-            if b" {" in line and not line.startswith(b"!"):
-                entry = json.loads(line[line.index(b" {") :])
-                yield archives[entry["filename"].rpartition("/")[2]], int(entry["offset"]), entry
+        for entry in _index_lines(_gunzipped(_Inflated(packed) if index.method == DEFLATED else packed)):
+            yield archives[entry["filename"].rpartition("/")[2]], int(entry["offset"]), entry
 
 
 def _flat_map(rows: DataFrame, expand: Callable[..., Iterator[tuple]], columns: str) -> DataFrame:

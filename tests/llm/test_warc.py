@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reelmart.llm import queries
-from reelmart.llm.shared_files import list_files
+from reelmart.llm.shared_files import list_files, open_file
 from reelmart.llm.warc_reader import fetch_records, read_index, read_records, resolve_revisits
 from reelmart.llm.warc_writer import write_packages
 from reelmart.llm.zip_directory import members_of
@@ -61,7 +61,7 @@ def test_packages_roll_over_split_into_ranges_and_serve_single_records(spark, tm
     packages = write_packages(small_frame(spark, rows, PAGES).coalesce(1), str(tmp_path), package_bytes=20_000)
     paths = column(packages, "path")
     for path in paths:
-        with zipfile.ZipFile(path) as package:
+        with open_file(path) as file, zipfile.ZipFile(file) as package:
             for listed in json.loads(package.read("datapackage.json"))["resources"]:
                 assert listed["hash"] == "sha256:" + hashlib.sha256(package.read(listed["path"])).hexdigest()
 
@@ -98,6 +98,23 @@ def test_packages_of_other_tools_are_read_whole(spark, tmp_path):
     assert sorted(column(records, "payload")) == [b"listed", b"plain", b"unlisted"]
 
 
+@pytest.mark.parametrize(
+    ("legend", "line"),
+    [
+        ("", "org,example)/ 20200101000000 http://example.org/ text/html 200 DIGEST - - {length} {offset} a.warc.gz"),
+        (" CDX g V S k a\n", "a.warc.gz {offset} {length} DIGEST http://example.org/"),
+    ],
+)
+def test_indexes_in_columns_serve_single_records(spark, tmp_path, legend, line):
+    first, second = gzip.compress(resource(b"unlisted")), gzip.compress(resource(b"listed"))
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
+        package.writestr("archive/a.warc.gz", first + second)
+        package.writestr("indexes/index.cdx", legend + line.format(offset=len(first), length=len(second)) + "\n\n")
+    index = read_index(list_files(spark, str(tmp_path), "*.wacz"))
+    assert_rows(index.select("url", "digest"), [("http://example.org/", "DIGEST")])
+    assert column(fetch_records(index), "payload") == [b"listed"]
+
+
 @pytest.mark.parametrize("fault", ["no end of central directory", "without ZIP compression", "is cut off"])
 def test_a_damaged_package_fails_by_name(spark, tmp_path, fault):
     # The damage is made up for the test.
