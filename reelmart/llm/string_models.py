@@ -61,8 +61,12 @@ class RandomnessModel:
 
     def log_ratio(self, strings: Column) -> Column:
         """How much likelier a whole string is as a random one than as an identifier, in nats."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "ARRAY<DOUBLE>")
-        return F.aggregate(_transitions(strings), F.lit(0.0), lambda total, cell: total + table[cell])
+
+        def summed(table: Column) -> Column:
+            return F.aggregate(_transitions(strings), F.lit(0.0), lambda total, cell: total + table[cell])
+
+        # Spark folds the table into a constant, except for rows held in memory: there it is parsed at every use.
+        return bind(F.from_json(F.lit(json.dumps(self.log_ratios)), "ARRAY<DOUBLE>"), summed)
 
 
 def train(samples: DataFrame, smoothing: float = 0.02) -> RandomnessModel:
