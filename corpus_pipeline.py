@@ -38,7 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mask and bring ``n_chars`` up to date. Every row stays; a null text has a null length."""
-    return secret_scan.mask_secrets(docs, randomness_model(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    masked = secret_scan.mask_secrets(docs, randomness_model(docs))
+    return masked.withColumn("n_chars", F.length(F.make_valid_utf8("text")).cast("long"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Each module holds one operator as functions of DataFrames; ``queries`` applies them to a folder of tables.
 An operator that adds columns returns every input row, repeated ones too, and none for an empty table. Other
 columns pass through with their nulls, and one that has the name of an added column is replaced.
+Bytes in a text that are not UTF-8 are read as U+FFFD, so one damaged row fails no job; archives keep them as they are.
 """
 
 import sys

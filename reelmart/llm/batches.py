@@ -27,10 +27,10 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
     return lengths.fill_null(0).to_numpy().astype(np.int64) * (4 if tokenized else 1)
 
 
-def map_texts(
+def map_slices(
     column: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """A function from an array of texts to an array of results, as a column. Texts are never cut."""
+    """A function from an array of texts or token lists to an array of results, as a column. No value is cut."""
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -40,6 +40,13 @@ def map_texts(
     return F.arrow_udf(in_slices, returns)(column)
 
 
+def map_texts(
+    column: Column | str, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """``map_slices`` for strings. Spark's may hold bytes that are not UTF-8; the function sees U+FFFD for those."""
+    return map_slices(F.make_valid_utf8(column), function, returns, slice_bytes)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from reelmart.llm.batches import byte_sizes, map_texts, slice_bounds
+from reelmart.llm.batches import byte_sizes, map_slices, map_texts, slice_bounds
 from reelmart.llm.frames import with_fields
 from reelmart.llm.piece_model import rebuild
 
@@ -135,4 +135,4 @@ def decode(rows: DataFrame, tokenizer: PieceTokenizer, token_ids: str = "token_i
         valid = [[token for token in ids or () if token is not None and 0 <= token < size] for ids in lists.to_pylist()]
         return pa.array(tokenizer.decode(valid), pa.string(), mask=lists.is_null().to_numpy(False))
 
-    return rows.withColumn("decoded", map_texts(token_ids, decode_slice, "STRING"))
+    return rows.withColumn("decoded", map_slices(token_ids, decode_slice, "STRING"))

@@ -111,7 +111,8 @@ def write_ledger(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",),
     measurement exactly at a rule's limit passes. Repeated rows all stay, an empty table gives an empty ledger, and
     a kept column with the name of a measurement is replaced.
     """
-    measured = with_fields(docs.select(*dict.fromkeys([*keep, text])), _measurements(F.coalesce(text, F.lit(""))))
+    whole = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    measured = with_fields(docs.select(*dict.fromkeys([*keep, text])), bind(whole, _measurements))
     bits = sum(F.expr(failed).cast("long") * rule_mask([name]) for name, failed in RULES.items())
     ledger = measured.withColumn("failure_bits", bits).drop(*({text} - set(keep)))
     ledger.write.parquet(path)

@@ -75,14 +75,15 @@ def secret_spans(
         kind = F.lit(list(KINDS))[span["rank"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
-    whole = F.coalesce(text, F.lit(""))
-    found = F.concat(
-        _spans(whole, "assign", _ASSIGNMENT, has_long_value),
-        _spans(whole, "access", _ACCESS_KEY),
-        _spans(whole, "hex", _HEX_RUN),
-        _spans(whole, "random", f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{min_chars},}}", looks_random),
-    )
-    return F.transform(F.sort_array(found), named)
+    def of_all_kinds(whole: Column) -> Column:
+        return F.concat(
+            _spans(whole, "assign", _ASSIGNMENT, has_long_value),
+            _spans(whole, "access", _ACCESS_KEY),
+            _spans(whole, "hex", _HEX_RUN),
+            _spans(whole, "random", f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{min_chars},}}", looks_random),
+        )
+
+    return F.transform(F.sort_array(bind(F.make_valid_utf8(F.coalesce(text, F.lit(""))), of_all_kinds)), named)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
@@ -99,9 +100,9 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     With starts and ends sorted apart, such a stretch runs from one end to the next start. It is cut from the
     text in UTF-32, where an offset can be reached without counting characters from the beginning.
     """
-    byte_order_mark = F.lit("\ufeff".encode("utf-32-be"))
+    valid, byte_order_mark = F.make_valid_utf8(text), F.lit("\ufeff".encode("utf-32-be"))
     froms = F.array_prepend(F.sort_array(spans["end"]), 0)
-    tos = F.array_append(spans["start"], F.length(text))
+    tos = F.array_append(spans["start"], F.length(valid))
 
     def stretches(wide: Column) -> Column:
         def stretch(start: Column, stop: Column) -> Column:
@@ -111,7 +112,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
         return F.zip_with(froms, tos, stretch)
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(bind(F.encode(text, "UTF-32"), stretches), mask))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(bind(F.encode(valid, "UTF-32"), stretches), mask))
 
 
 def mask_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", mask: str = "[REDACTED]") -> DataFrame:

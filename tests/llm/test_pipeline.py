@@ -49,6 +49,20 @@ def test_each_stage_on_odd_rows(spark, name, stage):
     assert [row[5:12] for row in result.collect()] == [("mine",) * 7] * staying
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_each_stage_reads_damaged_bytes_as_replacement_characters(spark, stage):
+    prose = next(row["text"][:300] for row in supplied_rows("documents", "sf0.001") if row["lang"] == "de").encode()
+    # The damage and the password are made up for the test.
+    damaged = [b"\xff\xf0 " + prose + b" \xe2\x82 password=abcdef \xc3", prose[:150] + b"\xed\xa0\x80\x00"]
+
+    def result_for(texts: list[bytes]) -> list:
+        docs = small_frame(spark, enumerate(texts), "doc_id BIGINT, text BINARY")
+        staged = stage(spark, docs.withColumn("text", F.col("text").cast("string")), supplied("sf0.001"))
+        return sorted(staged.withColumn("text", F.make_valid_utf8("text")).collect())
+
+    assert [] != result_for(damaged) == result_for([text.decode(errors="replace").encode() for text in damaged])
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     for table in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{supplied('sf0.001')}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")

@@ -64,3 +64,10 @@ def test_measuring_needs_no_python_and_no_shuffle(spark):
     docs = spark.read.parquet(f"{supplied('sf0.001')}/documents.parquet")
     plan = planned(docs.select(quality_rules._measurements(F.col("text"))))
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_damaged_bytes_are_measured_as_replacement_characters(spark, tmp_path):
+    # The damage is made up for the test.
+    docs = small_frame(spark, [(1, b"\xf0 ab\xff c")], "doc_id BIGINT, text BINARY")
+    ledger = write_ledger(docs.selectExpr("doc_id", "string(text) AS text"), str(tmp_path / "ledger"))
+    assert ledger.select("n_words", "word_chars", "n_letters").collect() == [(3, 5, 3)]
