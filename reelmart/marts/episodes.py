@@ -8,6 +8,7 @@ from reelmart.functions.measures import share, sorted_list, total
 from reelmart.functions.text import explode_list, is_filled
 from reelmart.marts.movies import with_name
 from reelmart.operators.joins import lookup, stack, with_placeholders
+from reelmart.operators.sieve import sift
 
 _PLACE = (
     "series_tconst",
@@ -24,14 +25,19 @@ ROLLED_UP = (*_ENGAGEMENT, "episode_tconst", "season_number", "episode_number",
 LOCALISED = tuple(name for name in _PLACE if name != "episode_title")
 
 
+def _likely_episodes(rows: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The rows without most of those about other titles, which a later join to the episodes would drop."""
+    return sift(rows, ["tconst"], episodes.select("tconst"))
+
+
 def _series_episodes(basics: DataFrame, episodes: DataFrame, *details: DataFrame) -> DataFrame:
     """The known episodes of known series, with the columns of further tables that have one row per title.
 
     All joins by episode share one partitioning. The join by series, where one key may be huge, is last.
     """
-    described = episodes.join(basics, "tconst")
+    described = episodes.join(_likely_episodes(basics, episodes), "tconst")
     for detail in details:
-        described = described.join(detail, "tconst", "left")
+        described = described.join(_likely_episodes(detail, episodes), "tconst", "left")
     described = described.withColumnsRenamed(
         {"tconst": "episode_tconst", "primary_title": "episode_title", "parent_tconst": "series_tconst"}
     )
@@ -126,7 +132,7 @@ def series_akas(episodes: DataFrame, akas: DataFrame) -> DataFrame:
     """Each episode's alternative titles per region and language; one row of count 0 if it has none."""
     titles = akas.withColumnRenamed("title_id", "episode_tconst")
     locales = (
-        lookup(titles, episodes.select("episode_tconst"), "episode_tconst", "left_semi")
+        sift(titles, ["episode_tconst"], episodes.select("episode_tconst"))
         .groupBy("episode_tconst", "region", "language")
         .agg(F.count("*").alias("aka_count"), sorted_list("title", " | ").alias("sample_titles"))
     )
