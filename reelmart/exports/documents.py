@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.errors import ExportError
 from reelmart.marts.catalog import Mart
 from reelmart.operators.joins import stack
-from reelmart.storage.scratch import materialize_counted
+from reelmart.operators.sieve import split_repeats
 from reelmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,11 @@ def mart_documents(rows: DataFrame, mart: Mart) -> DataFrame:
     the mart's one key column needs no shuffle at all.
     """
     documents = rows.select(document_id(mart).alias("doc_id"), F.struct(*rows.columns).alias("row"))
-    documents = documents.withColumns({"mart_rows": F.lit(1).cast("long"), "id_hash": F.xxhash64("doc_id")})
+    documents = documents.withColumn("mart_rows", F.lit(1).cast("long"))
     if len(mart.key) > 1:
-        repeated, count = materialize_counted(documents.groupBy("id_hash").count().where("count > 1").drop("count"))
-        if count:
-            alone, rivals = (documents.join(repeated, "id_hash", how) for how in ("left_anti", "left_semi"))
-            merged = rivals.groupBy("doc_id").agg(F.count("*").alias("mart_rows"), F.min("row").alias("row"))
-            documents = stack([alone, merged])
+        alone, rivals = split_repeats(documents, ["doc_id"])
+        merged = rivals.groupBy("doc_id").agg(F.count("*").alias("mart_rows"), F.min("row").alias("row"))
+        documents = stack([alone, merged])
     return documents.select("doc_id", "mart_rows", F.to_json("row", _JSON_OPTIONS).alias("document"))
 
 

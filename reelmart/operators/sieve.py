@@ -42,3 +42,15 @@ def _is_marked(fingerprint: Column) -> Column:
 def sift(rows: DataFrame, key: Sequence[str], wanted: DataFrame) -> DataFrame:
     """Every row whose key is a row of ``wanted``, and some others. ``rows`` is not shuffled."""
     return rows.join(_marks(wanted, _fingerprint(wanted.columns)), _is_marked(_fingerprint(key)), "left_semi")
+
+
+def split_repeats(rows: DataFrame, key: Sequence[str], at_most: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to come ``at_most`` so often, and all others. A key's rows stay together.
+
+    Nulls equal each other. Only fingerprints are shuffled; in return ``rows`` is read three times.
+    """
+    rows, fingerprint = rows.withColumn("_fingerprint", _fingerprint(key)), F.col("_fingerprint")
+    repeated = rows.groupBy(fingerprint).count().where(F.col("count") > at_most)
+    marked = rows.join(_marks(repeated, fingerprint), _is_marked(fingerprint), "left")
+    helpers = ("_fingerprint", "_word", "_unset")
+    return marked.where("_word IS NULL").drop(*helpers), marked.where("_word IS NOT NULL").drop(*helpers)

@@ -24,10 +24,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/reelmart-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
     """Write rows to a new folder and return their number, counted on the way."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.format(file_format).save(path)
+    rows.observe(written, F.count("*").alias("rows")).write.format(file_format).save(path, **options)
     return written.get["rows"]
 
 

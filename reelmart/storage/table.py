@@ -23,6 +23,9 @@ from reelmart.storage.scratch import write_counted
 # An upserted table is compacted once reading it means merging this many parts.
 MAX_UPSERTED_PARTS = 32
 
+# Ids and JSON documents take far less room with Zstandard than with Spark's default, Snappy.
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -125,7 +128,8 @@ class Table:
     def write_part(self, rows: DataFrame, label: str | None = None) -> Part:
         """Write rows that readers will not see until they are published."""
         folder = f"part-{uuid.uuid4().hex}"
-        return Part(folder, write_counted(rows, f"{self.path}/{folder}", self.file_format), label)
+        options = _WRITE_OPTIONS.get(self.file_format, {})
+        return Part(folder, write_counted(rows, f"{self.path}/{folder}", self.file_format, **options), label)
 
     def publish(self, part: Part, schema: StructType, on_top_of: Version | None = None) -> Part:
         """Show readers a written part instead of the stored rows or, ``on_top_of`` a version, after them.

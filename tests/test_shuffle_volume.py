@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelmart.definitions import definition_of
+from reelmart.exports.documents import mart_documents
 from reelmart.marts.catalog import MARTS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
 from reelmart.staging.rules import DUMPS
 from reelmart.storage.scratch import materialize
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 TITLES = 2000
 CREDITS = 5 * TITLES
@@ -92,3 +93,18 @@ def test_episode_marts_shuffle_little_about_other_titles(catalogue, stored):
     for name, rows in {"mart_episode_enriched": enriched, "mart_series_akas": locales}.items():
         assert max(shuffle.rows for shuffle in shuffles(rows)) < TITLES / 5
         assert_matches_sql(rows, catalogue, definition_of(name))
+
+
+def test_one_shared_id_does_not_shuffle_all_documents(spark):
+    region = "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(id) END AS region"
+    rows = spark.range(TITLES).selectExpr("'tt1' AS episode_tconst", region, "'en' AS language", "uuid() AS text")
+    documents = mart_documents(materialize(rows), MARTS["mart_series_akas"])
+    assert rows_with("doc_id", shuffles(documents)) < 10
+    ids = [(f"tt1::{n}::en", 1) for n in range(2, TITLES)]
+    assert_rows(documents.drop("document"), [("tt1::na::en", 2), *ids])
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
+    warehouse.index("things").replace(spark.range(10, numPartitions=1))
+    [file] = warehouse.index("things").read().inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"

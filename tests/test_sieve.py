@@ -12,3 +12,12 @@ def test_sifting_keeps_every_wanted_row_once(spark, monkeypatch, words, most_str
     assert sorted(n for n in kept if n % 10 == 0) == list(range(0, 5000, 10))
     assert len(kept) - 500 <= most_strays
     assert sieve.sift(spark.range(10), ["id"], wanted.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("words", [sieve.WORDS, 2], ids=["roomy", "crowded"])
+def test_a_split_loses_no_row_and_keeps_repeats_together(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id < 2 THEN NULL WHEN id < 60 THEN id DIV 2 ELSE id END AS k")
+    alone, rivals = (column(side, "id") for side in sieve.split_repeats(rows, ["k"]))
+    assert sorted(alone + rivals) == list(range(1000))
+    assert min(alone) >= 60 and len(alone) > 600
