@@ -82,8 +82,9 @@ def load_dump(
         stored = table.read().where(leading.between(lowest, highest)).select(*dump.key)
         join = probe if size < _SMALL_DELIVERY * stored_rows else lookup
         unseen = join(accepted, stored, dump.key, "left_anti")
-        accepted = unseen.select(*accepted.columns)
-    new_rows = dump.first_rows(accepted)
+        new_rows = dump.first_rows(unseen.select(*accepted.columns))
+    else:
+        new_rows = dump.first_rows_in_place(accepted)
     part = _write_unpublished(raw, new_rows, dump, warehouse, delivery, strict)
     return Load.recorded_in(table, table.publish(part, new_rows.schema, on_top_of=version))
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions import cells
 from reelmart.operators.dedupe import earliest_values, first_per_key
+from reelmart.operators.joins import stack
+from reelmart.operators.sieve import split_repeats
 from reelmart.session import small_frame
 from reelmart.sources.layouts import LAYOUTS, Layout
 
@@ -61,6 +63,12 @@ class Staging:
             return earliest_values(accepted, self.key, arrival)
         return first_per_key(accepted, self.key, arrival).drop(*arrival)
 
+    def first_rows_in_place(self, accepted: DataFrame) -> DataFrame:
+        """``first_rows`` of a dump that is cheap to read again. Most keys come once, and their rows are not shuffled."""
+        alone, rivals = split_repeats(accepted, self.key)
+        winners = self.first_rows(rivals)
+        return stack([alone.select(*winners.columns), winners])
+
     def stage(self, raw: DataFrame) -> DataFrame:
         """The staging table that loading the raw rows into an empty warehouse gives."""
         return self.first_rows(self.accepted(raw))

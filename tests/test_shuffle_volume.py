@@ -4,13 +4,14 @@ from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reelmart.definitions import definition_of
 from reelmart.exports.documents import mart_documents
 from reelmart.marts.catalog import MARTS
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
+from reelmart.staging.loads import load_input
 from reelmart.staging.rules import DUMPS
 from reelmart.storage.scratch import materialize
 from tests.support import assert_matches_sql, assert_rows
@@ -108,3 +109,23 @@ def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
     warehouse.index("things").replace(spark.range(10, numPartitions=1))
     [file] = warehouse.index("things").read().inputFiles()
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are saved during a test."""
+    frames, save = [], DataFrameWriter.save
+
+    def note_and_save(writer: DataFrameWriter, *arguments, **options) -> None:
+        frames.append(writer._df)
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return frames
+
+
+def test_a_first_load_shuffles_only_the_rows_of_repeated_keys(spark, catalogue, warehouse, written):
+    load = load_input(Inputs(spark, catalogue), "principals", warehouse)
+    assert (load.inserted, load.skipped) == (CREDITS, 20)
+    assert sum(rows_with("nconst", shuffles(rows)) for rows in written) < 100
+    assert_matches_sql(warehouse["principals"], catalogue, "SELECT * FROM principals")
