@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import total
 from reelmart.functions.text import is_filled
 from reelmart.operators.joins import stack
+from reelmart.operators.sieve import split_repeats
 from reelmart.session import small_frame
 from reelmart.staging.rules import Staging
 from reelmart.storage.warehouse import Tables
@@ -52,8 +53,12 @@ def rejection_reasons(raw: DataFrame, staging: Staging) -> DataFrame:
 
 
 def stored_key_audit(rows: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """One row that says whether a table keeps its grain. Parquet itself enforces no key."""
-    keys = rows.groupBy(*key).agg(F.count("*").alias("rows"))
+    """One row that says whether a table keeps its grain. Parquet itself enforces no key.
+
+    Only the keys that may repeat are shuffled in full.
+    """
+    alone, rivals = split_repeats(rows.select(*key), key)
+    keys = stack([rivals.groupBy(*key).agg(F.count("*").alias("rows")), alone.withColumn("rows", F.lit(1))])
     return keys.agg(
         F.lit(name).alias("table_name"),
         total("rows").alias("row_count"),

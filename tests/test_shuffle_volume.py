@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from reelmart.definitions import definition_of
 from reelmart.exports.documents import mart_documents
 from reelmart.marts.catalog import MARTS
+from reelmart.quality.audits import stored_key_audit
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
 from reelmart.staging.loads import load_input
@@ -129,3 +130,10 @@ def test_a_first_load_shuffles_only_the_rows_of_repeated_keys(spark, catalogue,
     assert (load.inserted, load.skipped) == (CREDITS, 20)
     assert sum(rows_with("nconst", shuffles(rows)) for rows in written) < 100
     assert_matches_sql(warehouse["principals"], catalogue, "SELECT * FROM principals")
+
+
+def test_a_key_audit_shuffles_only_the_keys_that_may_repeat(spark):
+    rows = spark.range(TITLES).selectExpr("IF(id < 3, NULL, string(greatest(id, 4))) AS a", "IF(id = 0, 1, NULL) AS b")
+    audit = stored_key_audit(materialize(rows), "things", ["a", "b"])
+    assert rows_with("a", shuffles(audit)) < 10
+    assert_rows(audit, [("things", TITLES, 2, 3)])
