@@ -20,17 +20,21 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     Adaptive execution splits an oversized partition over many tasks, but only if both sides come
     straight from the join's own shuffle. A dimension that was just de-duplicated by the same key does
     not, and the hot key would land in one task. Adding the key's hash to the join gives both sides that
-    shuffle, and lets the sort compare numbers instead of ids that share a long prefix. In a session that
-    cannot split partitions, hot keys are salted instead.
+    shuffle, and lets the sort compare numbers instead of ids that share a long prefix. Two bytes of it are
+    enough for that, and a hash does not compress. In a session that cannot split partitions, hot keys are
+    salted instead, and told apart by the whole hash.
 
     Only the dimension may be broadcast. Spark overrates the size of one that comes from joins, and would
     send the facts instead; so an inner join runs as a left join whose unmatched rows are then dropped.
     """
     keys = _names(on)
     key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
+    needs_salt = not spark_splits_hot_keys(facts.sparkSession)
+    if not needs_salt:
+        key_hash = key_hash.bitwiseAND(0xFFFF)
     facts, dimension = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
     helpers = ["_key_hash"]
-    if not spark_splits_hot_keys(facts.sparkSession):
+    if needs_salt:
         facts, dimension = salted(facts, dimension, "_key_hash", "_salt")
         helpers.append("_salt")
     if how != "inner":

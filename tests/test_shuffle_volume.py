@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from reelmart.definitions import definition_of
 from reelmart.exports.documents import mart_documents
 from reelmart.marts.catalog import MARTS
+from reelmart.operators.joins import lookup
 from reelmart.quality.audits import stored_key_audit
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
@@ -137,3 +138,10 @@ def test_a_key_audit_shuffles_only_the_keys_that_may_repeat(spark):
     audit = stored_key_audit(materialize(rows), "things", ["a", "b"])
     assert rows_with("a", shuffles(audit)) < 10
     assert_rows(audit, [("things", TITLES, 2, 3)])
+
+
+def test_a_lookup_shuffles_few_more_bytes_than_a_plain_join(spark):
+    facts, dimension = (spark.range(CREDITS, numPartitions=1).selectExpr(f"'tt' || (id + {n}) AS k") for n in (1, 2))
+    joins = (lookup(facts, dimension, "k"), facts.join(dimension, "k", "left"))
+    ours, plain = (max(shuffle.size for shuffle in shuffles(rows)) for rows in joins)
+    assert ours - plain < 5 * CREDITS
