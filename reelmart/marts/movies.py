@@ -11,6 +11,7 @@ from reelmart.functions.labels import CREDITED_ROLES, ROLES, fills_role, is_movi
 from reelmart.functions.measures import share, sorted_list, total
 from reelmart.functions.text import explode_list, is_filled
 from reelmart.operators.joins import lookup, stack, with_placeholders
+from reelmart.operators.sieve import sift
 
 
 def with_name(rows: DataFrame, names: DataFrame, id_column: str, name_column: str) -> DataFrame:
@@ -29,8 +30,13 @@ def _other_roles(principals: DataFrame) -> DataFrame:
     return flagged.where(F.col("nconst").isNotNull() & reduce(or_, map(F.col, CREDITED_ROLES)))
 
 
+def _likely_movies(rows: DataFrame, basics: DataFrame) -> DataFrame:
+    """The rows without most of those about other titles, which a later join to the movies would drop."""
+    return sift(rows, ["tconst"], basics.where(is_movie()).select("tconst"))
+
+
 def _on_movies(credits: DataFrame, basics: DataFrame) -> DataFrame:
-    return lookup(credits, basics.where(is_movie()).select("tconst"), "tconst", "left_semi")
+    return lookup(_likely_movies(credits, basics), basics.where(is_movie()).select("tconst"), "tconst", "left_semi")
 
 
 def movie_people(basics: DataFrame, crew: DataFrame, principals: DataFrame) -> DataFrame:

@@ -145,3 +145,9 @@ def test_a_lookup_shuffles_few_more_bytes_than_a_plain_join(spark):
     joins = (lookup(facts, dimension, "k"), facts.join(dimension, "k", "left"))
     ours, plain = (max(shuffle.size for shuffle in shuffles(rows)) for rows in joins)
     assert ours - plain < 5 * CREDITS
+
+
+def test_movie_lists_shuffle_few_credits_on_other_titles(catalogue, stored):
+    movies = built("mart_movie_credits", stored)
+    assert max(shuffle.rows for shuffle in shuffles(movies) if "nconst" in shuffle.columns) < CREDITS / 5
+    assert_matches_sql(movies, catalogue, definition_of("mart_movie_credits"))
