@@ -109,6 +109,7 @@ def director_credits(
     A movie counts once per pair, so totals over a director's rows count it once per cinematographer.
     A director listed twice on a movie gives it double weight in the rating and the votes.
     """
+    crew, ratings = _likely_movies(crew, basics), _likely_movies(ratings, basics)
     movies = basics.where(is_movie()).join(crew, "tconst").join(ratings, "tconst", "left")
     directed = (
         explode_list(movies, "directors", "director_nconst")

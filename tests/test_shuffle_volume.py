@@ -151,3 +151,9 @@ def test_movie_lists_shuffle_few_credits_on_other_titles(catalogue, stored):
     movies = built("mart_movie_credits", stored)
     assert max(shuffle.rows for shuffle in shuffles(movies) if "nconst" in shuffle.columns) < CREDITS / 5
     assert_matches_sql(movies, catalogue, definition_of("mart_movie_credits"))
+
+
+def test_director_pairs_shuffle_few_crews_and_ratings_of_other_titles(catalogue, stored):
+    pairs = built("mart_director_credits", stored)
+    assert max(shuffle.rows for shuffle in shuffles(pairs)) < TITLES / 5
+    assert_matches_sql(pairs, catalogue, definition_of("mart_director_credits"))
