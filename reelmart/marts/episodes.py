@@ -78,8 +78,10 @@ def episode_credits(
     """Every distinct credit on an episode, whether it comes from the credits or from the crew lists.
 
     This is the largest mart, so its rows stay narrow while they are shuffled. Repeats are found by the five key
-    columns, which spreads even a single episode's or person's credits over all tasks. Titles are joined last.
+    columns, which spreads even a single episode's or person's credits over all tasks. Titles are joined last, and
+    most credits on other kinds of title are dropped before the first shuffle.
     """
+    principals, crew = _likely_episodes(principals, episodes), _likely_episodes(crew, episodes)
     billed = principals.selectExpr("tconst", "nconst", "lower(category) AS credit_type", "job", "characters")
     lists = crew.selectExpr("tconst", "stack(2, 'director', directors, 'writer', writers) AS (credit_type, ids)")
     credits = (

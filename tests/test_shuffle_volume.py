@@ -157,3 +157,9 @@ def test_director_pairs_shuffle_few_crews_and_ratings_of_other_titles(catalogue,
     pairs = built("mart_director_credits", stored)
     assert max(shuffle.rows for shuffle in shuffles(pairs)) < TITLES / 5
     assert_matches_sql(pairs, catalogue, definition_of("mart_director_credits"))
+
+
+def test_episode_credits_shuffle_few_credits_on_other_titles(catalogue, stored):
+    credits = built("mart_episode_credits", stored)
+    assert max(shuffle.rows for shuffle in shuffles(credits)) < CREDITS / 5
+    assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
