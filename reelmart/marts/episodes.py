@@ -8,7 +8,7 @@ from reelmart.functions.measures import share, sorted_list, total
 from reelmart.functions.text import explode_list, is_filled
 from reelmart.marts.movies import with_name
 from reelmart.operators.joins import lookup, stack, with_placeholders
-from reelmart.operators.sieve import sift
+from reelmart.operators.sieve import sift, split_repeats
 
 _PLACE = (
     "series_tconst",
@@ -24,6 +24,9 @@ _ENGAGEMENT = ("series_tconst", "series_title", "person_nconst", "person_name",
 ROLLED_UP = (*_ENGAGEMENT, "episode_tconst", "season_number", "episode_number", "average_rating", "num_votes")
 LOCALISED = tuple(name for name in _PLACE if name != "episode_title")
 
+# A series with more credits than this is not rolled up by one task.
+LARGE_SERIES_CREDITS = 10_000
+
 
 def _likely_episodes(rows: DataFrame, episodes: DataFrame) -> DataFrame:
     """The rows without most of those about other titles, which a later join to the episodes would drop."""
@@ -107,6 +110,16 @@ def series_people_rollup(credits: DataFrame) -> DataFrame:
     """Each person's work on each series, per credit type.
 
     Ratings and votes run over credits, so an episode with two of the person's characters weighs twice.
+    One shuffle by series serves every step of the sum. Only large series are shuffled anew for each step, which
+    spreads even one person's run over all tasks.
+    """
+    ordinary, large = split_repeats(credits, ["series_tconst"], at_most=LARGE_SERIES_CREDITS)
+    return stack([_engagements(ordinary.repartition("series_tconst")), _engagements(large)])
+
+
+def _engagements(credits: DataFrame) -> DataFrame:
+    """The rollup of whole series.
+
     Summing up by season first spares the threefold copy of all rows that two distinct counts would cost;
     it is exact because an episode lies in one season.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from reelmart.definitions import definition_of
 from reelmart.exports.documents import mart_documents
+from reelmart.marts import episodes
 from reelmart.marts.catalog import MARTS
 from reelmart.operators.joins import lookup
 from reelmart.quality.audits import stored_key_audit
@@ -163,3 +164,15 @@ def test_episode_credits_shuffle_few_credits_on_other_titles(catalogue, stored):
     credits = built("mart_episode_credits", stored)
     assert max(shuffle.rows for shuffle in shuffles(credits)) < CREDITS / 5
     assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
+
+
+def test_the_rollup_shuffles_ordinary_series_once_and_spreads_large_ones(catalogue, stored, monkeypatch):
+    credits = materialize(built("mart_episode_credits", stored))
+    assert rows_with("person_nconst", shuffles(episodes.series_people_rollup(credits))) == credits.count()
+
+    sizes = sorted(row["count"] for row in credits.groupBy("series_tconst").count().collect())
+    monkeypatch.setattr(episodes, "LARGE_SERIES_CREDITS", sizes[-1] - 1)
+    rollup = episodes.series_people_rollup(credits)
+    by_series_alone = [shuffle for shuffle in shuffles(rollup) if "person_nconst" not in shuffle.partitioning]
+    assert 0 < rows_with("person_nconst", by_series_alone) == sum(size for size in sizes if size < sizes[-1])
+    assert_matches_sql(rollup, catalogue, definition_of("mart_series_people_rollup"))
