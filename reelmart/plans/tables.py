@@ -38,7 +38,7 @@ class DerivedTables:
             if name in MARTS:
                 self._plans[name] = MARTS[name].transform(*MARTS[name].read_inputs(self).values())
             else:
-                self._plans[name] = STAGING[name].first_rows(self._accepted_rows(name))
+                self._plans[name] = self._staged(name)
         return self._plans[name]
 
     def has_rows(self, name: str) -> bool:
@@ -68,6 +68,13 @@ class DerivedTables:
         tables._accepted = self._accepted
         return tables
 
+    def _staged(self, name: str) -> DataFrame:
+        """A shuffle by a one-column key also serves the joins that follow. One by several columns serves none."""
+        staging, accepted = STAGING[name], self._accepted_rows(name)
+        if len(staging.key) > 1 and self._titles is None:
+            return staging.first_rows_in_place(accepted)
+        return staging.first_rows(accepted)
+
     def _accepted_rows(self, name: str) -> DataFrame:
         if name in self._without:
             raise MissingInputError(f"there is no {name} table")

@@ -11,7 +11,9 @@ from reelmart.exports.documents import mart_documents
 from reelmart.marts import episodes
 from reelmart.marts.catalog import MARTS
 from reelmart.operators.joins import lookup
+from reelmart.plans.tables import open_tables
 from reelmart.quality.audits import stored_key_audit
+from reelmart.reports.dashboard import STARTER_SEARCHES
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
 from reelmart.staging.loads import load_input
@@ -176,3 +178,10 @@ def test_the_rollup_shuffles_ordinary_series_once_and_spreads_large_ones(catalog
     by_series_alone = [shuffle for shuffle in shuffles(rollup) if "person_nconst" not in shuffle.partitioning]
     assert 0 < rows_with("person_nconst", by_series_alone) == sum(size for size in sizes if size < sizes[-1])
     assert_matches_sql(rollup, catalogue, definition_of("mart_series_people_rollup"))
+
+
+def test_a_search_over_raw_inputs_does_not_shuffle_all_credits_to_stage_them(spark, catalogue):
+    [search] = [search for search in STARTER_SEARCHES if search.name == "credit_mix"]
+    found = search.run(open_tables(spark, catalogue))
+    assert rows_with("ordering", shuffles(found)) < 100
+    assert_matches_sql(found, catalogue, f"SELECT {', '.join(search.fields)} FROM {search.mart}")
