@@ -13,6 +13,7 @@ from reelmart.marts.catalog import MARTS
 from reelmart.operators.joins import lookup
 from reelmart.plans.tables import open_tables
 from reelmart.quality.audits import stored_key_audit
+from reelmart.reports import queries as reports
 from reelmart.reports.dashboard import STARTER_SEARCHES
 from reelmart.sources.inputs import Inputs
 from reelmart.sources.layouts import LAYOUTS
@@ -185,3 +186,10 @@ def test_a_search_over_raw_inputs_does_not_shuffle_all_credits_to_stage_them(spa
     found = search.run(open_tables(spark, catalogue))
     assert rows_with("ordering", shuffles(found)) < 100
     assert_matches_sql(found, catalogue, f"SELECT {', '.join(search.fields)} FROM {search.mart}")
+
+
+def test_credit_coverage_shuffles_fewer_people_than_the_dump_has_credits(spark, catalogue, written):
+    coverage = reports.tv_credit_coverage(spark, catalogue)
+    found = [shuffle for rows in (*written, coverage) for shuffle in shuffles(rows)]
+    assert rows_with("nconst", found) + rows_with("person_nconst", found) < CREDITS
+    assert_matches_sql(coverage, catalogue, definition_of("tv_credit_coverage"))
