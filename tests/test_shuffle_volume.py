@@ -10,6 +10,7 @@ from reelmart.definitions import definition_of
 from reelmart.exports.documents import mart_documents
 from reelmart.marts import episodes
 from reelmart.marts.catalog import MARTS
+from reelmart.marts.queries import mart_episode_credits
 from reelmart.operators.joins import lookup
 from reelmart.plans.tables import open_tables
 from reelmart.quality.audits import stored_key_audit
@@ -193,3 +194,9 @@ def test_credit_coverage_shuffles_fewer_people_than_the_dump_has_credits(spark,
     found = [shuffle for rows in (*written, coverage) for shuffle in shuffles(rows)]
     assert rows_with("nconst", found) + rows_with("person_nconst", found) < CREDITS
     assert_matches_sql(coverage, catalogue, definition_of("tv_credit_coverage"))
+
+
+def test_building_the_credit_mart_shuffles_fewer_credits_than_the_dump_has(spark, catalogue, written):
+    credits = mart_episode_credits(spark, catalogue)
+    assert sum(rows_with("characters", shuffles(rows)) for rows in written) < CREDITS / 2
+    assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
