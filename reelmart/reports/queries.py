@@ -202,7 +202,7 @@ def recurring_people(spark: SparkSession, location: str, series_tconst: str | No
 
 def people_impact(spark: SparkSession, location: str) -> DataFrame:
     """Length, rating and votes of every rated run on a series, for a bubble chart."""
-    return tv_people.impact_points(open_tables(spark, location)["mart_series_people_rollup"])
+    return tv_people.impact_points(_rollup(spark, location))
 
 
 def series_spotlight_people(spark: SparkSession, location: str, series_title: str, limit: int = 20) -> DataFrame:
@@ -428,6 +428,13 @@ def _with_episodes_kept(spark: SparkSession, location: str, *further_columns: st
     return tables
 
 
+def _rollup(spark: SparkSession, location: str) -> DataFrame:
+    """The mart of each person's run on each series, which reads the credits several times unless it is stored."""
+    tables = open_tables(spark, location)
+    tables.keep("mart_episode_credits", ROLLED_UP)
+    return tables["mart_series_people_rollup"]
+
+
 def _or_random(seed: int | None) -> int:
     """A missing seed is drawn once, here, so that a retried task still picks the same rows."""
     return random.getrandbits(62) if seed is None else seed

@@ -200,3 +200,9 @@ def test_building_the_credit_mart_shuffles_fewer_credits_than_the_dump_has(spark
     credits = mart_episode_credits(spark, catalogue)
     assert sum(rows_with("characters", shuffles(rows)) for rows in written) < CREDITS / 2
     assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
+
+
+def test_people_impact_derives_the_credits_once(spark, catalogue):
+    points = reports.people_impact(spark, catalogue)
+    assert not any("raw_principals" in file for file in points.inputFiles())
+    assert_matches_sql(points, catalogue, definition_of("people_impact"))
