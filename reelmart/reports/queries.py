@@ -192,12 +192,12 @@ def top_tv_contributors(spark: SparkSession, location: str, limit: int = 15) ->
 
 def top_series_people(spark: SparkSession, location: str, limit: int = 15) -> DataFrame:
     """The longest runs of a person on a series."""
-    return tv_people.longest_engagements(open_tables(spark, location)["mart_series_people_rollup"], limit)
+    return tv_people.longest_engagements(_rollup(spark, location), limit)
 
 
 def recurring_people(spark: SparkSession, location: str, series_tconst: str | None = None) -> DataFrame:
     """Every contributor's longest run on one series."""
-    return tv_people.recurring_people(open_tables(spark, location)["mart_series_people_rollup"], series_tconst)
+    return tv_people.recurring_people(_rollup(spark, location), series_tconst)
 
 
 def people_impact(spark: SparkSession, location: str) -> DataFrame:

@@ -146,7 +146,7 @@ def test_a_key_audit_shuffles_only_the_keys_that_may_repeat(spark):
 
 
 def test_a_lookup_shuffles_few_more_bytes_than_a_plain_join(spark):
-    facts, dimension = (spark.range(CREDITS, numPartitions=1).selectExpr(f"'tt' || (id + {n}) AS k") for n in (1, 2))
+    facts, dimension = (spark.range(CREDITS, numPartitions=2).selectExpr(f"'tt' || (id + {n}) AS k") for n in (1, 2))
     joins = (lookup(facts, dimension, "k"), facts.join(dimension, "k", "left"))
     ours, plain = (max(shuffle.size for shuffle in shuffles(rows)) for rows in joins)
     assert ours - plain < 5 * CREDITS
@@ -206,3 +206,10 @@ def test_people_impact_derives_the_credits_once(spark, catalogue):
     points = reports.people_impact(spark, catalogue)
     assert not any("raw_principals" in file for file in points.inputFiles())
     assert_matches_sql(points, catalogue, definition_of("people_impact"))
+
+
+@pytest.mark.parametrize("report", [reports.top_series_people, reports.recurring_people])
+def test_reports_on_the_longest_runs_derive_the_credits_once(spark, catalogue, report):
+    runs = report(spark, catalogue)
+    assert not any("raw_principals" in file for file in runs.inputFiles())
+    assert_matches_sql(runs, catalogue, definition_of(report.__name__))
