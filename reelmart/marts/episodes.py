@@ -19,11 +19,15 @@ _PLACE = (
     "episode_number",
 )
 _ENGAGEMENT = ("series_tconst", "series_title", "person_nconst", "person_name", "credit_type")
+_LABELS = ("series_title", "person_name")
 
 # The columns that the two marts built from marts read.
 ROLLED_UP = (*_ENGAGEMENT, "episode_tconst", "season_number", "episode_number", "average_rating", "num_votes")
 LOCALISED = tuple(name for name in _PLACE if name != "episode_title")
 
+# An id has one title or name, so the rollup has the same rows and figures without them.
+ROLLED_UP_BY_ID = tuple(name for name in ROLLED_UP if name not in _LABELS)
+
 # A series with more credits than this is not rolled up by one task.
 LARGE_SERIES_CREDITS = 10_000
 
@@ -111,7 +115,7 @@ def series_people_rollup(credits: DataFrame) -> DataFrame:
 
     Ratings and votes run over credits, so an episode with two of the person's characters weighs twice.
     One shuffle by series serves every step of the sum. Only large series are shuffled anew for each step, which
-    spreads even one person's run over all tasks.
+    spreads even one person's run over all tasks. Titles and names are carried along if the credits have them.
     """
     ordinary, large = split_repeats(credits, ["series_tconst"], at_most=LARGE_SERIES_CREDITS)
     return stack([_engagements(ordinary.repartition("series_tconst")), _engagements(large)])
@@ -123,7 +127,8 @@ def _engagements(credits: DataFrame) -> DataFrame:
     Summing up by season first spares the threefold copy of all rows that two distinct counts would cost;
     it is exact because an episode lies in one season.
     """
-    seasons = credits.groupBy(*_ENGAGEMENT, "season_number").agg(
+    engagement = [name for name in _ENGAGEMENT if name not in _LABELS or name in credits.columns]
+    seasons = credits.groupBy(*engagement, "season_number").agg(
         F.count_distinct("episode_tconst").alias("episodes"),
         F.min("episode_number").alias("first_episode"),
         F.max("episode_number").alias("last_episode"),
@@ -131,7 +136,7 @@ def _engagements(credits: DataFrame) -> DataFrame:
         F.count("average_rating").alias("rated_credits"),
         F.sum("num_votes").alias("votes"),
     )
-    return seasons.groupBy(*_ENGAGEMENT).agg(
+    return seasons.groupBy(*engagement).agg(
         F.sum("episodes").alias("episode_count"),
         F.count("season_number").alias("season_count"),
         F.min("season_number").alias("first_season"),

@@ -60,7 +60,7 @@ class DerivedTables:
         return mart.outline(*mart.read_inputs(self).values()) if mart.outline else self[name]
 
     def keep(self, name: str, columns: Sequence[str] = ("*",)) -> None:
-        self._plans[name] = materialize(self[name].select(*columns))
+        self._plans[name] = materialize(self[name].select(*columns), compression="zstd")
 
     def _only(self, titles: DataFrame) -> "DerivedTables":
         """Raw rows of other titles are dropped as they are read, ahead of every shuffle."""

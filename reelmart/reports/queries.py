@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.exports.csv_files import deliver_csv
-from reelmart.marts.episodes import LOCALISED, ROLLED_UP
+from reelmart.marts.episodes import LOCALISED, ROLLED_UP, ROLLED_UP_BY_ID
 from reelmart.marts.movies import movie_roles
 from reelmart.operators.joins import side_by_side
 from reelmart.plans.tables import open_tables, output_warehouse
@@ -168,7 +168,7 @@ def approx_prolific_people(spark: SparkSession, location: str, min_share: float
 def tv_credit_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Totals of the episode credits beside those of their rollup, to see that the two agree."""
     tables = open_tables(spark, location)
-    tables.keep("mart_episode_credits", ROLLED_UP)
+    tables.keep("mart_episode_credits", ROLLED_UP_BY_ID)
     return side_by_side(
         tv_people.credit_totals(tables["mart_episode_credits"]),
         tv_people.rollup_totals(tables["mart_series_people_rollup"]),

@@ -31,20 +31,20 @@ def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **op
     return written.get["rows"]
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, **options: str) -> tuple[DataFrame, int]:
     """Compute rows once into a scratch table; return the table and its size in rows.
 
     Beyond cutting the lineage, this tells Spark the true size of the result, so the next join can
     broadcast it when it is small and leave its other side unshuffled.
     """
     path = scratch_path(rows.sparkSession, "table")
-    count = write_counted(rows, path)
+    count = write_counted(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """``materialize_counted`` without the count."""
-    return materialize_counted(rows)[0]
+    return materialize_counted(rows, **options)[0]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -196,6 +196,22 @@ def test_credit_coverage_shuffles_fewer_people_than_the_dump_has_credits(spark,
     assert_matches_sql(coverage, catalogue, definition_of("tv_credit_coverage"))
 
 
+def test_credit_coverage_neither_shuffles_nor_stores_titles_and_names(spark, catalogue, written):
+    coverage = reports.tv_credit_coverage(spark, catalogue)
+    shuffled = {name for rows in (*written, coverage) for shuffle in shuffles(rows) for name in shuffle.columns}
+    saved = {name for rows in written for name in rows.columns}
+    assert "person_nconst" in shuffled & saved
+    assert not {"series_title", "person_name"} & (shuffled | saved)
+    assert_matches_sql(coverage, catalogue, definition_of("tv_credit_coverage"))
+
+
+def test_a_kept_table_is_compressed_with_zstandard(spark, catalogue):
+    tables = open_tables(spark, catalogue)
+    tables.keep("names")
+    files = [pq.read_metadata(file) for file in tables["names"].inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
 def test_building_the_credit_mart_shuffles_fewer_credits_than_the_dump_has(spark, catalogue, written):
     credits = mart_episode_credits(spark, catalogue)
     assert sum(rows_with("characters", shuffles(rows)) for rows in written) < CREDITS / 2
