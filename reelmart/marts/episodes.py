@@ -84,9 +84,9 @@ def episode_credits(
 ) -> DataFrame:
     """Every distinct credit on an episode, whether it comes from the credits or from the crew lists.
 
-    This is the largest mart, so its rows stay narrow while they are shuffled. Repeats are found by the five key
-    columns, which spreads even a single episode's or person's credits over all tasks. Titles are joined last, and
-    most credits on other kinds of title are dropped before the first shuffle.
+    This is the largest mart, so its rows stay narrow while they are shuffled. Only the credits that may repeat are
+    compared, by the five key columns, which spreads even a single episode's or person's credits over all tasks.
+    Titles are joined last, and most credits on other kinds of title are dropped before the first shuffle.
     """
     principals, crew = _likely_episodes(principals, episodes), _likely_episodes(crew, episodes)
     billed = principals.selectExpr("tconst", "nconst", "lower(category) AS credit_type", "job", "characters")
@@ -97,7 +97,8 @@ def episode_credits(
         .withColumnsRenamed({"tconst": "episode_tconst", "nconst": "person_nconst"})
     )
     rated = _series_episodes(basics, episodes, ratings).select(*_PLACE, "average_rating", "num_votes")
-    named = with_name(credits.distinct(), names, "person_nconst", "person_name")
+    alone, rivals = split_repeats(credits, credits.columns)
+    named = with_name(stack([alone, rivals.distinct()]), names, "person_nconst", "person_name")
     return lookup(named, rated, "episode_tconst", "inner").select(
         *_PLACE,
         "person_nconst",

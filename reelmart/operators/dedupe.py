@@ -22,7 +22,8 @@ def earliest_values(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     """The first row of each key without the ``order`` columns, which must not tie within a key.
 
     Unlike ``first_per_key`` this is an aggregate, so Spark knows that the key is unique and drops a left
-    join to it when no column is used. That suits narrow lookup tables; for wide rows it is slower.
+    join to it when no column is used. A semi join on the key also moves ahead of its shuffle. That suits narrow
+    lookup tables; for wide rows it is slower.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     values = [name for name in rows.columns if name not in (*key, *order)]

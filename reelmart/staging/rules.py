@@ -118,7 +118,7 @@ NAMES = Staging(
     types={"birth_year": cells.whole_number, "death_year": cells.whole_number},
     is_lookup=True,
 )
-CREW = Staging("crew", key=("tconst",))
+CREW = Staging("crew", key=("tconst",), is_lookup=True)
 EPISODES = Staging(
     "episodes",
     key=("tconst",),

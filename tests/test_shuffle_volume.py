@@ -218,6 +218,19 @@ def test_building_the_credit_mart_shuffles_fewer_credits_than_the_dump_has(spark
     assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
 
 
+def test_only_credits_that_may_repeat_are_shuffled_to_be_made_distinct(catalogue, stored):
+    credits = built("mart_episode_credits", stored)
+    compared = sum(shuffle.rows for shuffle in shuffles(credits) if "credit_type" in shuffle.partitioning)
+    assert 0 < compared < credits.count() / 10
+    assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
+
+
+def test_raw_crews_of_other_titles_are_dropped_before_they_are_staged(spark, catalogue, stored):
+    credits = built("mart_episode_credits", stored | {"crew": open_tables(spark, catalogue)["crew"]})
+    assert max(shuffle.rows for shuffle in shuffles(credits) if "(tconst" in shuffle.partitioning) < TITLES / 5
+    assert_matches_sql(credits, catalogue, definition_of("mart_episode_credits"))
+
+
 def test_people_impact_derives_the_credits_once(spark, catalogue):
     points = reports.people_impact(spark, catalogue)
     assert not any("raw_principals" in file for file in points.inputFiles())
